@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--once", action="store_true", help="stop when all waiting deliveries are done")
         else:
             command.add_argument("source", help="a folder of input tables or landed files, or a warehouse")
-            command.add_argument("--output", help="a new folder for the result as Parquet; without it, a preview is shown")
+            command.add_argument("--output", help="a new folder for the result as Parquet, instead of a preview")
             _add_options(command, function)
     return parser
 

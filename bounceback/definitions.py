@@ -21,7 +21,8 @@ def names() -> set[str]:
 
 
 def _used_by(name: str) -> list[str]:
-    direct = (used for line in re.findall(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE) for used in line.split(", "))
+    listed = re.search(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
+    direct = listed[1].split(", ") if listed else []
     return list(dict.fromkeys(each for used in direct for each in (*_used_by(used), used)))
 
 

@@ -10,6 +10,7 @@ from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, eligible
 
 _REPLICATES_PER_BLOCK = 500
+_BLOCK_COLUMNS = "admission_year int, members long, admissions long, readmissions long, rates array<double>"
 
 
 def yearly_intervals(readmissions: DataFrame, blocks: int, seed: int) -> DataFrame:
@@ -39,7 +40,7 @@ def yearly_intervals(readmissions: DataFrame, blocks: int, seed: int) -> DataFra
         .agg(F.count("*").alias("people"))
         .withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks))))
         .groupBy("admission_year", "block")
-        .applyInArrow(resample, "admission_year int, members long, admissions long, readmissions long, rates array<double>")
+        .applyInArrow(resample, _BLOCK_COLUMNS)
         .select(*totals, F.explode("rates").alias("rate"))
         .groupBy(*totals)
         .agg(

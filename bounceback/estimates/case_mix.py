@@ -1,51 +1,66 @@
-"""The patient part of risk adjustment: the odds of readmission by age band, sex and risk categories."""
+"""The patient part of risk adjustment: the odds of readmission by age band, sex and risk categories.
+
+A stay is described by ``terms``, the numbers of the few things that are true of its patient. Its log odds are the sum
+of their weights.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.functions.bands import ADULT_AGE_BANDS
+from bounceback.functions.literals import nested_literal
 from bounceback.measures.risk import RiskHierarchy
+from bounceback.sources.scratch import stored
 
 # Just enough of a penalty to keep the weights of rare or redundant terms finite.
 _PENALTY = 1e-3
 
-# Log odds that stand for "never" and, negated, for "always".
-_CERTAIN_LOG_ODDS = -30.0
 
+@dataclass(frozen=True)
+class PatientTerms:
+    """The terms of a model: the risk categories, then age bands, sex and any ``flags``, and last the intercept."""
+
+    hierarchy: RiskHierarchy
+    flags: Sequence[str] = ()
+
+    @property
+    def _conditions(self) -> list[str]:
+        return [*(f"age_band = '{band}'" for band in ADULT_AGE_BANDS), "sex = 'M'", *self.flags, "true"]
+
+    def __len__(self) -> int:
+        return len(self.hierarchy.names) + len(self._conditions)
 
-def patient_terms(hierarchy: RiskHierarchy) -> list[str]:
-    """SQL conditions over the columns ``age_band``, ``sex`` and ``kept`` (risk category numbers)."""
-    bands = [f"age_band = '{band}'" for band in ADULT_AGE_BANDS]
-    return [*bands, "sex = 'M'", *(f"array_contains(kept, {number})" for number in range(len(hierarchy.names)))]
+    def column(self) -> Column:
+        """``terms`` from the columns ``kept`` (risk category numbers), ``age_band``, ``sex`` and the flags."""
+        numbered = enumerate(self._conditions, len(self.hierarchy.names))
+        holding = ", ".join(f"if({condition}, {number}, NULL)" for number, condition in numbered)
+        return F.expr(f"concat(coalesce(kept, array()), array_compact(array({holding}))) AS terms")
 
 
-def fit_log_odds(rows: DataFrame, outcome: str, terms: Sequence[str], offset: Column | None = None) -> Column:
-    """Fit a logistic regression of a boolean column on conditions, and return its log odds as an expression.
+def fit_weights(stays: DataFrame, outcome: str, term_count: int) -> list[float]:
+    """The terms' weights in a logistic regression of a boolean column. Stays with equal terms are merged first."""
+    rate = F.avg(F.col(outcome).cast("double")).alias("label")
+    patterns = stored(stays.groupBy("terms").agg(rate, F.count("*").alias("stays")))
+    if patterns.isEmpty():
+        return [0.0] * term_count
+    without_intercept = [str(number) for number in range(term_count - 1)]
+    encoder = CountVectorizerModel.from_vocabulary(without_intercept, inputCol="terms", outputCol="features")
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="stays", regParam=_PENALTY, tol=1e-4)
+    model = regression.fit(encoder.transform(patterns.withColumn("terms", F.col("terms").cast("array<string>"))))
+    return [*model.coefficients.tolist(), model.intercept]
 
-    A null condition counts as false. ``offset`` is a known part of the log odds, and is not part of the result.
-    """
-    seen = rows.agg(F.min(outcome).alias("always"), F.max(outcome).alias("ever")).first()
-    if seen.always or not seen.ever:
-        return F.lit(-_CERTAIN_LOG_ODDS if seen.always else _CERTAIN_LOG_ODDS)
 
-    indicators = [f"double(({term}) IS TRUE)" for term in terms]
-    training = rows.select(
-        F.col(outcome).cast("double").alias("label"),
-        array_to_vector(F.expr(f"array({', '.join(indicators)})")).alias("features"),
-        (F.lit(0.0) if offset is None else offset).alias("offset"),
-    ).persist()
-    try:
-        model = GeneralizedLinearRegression(family="binomial", offsetCol="offset", regParam=_PENALTY, tol=1e-4).fit(training)
-    finally:
-        training.unpersist()
-    weighted = (f"{weight!r}D * {indicator}" for weight, indicator in zip(model.coefficients.tolist(), indicators, strict=True))
-    return model.intercept + F.expr(" + ".join(weighted))
+def log_odds(weights: Sequence[float]) -> Column:
+    """The sum of the weights of a row's ``terms``."""
+    weight = nested_literal(weights, "array<double>")
+    return F.aggregate("terms", F.lit(0.0), lambda total, number: total + weight[number])
 
 
-def probability(log_odds: Column) -> Column:
+def probability(odds: Column) -> Column:
     """The probability that has the given log odds."""
-    return 1 / (1 + F.exp(-log_odds))
+    return 1 / (1 + F.exp(-odds))

@@ -21,12 +21,14 @@ from bounceback.sources.warehouse import Warehouse
 
 MODEL_NOTE = "models/readmission_risk"
 
-# Numbers are scaled to about one unit of spread, because all coefficients share one penalty. A null leaves its feature out.
+_AGE = "year(index_admission_date) - year(birth_date)"
+
+# Numbers are scaled to about one unit of spread, because all coefficients share one penalty. A null counts as zero.
 _NUMBERS = {
     "stay_length": "log1p(greatest(index_length_of_stay, 0)) - 1.7",
     "earlier_stays": "log1p(least(prior_stays, 20))",
     "recency": "exp(-days_since_last_admission / 60)",
-    "age": "(greatest(least(year(index_admission_date) - year(birth_date), 105), 18) - 75) / 15 * int(isnotnull(birth_date))",
+    "age": f"if({_AGE} BETWEEN 18 AND 110, ({_AGE} - 75) / 15, NULL)",
     "burden": "(chronic_condition_count - 2) / 2",
     "kidney_failure": "esrd_ind = 'Y'",
     "no_summary": "chronic_condition_count IS NULL",
@@ -68,7 +70,8 @@ def train(warehouse: Warehouse, training: DataFrame) -> None:
         regression = LogisticRegression(
             family="binomial", regParam=1 / (_PRIOR_VARIANCE * count), standardization=False, tol=1e-5
         )
-        model = Pipeline(stages=[hasher, regression]).fit(training.withColumn("label", F.expr("double(is_30d_readmit)")))
+        labelled = training.withColumn("label", F.col("is_30d_readmit").cast("double"))
+        model = Pipeline(stages=[hasher, regression]).fit(labelled)
         folder = f"{MODEL_NOTE}/{uuid4().hex}"
         model.save(f"{warehouse.root}/{folder}")
     warehouse.publish({}, {MODEL_NOTE: folder})

@@ -47,7 +47,8 @@ def two_way_effects(stays: DataFrame, penalty: float) -> DataFrame:
     spark, counts = stays.sparkSession, ("admissions", "readmissions")
     known = eligible(link_stays(stays, keep=["provider_id"])).dropna(subset=["provider_id", "index_drg_cd"])
     cells = stored(known.groupBy("provider_id", "index_drg_cd").agg(*stay_counts()))
-    groups = sorted(collect_bounded(cells.groupBy("index_drg_cd").agg(*summed(*counts)), MAX_CASE_GROUPS, "case groups"))
+    of_groups = cells.groupBy("index_drg_cd").agg(*summed(*counts))
+    groups = sorted(collect_bounded(of_groups, MAX_CASE_GROUPS, "case groups"))
     sizes, returns = (np.array([group[count] for group in groups], float) for count in counts)
     mean = float(returns.sum() / max(sizes.sum(), 1))
 
@@ -79,8 +80,8 @@ def two_way_effects(stays: DataFrame, penalty: float) -> DataFrame:
     )
 
     group_rows = (
-        {**group.asDict(), "factor": "drg", "factor_value": group.index_drg_cd, "adjusted_rate_pct": 100 * (mean + effect)}
-        for group, effect in zip(groups, group_effects.tolist(), strict=True)
+        {**group.asDict(), "factor": "drg", "factor_value": group.index_drg_cd, "adjusted_rate_pct": rate}
+        for group, rate in zip(groups, (100 * (mean + group_effects)).tolist(), strict=True)
     )
     columns = "factor string, factor_value string, admissions bigint, readmissions bigint, adjusted_rate_pct double"
     hospital_rate = 100 * (mean + shrunk(excess - over_mix(group_effects)))
@@ -90,7 +91,7 @@ def two_way_effects(stays: DataFrame, penalty: float) -> DataFrame:
 
 
 def calibrated_weights(claims: DataFrame, hierarchy: RiskHierarchy, penalty: float) -> DataFrame:
-    """Ridge coefficients of the risk categories, with a free intercept, for the logarithm of a person's yearly payments.
+    """Ridge coefficients of the risk categories, with a free intercept, for the log of a person's yearly payments.
 
     Examples with the same categories are merged, and the merged examples are summed into the normal equations, which
     have one row and column per category.
@@ -128,6 +129,6 @@ def hospital_drg_effects(spark: SparkSession, source: str, penalty: float = 50.0
 
 
 def risk_weight_calibration(spark: SparkSession, source: str, penalty: float = 10.0) -> DataFrame:
-    """Refit the weights of the risk categories to the user's own hospital payments. The null category is the intercept."""
+    """Refit the risk categories' weights to the user's own hospital payments. The null category is the intercept."""
     models = Models(spark, source)
     return calibrated_weights(models.claims, risk_hierarchy(models), penalty)

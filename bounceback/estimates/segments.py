@@ -49,7 +49,8 @@ def best_centres(profiles: DataFrame, segments: int, starts: int) -> Row | None:
             if np.array_equal(previous, centres):
                 break
         spread = weights @ distances(centres).min(axis=1)
-        return pa.Table.from_pylist([{"spread": spread, "start": start, "centres": sorted(centres.tolist()), "scale": scale}])
+        fit = {"spread": spread, "start": start, "centres": sorted(centres.tolist()), "scale": scale}
+        return pa.Table.from_pylist([fit])
 
     return (
         profiles.groupBy(F.expr(f"array({', '.join(_FEATURES)}) AS point"))
@@ -66,7 +67,7 @@ def nearest_centre(fit: Row) -> Column:
     """The number of the centre nearest to a profile."""
 
     def distance(centre: list[float]) -> Column:
-        steps = [(F.expr(feature) - at) / scale for feature, at, scale in zip(_FEATURES, centre, fit.scale, strict=True)]
+        steps = [(F.expr(value) - at) / scale for value, at, scale in zip(_FEATURES, centre, fit.scale, strict=True)]
         return sum(step * step for step in steps)
 
     distances = F.array(*map(distance, fit.centres))

@@ -5,19 +5,18 @@ its expected ones (its patients, an average hospital). See Normand and Shahian,
 Hospital Outcomes Profiling" (2007). Small hospitals are drawn towards the average and get wide intervals.
 """
 
-from collections.abc import Sequence
 from statistics import NormalDist
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.estimates.case_mix import fit_log_odds, patient_terms, probability
+from bounceback.estimates.case_mix import PatientTerms, log_odds, probability
+from bounceback.estimates.mixed import fit_random_intercepts
 from bounceback.functions.bands import age_band
 from bounceback.functions.dates import completed_years
 from bounceback.functions.literals import literal_table
 from bounceback.functions.rates import percent, stay_counts
-from bounceback.measures.risk import RiskHierarchy, risk_hierarchy, stay_categories
+from bounceback.measures.risk import risk_hierarchy, stay_categories
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, STAY_KEY, eligible, link_stays
 from bounceback.models.staging import CONDITION_FLAGS
@@ -26,97 +25,52 @@ from bounceback.sources.scratch import stored
 
 MAX_HOSPITALS = 100_000
 
-# Intercepts are in log odds. The variance between hospitals is looked for among these values.
-_TOLERANCE = 0.005
-_MAX_STEPS = 20
-_VARIANCES = np.geomspace(1e-4, 4, 400)
-_EFFECT_COLUMNS = "provider_id string, effect double, effect_sd double"
 
+def described_stays(models: Models, terms: PatientTerms) -> DataFrame:
+    """The eligible stays of known hospitals, with their ``terms``.
 
-def described_stays(models: Models, hierarchy: RiskHierarchy) -> DataFrame:
-    """The eligible stays of known hospitals, with the patient's age band, sex, conditions and risk categories.
-
-    The categories come from the stay's own diagnoses. Those of the whole year would give away a readmission.
+    The risk categories come from the stay's own diagnoses. Those of the whole year would give away a readmission.
     """
-    stays = models.stays.join(stay_categories(models.claims, hierarchy), list(STAY_KEY), "left")
+    stays = models.stays.join(stay_categories(models.claims, terms.hierarchy), list(STAY_KEY), "left")
     linked = eligible(link_stays(stays, keep=["provider_id", "kept"])).where("provider_id IS NOT NULL")
-    joined = salted_join(linked, models.members, [PERSON], "left", hot=models.hot_people, spread_by="index_claim_id")
-    aged = joined.withColumn("age", completed_years("birth_date", "index_admission_date"))
-    return aged.select("provider_id", "is_30d_readmit", age_band("age").alias("age_band"), "sex", "kept", *CONDITION_FLAGS)
-
-
-def _pool(estimates: np.ndarray, information: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Take noisy estimates for draws from one normal distribution, whose mean and variance are the most likely ones.
-
-    Returns that mean, and each estimate's posterior distance from it and standard deviation.
-    """
-
-    def fit(variance: float) -> tuple[float, float, float]:
-        weights = information / (1 + variance * information)
-        mean = np.average(estimates, weights=weights)
-        return np.log(weights).sum() - weights @ (estimates - mean) ** 2, variance, mean
-
-    _, variance, mean = max(map(fit, _VARIANCES))
-    precision = information + 1 / variance
-    return float(mean), information * (estimates - mean) / precision, precision**-0.5
-
-
-def _with_effects(stays: DataFrame, effects: Sequence[dict]) -> DataFrame:
-    known = F.broadcast(literal_table(stays.sparkSession, effects, _EFFECT_COLUMNS))
-    return stays.join(known, "provider_id", "left").fillna(0.0, ["effect", "effect_sd"])
-
-
-def fit_hospitals(stays: DataFrame, terms: Sequence[str]) -> tuple[Column, list[dict]]:
-    """The log odds of a stay at an average hospital, and each hospital's ``effect`` on them with its ``effect_sd``.
-
-    The patient weights are fitted given the hospitals' effects, and then the effects take one Newton step given the
-    weights, until they settle. A step needs two sums per hospital from Spark.
-    """
-    effects, previous = [], np.zeros(1)
-    for _ in range(_MAX_STEPS):
-        current = _with_effects(stays, effects)
-        log_odds = fit_log_odds(current, "is_30d_readmit", terms, offset=F.col("effect"))
-        sums = (
-            current.withColumn("chance", probability(log_odds + F.col("effect")))
-            .groupBy("provider_id")
-            .agg(F.expr("sum(int(is_30d_readmit) - chance) AS excess"), F.expr("sum(chance * (1 - chance)) AS information"))
-        )
-        hospitals = sorted(collect_bounded(sums, MAX_HOSPITALS, "hospitals"))
-        if not hospitals:
-            return log_odds, effects
-        names, excess, information = (np.array(column) for column in zip(*hospitals, strict=True))
-        shift, means, deviations = _pool(previous + excess / information, information)
-        effects = [
-            {"provider_id": name, "effect": mean, "effect_sd": deviation}
-            for name, mean, deviation in zip(names.tolist(), means.tolist(), deviations.tolist(), strict=True)
-        ]
-        if np.abs(means - previous).max() < _TOLERANCE:
-            return log_odds + shift, effects
-        previous = means
-    raise ArithmeticError(f"the hospital effects didn't settle in {_MAX_STEPS} steps")
+    return (
+        salted_join(linked, models.members, [PERSON], "left", hot=models.hot_people, spread_by="index_claim_id")
+        .withColumn("age", completed_years("birth_date", "index_admission_date"))
+        .withColumn("age_band", age_band("age"))
+        .select("provider_id", "is_30d_readmit", terms.column())
+    )
 
 
-def standardize(stays: DataFrame, terms: Sequence[str], confidence: float) -> DataFrame:
+def standardize(stays: DataFrame, term_count: int, confidence: float) -> DataFrame:
     """Each hospital's observed and standardized rate, the latter's interval, and how it compares with all hospitals."""
-    log_odds, effects = fit_hospitals(stays, terms)
-    overall = stays.select(100 * F.avg(F.col("is_30d_readmit").cast("int"))).first()[0]
-    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("effect_sd")
+    hospitals = sorted(collect_bounded(stays.groupBy("provider_id").agg(*stay_counts()), MAX_HOSPITALS, "hospitals"))
+    overall = 100 * sum(row.readmissions for row in hospitals) / max(sum(row.admissions for row in hospitals), 1)
+    names = [row.provider_id for row in hospitals]
+    examples = stays.withColumnsRenamed({"provider_id": "group", "is_30d_readmit": "outcome"})
+    fit = fit_random_intercepts(examples, term_count, names)
+
+    margins = NormalDist().inv_cdf((1 + confidence) / 2) * fit.effect_variances**0.5
+    rows = (
+        {"provider_id": name, "effect": effect, "margin": margin}
+        for name, effect, margin in zip(names, fit.effects.tolist(), margins.tolist(), strict=True)
+    )
+    effects = literal_table(stays.sparkSession, rows, "provider_id string, effect double, margin double")
 
-    def predicted(effect: Column | float) -> Column:
-        return F.sum(probability(F.col("log_odds") + effect))
+    def predicted(effect: str) -> Column:
+        return F.sum(probability(F.expr(f"log_odds + {effect}")))
 
-    rates = {"standardized_rate_pct": F.col("effect"), "lower_pct": F.col("effect") - margin, "upper_pct": F.col("effect") + margin}
-    comparison = F.when(F.col("upper_pct") < F.lit(overall), "better").when(F.col("lower_pct") > F.lit(overall), "worse")
+    rates = {"standardized_rate_pct": "effect", "lower_pct": "effect - margin", "upper_pct": "effect + margin"}
+    comparison = F.when(F.col("upper_pct") < overall, "better").when(F.col("lower_pct") > overall, "worse")
     return (
-        _with_effects(stays, effects)
-        .withColumn("log_odds", log_odds)
+        stays.withColumn("log_odds", log_odds(fit.weights.tolist()))
+        .join(F.broadcast(effects), "provider_id")
         .groupBy("provider_id")
         .agg(
             *stay_counts(),
             percent(F.count_if("is_30d_readmit"), F.count("*")).alias("observed_rate_pct"),
-            predicted(0.0).alias("expected_readmissions"),
-            predicted(F.col("effect")).alias("predicted_readmissions"),
-            *((predicted(effect) / predicted(0.0) * F.lit(overall)).alias(name) for name, effect in rates.items()),
+            predicted("0").alias("expected_readmissions"),
+            predicted("effect").alias("predicted_readmissions"),
+            *((predicted(effect) / predicted("0") * overall).alias(name) for name, effect in rates.items()),
         )
         .withColumn("comparison", comparison.otherwise("no_different"))
     )
@@ -125,6 +79,5 @@ def standardize(stays: DataFrame, terms: Sequence[str], confidence: float) -> Da
 def risk_standardized_rates(spark: SparkSession, source: str, confidence: float = 0.95) -> DataFrame:
     """Publish each hospital's risk-standardized readmission rate with an interval."""
     models = Models(spark, source)
-    hierarchy = risk_hierarchy(models)
-    terms = [*patient_terms(hierarchy), *CONDITION_FLAGS]
-    return standardize(stored(described_stays(models, hierarchy)), terms, confidence)
+    terms = PatientTerms(risk_hierarchy(models), CONDITION_FLAGS)
+    return standardize(stored(described_stays(models, terms)), len(terms), confidence)

@@ -1,8 +1,8 @@
 """A plan-level all-cause readmission submission: exclusions, outliers, and observed against expected readmissions.
 
-The steps follow the publicly described structure of the plan measure. Its licensed value sets and published risk weights
-are not shipped: planned care and risk categories come from the user's code lists, and the weights are fitted to the
-index stays of all plans together. So the result has the form of a submission, but it is not a certified one.
+The steps follow the publicly described structure of the plan measure. Its licensed value sets and risk weights are not
+shipped: planned care and risk categories come from the user's code lists, and the weights are fitted to the index stays
+of all plans together. So the result has the form of a submission, but it is not a certified one.
 """
 
 from collections.abc import Mapping
@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bounceback.estimates.case_mix import fit_log_odds, patient_terms, probability
+from bounceback.estimates.case_mix import PatientTerms, fit_weights, log_odds, probability
 from bounceback.functions.bands import ADULT_AGE_BANDS, age_band
 from bounceback.functions.dates import completed_years
 from bounceback.functions.rates import percent
@@ -79,11 +79,12 @@ def with_comorbidities(stays: DataFrame, feeds: Mapping[Feed, DataFrame], hierar
     )
 
 
-def submission(stays: DataFrame, hierarchy: RiskHierarchy) -> DataFrame:
-    """Per measurement year, plan and age band (and ``total``): outliers, and observed against expected readmissions."""
-    log_odds = fit_log_odds(stays.where("NOT is_outlier"), "readmitted", patient_terms(hierarchy))
+def submission(stays: DataFrame, terms: PatientTerms) -> DataFrame:
+    """Per measurement year, plan and age band or ``total``: outliers, and observed against expected readmissions."""
+    stays = stored(stays.select("*", terms.column()))
+    chance = probability(log_odds(fit_weights(stays.where("NOT is_outlier"), "readmitted", len(terms))))
     return (
-        stays.withColumn("chance", F.when(F.col("is_outlier"), 0.0).otherwise(probability(log_odds)))
+        stays.withColumn("chance", F.when(F.col("is_outlier"), 0.0).otherwise(chance))
         .withColumn("age_band", F.explode(F.array("age_band", F.lit("total"))))
         .groupBy("measurement_year", "plan_id", "age_band")
         .agg(
@@ -110,5 +111,6 @@ def certified_plan_measure(spark: SparkSession, source: str) -> DataFrame:
     models = Models(spark, source)
     tables, hierarchy = models.tables, risk_hierarchy(models)
     episodes = episodes_with_outcome(with_planned_flag(models.stays, models.claims, tables["code_lists"]))
-    stays = stored(index_stays(episodes, models.members, plan_spans(tables), continuous_periods(tables["plan_enrollment"])))
-    return submission(stored(with_comorbidities(stays, tables.feeds(*DIAGNOSIS_FEEDS), hierarchy)), hierarchy)
+    periods = continuous_periods(tables["plan_enrollment"])
+    stays = stored(index_stays(episodes, models.members, plan_spans(tables), periods))
+    return submission(with_comorbidities(stays, tables.feeds(*DIAGNOSIS_FEEDS), hierarchy), PatientTerms(hierarchy))

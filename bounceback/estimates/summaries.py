@@ -30,9 +30,10 @@ def monthly_sketches(all_services: DataFrame) -> DataFrame:
     """Per claim type and month, the number of rows and a theta sketch of their people.
 
     Such a sketch depends only on the set of people, so neither the order of the rows nor repeats change an estimate.
+    It is given the ids' hashes, because it would skip an id that is an empty string.
     """
     return all_services.groupBy("claim_type", month_of("day").alias("month")).agg(
-        F.count("*").alias("row_count"), F.theta_sketch_agg(PERSON, _SKETCH_SIZE_LOG2).alias("people")
+        F.count("*").alias("row_count"), F.theta_sketch_agg(F.xxhash64(PERSON), _SKETCH_SIZE_LOG2).alias("people")
     )
 
 
@@ -58,7 +59,7 @@ def case_group_quantiles(stays: DataFrame) -> DataFrame:
         stays.select("drg_cd", as_rows(["column_name", "value"], values))
         .where("value IS NOT NULL")
         .groupBy("drg_cd", "column_name")
-        .agg(F.count("*").alias("value_count"), *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)))
+        .agg(F.count("*").alias("value_count"), *(quantiles[at].alias(name) for at, name in enumerate(_QUANTILES)))
     )
 
 
@@ -75,7 +76,7 @@ def dominant_codes(feeds: Mapping[Feed, DataFrame], min_share: float) -> DataFra
 
 
 def approx_distinct_members(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Estimate how many people use each kind of care per month, from stored sketches that roll up without the claims."""
+    """Estimate how many people use each kind of care per month, from stored sketches that roll up by themselves."""
     sketches = monthly_sketches(services(InputTables(spark, source).feeds()))
     return roll_up_sketches(Warehouse(spark, target).save(MEMBER_SKETCHES, sketches))
 

@@ -13,15 +13,15 @@ NULL_TOKENS = ("", "NULL", "null", "NA")
 
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
 _FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
-_INT = r"\A[+-]?[0-9]++\z"
-_MONEY = r"\A[+-]?[0-9]{1,16}+(?:\.[0-9]{1,2})?\z"
+_NO_COMMA_IN_QUOTES = r'\A(?:[^"]*+"[^",]*+")*+[^"]*+\z'
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """A line's fields as written, with their quotes and spaces; null if a quote stays open."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        quotes % 2 == 0, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    text = F.col(line)
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    return F.when(~text.contains('"') | text.rlike(_NO_COMMA_IN_QUOTES), F.split(text, ",")).when(
+        quotes % 2 == 0, F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
     )
 
 
@@ -30,22 +30,22 @@ def _unquoted(trimmed: Column) -> Column:
     return F.when(trimmed.startswith('"') & trimmed.endswith('"'), inside).otherwise(trimmed)
 
 
-def field_value(field: Column) -> Column:
-    """The text that a field stands for: trimmed and unquoted, and null for a null token."""
+def _field_value(field: Column) -> Column:
     trimmed = F.trim(field)
     return F.when(~trimmed.isin(*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)), _unquoted(trimmed))
 
 
-def header_names(line: Column) -> Column:
-    """The column names of a header line, in lower case."""
-    return F.transform(split_fields(line), lambda field: F.lower(_unquoted(F.trim(field))))
-
+def field_values(line: str) -> Column:
+    """The texts that a line's fields stand for: trimmed, unquoted, and null for a null token.
 
-def fits_int(value: Column) -> Column:
-    """Whether a text is an optional sign and digits, within 32 bits; null for null."""
-    return value.rlike(_INT) & ((F.octet_length(value) < 10) | value.try_cast("int").isNotNull())
+    Most lines have nothing to clean but empty fields, and skip the rest of that work.
+    """
+    marks = ('"', " ", *filter(None, NULL_TOKENS))
+    needs_cleaning = F.expr(" OR ".join(f"contains({line}, '{mark}')" for mark in marks))
+    plain = F.expr(f"transform(split({line}, ','), field -> if(field = '', NULL, field))")
+    return F.when(needs_cleaning, F.transform(split_fields(line), _field_value)).otherwise(plain)
 
 
-def fits_money(value: Column) -> Column:
-    """Whether a text is an amount that decimal(18,2) holds exactly; null for null."""
-    return value.rlike(_MONEY)
+def header_names(line: str) -> Column:
+    """The column names of a header line, in lower case."""
+    return F.transform(split_fields(line), lambda field: F.lower(_unquoted(F.trim(field))))

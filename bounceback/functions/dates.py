@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 def ymd_date_sql(column: str) -> str:
     """SQL for the date that a yyyyMMdd integer names: null unless it has eight digits and the day exists.
 
-    Integer arithmetic avoids formatting and parsing a string for every value. The month is clamped so that
-    ``make_date`` can't raise in ANSI mode; a day that doesn't exist spills into another month and is refused.
+    Integer arithmetic avoids formatting and parsing a string for every value. ``make_date`` is only reached with a
+    real day, so it can't raise in ANSI mode.
     """
-    month, day = f"int({column} div 100 % 100)", f"{column} % 100"
-    candidate = f"date_add(make_date(int({column} div 10000), greatest(least({month}, 12), 1), 1), {day} - 1)"
-    in_range = f"{column} >= 10000101 AND {column} <= 99991231 AND {month} >= 1 AND {month} <= 12"
-    return f"CASE WHEN {in_range} AND day({candidate}) = {day} THEN {candidate} END"
+    year, month, day = f"int({column} div 10000)", f"int({column} div 100 % 100)", f"{column} % 100"
+    malformed = f"{column} < 10000000 OR {column} > 99999999 OR {month} = 0 OR {month} > 12 OR {day} = 0"
+    in_month = f"{day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))"
+    return f"CASE WHEN {malformed} THEN NULL WHEN {in_month} THEN make_date({year}, {month}, {day}) END"
 
 
 def ymd_date(column: str) -> Column:
@@ -34,6 +34,6 @@ def month_of(day: str) -> Column:
     return F.trunc(day, "month")
 
 
-def wall_clock(moment: datetime) -> Column:
+def wall_clock(moment: datetime | None) -> Column:
     """A literal timestamp without zone, comparable with ``loaded_at``."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")

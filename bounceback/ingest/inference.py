@@ -1,22 +1,26 @@
-"""Column names and types inferred from landed files, as a starting point for declaring a new feed."""
+"""Column names and types inferred from landed files, for feeds and columns that have no declared schema yet."""
 
 import re
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructType
 
-from bounceback.functions.csv_fields import field_value, header_names, split_fields
+from bounceback.functions.csv_fields import field_values, header_names
+from bounceback.ingest.loading import QUARANTINE_COLUMNS, RawTable, load_report, write_raw_tables
 from bounceback.operators.joins import collect_bounded
 from bounceback.sources.landing import Landing, folder_name, open_landing
-from bounceback.sources.warehouse import TableFiles, Warehouse
+from bounceback.sources.warehouse import WRITE, TableFiles, Warehouse
+
+INFERRED_COLUMNS = "audit.inferred_columns"
 
 # The inferred types from narrowest to widest, each with the type that a template table gives it.
 TEMPLATE_TYPES = {"integer": DecimalType(38, 0), "decimal": DecimalType(38, 9), "string": StringType()}
 MAX_TEMPLATE_COLUMNS = 100_000
 
 # No leading zeros: a value like 0389 is a code, and would lose its meaning as a number.
-_WHOLE_NUMBER = r"\A[+-]?(?:0|[1-9][0-9]*+)"
+_NUMBER = r"\A[+-]?(?:0|[1-9]\d*+)(?:\.\d++)?\z"
 
 
 def infer_columns(landing: Landing) -> DataFrame:
@@ -25,50 +29,73 @@ def infer_columns(landing: Landing) -> DataFrame:
     Values are summarised per file and number of fields before they meet the headers. So lines are never joined or
     shuffled, and malformed lines fall away because no header has their number of fields.
     """
-    split = landing.body.select("file_path", split_fields(F.col("line_text")).alias("fields"))
-    cells = split.select("file_path", F.size("fields").alias("width"), F.posexplode_outer("fields").alias("at", "field"))
-    value = F.col("value")
-    breadth = F.when(value.rlike(_WHOLE_NUMBER + r"\z"), 1).when(value.rlike(_WHOLE_NUMBER + r"\.[0-9]++\z"), 2)
+    place, value = ["file_path", "width", "at"], F.col("value")
+
+    def cells(lines: DataFrame) -> DataFrame:
+        each = F.posexplode_outer("fields").alias("at", "value")
+        return lines.select("file_path", F.size("fields").alias("width"), each)
+
+    breadth = F.when(~value.rlike(_NUMBER), 3).otherwise(value.contains(".").cast("int") + 1)
     profile = (
-        cells.withColumn("value", field_value(F.col("field")))
-        .groupBy("file_path", "width", "at")
+        cells(landing.body.withColumn("fields", field_values("line_text")))
+        .groupBy(*place)
         .agg(
-            F.max(breadth.when(value.isNotNull(), 3)).alias("breadth"),
+            F.max(breadth).alias("breadth"),
             F.count_if(value.isNull()).alias("null_values"),
             F.count(value).alias("filled_values"),
         )
     )
-
-    named = landing.headers.select("file_path", header_names(F.col("line_text")).alias("names"))
-    columns = named.select("file_path", F.size("names").alias("width"), F.posexplode("names").alias("at", "name"))
-    return columns.join(profile, ["file_path", "width", "at"], "left").select(
+    names = cells(landing.headers.withColumn("fields", header_names("line_text"))).where("at IS NOT NULL")
+    return names.join(profile, place, "left").select(
         "file_path",
         (F.col("at") + 1).alias("column_position"),
-        F.trim("name").alias("column_name"),
+        F.trim(value).alias("column_name"),
         F.elt(F.coalesce("breadth", F.lit(3)), *map(F.lit, TEMPLATE_TYPES)).alias("inferred_type"),
         *(F.coalesce(count, F.lit(0)).alias(count) for count in ("null_values", "filled_values")),
     )
 
 
-def _identifier(name: str) -> str:
-    return re.sub(r"\W", "_", name, flags=re.ASCII)
+def _free_identifier(name: str, taken: set[str]) -> str:
+    """A plain name like the given one that isn't taken yet, and is from now on."""
+    identifier = re.sub(r"[^0-9a-z]", "_", name.lower()) or "unnamed"
+    while identifier in taken:
+        identifier += "_"
+    taken.add(identifier)
+    return identifier
 
 
-def template_schemas(columns: DataFrame) -> dict[str, StructType]:
-    """A schema for each folder, from the inferred columns of its first file. Of a repeated name the first counts."""
+def template_tables(columns: DataFrame) -> list[RawTable]:
+    """A table for each folder, with the inferred columns of its first file. Of a repeated name the first counts."""
     first_files = columns.groupBy(folder_name().alias("folder")).agg(F.min("file_path").alias("file_path"))
-    found: list[Row] = collect_bounded(columns.join(first_files, "file_path"), MAX_TEMPLATE_COLUMNS, "template columns")
-    tables: dict[str, dict[str, StructField]] = {}
-    for column in sorted(found, key=lambda column: column.column_position):
-        name = _identifier(column.column_name) or f"column_{column.column_position}"
-        fields = tables.setdefault(_identifier(column.folder), {})
-        fields.setdefault(name, StructField(name, TEMPLATE_TYPES[column.inferred_type]))
-    return {table: StructType(list(fields.values())) for table, fields in tables.items()}
+    found = collect_bounded(columns.join(first_files, "file_path"), MAX_TEMPLATE_COLUMNS, "template columns")
+    headers = defaultdict(dict)
+    for column in sorted(found, key=lambda column: (column.folder, column.column_position)):
+        headers[column.folder].setdefault(column.column_name, TEMPLATE_TYPES[column.inferred_type])
+
+    tables, table_names = [], set()
+    for folder, types in headers.items():
+        schema, taken = StructType(), {*QUARANTINE_COLUMNS, "layer", WRITE}
+        for name, data_type in types.items():
+            schema.add(_free_identifier(name, taken), data_type, metadata={"header": name})
+        tables.append(RawTable(f"inferred_{_free_identifier(folder, table_names)}", folder, schema))
+    return tables
 
 
 def infer_raw_schemas(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Infer every landed file's columns from all its values, and create an empty template table for each folder."""
     warehouse = Warehouse(spark, target)
-    columns = warehouse.save("audit.inferred_columns", infer_columns(open_landing(spark, source)))
-    warehouse.publish({f"templates.{table}": TableFiles(schema) for table, schema in template_schemas(columns).items()})
+    columns = warehouse.save(INFERRED_COLUMNS, infer_columns(open_landing(spark, source)))
+    warehouse.publish({f"templates.{table.name}": TableFiles(table.schema) for table in template_tables(columns)})
     return columns
+
+
+def load_inferred_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load every folder into a table shaped after its first file, and report what each file gave.
+
+    This keeps all the columns of a feed that has no declared schema, in ``raw.inferred_<folder>``. A later file's
+    value that doesn't fit the first file's type sends its line to quarantine.
+    """
+    warehouse, landing = Warehouse(spark, target), open_landing(spark, source)
+    tables = template_tables(warehouse.save(INFERRED_COLUMNS, infer_columns(landing)))
+    warehouse.publish(write_raw_tables(warehouse, landing, tables))
+    return load_report(warehouse, [table.name for table in tables])

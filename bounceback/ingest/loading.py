@@ -4,8 +4,8 @@ Each raw table ``raw.<table>`` has a quarantine table ``rejected.<table>`` and a
 pass over the lines fills the first two, and all three are published together.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,114 +13,103 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bounceback.functions.dates import wall_clock
-from bounceback.ingest.parsing import parse_by_name, parse_by_position, typed_columns
+from bounceback.ingest.parsing import parse_lines, rejected, typed_columns
 from bounceback.operators.keyed import union_all
 from bounceback.session import side_by_side
-from bounceback.sources.landing import Landing, folder_name, open_landing
+from bounceback.sources.landing import Landing, folder_name, in_folders, open_landing
 from bounceback.sources.schemas import CARRIER, DRUG, FILE_SCHEMAS, INPATIENT, RAW_TABLES, SUMMARY_TABLES, TABLE_SCHEMAS
 from bounceback.sources.warehouse import TableFiles, Warehouse
 
-_QUARANTINE_COLUMNS = ("file_path", "line_text", "reason", "bad_column")
+QUARANTINE_COLUMNS = ("file_path", "line_text", "reason", "bad_column")
 
 
-def _write_table(
-    warehouse: Warehouse,
-    table: str,
-    parsed: DataFrame,
-    files: DataFrame,
-    loaded_at: datetime | None,
-    partitions: Mapping[str, Column],
-) -> dict[str, TableFiles]:
+@dataclass(frozen=True, eq=False)
+class RawTable:
+    """The table that a folder's files go to. ``added`` are further columns, by some of which it may be partitioned."""
+
+    name: str
+    folder: str
+    schema: StructType
+    added: Mapping[str, Column] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
+
+
+def declared_table(name: str, loaded_at: datetime | None = None, **partitions: Column) -> RawTable:
+    """One of the seven raw tables. Claim rows are stamped with ``loaded_at``, not the clock, so that reruns agree."""
+    stamp = {"loaded_at": wall_clock(loaded_at)} if "loaded_at" in TABLE_SCHEMAS[name].names else {}
+    return RawTable(name, name, FILE_SCHEMAS[name], stamp | partitions, list(partitions))
+
+
+def _write_table(warehouse: Warehouse, table: RawTable, parsed: DataFrame, files: DataFrame) -> dict[str, TableFiles]:
     """Write a table's rows, rejected lines and file names in one job, each layer into a folder of its own."""
-    of_table = F.col("file_path").startswith(f"{table}/")
-    lines = parsed.where(of_table).selectExpr(
-        *typed_columns(FILE_SCHEMAS[table]),
+    lines = parsed.where(in_folders([table.folder])).selectExpr(
+        *typed_columns(table.schema),
         "file_path",
         "if(reason IS NULL, NULL, line_text) AS line_text",
         "reason",
         "bad_column",
         "if(reason IS NULL, 'raw', 'rejected') AS layer",
     )
-    stamp = wall_clock(loaded_at) if loaded_at else F.lit(None).cast("timestamp_ntz")
-    ledger = files.where(of_table).selectExpr("file_path", "'loaded_files' AS layer")
-    rows = union_all([lines.withColumns({"loaded_at": stamp, **partitions}), ledger])
-    written = warehouse.write(f"raw.{table}", rows, partition_by=["layer", *partitions])
+    ledger = files.where(in_folders([table.folder])).selectExpr("file_path", "'loaded_files' AS layer")
+    rows = union_all([lines.withColumns(dict(table.added)), ledger])
+    written = warehouse.write(f"raw.{table.name}", rows, partition_by=["layer", *table.partition_by])
 
     layers = {
-        "raw": (*TABLE_SCHEMAS[table].names, "file_path", *partitions),
-        "rejected": _QUARANTINE_COLUMNS,
+        "raw": (*table.schema.names, *table.added, "file_path"),
+        "rejected": QUARANTINE_COLUMNS,
         "loaded_files": ("file_path",),
     }
     return {
-        f"{layer}.{table}": replace(
-            written,
-            schema=StructType([written.schema[column] for column in columns]),
-            folders=[folder for folder in written.folders if f"layer={layer}" in folder.split("/")],
+        f"{layer}.{table.name}": TableFiles(
+            StructType([written.schema[column] for column in columns]),
+            [folder for folder in written.folders if f"layer={layer}" in folder.split("/")],
         )
         for layer, columns in layers.items()
     }
 
 
-def write_raw_tables(
-    warehouse: Warehouse,
-    landing: Landing,
-    tables: Sequence[str],
-    loaded_at: datetime | None = None,
-    partitions: Callable[[str], Mapping[str, Column]] = lambda table: {},
-) -> dict[str, TableFiles]:
-    """Load the files of the given tables by header name, and return what is ready to be published.
-
-    Claim rows are stamped with ``loaded_at``; the clock is never read, so that a rerun gives the same tables.
-    ``partitions`` gives the derived columns by which a table's rows are laid out in folders.
-    """
-    landing = landing.within(*tables)
-    parsed = parse_by_name(landing)
+def write_raw_tables(warehouse: Warehouse, landing: Landing, tables: Sequence[RawTable]) -> dict[str, TableFiles]:
+    """Load the tables' files by header name, and return what is ready to be published."""
+    parsed = parse_lines(landing, {table.folder: table.schema for table in tables})
     written = side_by_side(
-        warehouse.spark,
-        lambda table: _write_table(warehouse, table, parsed, landing.headers, loaded_at, partitions(table)),
-        tables,
+        warehouse.spark, lambda table: _write_table(warehouse, table, parsed, landing.headers), tables
     )
     return {name: files for layers in written.values() for name, files in layers.items()}
 
 
-def append_new_files(warehouse: Warehouse, landing: Landing, table: str, loaded_at: datetime | None = None) -> None:
+def append_new_files(warehouse: Warehouse, landing: Landing, table: RawTable) -> None:
     """Create a raw table if need be, and append the files that its ledger doesn't list yet."""
-    if f"loaded_files.{table}" in warehouse:
-        unseen = landing.headers.join(warehouse.table(f"loaded_files.{table}"), "file_path", "left_anti")
-        landing = replace(landing, headers=unseen)
-    written = write_raw_tables(warehouse, landing, [table], loaded_at)
+    ledger = f"loaded_files.{table.name}"
+    if ledger in warehouse:
+        landing = replace(landing, headers=landing.headers.join(warehouse.table(ledger), "file_path", "left_anti"))
+    written = write_raw_tables(warehouse, landing, [table])
     warehouse.publish({name: warehouse.appended(name, files) for name, files in written.items()})
 
 
-def rejected_lines(warehouse: Warehouse, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
-    """The quarantined lines of the given tables."""
-    lines = union_all(warehouse.table(f"rejected.{table}") for table in tables)
-    return lines.select(folder_name().alias("raw_table"), *_QUARANTINE_COLUMNS)
-
-
-def load_report(warehouse: Warehouse, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
-    """For each loaded file, how many of its lines are stored as rows and how many are in quarantine."""
-    entries = union_all(
-        warehouse.table(f"{layer}.{table}").selectExpr("file_path", f"'{layer}' AS layer")
-        for table in tables
-        for layer in ("raw", "rejected", "loaded_files")
-    )
-    return entries.groupBy("file_path", folder_name().alias("raw_table")).agg(
-        F.expr("count_if(layer = 'raw') AS loaded_rows"), F.expr("count_if(layer = 'rejected') AS rejected_rows")
-    )
+def load_report(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
+    """For each loaded file of the tables, how many of its lines are stored as rows and how many are in quarantine."""
+    entries = []
+    for layer in ("raw", "rejected", "loaded_files"):
+        paths = [path for table in tables for path in warehouse.paths(warehouse.files(f"{layer}.{table}"))]
+        names = warehouse.spark.read.schema("file_path string").parquet(*paths)
+        entries.append(names.selectExpr("file_path", f"'{layer}' AS layer"))
+    counts = F.expr("count_if(layer = 'raw') AS loaded_rows"), F.expr("count_if(layer = 'rejected') AS rejected_rows")
+    return union_all(entries).groupBy("file_path", folder_name().alias("raw_table")).agg(*counts)
 
 
 def _replace_tables(
-    spark: SparkSession, source: str, target: str | None, tables: Sequence[str], loaded_at: datetime | None = None
+    spark: SparkSession, source: str, target: str | None, names: Sequence[str], loaded_at: datetime | None = None
 ) -> Warehouse:
-    warehouse = Warehouse(spark, target)
-    warehouse.publish(write_raw_tables(warehouse, open_landing(spark, source), tables, loaded_at))
+    warehouse, tables = Warehouse(spark, target), [declared_table(name, loaded_at) for name in names]
+    warehouse.publish(write_raw_tables(warehouse, open_landing(spark, source, names), tables))
     return warehouse
 
 
-def raw_load(spark: SparkSession, source: str, target: str | None = None, loaded_at: datetime | None = None) -> DataFrame:
+def raw_load(
+    spark: SparkSession, source: str, target: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
     """Replace the seven raw tables by the landed files, and report what each file gave."""
-    return load_report(_replace_tables(spark, source, target, RAW_TABLES, loaded_at))
+    return load_report(_replace_tables(spark, source, target, RAW_TABLES, loaded_at), RAW_TABLES)
 
 
 def load_rejected_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -128,9 +117,9 @@ def load_rejected_lines(spark: SparkSession, source: str, target: str | None = N
 
     This is a dry run: no raw table changes.
     """
-    parsed = parse_by_name(open_landing(spark, source).within(*RAW_TABLES))
-    lines = parsed.where("reason IS NOT NULL").select(folder_name().alias("raw_table"), *_QUARANTINE_COLUMNS)
-    return Warehouse(spark, target).save("audit.rejected_lines", lines)
+    lines = rejected(parse_lines(open_landing(spark, source, RAW_TABLES), FILE_SCHEMAS))
+    quarantine = lines.select(folder_name().alias("raw_table"), *QUARANTINE_COLUMNS)
+    return Warehouse(spark, target).save("audit.rejected_lines", quarantine)
 
 
 def load_inpatient_claims(
@@ -153,18 +142,16 @@ def load_carrier_claims(
     spark: SparkSession, source: str, target: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Append the physician claim files that aren't loaded yet to their raw table, each under its own header."""
-    warehouse = Warehouse(spark, target)
-    append_new_files(warehouse, open_landing(spark, source), CARRIER.table, loaded_at)
-    return warehouse.table(f"raw.{CARRIER.table}").select("file_path", *FILE_SCHEMAS[CARRIER.table].names)
+    warehouse, table = Warehouse(spark, target), declared_table(CARRIER.table, loaded_at)
+    append_new_files(warehouse, open_landing(spark, source, [table.folder]), table)
+    return warehouse.table(f"raw.{table.name}").select("file_path", *table.schema.names)
 
 
 def load_drug_events_by_position(
     spark: SparkSession, source: str, target: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Replace the raw table of drug events by files whose column order can be trusted but whose names can't."""
-    warehouse = Warehouse(spark, target)
-    landing = open_landing(spark, source).within(DRUG.table)
-    parsed = parse_by_position(landing, FILE_SCHEMAS[DRUG.table])
-    files = union_all([landing.headers, landing.body]).select("file_path").distinct()
-    warehouse.publish(_write_table(warehouse, DRUG.table, parsed, files, loaded_at, {}))
-    return warehouse.table(f"raw.{DRUG.table}").drop("loaded_at", "file_path")
+    warehouse, table = Warehouse(spark, target), declared_table(DRUG.table, loaded_at)
+    landing = open_landing(spark, source, [table.folder]).under_header(table.schema.names)
+    warehouse.publish(write_raw_tables(warehouse, landing, [table]))
+    return warehouse.table(f"raw.{table.name}").drop("loaded_at", "file_path")

@@ -4,76 +4,97 @@ All files of a table are parsed in one scan, whatever their layouts: each header
 positions, which is joined to the file's lines. No file is read whole by one task.
 """
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
-from bounceback.functions.csv_fields import field_value, fits_int, fits_money, header_names, split_fields
+from bounceback.functions.csv_fields import field_values, header_names
 from bounceback.functions.literals import nested_literal
 from bounceback.operators.joins import broadcast_if_small
 from bounceback.sources.landing import Landing, folder_name
-from bounceback.sources.schemas import FILE_SCHEMAS, MONEY, TEXT
-
-_COLUMN_LIST = "array<struct<name: string, is_text: boolean, is_money: boolean>>"
-
-
-def _column_list(schema: StructType) -> list[dict[str, str | bool]]:
-    return [
-        {"name": field.name, "is_text": field.dataType == TEXT, "is_money": field.dataType == MONEY} for field in schema
-    ]
-
-
-def _layout(names: Column, columns: Column) -> list[Column]:
-    """Where a file with the given field names holds a table's columns. Positions count from 0; absent is -1."""
-    placed = F.transform(
-        columns,
-        lambda column: F.struct((F.array_position(names, column["name"]) - 1).cast("int").alias("at"), column.alias("of")),
+from bounceback.sources.schemas import INT, TEXT
+
+_COLUMNS_BY_FOLDER = "map<string, array<struct<name: string, pattern: string, is_int: boolean, has_cents: boolean>>>"
+
+# Up to nine digits fit any number column, and so do cents where it has them. Two matches clear nearly every line that
+# way, which leaves the search for a bad column to the few others.
+_HAS_PLAIN_NUMBERS = r"""
+    array_join(transform(whole_at, at -> get(fields, at)), '\n') RLIKE r'\A(?:-?\d{1,9}+(?:\n|\z))*+\z' AND
+    array_join(transform(cents_at, at -> get(fields, at)), '\n') RLIKE r'\A(?:-?\d{1,9}+(?:\.\d\d?)?(?:\n|\z))*+\z'"""
+
+
+def _described(field: StructField) -> dict[str, Any]:
+    """A column's name in a header and, for a number, the ``pattern`` of the texts that its type holds exactly."""
+    name = field.metadata.get("header", field.name)
+    if field.dataType == TEXT:
+        return {"name": name}
+    if field.dataType == INT:
+        return {"name": name, "pattern": r"\A[+-]?\d++\z", "is_int": True, "has_cents": False}
+    if not isinstance(field.dataType, DecimalType):
+        raise ValueError(f"column {field.name} must be a string, an int or a decimal")
+    scale = field.dataType.scale
+    fraction = rf"(?:\.\d{{1,{scale}}})?" if scale else ""
+    pattern = rf"\A[+-]?\d{{1,{field.dataType.precision - scale}}}+{fraction}\z"
+    return {"name": name, "pattern": pattern, "is_int": False, "has_cents": scale >= 2}
+
+
+def _layouts(headers: DataFrame, columns: Column) -> DataFrame:
+    """Each file's ``width``, the ``positions`` of its table's columns (from 0, absent is -1), and those of numbers."""
+    return (
+        headers.select("file_path", header_names("line_text").alias("names"), columns.alias("columns"))
+        .withColumn("positions", F.expr("transform(columns.name, name -> int(array_position(names, name)) - 1)"))
+        .selectExpr(
+            "file_path",
+            "size(names) AS width",
+            "positions",
+            "filter(positions, (at, number) -> NOT columns[number].has_cents) AS whole_at",
+            "filter(positions, (at, number) -> columns[number].has_cents) AS cents_at",
+        )
     )
-    return [
-        F.size(names).alias("width"),
-        placed["at"].alias("positions"),
-        F.sort_array(F.filter(placed, lambda place: ~place["of"]["is_text"])).alias("numbers"),
-    ]
 
 
-def _with_verdict(lines: DataFrame) -> DataFrame:
-    def misfits(place: Column) -> Column:
-        value = F.get("fields", place["at"])
-        return ~F.when(place["of"]["is_money"], fits_money(value)).otherwise(fits_int(value))
+def _leftmost_misfit(columns: Column) -> Column:
+    def if_misfit(column: Column, at: Column) -> Column:
+        value = F.get("fields", at)
+        overflows = column["is_int"] & value.isNotNull() & value.try_cast("int").isNull()
+        return F.when(~F.rlike(value, column["pattern"]) | overflows, F.struct(at, column["name"].alias("name")))
 
-    well_formed = F.array_size("fields") == F.col("width")
-    return (
-        lines.withColumn("fields", F.transform(split_fields(F.col("line_text")), field_value))
-        .withColumn("bad_column", F.when(well_formed, F.get(F.filter("numbers", misfits), 0)["of"]["name"]))
-        .withColumn(
-            "reason", F.when(well_formed, F.when(F.isnotnull("bad_column"), "bad_value")).otherwise("malformed")
-        )
-    )
+    return F.array_min(F.zip_with(columns, "positions", if_misfit))["name"]
 
 
-def parse_by_name(landing: Landing) -> DataFrame:
-    """Split the lines of the raw tables' files, matching each file's header names to its table's columns.
+def parse_lines(landing: Landing, schemas: Mapping[str, StructType]) -> DataFrame:
+    """Split the landed lines, matching each file's header names to the columns of its folder's schema.
 
     Case and order of the names don't matter, unknown names are ignored and of a repeated name the first counts. Files
     without a header are left out. ``reason`` is null for a good line, ``malformed`` if a quote stays open or the number
     of fields is wrong, and ``bad_value`` if ``bad_column``, the leftmost such column, can't hold its value.
     """
-    tables = {table: _column_list(schema) for table, schema in FILE_SCHEMAS.items()}
-    columns = nested_literal(tables, f"map<string, {_COLUMN_LIST}>")[folder_name()]
-    named = landing.headers.withColumn("names", header_names(F.col("line_text")))
-    layouts = named.select("file_path", *_layout(F.col("names"), columns))
-    return _with_verdict(landing.body.join(broadcast_if_small(layouts), "file_path"))
+    described = {folder: list(map(_described, schema)) for folder, schema in schemas.items()}
+    columns = nested_literal(described, _COLUMNS_BY_FOLDER)[folder_name()]
+    well_formed = "array_size(fields) = width"
+    suspect = F.expr(f"{well_formed} AND NOT ({_HAS_PLAIN_NUMBERS})")
+    return (
+        landing.body.join(broadcast_if_small(_layouts(landing.headers, columns)), "file_path")
+        .withColumn("fields", field_values("line_text"))
+        .withColumn("bad_column", F.when(suspect, _leftmost_misfit(columns)))
+        .withColumn("reason", F.expr(f"if({well_formed}, if(bad_column IS NULL, NULL, 'bad_value'), 'malformed')"))
+    )
 
 
-def parse_by_position(landing: Landing, schema: StructType) -> DataFrame:
-    """Like ``parse_by_name``, for files that hold a schema's columns in order. Headers are not read."""
-    names = nested_literal(schema.names, "array<string>")
-    return _with_verdict(landing.body.select("*", *_layout(names, nested_literal(_column_list(schema), _COLUMN_LIST))))
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that have a ``reason``.
+
+    A filter would be pushed below the parsing and split a line anew for every field that it tests. A generator isn't.
+    """
+    return parsed.withColumn("reason", F.explode(F.array_compact(F.array("reason"))))
 
 
 def typed_columns(schema: StructType) -> list[str]:
     """SQL for a table's columns over parsed lines. A column that the file lacks is null."""
     return [
-        f"try_cast(get(fields, get(positions, {number})) AS {field.dataType.simpleString()}) AS {field.name}"
+        f"try_cast(get(fields, get(positions, {number})) AS {field.dataType.simpleString()}) AS `{field.name}`"
         for number, field in enumerate(schema)
     ]

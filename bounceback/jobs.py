@@ -11,6 +11,7 @@ from bounceback.streaming import claims, files, readmissions
 
 _BATCH = (
     inference.infer_raw_schemas,
+    inference.load_inferred_tables,
     loading.raw_load,
     loading.load_inpatient_claims,
     loading.load_beneficiary_summaries,
@@ -58,6 +59,7 @@ _BATCH = (
     episodes.care_episodes,
     episodes.episode_readmission_rates,
     episodes.readmission_chains,
+    headline.eligible_admissions,
     headline.headline_kpis,
     headline.chronic_cohort_rates,
     headline.monthly_trend,

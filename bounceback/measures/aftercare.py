@@ -34,7 +34,9 @@ def services(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def _payments(stays: DataFrame, other_services: DataFrame) -> DataFrame:
     """Stays and other services, each with its amount in the spend column of its claim type."""
-    admissions = stays.selectExpr(PERSON, "admission_date AS day", "'inpatient' AS claim_type", "total_claim_payment AS amount")
+    admissions = stays.selectExpr(
+        PERSON, "admission_date AS day", "'inpatient' AS claim_type", "total_claim_payment AS amount"
+    )
     spend = (f"if(claim_type = '{feed.claim_type}', amount, NULL) AS {feed.claim_type}_spend" for feed in FEEDS)
     return union_all([admissions, other_services]).selectExpr(PERSON, "day", "claim_type", *spend)
 
@@ -83,7 +85,10 @@ def follow_up_care(readmissions: DataFrame, other_services: DataFrame) -> DataFr
         PERSON,
         "index_discharge_date",
         other_services,
-        daily=[F.max(F.when(~is_fill, F.col("day"))).alias("visit_day"), F.max(F.when(is_fill, F.col("day"))).alias("fill_day")],
+        daily=[
+            F.max(F.when(~is_fill, F.col("day"))).alias("visit_day"),
+            F.max(F.when(is_fill, F.col("day"))).alias("fill_day"),
+        ],
         figures=[
             F.count("visit_day").over(for_visits).cast("int").alias("visit_days"),
             F.datediff(F.min("visit_day").over(for_visits), "day").alias("days_to_visit"),

@@ -26,7 +26,8 @@ MIN_INPATIENT_DAYS, MIN_OTHER_DAYS = 1, 2
 
 def diagnosis_list(code_lists: DataFrame, kind: str) -> DataFrame:
     """The distinct pairs of diagnosis ``code`` and ``category`` in the lists of one kind."""
-    return code_lists.where((F.col("list_kind") == kind) & (F.col("code_type") == "dx")).select("code", "category").distinct()
+    entries = code_lists.where((F.col("list_kind") == kind) & (F.col("code_type") == "dx"))
+    return entries.select("code", "category").distinct()
 
 
 def with_planned_flag(stays: DataFrame, claims: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def derive_conditions(feeds: Mapping[Feed, DataFrame], code_lists: DataFrame) ->
 
 
 def flag_agreement(summaries: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Per year and condition, the people with a summary by whether its flag, their claims or both say that they have it.
+    """Per year and condition, the people with a summary by whether its flag, their claims or both show it.
 
     The conditions of a person and year travel as the bits of one integer, so the two sources meet in one row each.
     """

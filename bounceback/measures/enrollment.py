@@ -117,8 +117,13 @@ def monthly_utilisation(stays: DataFrame, spans: DataFrame, first_month: date, m
         .selectExpr(PERSON, "best.plan_id", "covered & ~coalesce(taken, 0) AS held")
         .where("held != 0")
     )
-    admitted = stays.withColumn("month_no", month_no(F.col("admission_date"))).where(f"month_no BETWEEN 0 AND {months - 1}")
-    admissions = admitted.groupBy(PERSON, "month_no").agg(F.count("*").alias("admissions")).join(held, PERSON)
+    admissions = (
+        stays.withColumn("month_no", month_no(F.col("admission_date")))
+        .where(F.col("month_no").between(0, months - 1))
+        .groupBy(PERSON, "month_no")
+        .agg(F.count("*").alias("admissions"))
+        .join(held, PERSON)
+    )
     members = held.groupBy("plan_id", "held").agg(F.count("*").alias("members"))
     members = members.withColumn("month_no", F.expr(f"explode(sequence(0, {months - 1}))"))
     return (

@@ -115,6 +115,11 @@ def restated_months(raw_claims: DataFrame, published_at: datetime) -> DataFrame:
     )
 
 
+def eligible_admissions(spark: SparkSession, source: str) -> DataFrame:
+    """List the stays in the denominator of the readmission rate: all that didn't end in a transfer or overlap."""
+    return eligible(Models(spark, source).readmissions).drop("is_transfer_or_overlap")
+
+
 def headline_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Compute the overall 30-day all-cause readmission rate and its counts."""
     return overall_figures(Models(spark, source).readmissions)

@@ -14,7 +14,8 @@ from bounceback.operators.joins import salted_join
 from bounceback.operators.ordered import Ahead
 from bounceback.sources.scratch import stored
 
-_MOVED = "is_transfer_or_overlap AND provider_id != next_provider_id"
+_ELSEWHERE = "provider_id != next_provider_id"
+_MOVED = f"is_transfer_or_overlap AND {_ELSEWHERE}"
 
 
 def _link_hospitals(stays: DataFrame, **following: Ahead) -> DataFrame:
@@ -28,7 +29,7 @@ def scorecard(stays: DataFrame, members: DataFrame, hot: Sequence[str] = ()) ->
     cells = (
         salted_join(eligible(_link_hospitals(stays)), burden, [PERSON], "left", hot=hot, spread_by="index_claim_id")
         .groupBy("provider_id", "index_drg_cd", "burden")
-        .agg(*stay_counts(), F.expr("count_if(is_30d_readmit AND provider_id != next_provider_id) AS returned_elsewhere"))
+        .agg(*stay_counts(), F.expr(f"count_if(is_30d_readmit AND {_ELSEWHERE}) AS returned_elsewhere"))
     )
     stratum = Window.partitionBy("index_drg_cd", "burden")
     expected = F.col("admissions") * (F.sum("readmissions").over(stratum) / F.sum("admissions").over(stratum))
@@ -70,7 +71,10 @@ def networks(stays: DataFrame, min_people: int) -> DataFrame:
             F.when(moved, F.col("next_provider_id")).alias("partner"),
             F.when(moved, F.col(PERSON)).alias(PERSON),
         )
-        .agg(F.expr("count_if(NOT is_transfer_or_overlap) AS admissions"), F.count_if("is_30d_readmit").alias("readmissions"))
+        .agg(
+            F.expr("count_if(NOT is_transfer_or_overlap) AS admissions"),
+            F.count_if("is_30d_readmit").alias("readmissions"),
+        )
     )
     links = (
         traffic.where("partner IS NOT NULL")

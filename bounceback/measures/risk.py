@@ -40,7 +40,8 @@ class RiskHierarchy:
     @classmethod
     def load(cls, risk_categories: DataFrame, code_lists: DataFrame) -> "RiskHierarchy":
         """Read the categories. Code list entries for any other category are ignored."""
-        rows = sorted(collect_bounded(risk_categories, MAX_RISK_CATEGORIES, "risk categories"), key=lambda row: row.category)
+        rows = collect_bounded(risk_categories, MAX_RISK_CATEGORIES, "risk categories")
+        rows.sort(key=lambda row: row.category)
         names = [row.category for row in rows]
         links = {row.category: row.outranked_by for row in rows}
         above = [_above(name, links) for name in names]
@@ -68,23 +69,28 @@ class RiskHierarchy:
 
 def stay_categories(claims: DataFrame, hierarchy: RiskHierarchy) -> DataFrame:
     """The category numbers ``kept`` from the diagnoses of each stay that has any."""
-    diagnoses = claims.where("admission_date IS NOT NULL").select(*STAY_KEY, F.explode(F.array(*DIAGNOSES)).alias("code"))
-    found = diagnoses.join(hierarchy.codes, "code").groupBy(*STAY_KEY).agg(F.collect_set("numbers").alias("found"))
-    return found.select(*STAY_KEY, hierarchy.kept(F.flatten("found")).alias("kept"))
+    return (
+        claims.where("admission_date IS NOT NULL")
+        .select(*STAY_KEY, F.explode(F.array(*DIAGNOSES)).alias("code"))
+        .join(hierarchy.codes, "code")
+        .groupBy(*STAY_KEY)
+        .agg(F.collect_set("numbers").alias("found"))
+        .select(*STAY_KEY, hierarchy.kept(F.flatten("found")).alias("kept"))
+    )
 
 
 def yearly_categories(claims: DataFrame, hierarchy: RiskHierarchy) -> DataFrame:
     """Per person and ``calendar_year`` of admission: the category numbers ``kept``, and all that was ``paid``."""
-    diagnoses = (
+    each_diagnosis = F.posexplode(F.array(*DIAGNOSES)).alias("slot", "code")
+    paid_once = F.expr("sum(claim_payment_amount) FILTER (WHERE slot = 0) AS paid")
+    return (
         claims.where("admission_date IS NOT NULL")
         .withColumn("calendar_year", F.year("admission_date"))
-        .select(PERSON, "calendar_year", "claim_payment_amount", F.posexplode(F.array(*DIAGNOSES)).alias("slot", "code"))
-    )
-    return (
-        diagnoses.join(hierarchy.codes, "code", "left")
+        .select(PERSON, "calendar_year", "claim_payment_amount", each_diagnosis)
+        .join(hierarchy.codes, "code", "left")
         .where("slot = 0 OR numbers IS NOT NULL")
         .groupBy(PERSON, "calendar_year")
-        .agg(F.collect_set("numbers").alias("found"), F.expr("sum(claim_payment_amount) FILTER (WHERE slot = 0) AS paid"))
+        .agg(F.collect_set("numbers").alias("found"), paid_once)
         .select(PERSON, "calendar_year", hierarchy.kept(F.flatten("found")).alias("kept"), "paid")
     )
 

@@ -12,5 +12,6 @@ WITH membership AS (
 SELECT plan_id, month, count(DISTINCT beneficiary_id) AS members, count(claim_id) AS admissions,
        12000 * admissions / members AS admissions_per_1000
 FROM membership
-LEFT JOIN (SELECT *, date_trunc('month', admission_date)::DATE AS month FROM fct_admission) USING (beneficiary_id, month)
+LEFT JOIN (SELECT *, date_trunc('month', admission_date)::DATE AS month FROM fct_admission)
+    USING (beneficiary_id, month)
 GROUP BY plan_id, month

@@ -66,7 +66,11 @@ def rate_cube(readmissions: DataFrame, members: DataFrame) -> DataFrame:
         .withColumn("first_year", F.min("admission_year").over(Window.partitionBy(PERSON)))
         .join(members, PERSON, "left")
         .groupBy(*dimensions)
-        .agg(F.count("*").alias("people"), F.expr("count_if(admission_year = first_year) AS new_people"), *summed(*_COUNTS))
+        .agg(
+            F.count("*").alias("people"),
+            F.expr("count_if(admission_year = first_year) AS new_people"),
+            *summed(*_COUNTS),
+        )
     )
     people = F.when(F.grouping("admission_year") == 1, F.sum("new_people")).otherwise(F.sum("people"))
     cube = cells.cube(*dimensions).agg(
@@ -88,8 +92,9 @@ def costliest_case_groups(stays: DataFrame, members: DataFrame, top: int) -> Dat
         people.join(members.where("state_cd IS NOT NULL"), PERSON)
         .groupBy("state_cd", "drg_cd")
         .agg(*summed("readmissions"), money_or_zero(F.sum("paid")).alias("readmit_payment"))
-        .select("state_cd", F.row_number().over(by_cost).alias("cost_rank"), "drg_cd", "readmissions", "readmit_payment")
+        .withColumn("cost_rank", F.row_number().over(by_cost))
         .where(F.col("cost_rank") <= top)
+        .select("state_cd", "cost_rank", "drg_cd", "readmissions", "readmit_payment")
     )
 
 
@@ -137,7 +142,8 @@ def survival_curves(readmissions: DataFrame, members: DataFrame, data_end: date,
     observed_for = F.datediff(F.least("death_date", F.lit(data_end)), "index_discharge_date")
     times = (
         discharges.join(members, PERSON)
-        .groupBy(burden_band("chronic_condition_count").alias("burden"), F.least("returned_after", observed_for).alias("time"))
+        .withColumn("time", F.least("returned_after", observed_for))
+        .groupBy(burden_band("chronic_condition_count").alias("burden"), "time")
         .agg(*summed("stays"), F.sum(F.when(F.col("returned_after") <= observed_for, F.col("stays"))).alias("events"))
     )
     days = (

@@ -30,7 +30,8 @@ def member_versions(summaries: DataFrame) -> DataFrame:
             F.max("calendar_year").alias("to_year"),
             F.max("is_last").alias("is_current"),
         )
-        .selectExpr(PERSON, "from_year", "to_year", *_RESIDENCE, "bit_count(flags) AS chronic_condition_count", "is_current")
+        .withColumn("chronic_condition_count", F.bit_count("flags"))
+        .select(PERSON, "from_year", "to_year", *_RESIDENCE, "chronic_condition_count", "is_current")
     )
 
 

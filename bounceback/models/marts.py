@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bounceback.functions.rates import MONEY_TOTAL
@@ -53,23 +53,16 @@ def member_columns() -> list[Column | str]:
     return [PERSON, *dates, age, *(name for name in SUMMARY_VALUES if name not in dates), condition_count()]
 
 
-def latest_summaries(summaries: DataFrame, *extra: Column, settle_ties: bool = False) -> DataFrame:
-    """Each person's values, nulls included, from the greatest ``calendar_year``. ``extra`` adds aggregates.
+def latest_members(summaries: DataFrame, settle_ties: bool = False) -> DataFrame:
+    """One row per person, taken whole from the latest staged summary, with age and number of chronic conditions.
 
-    A person's rows within a year should be copies. ``settle_ties`` makes the choice repeatable even if they are not,
-    at the price of reading every column, so it is meant for tables that store them all anyway.
+    Each task keeps only a person's best row before the shuffle, so any number of copies is harmless. A person's rows
+    within a year should be copies. ``settle_ties`` makes the choice repeatable even if they are not, at the price of
+    reading every column, so it is meant for tables that store them all anyway.
     """
-    recency = "calendar_year"
-    if settle_ties:
-        content = ", ".join(f"isnull({name}), {name}" for name in SUMMARY_VALUES)
-        recency = f"shiftleft(bigint(calendar_year), 32) + hash({content})"
-    latest = (F.expr(f"max_by({name}, _recency) AS {name}") for name in SUMMARY_VALUES)
-    return summaries.withColumn("_recency", F.expr(recency)).groupBy(PERSON).agg(*latest, *extra)
-
-
-def latest_members(summaries: DataFrame, settle_ties: bool = False) -> DataFrame:
-    """One row per person, from the latest staged summary, with age and number of chronic conditions."""
-    return latest_summaries(summaries, settle_ties=settle_ties).select(*member_columns())
+    latest_first = Window.partitionBy(PERSON).orderBy(F.desc("calendar_year"), *(SUMMARY_VALUES if settle_ties else ()))
+    ranked = summaries.withColumn("_place", F.row_number().over(latest_first))
+    return ranked.where("_place = 1").select(*member_columns())
 
 
 def stay_parts(claims: DataFrame) -> DataFrame:
@@ -89,26 +82,29 @@ def collapse_segments(claims: DataFrame, *extra: Column) -> DataFrame:
     return combine_stay_parts(stay_parts(claims), *extra)
 
 
-def is_readmission(discharge: str, admission: str) -> Column:
-    """Whether an admission falls on days 1 to 30 after a discharge; false if either is unknown."""
-    return F.datediff(admission, discharge).between(1, READMISSION_WINDOW_DAYS).eqNullSafe(True)
+def is_readmission(discharge: str, admission: str, window_days: int = READMISSION_WINDOW_DAYS) -> Column:
+    """Whether an admission falls on days 1 to ``window_days`` after a discharge; false if either is unknown."""
+    return F.datediff(admission, discharge).between(1, window_days).eqNullSafe(True)
 
 
-def link_stays(stays: DataFrame, keep: Sequence[str] = (), **following: Ahead) -> DataFrame:
+def link_stays(
+    stays: DataFrame, keep: Sequence[str] = (), window_days: int = READMISSION_WINDOW_DAYS, **following: Ahead
+) -> DataFrame:
     """Set each stay against the person's next one, by admission date and then claim id.
 
-    The stay is a transfer if the next begins on or before its discharge, and readmitted if the next begins 1 to 30
-    days after it. ``keep`` passes on more columns of the stay, and ``following`` fetches columns of later stays.
+    The stay is a transfer if the next begins on or before its discharge, and readmitted if the next begins 1 to
+    ``window_days`` days after it. Stays need only their ids and dates. ``keep`` passes on more columns of the stay,
+    and ``following`` fetches columns of later stays.
     """
     wanted = {"readmit_admission_date": Ahead("admission_date"), "readmit_claim_id": Ahead("claim_id")}
     linked = look_ahead(stays, PERSON, "admission_date", "claim_id", wanted | following)
     gap = F.datediff("readmit_admission_date", "discharge_date")
     return linked.select(
         PERSON,
-        *(F.col(name).alias(index_name) for name, index_name in _INDEX_NAMES.items()),
+        *(F.expr(f"{name} AS {index_name}") for name, index_name in _INDEX_NAMES.items() if name in stays.columns),
         *wanted,
         F.when(gap > 0, gap).alias("days_to_readmit"),
-        is_readmission("discharge_date", "readmit_admission_date").alias("is_30d_readmit"),
+        is_readmission("discharge_date", "readmit_admission_date", window_days).alias("is_30d_readmit"),
         (gap <= 0).eqNullSafe(True).alias("is_transfer_or_overlap"),
         *keep,
         *following,

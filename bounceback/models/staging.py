@@ -3,7 +3,7 @@
 Each model is a list of SQL expressions, so that one definition serves as a DataFrame and as a view in the catalog.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,15 +33,15 @@ _SUMMARY_COLUMNS = {
 }
 SUMMARY_VALUES = tuple(_SUMMARY_COLUMNS)
 
-# The columns of a staged claim segment, and where each comes from.
+# The columns of a staged claim segment, each with the raw column that it comes from.
 _CLAIM_COLUMNS = {
     "beneficiary_id": "desynpuf_id",
     "claim_id": "clm_id",
     "segment": "segment",
-    "claim_from_date": ymd_date_sql("clm_from_dt"),
-    "claim_thru_date": ymd_date_sql("clm_thru_dt"),
-    "admission_date": ymd_date_sql("clm_admsn_dt"),
-    "discharge_date": ymd_date_sql("nch_bene_dschrg_dt"),
+    "claim_from_date": "clm_from_dt",
+    "claim_thru_date": "clm_thru_dt",
+    "admission_date": "clm_admsn_dt",
+    "discharge_date": "nch_bene_dschrg_dt",
     "provider_id": "prvdr_num",
     "attending_physician_npi": "at_physn_npi",
     "operating_physician_npi": "op_physn_npi",
@@ -68,14 +68,22 @@ def _summary_select_list(year: int) -> list[str]:
     return _select_list({"beneficiary_id": "desynpuf_id", "calendar_year": str(year), **_SUMMARY_COLUMNS})
 
 
+def _claim_select_list(raw_columns: Collection[str]) -> list[str]:
+    found = {name: raw for name, raw in _CLAIM_COLUMNS.items() if raw in raw_columns}
+    return _select_list({name: ymd_date_sql(raw) if name.endswith("_date") else raw for name, raw in found.items()})
+
+
 def stage_summaries(raw_by_year: Mapping[int, DataFrame]) -> DataFrame:
     """All rows of the yearly member summaries, repeats included, with their ``calendar_year``."""
     return union_all(raw.selectExpr(*_summary_select_list(year)) for year, raw in raw_by_year.items())
 
 
 def stage_claims(raw: DataFrame, *keep: str) -> DataFrame:
-    """The hospital claim segments that name a person and a claim. ``keep`` passes further raw columns through."""
-    return raw.where(HAS_BOTH_IDS).selectExpr(*_select_list(_CLAIM_COLUMNS), *keep)
+    """The hospital claim segments that name a person and a claim, from all raw columns or only some.
+
+    ``keep`` passes further raw columns through.
+    """
+    return raw.where(HAS_BOTH_IDS).selectExpr(*_claim_select_list(raw.columns), *keep)
 
 
 def summaries_view(tables: InputTables) -> str:
@@ -88,7 +96,7 @@ def summaries_view(tables: InputTables) -> str:
 
 def claims_view(tables: InputTables) -> str:
     """``stage_claims`` as the text of a view."""
-    columns = ", ".join(_select_list(_CLAIM_COLUMNS))
+    columns = ", ".join(_claim_select_list(_CLAIM_COLUMNS.values()))
     return f"SELECT {columns} FROM {tables.relation(INPATIENT.table)} WHERE {HAS_BOTH_IDS}"
 
 

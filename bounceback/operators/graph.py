@@ -39,8 +39,8 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node`` and ``component``, the smallest node connected to it, for each node with an edge to another."""
-    downward = edges.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("neighbour"))
-    edges = downward.where("node > neighbour")
+    downward = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("neighbour")
+    edges = edges.select(*downward).where("node > neighbour")
     while True:
         edges = stored(_small_star(_large_star(edges)))
         if _are_stars(edges):

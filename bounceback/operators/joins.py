@@ -44,7 +44,8 @@ def salted_join(
     """An inner or left-sided join in which the ``hot`` values of the first join column are spread over all tasks.
 
     Their rows are salted by a hash of ``spread_by``, which a retried task repeats exactly, and only their few rows of
-    ``lookup`` are copied to every salt.
+    ``lookup`` are copied to every salt. The join is always a merge: broadcasting ``rows``, whose size Spark tends to
+    underestimate, would hand all of a hot key's rows to the one task that holds its lookup row.
     """
     if not hot:
         return rows.join(lookup, list(on), how)
@@ -52,7 +53,7 @@ def salted_join(
     spread = F.when(F.col(on[0]).isin(*hot), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), spread))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def rows_sharing(batch: DataFrame, key: str) -> Callable[..., DataFrame]:
@@ -60,12 +61,12 @@ def rows_sharing(batch: DataFrame, key: str) -> Callable[..., DataFrame]:
 
     A batch of checked, small size is broadcast, which spares the table its shuffle. A larger one meets it salted.
     """
-    wanted = batch.select(key).distinct()
-    fits = is_small(batch)
+    wanted = batch.select(key)
+    fits = is_small(wanted)
 
     def keep(rows: DataFrame, spread_by: str) -> DataFrame:
         if fits:
             return rows.join(F.broadcast(wanted), key, "left_semi")
-        return salted_join(rows, wanted, [key], "left_semi", hot=hot_keys(rows, key), spread_by=spread_by)
+        return salted_join(rows, wanted.distinct(), [key], "left_semi", hot=hot_keys(rows, key), spread_by=spread_by)
 
     return keep

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,31 +12,20 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def _filter_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = other.selectExpr(*(f"{column} AS _other_{column}" for column in key))
-    return rows.join(keys, F.expr(" AND ".join(f"{column} <=> _other_{column}" for column in key)), how)
+def _others(other: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return other.selectExpr(*(f"{column} AS _other_{column}" for column in columns))
 
 
-def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
-    return _filter_by_keys(rows, other, key, "left_semi")
-
+def _same(key: Sequence[str]) -> str:
+    return " AND ".join(f"{column} <=> _other_{column}" for column in key)
 
-def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in ``other``."""
-    return _filter_by_keys(rows, other, key, "left_anti")
 
+def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``, however often."""
+    return rows.join(_others(other, key).distinct(), F.expr(_same(key)), "left_semi")
 
-def overlay(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For each key, its row in the last layer that has it. Keys are unique within a layer.
 
-    The first layer is usually by far the largest. It is only filtered, and needs no shuffle while the others are small.
-    """
-    base, *later = layers
-    if not later:
-        return base
-    changes = newest = union_all(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(later))
-    if len(later) > 1:
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_layer")))
-        newest = changes.withColumn("_age", age).where("_age = 1")
-    return without_keys_of(base, changes, key).unionByName(newest.drop("_layer", "_age"))
+def without_replaced(rows: DataFrame, changes: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """The rows for whose key ``changes`` has no greater ``version``. While changes are few, rows need no shuffle."""
+    replaced = F.expr(f"{_same(key)} AND _other_{version} > {version}")
+    return rows.join(_others(changes, [*key, version]), replaced, "left_anti")

@@ -4,19 +4,18 @@ A batch is combined with only those stored rows that it touches, and only the ou
 published in the same step as its rows, so a batch that comes again, or is retried after a stop, counts once.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.dates import wall_clock
 from bounceback.models import marts
 from bounceback.models.marts import PERSON, READMISSION_KEY, READMISSIONS, STAY_KEY, STAYS
-from bounceback.models.staging import stage_claims, stage_summaries
-from bounceback.operators.joins import rows_sharing
+from bounceback.models.staging import SUMMARY_VALUES, stage_claims, stage_summaries
+from bounceback.operators.joins import collect_bounded, rows_sharing
 from bounceback.operators.keyed import union_all, with_keys_of
 from bounceback.sources.schemas import INPATIENT, SUMMARY_TABLES
 from bounceback.sources.tables import InputTables
@@ -30,32 +29,53 @@ _SEGMENT_KEY = ("claim_id", "segment")
 # Of the deliveries of a segment, the greatest in these columns wins.
 _PRECEDENCE = ("loaded_at", "claim_payment_amount", "admission_date", "discharge_date", "drg_cd", PERSON)
 
+_LOADS_THROUGH = "loads through "
+
 type Changes = Mapping[str, TableFiles]
+type Merge = Callable[[Warehouse, DataFrame], Changes]
+
+
+def applied_batches(warehouse: Warehouse, table: str) -> Sequence[str]:
+    """The names of the batches that a table is made of. Replacing the table in any other way clears them."""
+    return warehouse.files(table).batches if table in warehouse else ()
+
+
+def apply_once(warehouse: Warehouse, table: str, merge: Merge, name: str, batch: DataFrame) -> None:
+    """Merge a batch into a table and publish the changes, unless a batch of that name is applied already."""
+    applied = applied_batches(warehouse, table)
+    if name not in applied:
+        changes = merge(warehouse, batch)
+        warehouse.publish({**changes, table: replace(changes[table], batches=[*applied, name])})
+
 
+def apply_loads(warehouse: Warehouse, table: str, merge: Merge, claims: DataFrame, through: datetime) -> None:
+    """Apply, as one batch, the claims that were loaded up to a moment and after all loads that the table has.
 
-def apply_once(warehouse: Warehouse, table: str, batch: str, write_changes: Callable[[], Changes]) -> None:
-    """Write and publish a batch's changes, unless the table's record of applied batches has its name."""
-    topic = f"batches/{table}"
-    applied = warehouse.note(topic, [])
-    if batch not in applied:
-        warehouse.publish(write_changes(), {topic: [*applied, batch]})
+    Rows without a load time belong to the first batch.
+    """
+    names = [name for name in applied_batches(warehouse, table) if name.startswith(_LOADS_THROUGH)]
+    since = datetime.fromisoformat(names[-1].removeprefix(_LOADS_THROUGH)) if names else None
+    if since is None or since < through:
+        loaded_at = F.col("loaded_at")
+        is_due = loaded_at <= wall_clock(through)
+        batch = claims.where(is_due & (loaded_at > wall_clock(since)) if since else is_due | loaded_at.isNull())
+        apply_once(warehouse, table, merge, f"{_LOADS_THROUGH}{through}", batch)
 
 
-def _with_stored_rows(warehouse: Warehouse, table: str, batch: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def _with_stored_rows(warehouse: Warehouse, table: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """A batch together with the stored rows that have its keys."""
-    if table not in warehouse:
-        return batch
-    return union_all([batch, with_keys_of(warehouse.table(table), batch.select(*key).distinct(), key)])
+    return union_all([batch, with_keys_of(warehouse.table(table), batch, key)]) if table in warehouse else batch
 
 
 def merge_segments(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
     """Upsert a batch into the table of each claim segment's latest delivery, arranged by member."""
-    batch = stage_claims(raw_claims, "loaded_at").withColumn("deliveries", F.lit(1).cast("bigint"))
+    batch = stage_claims(raw_claims, "loaded_at", "1L AS deliveries")
     others = [name for name in batch.columns if name not in (*_SEGMENT_KEY, *_PRECEDENCE, "deliveries")]
+    winner = F.expr(f"max(struct({', '.join([*_PRECEDENCE, *others])})) AS winner")
     winners = (
         _with_stored_rows(warehouse, CURRENT_SEGMENTS, batch, _SEGMENT_KEY)
         .groupBy(*_SEGMENT_KEY)
-        .agg(F.expr(f"max(struct({', '.join([*_PRECEDENCE, *others])})) AS winner"), F.expr("sum(deliveries) AS deliveries"))
+        .agg(winner, F.sum("deliveries").alias("deliveries"))
         .selectExpr(*_SEGMENT_KEY, "winner.*", "deliveries")
         .selectExpr(*batch.columns)
     )
@@ -63,77 +83,57 @@ def merge_segments(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
     return {CURRENT_SEGMENTS: warehouse.upserted(CURRENT_SEGMENTS, written, _SEGMENT_KEY, arrange_by=STAY_KEY)}
 
 
-def merge_summaries(warehouse: Warehouse, year: int, raw_summaries: DataFrame) -> Changes:
-    """Upsert a year's summaries into the member dimension, in which only a later year replaces a person's values."""
-    batch = stage_summaries({year: raw_summaries}).withColumns({"source_year": F.lit(year), "first_year": F.lit(year)})
-    candidates = _with_stored_rows(warehouse, CURRENT_MEMBERS, batch, (PERSON,))
-    latest = marts.latest_summaries(
-        candidates.withColumn("calendar_year", F.col("source_year")),
-        F.max("source_year").alias("source_year"),
-        F.min("first_year").alias("first_year"),
-        settle_ties=True,
+def merge_summaries(warehouse: Warehouse, summaries: DataFrame) -> Changes:
+    """Upsert staged summaries into the member dimension, in which only a later year replaces a person's values."""
+    batch = summaries.selectExpr("*", "calendar_year AS source_year", "calendar_year AS first_year")
+    latest = F.expr(f"max(struct(source_year, {', '.join(SUMMARY_VALUES)})) AS latest")
+    members = (
+        _with_stored_rows(warehouse, CURRENT_MEMBERS, batch, [PERSON])
+        .groupBy(PERSON)
+        .agg(latest, F.min("first_year").alias("first_year"))
+        .selectExpr(PERSON, "latest.*", "first_year")
+        .select(*marts.member_columns(), "source_year", "first_year")
     )
-    written = warehouse.write(CURRENT_MEMBERS, latest.select(*marts.member_columns(), "source_year", "first_year"))
-    return {CURRENT_MEMBERS: warehouse.upserted(CURRENT_MEMBERS, written, [PERSON])}
-
+    return {CURRENT_MEMBERS: warehouse.upserted(CURRENT_MEMBERS, warehouse.write(CURRENT_MEMBERS, members), [PERSON])}
 
-@dataclass(frozen=True)
-class MartRefresh:
-    """The new states of both marts, and the readmission rows that changed, with their stored values in ``was``."""
 
-    tables: Changes
-    changed: TableFiles
+def start_marts(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
+    """Replace the stay and readmission marts by those of the given raw claims."""
+    stays = warehouse.write(STAYS, marts.collapse_segments(stage_claims(raw_claims)))
+    return {STAYS: stays, READMISSIONS: warehouse.write(READMISSIONS, marts.link_stays(warehouse.read(stays)))}
 
 
-def refresh_marts(
-    warehouse: Warehouse, parts: DataFrame, *extra: Column, link: Callable[[DataFrame], DataFrame] = marts.link_stays
-) -> MartRefresh:
-    """Add a batch of ``marts.stay_parts`` to the stay and readmission marts, which may not exist yet.
+def refresh_marts(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
+    """Add a batch of raw claims to both marts, and audit the changed readmission rows with their old values in ``was``.
 
     The stored stays absorb their late segments. A new stay also changes what follows an old one, so all stays of the
-    people in the batch are linked again, but only the rows that come out different are written. ``extra`` and ``link``
-    let a caller keep further columns in the two marts.
+    people in the batch are linked again, but only the rows that come out different are written.
     """
-    combined = marts.combine_stay_parts(_with_stored_rows(warehouse, STAYS, parts, STAY_KEY), *extra)
-    written = warehouse.write(STAYS, combined)
-    stays = warehouse.upserted(STAYS, written, STAY_KEY)
-    batch = warehouse.read(written)
-
-    if READMISSIONS in warehouse:
-        of_batch = rows_sharing(batch, PERSON)
-        linked = link(of_batch(warehouse.read(stays), spread_by="claim_id"))
-        before = of_batch(warehouse.table(READMISSIONS), spread_by="index_claim_id")
-    else:
-        linked = link(warehouse.read(stays))
-        before = linked.where("false")
+    parts = _with_stored_rows(warehouse, STAYS, marts.stay_parts(stage_claims(raw_claims)), STAY_KEY)
+    touched = warehouse.write(STAYS, marts.combine_stay_parts(parts))
+    stays = warehouse.upserted(STAYS, touched, STAY_KEY)
+
+    of_touched_people = rows_sharing(warehouse.read(touched), PERSON)
+    linked = marts.link_stays(of_touched_people(warehouse.read(stays), spread_by="claim_id"))
+    before = of_touched_people(warehouse.table(READMISSIONS), spread_by="index_claim_id")
     values = F.expr(f"struct({', '.join(name for name in linked.columns if name not in READMISSION_KEY)})")
     compared = linked.join(before.select(*READMISSION_KEY, values.alias("was")), list(READMISSION_KEY), "left")
     changed = warehouse.write(READMISSIONS, compared.where(~values.eqNullSafe(F.col("was"))))
 
     readmissions = warehouse.upserted(READMISSIONS, replace(changed, schema=linked.schema), READMISSION_KEY)
-    return MartRefresh({STAYS: stays, READMISSIONS: readmissions}, changed)
-
-
-def start_marts(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
-    """Replace both marts by those of the given raw claims."""
-    stays = warehouse.write(STAYS, marts.collapse_segments(stage_claims(raw_claims)))
-    return {STAYS: stays, READMISSIONS: warehouse.write(READMISSIONS, marts.link_stays(warehouse.read(stays)))}
-
-
-def add_claims(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
-    """Add a batch of raw claims to both marts, and keep the readmission rows that it changed as an audit table."""
-    refresh = refresh_marts(warehouse, marts.stay_parts(stage_claims(raw_claims)))
-    return {**refresh.tables, MART_CHANGES: refresh.changed}
+    return {STAYS: stays, READMISSIONS: readmissions, MART_CHANGES: changed}
 
 
 def incremental_staging_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Upsert the hospital claims of each year of loads into a staged table, so that corrections replace segments."""
+    """Upsert the hospital claims into a staged table, so that corrections replace earlier versions of a segment.
+
+    Each calendar year of loads is a batch. A later run with the same target adds only what was loaded since.
+    """
     warehouse, claims = Warehouse(spark, target), InputTables(spark, source)[INPATIENT.table]
-    first, last = claims.selectExpr("coalesce(year(min(loaded_at)), 1)", "coalesce(year(max(loaded_at)), 1)").first()
-    for year in range(first, last + 1):
-        since, until = (wall_clock(datetime(start, 1, 1)) for start in (year, year + 1))
-        batch = claims.where((F.col("loaded_at") >= since) & (F.col("loaded_at") < until))
-        apply_once(warehouse, CURRENT_SEGMENTS, f"loaded in {year}", partial(merge_segments, warehouse, batch))
+    years = claims.groupBy(F.year("loaded_at")).agg(F.max("loaded_at").alias("last_load")).dropna()
+    last_loads = sorted(year.last_load for year in collect_bounded(years, datetime.max.year, "years of loads"))
+    for through in last_loads or [datetime.min]:
+        apply_loads(warehouse, CURRENT_SEGMENTS, merge_segments, claims, through)
     shown = (PERSON, "admission_date", "discharge_date", "drg_cd", "claim_payment_amount", "loaded_at", "deliveries")
     return warehouse.table(CURRENT_SEGMENTS).select(*_SEGMENT_KEY, *shown)
 
@@ -141,11 +141,16 @@ def incremental_staging_merge(spark: SparkSession, source: str, target: str | No
 def incremental_mart_refresh(
     spark: SparkSession, source: str, target: str | None = None, since: datetime = datetime(2010, 12, 1)
 ) -> DataFrame:
-    """Add the claims loaded from ``since`` on to marts built from the earlier ones, and report the changed rows."""
+    """Add the newly loaded hospital claims to the stay and readmission marts, and report the rows that changed.
+
+    The first run builds the marts from the claims loaded before ``since``, and takes the others as its batch. A later
+    run with the same target adds only what was loaded after that.
+    """
     warehouse, claims = Warehouse(spark, target), InputTables(spark, source)[INPATIENT.table]
-    is_new = F.col("loaded_at") >= wall_clock(since)
-    apply_once(warehouse, STAYS, f"loaded before {since}", partial(start_marts, warehouse, claims.where(~is_new)))
-    apply_once(warehouse, STAYS, f"loaded since {since}", partial(add_claims, warehouse, claims.where(is_new)))
+    if not applied_batches(warehouse, STAYS):
+        apply_loads(warehouse, STAYS, start_marts, claims, since - datetime.resolution)
+    last_load = claims.select(F.greatest(F.max("loaded_at"), wall_clock(since))).first()[0]
+    apply_loads(warehouse, STAYS, refresh_marts, claims, last_load)
     return warehouse.table(MART_CHANGES).selectExpr(
         *READMISSION_KEY,
         "if(was IS NULL, 'insert', 'update') AS change_kind",
@@ -161,9 +166,9 @@ def dim_beneficiary_upsert(
     spark: SparkSession, source: str, target: str | None = None, years: tuple[int, ...] = (2008, 2010, 2009)
 ) -> DataFrame:
     """Maintain the member dimension as the summaries of ``years`` arrive, without a late file undoing newer data."""
-    warehouse, tables = Warehouse(spark, target), InputTables(spark, source)
+    warehouse, raw = Warehouse(spark, target), InputTables(spark, source).summaries()
     for year in years:
-        table = SUMMARY_TABLES[year]
-        apply_once(warehouse, CURRENT_MEMBERS, table, partial(merge_summaries, warehouse, year, tables[table]))
+        summaries = stage_summaries({year: raw[year]})
+        apply_once(warehouse, CURRENT_MEMBERS, merge_summaries, SUMMARY_TABLES[year], summaries)
     shown = ("birth_date", "death_date", "age_at_2010", "sex", "state_cd", "part_a_months", "chronic_condition_count")
     return warehouse.table(CURRENT_MEMBERS).select(PERSON, "source_year", "first_year", *shown)

@@ -39,7 +39,7 @@ def store_claims(warehouse: Warehouse, feeds: Mapping[Feed, DataFrame]) -> None:
     placed = {feed: rows.withColumns(claim_folders(feed)) for feed, rows in feeds.items()}
     written = side_by_side(warehouse.spark, lambda feed: _write_folders(warehouse, placed[feed]), placed)
     folders = [folder for files in written.values() for folder in files.folders]
-    warehouse.publish({ALL_CLAIMS: TableFiles(union_all(placed.values()).schema, folders, partitioned=True)})
+    warehouse.publish({ALL_CLAIMS: TableFiles(union_all(placed.values()).schema, folders)})
 
 
 def reload_claim_year(warehouse: Warehouse, feed: Feed, year: int | None, rows: DataFrame) -> None:
@@ -57,7 +57,9 @@ def with_prior_use(rows: DataFrame, stays: DataFrame, on: str = "admission_date"
     The window slides over a person's days of admission, which the calendar bounds, and not over their stays.
     """
     days = stays.groupBy(PERSON, F.col("admission_date").alias(on)).agg(
-        F.count("*").alias("stays"), F.sum("length_of_stay_days").alias("days"), F.sum("total_claim_payment").alias("paid")
+        F.count("*").alias("stays"),
+        F.sum("length_of_stay_days").alias("days"),
+        F.sum("total_claim_payment").alias("paid"),
     )
     in_order = Window.partitionBy(PERSON).orderBy("day_number")
     year_before = in_order.rangeBetween(-LOOKBACK_DAYS, -1)
@@ -85,7 +87,8 @@ def partition_raw_claims(spark: SparkSession, source: str, target: str | None =
 
 def admission_lookback(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the stays arranged by member and date, and give each the person's hospital use in the year before."""
-    stays = Warehouse(spark, target).save(STAYS, Models(spark, source).stays, arrange_by=[PERSON, "admission_date", "claim_id"])
+    order = [PERSON, "admission_date", "claim_id"]
+    stays = Warehouse(spark, target).save(STAYS, Models(spark, source).stays, arrange_by=order)
     return with_prior_use(stays.select(*STAY_KEY, "admission_date"), stays).select(
         *STAY_KEY, "admission_date", "prior_stays", "prior_days", "prior_payment", "days_since_last_admission"
     )

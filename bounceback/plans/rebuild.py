@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.ingest.loading import write_raw_tables
+from bounceback.ingest.loading import declared_table, write_raw_tables
 from bounceback.models.lookup import Models
 from bounceback.models.marts import MEMBERS, PERSON, READMISSIONS, STAYS
 from bounceback.plans import build, dashboard
@@ -50,8 +50,9 @@ class Rebuild:
         return Models(self.warehouse.spark, self.warehouse.root)
 
     def load(self) -> _Outcome:
-        landing = open_landing(self.warehouse.spark, self.source)
-        return _Outcome(write_raw_tables(self.warehouse, landing, RAW_TABLES, self.loaded_at))
+        landing = open_landing(self.warehouse.spark, self.source, RAW_TABLES)
+        tables = [declared_table(name, self.loaded_at) for name in RAW_TABLES]
+        return _Outcome(write_raw_tables(self.warehouse, landing, tables))
 
     def reconcile(self) -> _Outcome:
         counts = reconcile_counts(InputTables(self.warehouse.spark, self.warehouse.root), self.expected)

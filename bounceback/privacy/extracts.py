@@ -18,22 +18,21 @@ TENANT_EXTRACTS = "extracts.readmissions"
 _LOTTERY_TICKETS = 1_000_000
 
 
-def tenant_rows(readmissions: DataFrame, members: DataFrame, plans: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
-    """Each readmission row once for every tenant that has a plan in the member's state."""
-    grants = plans.select("tenant", "state_cd").dropna().distinct()
-    states = members.select(PERSON, "state_cd")
-    located = salted_join(readmissions, states, [PERSON], "inner", hot=hot, spread_by="index_claim_id")
-    return located.join(broadcast_if_small(grants), "state_cd").select(
-        "tenant", *READMISSION_KEY, "state_cd", "index_admission_date", "is_30d_readmit", "is_transfer_or_overlap"
-    )
-
-
-def tenant_folder() -> Column:
+def _tenant_folder() -> Column:
     """A folder name that any file system accepts and that no two tenants share, even if only their case differs."""
     readable = F.left(F.regexp_replace(F.lower("tenant"), "[^a-z0-9]+", "-"), F.lit(40))
     return F.concat_ws("-", readable, F.left(F.sha2("tenant", 256), F.lit(32)))
 
 
+def tenant_rows(readmissions: DataFrame, members: DataFrame, plans: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
+    """Each readmission row once for every tenant with a plan in the member's state, and that tenant's ``extract``."""
+    grants = plans.select("tenant", "state_cd").dropna().distinct().withColumn("extract", _tenant_folder())
+    states = members.select(PERSON, "state_cd")
+    located = salted_join(readmissions, states, [PERSON], "inner", hot=hot, spread_by="index_claim_id")
+    shown = ("state_cd", "index_admission_date", "is_30d_readmit", "is_transfer_or_overlap")
+    return located.join(broadcast_if_small(grants), "state_cd").select("tenant", *READMISSION_KEY, *shown, "extract")
+
+
 def is_sampled(column: str, fraction: float, seed: int) -> Column:
     """Whether an id is in the sample. Only the id and the seed decide, so all tables agree without a join."""
     ticket = F.pmod(F.xxhash64(F.lit(seed), column), F.lit(_LOTTERY_TICKETS))
@@ -43,7 +42,9 @@ def is_sampled(column: str, fraction: float, seed: int) -> Column:
 def rows_per_person(tables: InputTables) -> DataFrame:
     """Each person's number of summaries, and of rows in each claim feed."""
     kinds = dict.fromkeys(SUMMARY_TABLES.values(), "summary") | {feed.table: feed.claim_type for feed in FEEDS}
-    rows = union_all(tables[table].selectExpr(f"desynpuf_id AS {PERSON}", f"'{kind}' AS kind") for table, kind in kinds.items())
+    rows = union_all(
+        tables[table].selectExpr(f"desynpuf_id AS {PERSON}", f"'{kind}' AS kind") for table, kind in kinds.items()
+    )
     counts = (F.expr(f"count_if(kind = '{kind}') AS {kind}_rows") for kind in dict.fromkeys(kinds.values()))
     return rows.groupBy(PERSON).agg(*counts)
 
@@ -52,8 +53,7 @@ def tenant_extracts(spark: SparkSession, source: str, target: str | None = None)
     """Write a folder for each insurer with only the readmission rows of members in the states that it serves."""
     models = Models(spark, source)
     rows = tenant_rows(models.readmissions, models.members, models.tables["health_plans"], models.hot_people)
-    placed = rows.withColumn("extract", tenant_folder())
-    return Warehouse(spark, target).save(TENANT_EXTRACTS, placed, partition_by=["extract"]).drop("extract")
+    return Warehouse(spark, target).save(TENANT_EXTRACTS, rows, partition_by=["extract"]).drop("extract")
 
 
 def member_sample(
@@ -67,6 +67,6 @@ def member_sample(
     if warehouse.root == tables.warehouse.root:
         raise ValueError("a sample needs a target of its own, or it would replace the raw tables")
     chosen = is_sampled("desynpuf_id", fraction, seed)
-    written = side_by_side(spark, lambda table: warehouse.write(f"raw.{table}", tables[table].where(chosen)), RAW_TABLES)
-    warehouse.publish({f"raw.{table}": files for table, files in written.items()})
+    samples = {f"raw.{table}": tables[table].where(chosen) for table in RAW_TABLES}
+    warehouse.publish(side_by_side(spark, lambda name: warehouse.write(name, samples[name]), samples))
     return rows_per_person(InputTables(spark, warehouse.root))

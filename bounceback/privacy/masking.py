@@ -35,9 +35,10 @@ def token(salt: str, column: str) -> Column:
 def mask_members(members: DataFrame, salt: str) -> DataFrame:
     """The member dimension with tokens for ids and years for dates, without counties and rare states."""
     states = members.groupBy("state_cd").count().where(F.col("count") >= MIN_GROUP_SIZE)
+    born = F.year("birth_date")
     return members.join(broadcast_if_small(stored(states)), "state_cd", "left").select(
         token(salt, PERSON).alias("member_token"),
-        F.when(F.isnotnull("birth_date"), F.greatest(F.year("birth_date"), F.lit(EARLIEST_BIRTH_YEAR))).alias("birth_year"),
+        F.when(born < EARLIEST_BIRTH_YEAR, EARLIEST_BIRTH_YEAR).otherwise(born).alias("birth_year"),
         F.year("death_date").alias("death_year"),
         "sex",
         F.when(F.isnotnull("count"), F.col("state_cd")).alias("state_cd"),
@@ -62,7 +63,8 @@ def group_sizes(members: DataFrame) -> DataFrame:
     finest = MASKING_LEVELS[0]
     cells = members.withColumn("birth_year", F.year("birth_date")).groupBy(*finest).count()
     views = [
-        (level, *(F.when(F.lit(name in shown), F.col(name)) for name in finest)) for level, shown in enumerate(MASKING_LEVELS)
+        (level, *(F.when(F.lit(name in shown), F.col(name)) for name in finest))
+        for level, shown in enumerate(MASKING_LEVELS)
     ]
     groups = (
         cells.select(as_rows(["masking_level", *finest], views), "count")

@@ -18,7 +18,7 @@ _EVERY_ROW, _ONCE, _ONCE_IF_REPEATED = "row_count", "1", "int(row_count > 1)"
 
 @dataclass(frozen=True)
 class Check:
-    """A check picks ``suspect`` rows, groups them by ``group_by`` and counts ``failures`` for each group, all in SQL."""
+    """A check picks ``suspect`` rows, groups them by ``group_by`` and counts each group's ``failures``, in SQL."""
 
     kind: str
     columns: tuple[str, ...]
@@ -127,7 +127,10 @@ def repeated_keys(models: Mapping[str, DataFrame]) -> DataFrame:
         return models[model].select(F.lit(model).alias("model"), *key, PERSON)
 
     keys = union_all(
-        keys_of(model, check) for model in models for check in MODEL_CHECKS[model] if check.failures == _ONCE_IF_REPEATED
+        keys_of(model, check)
+        for model in models
+        for check in MODEL_CHECKS[model]
+        if check.failures == _ONCE_IF_REPEATED
     )
     return (
         keys.groupBy("model", "key_1", "key_2")

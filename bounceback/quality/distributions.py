@@ -51,9 +51,11 @@ def yearly_drift(stays: DataFrame) -> DataFrame:
     a single aggregation over the values gives the index without joining the totals back.
     """
     values = as_rows(["column_name", "value"], [(column, F.col(column)) for column in CASE_MIX_COLUMNS])
-    counts = stays.select(F.year("admission_date").alias("year"), values).groupBy("column_name", "value", "year").count()
     paired = (
-        counts.selectExpr(
+        stays.select(F.year("admission_date").alias("year"), values)
+        .groupBy("column_name", "value", "year")
+        .count()
+        .selectExpr(
             "column_name", "value", "stack(2, year, count, 0L, year + 1, 0L, count) AS (admission_year, now, before)"
         )
         .groupBy("column_name", "admission_year", "value")

@@ -47,6 +47,7 @@ def freshness(spark: SparkSession, feeds: Mapping[Feed, DataFrame], as_of: datet
     every_feed = literal_table(spark, ({"raw_table": feed.table} for feed in feeds), "raw_table string")
     seconds = (wall_clock(as_of) - F.col("last_loaded_at")).cast("decimal(24,6)").cast("double")
     age = F.col("age_hours")
+    verdict = F.when(age <= WARN_AFTER_HOURS, "pass").when(age <= ERROR_AFTER_HOURS, "warn").otherwise("error")
     return (
         union_all([loads, every_feed])
         .groupBy("raw_table")
@@ -55,9 +56,7 @@ def freshness(spark: SparkSession, feeds: Mapping[Feed, DataFrame], as_of: datet
             F.coalesce(F.max_by("count", "loaded_at"), F.lit(0)).alias("last_load_rows"),
         )
         .withColumn("age_hours", seconds / 3600)
-        .withColumn(
-            "freshness", F.when(age <= WARN_AFTER_HOURS, "pass").when(age <= ERROR_AFTER_HOURS, "warn").otherwise("error")
-        )
+        .withColumn("freshness", verdict)
     )
 
 
@@ -65,7 +64,8 @@ def weekly_volume(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Rows loaded per feed and week, silent weeks included, against the median of the eight weeks before."""
     monday = F.trunc(F.col("loaded_at").cast("date"), "week").alias("monday")
     busy_weeks = _loads(feeds).groupBy("raw_table", monday).count()
-    until = F.coalesce(F.date_sub(F.lead("monday").over(Window.partitionBy("raw_table").orderBy("monday")), 7), "monday")
+    next_busy = F.lead("monday").over(Window.partitionBy("raw_table").orderBy("monday"))
+    until = F.coalesce(F.date_sub(next_busy, 7), "monday")
     weeks = (
         busy_weeks.withColumn("until", until)
         .withColumn("week_start", F.expr("explode(sequence(monday, until, INTERVAL 7 DAYS))"))

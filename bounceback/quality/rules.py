@@ -31,7 +31,7 @@ BROKEN_STAY_RULES = {
     "discharge_before_admission": "index_discharge_date < index_admission_date",
     "negative_length_of_stay": "index_length_of_stay < 0",
     "billed_period_reversed": "has_reversed_segment",
-    "readmit_outside_window": f"is_30d_readmit AND (days_to_readmit BETWEEN 1 AND {READMISSION_WINDOW_DAYS}) IS NOT TRUE",
+    "readmit_outside_window": f"is_30d_readmit AND nvl(days_to_readmit, 0) NOT BETWEEN 1 AND {READMISSION_WINDOW_DAYS}",
 }
 
 
@@ -39,7 +39,8 @@ def unaccepted_values(raw_by_year: Mapping[int, DataFrame]) -> DataFrame:
     """The number of rows for each year, raw column and value that the column doesn't accept."""
     rows = union_all(raw.withColumn("calendar_year", F.lit(year)) for year, raw in raw_by_year.items())
     verdicts = [
-        (column, F.expr(f"if({accepted}, NULL, string({column}))")) for column, accepted in ACCEPTED_SUMMARY_VALUES.items()
+        (column, F.expr(f"if({accepted}, NULL, string({column}))"))
+        for column, accepted in ACCEPTED_SUMMARY_VALUES.items()
     ]
     return (
         rows.select("calendar_year", as_rows(["column_name", "bad_value"], verdicts))
@@ -81,7 +82,9 @@ def attrition_steps(raw_claims: DataFrame, readmissions: DataFrame) -> DataFrame
         f"count_if({HAS_BOTH_IDS} AND {ymd_date_sql('clm_admsn_dt')} IS NOT NULL) AS with_admission_date",
     )
     of_stays = readmissions.selectExpr(
-        "count(*) AS stays", "count_if(NOT is_transfer_or_overlap) AS eligible", "count_if(is_30d_readmit) AS readmitted"
+        "count(*) AS stays",
+        "count_if(NOT is_transfer_or_overlap) AS eligible",
+        "count_if(is_30d_readmit) AS readmitted",
     )
     names = [*of_rows.columns, *of_stays.columns]
     before = [F.lit(None).cast("bigint"), *map(F.col, names)]

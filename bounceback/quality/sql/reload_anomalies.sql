@@ -10,6 +10,7 @@ WITH busy AS (
     FROM calendar LEFT JOIN busy USING (raw_table, week_start)
 )
 SELECT *, if(count(*) OVER earlier = 8, median(row_count) OVER earlier, NULL) AS baseline,
-       CASE WHEN 2 * row_count < baseline THEN 'low' WHEN row_count > 2 * baseline THEN 'high' ELSE 'none' END AS anomaly
+       CASE WHEN 2 * row_count < baseline THEN 'low' WHEN row_count > 2 * baseline THEN 'high'
+            ELSE 'none' END AS anomaly
 FROM weeks
 WINDOW earlier AS (PARTITION BY raw_table ORDER BY week_start ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)

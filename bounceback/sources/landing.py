@@ -4,13 +4,13 @@ Files lie in a landing folder as ``<raw table>/<file name>``, plain or gzipped,
 archive table. Both forms give the loader the same thing: each file's header, and its other lines.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from bounceback.operators.joins import broadcast_if_small
 from bounceback.sources import filesystem
 from bounceback.sources.scratch import stored
 from bounceback.sources.tables import InputTables
@@ -21,6 +21,14 @@ def folder_name() -> Column:
     return F.substring_index("file_path", "/", 1)
 
 
+def in_folders(folders: Sequence[str] | None) -> Column:
+    """Whether ``file_path`` lies in one of the folders, in a form that reaches the scan. ``None`` means any folder."""
+    wanted = F.lit(folders is None)
+    for folder in folders or ():
+        wanted |= F.col("file_path").startswith(f"{folder}/")
+    return wanted
+
+
 @dataclass(frozen=True)
 class Landing:
     """The first line of each file, and the other lines that aren't empty, as ``file_path`` and ``line_text``.
@@ -31,12 +39,10 @@ class Landing:
     headers: DataFrame
     body: DataFrame
 
-    def within(self, *folders: str) -> "Landing":
-        """Only the files in the given folders."""
-        wanted = F.lit(False)
-        for folder in folders:
-            wanted |= F.col("file_path").startswith(f"{folder}/")
-        return Landing(self.headers.where(wanted), self.body.where(wanted))
+    def under_header(self, names: Sequence[str]) -> "Landing":
+        """The same files with the given names in place of their first lines, whether they have one or not."""
+        files = stored(self.headers.select("file_path").union(self.body.select("file_path")).distinct())
+        return Landing(files.withColumn("line_text", F.lit(",".join(names))), self.body)
 
 
 def _split_off_headers(lines: DataFrame, is_header: Column) -> Landing:
@@ -69,12 +75,12 @@ def from_scan(lines: DataFrame) -> Landing:
     """
     numbered = stored(lines.withColumn("line_id", F.monotonically_increasing_id()))
     firsts = numbered.where("in_first_block").groupBy("file_path").agg(F.min("line_id").alias("line_id"))
-    marks = broadcast_if_small(stored(firsts.select("line_id", F.lit(True).alias("is_header"))))
+    marks = stored(firsts.select("line_id", F.lit(True).alias("is_header")))
     return _split_off_headers(numbered.join(marks, "line_id", "left"), F.isnotnull("is_header"))
 
 
-def open_landing(spark: SparkSession, source: str) -> Landing:
-    """The files of a source folder: those in its archive table ``landed_lines`` if it has one, else its CSV files."""
+def open_landing(spark: SparkSession, source: str, folders: Sequence[str] | None = None) -> Landing:
+    """A source's files in the given folders or all: from its archive table ``landed_lines``, else its CSV files."""
     if filesystem.exists(spark, f"{source}/landed_lines.parquet"):
-        return from_archive(InputTables(spark, source)["landed_lines"])
-    return from_scan(scan_lines(spark, spark.read, source))
+        return from_archive(InputTables(spark, source)["landed_lines"].where(in_folders(folders)))
+    return from_scan(scan_lines(spark, spark.read, source).where(in_folders(folders)))

@@ -17,25 +17,29 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bounceback.operators.keyed import overlay
+from bounceback.operators.keyed import without_replaced
 from bounceback.sources import filesystem
 from bounceback.sources.scratch import scratch_folder
 
 # An upserted table is rewritten as one folder when it has more than this many.
 MAX_UPSERT_FOLDERS = 16
 
+# The partition column that names each write's folder. Its values sort in the order of publication.
+WRITE = "write"
+
 
 @dataclass(frozen=True)
 class TableFiles:
     """The folders that hold one state of a table, relative to the warehouse.
 
-    With a ``key``, a row in a later folder replaces the row with that key in the earlier ones.
+    With a ``key``, a row in a later folder replaces the row with that key in the earlier ones. ``batches`` names
+    what has been merged into the table.
     """
 
     schema: StructType
     folders: Sequence[str] = ()
-    partitioned: bool = False
     key: Sequence[str] = ()
+    batches: Sequence[str] = ()
 
     def to_json(self) -> dict[str, Any]:
         return {**vars(self), "schema": self.schema.jsonValue()}
@@ -84,13 +88,13 @@ class Warehouse:
     def read(self, files: TableFiles) -> DataFrame:
         """The rows in the given files, published or not."""
         paths = self.paths(files)
-        reader = self.spark.read.schema(files.schema)
-        if files.key:
-            return overlay([reader.parquet(path) for path in paths], files.key)
-        if files.partitioned and paths:
-            table_folder = paths[0].rpartition("/write=")[0]
-            return reader.option("basePath", table_folder).parquet(*paths).selectExpr(*files.schema.names)
-        return reader.parquet(*paths)
+        reader = self.spark.read.schema(StructType([*files.schema]).add(WRITE, "string"))
+        if paths:
+            reader = reader.option("basePath", paths[0].rpartition(f"/{WRITE}=")[0])
+        rows = reader.parquet(*paths)
+        if files.key and paths[1:]:
+            rows = without_replaced(rows, reader.parquet(*paths[1:]), files.key, WRITE)
+        return rows.selectExpr(*(f"`{name}`" for name in files.schema.names))
 
     def write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), arrange_by: Sequence[str] = ()
@@ -102,12 +106,12 @@ class Warehouse:
         """
         if arrange_by:
             rows = rows.repartitionByRange(*arrange_by).sortWithinPartitions(*arrange_by)
-        folder = f"{name.replace('.', '/')}/write=w{uuid4().hex}"
+        folder = f"{name.replace('.', '/')}/{WRITE}=v{self._state['version']:012d}-{uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         if not partition_by:
             return TableFiles(rows.schema, [folder])
         leaves = filesystem.matching(self.spark, "/".join([self.root, folder, *(f"{by}=*" for by in partition_by)]))
-        return TableFiles(rows.schema, [leaf.removeprefix(f"{self.root}/") for leaf in leaves], partitioned=True)
+        return TableFiles(rows.schema, [leaf.removeprefix(f"{self.root}/") for leaf in leaves])
 
     def appended(self, name: str, new: TableFiles) -> TableFiles:
         """The files of a table, which may not exist yet, followed by new ones."""
@@ -120,9 +124,11 @@ class Warehouse:
         keys, and the table is rewritten once its folders pile up.
         """
         files = replace(self.appended(name, new), key=key)
-        if len(files.folders) <= MAX_UPSERT_FOLDERS:
-            return files
-        return replace(self.write(name, self.read(files), arrange_by=arrange_by), key=key)
+        return files if len(files.folders) <= MAX_UPSERT_FOLDERS else self.compacted(name, files, arrange_by)
+
+    def compacted(self, name: str, files: TableFiles, arrange_by: Sequence[str] = ()) -> TableFiles:
+        """The rows in the given files, written again as one folder."""
+        return replace(files, folders=self.write(name, self.read(files), arrange_by=arrange_by).folders)
 
     def publish(self, tables: Mapping[str, TableFiles], notes: Mapping[str, Any] | None = None) -> None:
         """Make new states of tables visible together with notes. Fails if another job has published meanwhile."""
@@ -143,4 +149,4 @@ class Warehouse:
         """The writes that no published table uses: replaced states, and what stopped jobs left behind."""
         folders = (folder for table in self._state["tables"].values() for folder in table["folders"])
         used = {"/".join([self.root, *folder.split("/")[:3]]) for folder in folders}
-        return [path for path in filesystem.matching(self.spark, f"{self.root}/*/*/write=*") if path not in used]
+        return [path for path in filesystem.matching(self.spark, f"{self.root}/*/*/{WRITE}=*") if path not in used]

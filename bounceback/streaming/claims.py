@@ -14,11 +14,18 @@ from bounceback.operators.joins import broadcast_if_small
 from bounceback.sources.schemas import FILE_SCHEMAS, INPATIENT
 from bounceback.sources.warehouse import TableFiles, Warehouse
 from bounceback.streaming.replay import DELIVERIES, replay_feeds
-from bounceback.streaming.runtime import StreamJob, upserting, watch_feed
+from bounceback.streaming.runtime import FeedColumns, StreamJob, upserting
 
 FIRST_DELIVERIES, ARRIVAL_WINDOWS = "staging.first_deliveries", "audit.arrival_windows"
 LATE_AFTER_DAYS = 90
 
+_WHOLE_ROWS = FeedColumns(INPATIENT, FILE_SCHEMAS[INPATIENT.table].names)
+_MONITORED = FeedColumns(INPATIENT, ("desynpuf_id", "clm_id", "clm_admsn_dt", "nch_bene_dschrg_dt", "clm_pmt_amt"))
+_STAY_PARTS = FeedColumns(
+    INPATIENT,
+    (*_MONITORED.names, "clm_utlztn_day_cnt", "clm_drg_cd", "admtng_icd9_dgns_cd", "prvdr_num", "icd9_dgns_cd_1"),
+)
+
 
 def drop_repeats(warehouse: Warehouse, inbox: str) -> StreamJob:
     """Append each delivery that differs from all earlier ones in some column other than ``loaded_at``.
@@ -26,24 +33,23 @@ def drop_repeats(warehouse: Warehouse, inbox: str) -> StreamJob:
     The stored table is the memory of what was seen, through a SHA-256 fingerprint of each row. Spark's own
     ``dropDuplicates`` would keep an arbitrary one of a batch's repeats, where the earliest is wanted.
     """
-    content = FILE_SCHEMAS[INPATIENT.table].names
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*_WHOLE_ROWS.names)), 256)).alias("fingerprint")
 
     def append_unseen(batch: DataFrame, _: int) -> dict[str, TableFiles]:
-        firsts = batch.groupBy(*content).agg(F.min("loaded_at").alias("loaded_at")).withColumn("fingerprint", fingerprint)
+        firsts = batch.groupBy(*_WHOLE_ROWS.names).agg(F.min("loaded_at").alias("loaded_at")).select("*", fingerprint)
         if FIRST_DELIVERIES in warehouse:
             same_claims = broadcast_if_small(batch.select("clm_id"))
             seen = warehouse.table(FIRST_DELIVERIES).join(same_claims, "clm_id", "left_semi")
-            firsts = firsts.join(seen.select("fingerprint"), "fingerprint", "left_anti").select(*firsts.columns)
+            firsts = firsts.join(seen.select("fingerprint"), "fingerprint", "left_anti").selectExpr(*firsts.columns)
         return {FIRST_DELIVERIES: warehouse.appended(FIRST_DELIVERIES, warehouse.write(FIRST_DELIVERIES, firsts))}
 
-    claims = watch_feed(warehouse.spark, inbox, INPATIENT).where(HAS_BOTH_IDS)
+    claims = _WHOLE_ROWS.watch(warehouse.spark, inbox).where(HAS_BOTH_IDS)
     return StreamJob("drop_repeats", warehouse, claims, append_unseen)
 
 
 def keep_stays(warehouse: Warehouse, inbox: str) -> StreamJob:
     """Collapse segments into stays as a streaming aggregate, and upsert the stays that a batch changes."""
-    claims = stage_claims(watch_feed(warehouse.spark, inbox, INPATIENT), "loaded_at")
+    claims = stage_claims(_STAY_PARTS.watch(warehouse.spark, inbox), "loaded_at")
     stays = collapse_segments(claims, F.max("loaded_at").alias("last_loaded_at"))
     return StreamJob("keep_stays", warehouse, stays, upserting(warehouse, STAYS, STAY_KEY), large_state=True)
 
@@ -52,7 +58,7 @@ def monitor_arrivals(warehouse: Warehouse, inbox: str) -> StreamJob:
     """Count rows, defects and late rows over a week of loads that slides by the day. The state is one row per day."""
     days_since_discharge = F.datediff(F.col("loaded_at").cast("date"), ymd_date("nch_bene_dschrg_dt"))
     windows = (
-        watch_feed(warehouse.spark, inbox, INPATIENT)
+        _MONITORED.watch(warehouse.spark, inbox)
         .select(
             "loaded_at",
             "clm_pmt_amt",
@@ -76,7 +82,7 @@ def stream_claim_dedup(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the hospital claims and drop repeated deliveries, while letting real corrections through."""
-    stored = replay_feeds(spark, source, target, drop_repeats, [INPATIENT], deliveries).table(FIRST_DELIVERIES)
+    stored = replay_feeds(spark, source, target, drop_repeats, [_WHOLE_ROWS], deliveries).table(FIRST_DELIVERIES)
     shown = ("clm_admsn_dt", "nch_bene_dschrg_dt", "clm_drg_cd", "clm_pmt_amt", "loaded_at")
     return stored.select("desynpuf_id", "clm_id", "segment", *shown)
 
@@ -85,11 +91,11 @@ def stream_fct_admission(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the hospital claims and keep the stay table current, however late a segment arrives."""
-    return replay_feeds(spark, source, target, keep_stays, [INPATIENT], deliveries).table(STAYS)
+    return replay_feeds(spark, source, target, keep_stays, [_STAY_PARTS], deliveries).table(STAYS)
 
 
 def stream_arrival_monitor(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the hospital claims and watch their volume, lateness and defects over a sliding week."""
-    return replay_feeds(spark, source, target, monitor_arrivals, [INPATIENT], deliveries).table(ARRIVAL_WINDOWS)
+    return replay_feeds(spark, source, target, monitor_arrivals, [_MONITORED], deliveries).table(ARRIVAL_WINDOWS)

@@ -1,47 +1,51 @@
 """Loading claim files continuously as they land."""
 
-from functools import partial
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.ingest.loading import write_raw_tables
+from bounceback.ingest.loading import declared_table, write_raw_tables
 from bounceback.operators.keyed import union_all
 from bounceback.plans.layout import claim_folders, total_amount
-from bounceback.sources.landing import Landing, folder_name, from_scan, open_landing, scan_lines
+from bounceback.sources.landing import folder_name, from_scan, in_folders, open_landing, scan_lines
 from bounceback.sources.schemas import FEEDS
 from bounceback.sources.warehouse import TableFiles, Warehouse
-from bounceback.streaming.replay import DELIVERIES, cut_into_files, replay
+from bounceback.streaming.replay import DELIVERIES, cut_into_files, replay, whole_file
 from bounceback.streaming.runtime import StreamJob
 
-_FEEDS_BY_TABLE = {feed.table: feed for feed in FEEDS}
+_TABLES = tuple(feed.table for feed in FEEDS)
 
 
-def _append(warehouse: Warehouse, landing: Landing) -> dict[str, TableFiles]:
-    written = write_raw_tables(
-        warehouse, landing, list(_FEEDS_BY_TABLE), partitions=lambda table: claim_folders(_FEEDS_BY_TABLE[table])
-    )
-    return {name: warehouse.appended(name, files) for name, files in written.items()}
+def ingest_files(warehouse: Warehouse, inbox: str) -> StreamJob:
+    """Append each new CSV file of a claim feed to its raw table, by claim type and year, quarantining bad lines.
 
+    The inbox is a landing folder, or a pattern for several. Rows are stamped with the time of their batch in UTC.
+    """
 
-def ingest_files(warehouse: Warehouse, inbox: str) -> StreamJob:
-    """Append each new CSV file of a claim feed to its raw table, by claim type and year, quarantining bad lines."""
-    lines = scan_lines(warehouse.spark, warehouse.spark.readStream, f"{inbox}/*")
-    return StreamJob("ingest_files", warehouse, lines, lambda batch, _: _append(warehouse, from_scan(batch)))
+    def append_files(batch: DataFrame, _: int) -> dict[str, TableFiles]:
+        now = datetime.now(UTC).replace(tzinfo=None)
+        tables = [declared_table(feed.table, now, **claim_folders(feed)) for feed in FEEDS]
+        written = write_raw_tables(warehouse, from_scan(batch), tables)
+        return {name: warehouse.appended(name, files) for name, files in written.items()}
+
+    lines = scan_lines(warehouse.spark, warehouse.spark.readStream, inbox).where(in_folders(_TABLES))
+    return StreamJob("ingest_files", warehouse, lines, append_files)
 
 
 def stream_file_ingest(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the landed claim files into raw tables exactly once, and report what is stored per table and year."""
-    warehouse, landing = Warehouse(spark, target), open_landing(spark, source).within(*_FEEDS_BY_TABLE)
-    replay(warehouse, ingest_files, partial(cut_into_files, landing, deliveries))
-    if not any(f"raw.{table}" in warehouse for table in _FEEDS_BY_TABLE):
-        # Without a single file there was no batch to create the tables.
-        warehouse.publish(_append(warehouse, landing))
-    whole_file = F.regexp_replace("file_path", r"/part=\d+/[^/]+$", "")
+    warehouse = Warehouse(spark, target)
+    replay(
+        warehouse,
+        lambda warehouse, inbox: ingest_files(warehouse, f"{inbox}/*"),
+        lambda: cut_into_files(open_landing(spark, source, _TABLES), deliveries),
+    )
+    files = F.count_distinct(whole_file("file_path")).alias("files")
     return (
-        union_all(warehouse.table(f"raw.{table}") for table in _FEEDS_BY_TABLE)
+        union_all(warehouse.table(f"raw.{table}") for table in _TABLES)
         .groupBy(folder_name().alias("raw_table"), "claim_year")
-        .agg(F.count_distinct(whole_file).alias("files"), F.count("*").alias("loaded_rows"), total_amount())
+        .agg(files, F.count("*").alias("loaded_rows"), total_amount())
     )

@@ -1,45 +1,75 @@
 """Streams that need a person's history: readmission alerts, the monthly trend, and follow-up visits.
 
-A history held as the state of one key would be unbounded for the house account. So alerts and trend keep it in the
-stored marts and refresh those batch by batch, and follow-up keeps its state by person and day.
+A history held as the state of one key would be unbounded for the house account. So alerts and trend keep it in a stored
+table that each batch refreshes, and follow-up keeps a state of fixed size per person and block of days.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.dates import ymd_date
 from bounceback.functions.rates import readmit_rate, summed
 from bounceback.measures.headline import as_monthly_snapshot, monthly_counts
-from bounceback.models.marts import PERSON, READMISSION_KEY, link_stays, stay_parts
+from bounceback.models.marts import PERSON, READMISSION_KEY, STAY_KEY, link_stays
 from bounceback.models.staging import stage_claims
+from bounceback.operators.joins import rows_sharing
 from bounceback.operators.keyed import union_all
 from bounceback.operators.ordered import Ahead
-from bounceback.plans.incremental import refresh_marts
 from bounceback.sources.schemas import CARRIER, INPATIENT
 from bounceback.sources.snapshots import write_snapshot
 from bounceback.sources.warehouse import TableFiles, Warehouse
 from bounceback.streaming.replay import DELIVERIES, replay_feeds
-from bounceback.streaming.runtime import StreamJob, upserting, watch_feed
+from bounceback.streaming.runtime import FeedColumns, StreamJob, upserting
 
-ALERT_LOG, LATEST_ALERTS = "alerts.events", "alerts.latest_events"
-MONTHLY_COUNTS, FOLLOW_UPS = "marts.monthly_counts", "marts.discharge_follow_ups"
+ALERT_STAYS, ALERT_LOG = "alerts.linked_stays", "alerts.events"
+TREND_STAYS, MONTHLY_COUNTS = "trend.linked_stays", "trend.monthly_counts"
+FOLLOW_UPS = "marts.discharge_follow_ups"
 
 # A visit counts if it takes place within a week of the discharge, and its claim is loaded within 120 days.
 VISIT_WITHIN_DAYS, LOADED_WITHIN_DAYS = 7, 120
 
+_STAY_DATES = FeedColumns(INPATIENT, ("desynpuf_id", "clm_id", "clm_admsn_dt", "nch_bene_dschrg_dt"))
+_DISCHARGES = FeedColumns(INPATIENT, ("desynpuf_id", "nch_bene_dschrg_dt"))
+_VISITS = FeedColumns(CARRIER, ("desynpuf_id", "clm_from_dt"))
+
 _ALERT = ("readmit_claim_id", "index_discharge_date", "days_to_readmit", "both_seen_at")
 
 
-def _link_with_sightings(stays: DataFrame) -> DataFrame:
-    linked = link_stays(stays, keep=["first_seen_at"], next_seen_at=Ahead("first_seen_at"))
-    both_seen_at = F.greatest("first_seen_at", "next_seen_at")
-    return linked.withColumn("both_seen_at", both_seen_at).drop("first_seen_at", "next_seen_at")
+def changed_links(raw_claims: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The linked stays that a batch adds or alters, each with its values before that in ``was``, null for a new one.
+
+    ``known`` holds the latest such row of every earlier stay. Those of the batch's people are linked again with it.
+    They carry their old values along, so that finding the changes needs no join.
+    """
+    parts = stage_claims(raw_claims, "loaded_at AS first_seen_at").where("admission_date IS NOT NULL")
+    rules = {"admission_date": F.min, "discharge_date": F.max, "first_seen_at": F.min}
+    merged = [rule(name).alias(name) for name, rule in rules.items()]
+    if known is None:
+        stays = parts.groupBy(*STAY_KEY).agg(*merged, F.lit(None).alias("was"))
+    else:
+        history = rows_sharing(parts, PERSON)(known, spread_by="index_claim_id").selectExpr(
+            PERSON,
+            *(f"index_{name} AS {name}" for name in ("claim_id", "admission_date", "discharge_date")),
+            "first_seen_at",
+            f"struct(* EXCEPT ({PERSON}, index_claim_id, was)) AS was",
+        )
+        stays = union_all([parts, history]).groupBy(*STAY_KEY).agg(*merged, F.max("was").alias("was"))
+
+    linked = link_stays(stays, keep=["first_seen_at", "was"], both_seen_at=Ahead("first_seen_at"))
+    linked = linked.withColumn("both_seen_at", F.greatest("first_seen_at", "both_seen_at"))
+    values = F.struct(*linked.drop(*READMISSION_KEY, "was").columns)
+    typed = linked.withColumn("was", F.coalesce("was", F.when(F.lit(False), values)))
+    return typed.where(~values.eqNullSafe(F.col("was")))
+
+
+def _relink(warehouse: Warehouse, table: str, batch: DataFrame) -> tuple[TableFiles, DataFrame]:
+    """Add a batch to a stream's table of linked stays. Returns its new files, and the rows that changed."""
+    changed = warehouse.write(table, changed_links(batch, warehouse.table(table) if table in warehouse else None))
+    return warehouse.upserted(table, changed, READMISSION_KEY), warehouse.read(changed)
 
 
 def alert_events(changed: DataFrame) -> DataFrame:
-    """The alerts that changed readmission rows have ``raised``, ``changed`` or ``withdrawn``."""
+    """The alerts that ``changed_links`` have ``raised``, ``changed`` or ``withdrawn``."""
     same_alert = " AND ".join(f"{column} <=> was.{column}" for column in _ALERT)
     event = f"""CASE WHEN was.is_30d_readmit IS NOT TRUE THEN if(is_30d_readmit, 'raised', NULL)
                      WHEN NOT is_30d_readmit THEN 'withdrawn'
@@ -48,39 +78,33 @@ def alert_events(changed: DataFrame) -> DataFrame:
 
 
 def raise_alerts(warehouse: Warehouse, inbox: str) -> StreamJob:
-    """After each batch, log the alerts that it raised, changed or withdrew, and keep each stay's latest event."""
+    """After each batch of hospital claims, log the readmission alerts that it raised, changed or withdrew."""
 
     def write_changes(batch: DataFrame, number: int) -> dict[str, TableFiles]:
-        parts = stay_parts(stage_claims(batch, "loaded_at AS first_seen_at"))
-        refresh = refresh_marts(warehouse, parts, F.min("first_seen_at").alias("first_seen_at"), link=_link_with_sightings)
-        events = warehouse.write(ALERT_LOG, alert_events(warehouse.read(refresh.changed)).withColumn("batch", F.lit(number)))
-        return {
-            **refresh.tables,
-            ALERT_LOG: warehouse.appended(ALERT_LOG, events),
-            LATEST_ALERTS: warehouse.upserted(LATEST_ALERTS, events, READMISSION_KEY),
-        }
+        stays, changed = _relink(warehouse, ALERT_STAYS, batch)
+        events = warehouse.write(ALERT_LOG, alert_events(changed).withColumn("batch", F.lit(number)))
+        return {ALERT_STAYS: stays, ALERT_LOG: warehouse.appended(ALERT_LOG, events)}
 
-    return StreamJob("raise_alerts", warehouse, watch_feed(warehouse.spark, inbox, INPATIENT), write_changes)
+    return StreamJob("raise_alerts", warehouse, _STAY_DATES.watch(warehouse.spark, inbox), write_changes)
 
 
 def keep_monthly_trend(warehouse: Warehouse, inbox: str) -> StreamJob:
-    """After each batch, correct the monthly counts by the readmission rows that changed, and export the snapshot."""
+    """After each batch of hospital claims, correct the monthly counts by the stays that changed, and export them."""
 
     def write_changes(batch: DataFrame, _: int) -> dict[str, TableFiles]:
-        refresh = refresh_marts(warehouse, stay_parts(stage_claims(batch)))
-        changed = warehouse.read(refresh.changed)
+        stays, changed = _relink(warehouse, TREND_STAYS, batch)
         retracted = monthly_counts(changed.select("was.*")).selectExpr(
             "month", "-admissions AS admissions", "-readmissions AS readmissions"
         )
         stored = [warehouse.table(MONTHLY_COUNTS)] if MONTHLY_COUNTS in warehouse else []
         counts = union_all([*stored, monthly_counts(changed), retracted]).groupBy("month")
         months = counts.agg(*summed("admissions", "readmissions")).where("admissions > 0")
-        return {**refresh.tables, MONTHLY_COUNTS: warehouse.write(MONTHLY_COUNTS, months)}
+        return {TREND_STAYS: stays, MONTHLY_COUNTS: warehouse.write(MONTHLY_COUNTS, months)}
 
     def export() -> None:
         write_snapshot(as_monthly_snapshot(warehouse.table(MONTHLY_COUNTS)), f"{warehouse.root}/snapshots", "monthly")
 
-    claims = watch_feed(warehouse.spark, inbox, INPATIENT)
+    claims = _STAY_DATES.watch(warehouse.spark, inbox)
     return StreamJob("keep_monthly_trend", warehouse, claims, write_changes, afterwards=export)
 
 
@@ -88,29 +112,37 @@ def match_visits(hospital_claims: DataFrame, physician_claims: DataFrame) -> Dat
     """Each person's discharge days with the first timely visit after them. Works on streams and on tables alike.
 
     A visit speaks for each of the seven days on which a discharge could have preceded it. Both inputs then meet in one
-    aggregate by person and day, which needs no join and doesn't care which of them arrives first.
+    aggregate, which needs no join and doesn't care which of them arrives first. Its state holds 64 days of a person as
+    the bits of eight integers: one marks the discharges, and the others a visit that came one to seven days later.
     """
     person = F.col("desynpuf_id").alias(PERSON)
-    discharges = hospital_claims.select(person, ymd_date("nch_bene_dschrg_dt").alias("discharge_date")).dropna()
-    days_before = F.array(*(F.date_sub("visit_date", days) for days in range(1, VISIT_WITHIN_DAYS + 1)))
+    discharges = hospital_claims.select(person, ymd_date("nch_bene_dschrg_dt").alias("day"), F.lit(0).alias("gap"))
     visits = (
         physician_claims.select(person, ymd_date("clm_from_dt").alias("visit_date"), "loaded_at")
-        .dropna()
-        .withColumn("discharge_date", F.explode(days_before))
-        .where(F.datediff(F.col("loaded_at").cast("date"), "discharge_date") <= LOADED_WITHIN_DAYS)
+        .withColumn("gap", F.expr(f"explode(sequence(1, {VISIT_WITHIN_DAYS}))"))
+        .withColumn("day", F.date_sub("visit_date", "gap"))
+        .where(f"datediff(date(loaded_at), day) <= {LOADED_WITHIN_DAYS}")
     )
+    gaps = range(VISIT_WITHIN_DAYS + 1)
+    marks = (F.expr(f"bit_or(if(gap = {gap}, shiftleft(1L, unix_date(day) & 63), 0)) AS marks_{gap}") for gap in gaps)
+    first_gap = " ".join(f"WHEN getbit(marks_{gap}, bit) = 1 THEN {gap}" for gap in gaps[1:])
     return (
         union_all([discharges, visits])
-        .groupBy(PERSON, "discharge_date")
-        .agg(F.min("visit_date").alias("first_visit_date"), F.expr("bool_or(visit_date IS NULL) AS discharged"))
-        .where("discharged")
+        .where(f"{PERSON} IS NOT NULL AND day IS NOT NULL")
+        .groupBy(PERSON, F.expr("unix_date(day) & -64").alias("block"))
+        .agg(*marks)
+        .where("marks_0 != 0")
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("getbit(marks_0, bit) = 1")
+        .withColumn("discharge_date", F.expr("date_from_unix_date(block + bit)"))
+        .withColumn("first_visit_date", F.expr(f"date_add(discharge_date, CASE {first_gap} END)"))
         .selectExpr(PERSON, "discharge_date", "first_visit_date", "first_visit_date IS NOT NULL AS followed_up")
     )
 
 
 def keep_follow_ups(warehouse: Warehouse, inbox: str) -> StreamJob:
     """Keep a stored list of all discharges and their first visits, from the hospital and the physician feed."""
-    matches = match_visits(*map(partial(watch_feed, warehouse.spark, inbox), (INPATIENT, CARRIER)))
+    matches = match_visits(_DISCHARGES.watch(warehouse.spark, inbox), _VISITS.watch(warehouse.spark, inbox))
     write_changes = upserting(warehouse, FOLLOW_UPS, (PERSON, "discharge_date"))
     return StreamJob("keep_follow_ups", warehouse, matches, write_changes, large_state=True)
 
@@ -119,15 +151,15 @@ def stream_readmission_alerts(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the hospital claims, raising and withdrawing readmission alerts, and return those that still stand."""
-    latest = replay_feeds(spark, source, target, raise_alerts, [INPATIENT], deliveries).table(LATEST_ALERTS)
-    return latest.where("event != 'withdrawn'").select(*READMISSION_KEY, *_ALERT)
+    stays = replay_feeds(spark, source, target, raise_alerts, [_STAY_DATES], deliveries).table(ALERT_STAYS)
+    return stays.where("is_30d_readmit").select(*READMISSION_KEY, *_ALERT)
 
 
 def stream_monthly_trend(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the hospital claims and keep the monthly figures current, restating months as late claims arrive."""
-    warehouse = replay_feeds(spark, source, target, keep_monthly_trend, [INPATIENT], deliveries)
+    warehouse = replay_feeds(spark, source, target, keep_monthly_trend, [_STAY_DATES], deliveries)
     return warehouse.table(MONTHLY_COUNTS).select("*", readmit_rate())
 
 
@@ -135,4 +167,4 @@ def stream_followup_match(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream discharges and physician claims, and keep the list of who was and wasn't seen within a week."""
-    return replay_feeds(spark, source, target, keep_follow_ups, [INPATIENT, CARRIER], deliveries).table(FOLLOW_UPS)
+    return replay_feeds(spark, source, target, keep_follow_ups, [_DISCHARGES, _VISITS], deliveries).table(FOLLOW_UPS)

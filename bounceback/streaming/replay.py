@@ -1,88 +1,102 @@
-"""Backfill: running stored history through a streaming job, delivery by delivery, with its rows unchanged."""
+"""Backfill: running stored history through a streaming job, delivery by delivery, with its rows unchanged.
+
+Only the columns that the job reads are copied. Afterwards it has its tables, state and checkpoint, and can go on with
+live deliveries to ``<target>/inbox``.
+"""
 
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.dates import wall_clock
 from bounceback.operators.joins import broadcast_if_small
 from bounceback.operators.keyed import union_all
-from bounceback.session import side_by_side
 from bounceback.sources import filesystem
 from bounceback.sources.landing import Landing, folder_name
-from bounceback.sources.schemas import Feed
 from bounceback.sources.scratch import stored
 from bounceback.sources.tables import InputTables
 from bounceback.sources.warehouse import Warehouse
-from bounceback.streaming.runtime import StreamJob
+from bounceback.streaming.runtime import FeedColumns, StreamJob
 
 DELIVERIES = 3
 
 type JobFactory = Callable[[Warehouse, str], StreamJob]
 
 
-def replay(warehouse: Warehouse, make_job: JobFactory, cut: Callable[[str], None]) -> None:
-    """Have ``cut`` write deliveries into a folder, then move them into the job's inbox one batch at a time.
-
-    The deliveries are cut once. Running a replay again continues it, and adds nothing if it had finished.
-    """
-    spark, inbox = warehouse.spark, f"{warehouse.root}/replay/inbox"
-    job = make_job(warehouse, inbox)
+def _pending_folder(warehouse: Warehouse, job: StreamJob, cut: Callable[[], DataFrameWriter]) -> str:
+    """The folder of the deliveries that the job hasn't been given yet. They are written on the first call only."""
     topic = f"replay/{job.name}"
     if not warehouse.note(topic):
         if not warehouse.is_new:
             raise ValueError(f"{warehouse.root} already holds tables, to which a replay would add their rows again")
-        pending = f"replay/pending_{uuid4().hex}"
-        cut(f"{warehouse.root}/{pending}")
-        warehouse.publish({}, {topic: pending})
+        folder = f"pending/{uuid4().hex}"
+        cut().save(f"{warehouse.root}/{folder}")
+        for written in filesystem.matching(warehouse.spark, f"{warehouse.root}/{folder}/*/table=*"):
+            delivery, _, table = written.rpartition("table=")
+            filesystem.move(warehouse.spark, written, delivery + table)
+        warehouse.publish({}, {topic: folder})
+    return f"{warehouse.root}/{warehouse.note(topic)}"
+
+
+def replay(warehouse: Warehouse, make_job: JobFactory, cut: Callable[[], DataFrameWriter]) -> None:
+    """Write what ``cut`` has partitioned by ``delivery`` and ``table``, and give the job one delivery at a time.
 
+    Running a replay again continues it, and adds nothing if it had finished.
+    """
+    spark, inbox = warehouse.spark, f"{warehouse.root}/inbox"
+    job = make_job(warehouse, inbox)
+    pending = _pending_folder(warehouse, job, cut)
     filesystem.make_folder(spark, inbox)
     query = job.start()
     try:
         query.processAllAvailable()
-        for delivery in filesystem.matching(spark, f"{warehouse.root}/{warehouse.note(topic)}/delivery=*"):
+        for delivery in filesystem.matching(spark, f"{pending}/delivery=*"):
             filesystem.move(spark, delivery, f"{inbox}/{delivery.rpartition('=')[2]}")
             query.processAllAvailable()
     finally:
         query.stop()
+    job.ensure_tables()
 
 
-def cut_by_load_time(tables: InputTables, feeds: Sequence[Feed], deliveries: int, folder: str) -> None:
-    """Write the feeds as deliveries that cover equal, successive stretches of ``loaded_at``."""
-    rows = tables.feeds(*feeds)
-    times = union_all(feed_rows.select("loaded_at") for feed_rows in rows.values())
-    first, last = times.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    cuts = [wall_clock(first + (last - first) * part / deliveries) for part in range(1, deliveries)] if first else []
+def _delivery_name(number: Column) -> Column:
+    return F.format_string("history-%06d", number)
 
-    def write(piece: tuple[Feed, int]) -> None:
-        feed, number = piece
-        delivered = rows[feed]
-        if number > 0:
-            delivered = delivered.where(F.col("loaded_at") >= cuts[number - 1])
-        if number < len(cuts):
-            delivered = delivered.where(F.col("loaded_at") < cuts[number])
-        delivered.write.parquet(f"{folder}/delivery={number:06d}/{feed.table}")
 
-    side_by_side(tables.spark, write, [(feed, number) for feed in feeds for number in range(len(cuts) + 1)])
+def cut_by_load_time(tables: InputTables, feeds: Sequence[FeedColumns], deliveries: int) -> DataFrameWriter:
+    """The feeds as deliveries that cover equal, successive stretches of ``loaded_at``."""
+    rows = union_all(
+        tables[wanted.feed.table].selectExpr(*wanted.schema.names, f"'{wanted.feed.table}' AS table")
+        for wanted in feeds
+    )
+    first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    number = F.lit(0)
+    for part in range(1, deliveries) if first else ():
+        begins = wall_clock(first + (last - first) * part / deliveries)
+        number = F.when(F.col("loaded_at") >= begins, part).otherwise(number)
+    return rows.withColumn("delivery", _delivery_name(number)).write.format("parquet").partitionBy("delivery", "table")
 
 
 def replay_feeds(
-    spark: SparkSession, source: str, target: str | None, make_job: JobFactory, feeds: Sequence[Feed], deliveries: int
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    make_job: JobFactory,
+    feeds: Sequence[FeedColumns],
+    deliveries: int,
 ) -> Warehouse:
     """Replay a source's claim feeds through a job in the order in which they were loaded, and return its warehouse."""
     warehouse = Warehouse(spark, target)
-    replay(warehouse, make_job, lambda folder: cut_by_load_time(InputTables(spark, source), feeds, deliveries, folder))
+    replay(warehouse, make_job, lambda: cut_by_load_time(InputTables(spark, source), feeds, deliveries))
     return warehouse
 
 
-def cut_into_files(landing: Landing, deliveries: int, folder: str, lines_per_part: int = 1_000_000) -> None:
-    """Write landed files out as CSV, each whole in one delivery.
+def cut_into_files(landing: Landing, deliveries: int, lines_per_part: int = 100_000) -> DataFrameWriter:
+    """Landed files as CSV again, each whole in one delivery.
 
     A file becomes a folder of parts that each begin with its header, so that no task has to write a large file alone.
     """
-    spark = landing.body.sparkSession
     sizes = landing.body.groupBy("file_path").count()
     parts = F.coalesce(F.ceil(F.col("count") / lines_per_part), F.lit(1))
     files = stored(landing.headers.join(sizes, "file_path", "left").withColumn("parts", parts))
@@ -91,13 +105,16 @@ def cut_into_files(landing: Landing, deliveries: int, folder: str, lines_per_par
         "file_path", "line_text", "pmod(xxhash64(line_id), parts) AS part", "true AS in_body"
     )
     place = {
-        "delivery": F.format_string("%06d", F.pmod(F.hash("file_path"), F.lit(deliveries))),
+        "delivery": _delivery_name(F.pmod(F.hash("file_path"), F.lit(deliveries))),
         "table": folder_name(),
         "file": F.substr("file_path", F.length(folder_name()) + 2),
         "part": F.col("part"),
     }
     lines = headers.union(body).withColumns(place).repartition("file_path", "part")
-    lines.sortWithinPartitions(*place, "in_body").select(*place, "line_text").write.partitionBy(*place).text(folder)
-    for written in filesystem.matching(spark, f"{folder}/*/table=*"):
-        parent, _, table = written.rpartition("table=")
-        filesystem.move(spark, written, parent + table)
+    in_order = lines.sortWithinPartitions(*place, "in_body").select(*place, "line_text")
+    return in_order.write.format("text").partitionBy(*place)
+
+
+def whole_file(path: str) -> Column:
+    """The name that all parts of a file from ``cut_into_files`` share."""
+    return F.regexp_replace(path, r"/part=\d+/[^/]+$", "")

@@ -4,27 +4,59 @@ An inbox holds one folder per delivery, ``<inbox>/<delivery>/<raw table>/<files>
 elsewhere and moves it in, so that its files appear together.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from bounceback.sources import filesystem
 from bounceback.sources.schemas import TABLE_SCHEMAS, Feed
 from bounceback.sources.warehouse import TableFiles, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_HEAP = "HDFSBackedStateStoreProvider"
 _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+type WriteChanges = Callable[[DataFrame, int], Mapping[str, TableFiles]]
 
-def watch_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
-    """A claim feed's Parquet deliveries as a stream with the feed's declared schema."""
-    return spark.readStream.schema(TABLE_SCHEMAS[feed.table]).parquet(f"{inbox}/*/{feed.table}")
+
+@dataclass(frozen=True)
+class FeedColumns:
+    """What a stream reads of a claim feed: the named columns and ``loaded_at``."""
+
+    feed: Feed
+    names: Sequence[str]
+
+    @property
+    def schema(self) -> StructType:
+        return StructType([TABLE_SCHEMAS[self.feed.table][name] for name in (*self.names, "loaded_at")])
+
+    def watch(self, spark: SparkSession, inbox: str) -> DataFrame:
+        """The feed's Parquet deliveries as a stream with the declared types."""
+        return spark.readStream.schema(self.schema).parquet(f"{inbox}/*/{self.feed.table}")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let the queries started meanwhile keep their state in RocksDB, unless the session names a store of its own."""
+    on_heap = spark.conf.get(_STATE_STORE).endswith("HDFSBackedStateStoreProvider")
+    previous = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK if on_heap}
+    try:
+        for name in previous:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -40,37 +72,40 @@ class StreamJob:
     name: str
     warehouse: Warehouse
     stream: DataFrame
-    write_changes: Callable[[DataFrame, int], Mapping[str, TableFiles]]
+    write_changes: WriteChanges
     afterwards: Callable[[], None] = lambda: None
     large_state: bool = False
 
+    @property
+    def last_batch(self) -> int:
+        """The number of the last published batch, or -1."""
+        return self.warehouse.note(f"stream/{self.name}", -1)
+
     def apply(self, batch: DataFrame, number: int) -> None:
         """Apply one batch, unless it is already published."""
-        topic = f"stream/{self.name}"
-        if number > self.warehouse.note(topic, -1):
-            self.warehouse.publish(self.write_changes(batch, number), {topic: number})
+        if number > self.last_batch:
+            self.warehouse.publish(self.write_changes(batch, number), {f"stream/{self.name}": number})
         else:
             # Spark saves a batch's state only if all of its rows are consumed.
             batch.write.format("noop").mode("append").save()
         self.afterwards()
 
+    def ensure_tables(self) -> None:
+        """Publish the job's tables empty if it has never had a batch."""
+        if self.last_batch < 0:
+            self.warehouse.publish(self.write_changes(self.warehouse.read(TableFiles(self.stream.schema)), -1))
+            self.afterwards()
+
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the stream from its checkpoint in the warehouse, with Spark's ``trigger`` options."""
+        spark, checkpoint = self.warehouse.spark, f"{self.warehouse.root}/checkpoints/{self.name}"
+        if self.last_batch >= 0 and not filesystem.exists(spark, checkpoint):
+            raise FileNotFoundError(f"without {checkpoint}, new deliveries would pass for batches that are done")
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply)
-        writer = writer.option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
-        settings = self.warehouse.spark.conf
-        moves_state = self.large_state and settings.get(_STATE_STORE).endswith(_STATE_ON_HEAP)
-        previous = {name: settings.get(name, None) for name in _STATE_ON_DISK if moves_state}
-        try:
-            # A query copies the session's settings as it starts, so these apply to it alone.
-            for name in previous:
-                settings.set(name, _STATE_ON_DISK[name])
-            return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for name, value in previous.items():
-                settings.unset(name) if value is None else settings.set(name, value)
-
-
-def upserting(warehouse: Warehouse, table: str, key: tuple[str, ...]) -> Callable[[DataFrame, int], dict[str, TableFiles]]:
+        with _state_on_disk(spark) if self.large_state else nullcontext():
+            return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)
+
+
+def upserting(warehouse: Warehouse, table: str, key: Sequence[str]) -> WriteChanges:
     """The ``write_changes`` of an aggregating stream whose changed groups replace their rows in a table."""
     return lambda batch, _: {table: warehouse.upserted(table, warehouse.write(table, batch), key)}
