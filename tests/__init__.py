@@ -1 +1,5 @@
 """Tests of the library. The environment variable TEST_DATA_DIR names the folder of the sample tables."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -29,7 +29,8 @@ _LOADS = [
     datetime(2010, 12, 1),
     datetime(2011, 3, 25),
 ]
-_ODD_FIELDS = ["NA", '"NULL"', " null ", '""', "x", "1.5", "1.234", "+7", "007", "2147483648", '"1,2"', '"a ""b"""', "1e3"]
+_ODD_NUMBERS = ["1.5", "1.234", "+7", "007", "2147483648"]
+_ODD_FIELDS = ["NA", '"NULL"', " null ", '""', "x", *_ODD_NUMBERS, '"1,2"', '"a ""b"""', "1e3"]
 
 
 class _Maker(Random):
@@ -133,7 +134,11 @@ class _Maker(Random):
         return self.sample(lines, len(lines))
 
     def code_lists(self) -> list[dict]:
-        categories = {"planned": ["surgery"], "condition": [*CONDITION_COLUMNS, "CHF"], "risk": [*"ABCDEFGHé", "absent"]}
+        categories = {
+            "planned": ["surgery"],
+            "condition": [*CONDITION_COLUMNS, "CHF"],
+            "risk": [*"ABCDEFGHé", "absent"],
+        }
         entries = [
             {"list_kind": kind, "category": category, "code_type": code_type, "code": self.choice(_CODES)}
             for kind in categories

@@ -36,6 +36,20 @@ def write_tables(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+def land(folder: Path, name: str, lines: Iterable[str]) -> None:
+    """Write a CSV file into a landing folder."""
+    (folder / name).parent.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def land_archive(source: str, folder: Path) -> str:
+    """Write the files in a source's archive table into a landing folder."""
+    lines = pq.read_table(f"{source}/landed_lines.parquet").sort_by("line_no").to_pandas()
+    for name, file in lines.groupby("file_path"):
+        land(folder, name, file.line_text)
+    return str(folder)
+
+
 def raw_frame(spark: SparkSession, table: str, rows: Rows) -> DataFrame:
     """Rows of an input table as a DataFrame."""
     return spark.createDataFrame(_arrow_table(rows, TABLE_SCHEMAS[table]), TABLE_SCHEMAS[table])
@@ -51,7 +65,8 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any]]) -> D
 def claim(person: str | None, claim_id: str | None, admitted: int | None, discharged: int | None, **more: Any) -> dict:
     """A raw hospital claim row."""
     ids = {"desynpuf_id": person, "clm_id": claim_id, "segment": 1}
-    return {**ids, "clm_admsn_dt": admitted, "nch_bene_dschrg_dt": discharged, "loaded_at": datetime(2010, 1, 1), **more}
+    dates = {"clm_admsn_dt": admitted, "nch_bene_dschrg_dt": discharged, "loaded_at": datetime(2010, 1, 1)}
+    return ids | dates | more
 
 
 def by_definition(source: str, name: str, query: str = "FROM result") -> pa.Table:
@@ -83,6 +98,6 @@ def assert_same_rows(actual: Any, expected: Any) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected, strict=False):
         if got != wanted:
-            close = (pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in wanted)
+            close = (pytest.approx(cell, rel=1e-9, abs=1e-9) if isinstance(cell, float) else cell for cell in wanted)
             assert got == tuple(close)
     assert len(actual) == len(expected)
