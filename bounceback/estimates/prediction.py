@@ -68,7 +68,7 @@ def train(warehouse: Warehouse, training: DataFrame) -> None:
     if count:
         hasher = FeatureHasher(inputCols=[*_NUMBERS, *_CODES], outputCol="features", numFeatures=_HASHED_FEATURES)
         regression = LogisticRegression(
-            family="binomial", regParam=1 / (_PRIOR_VARIANCE * count), standardization=False, tol=1e-5
+            family="binomial", regParam=1 / (_PRIOR_VARIANCE * count), standardization=False, tol=1e-3
         )
         labelled = training.withColumn("label", F.col("is_30d_readmit").cast("double"))
         model = Pipeline(stages=[hasher, regression]).fit(labelled)

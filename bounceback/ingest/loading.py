@@ -18,6 +18,7 @@ from bounceback.operators.keyed import union_all
 from bounceback.session import side_by_side
 from bounceback.sources.landing import Landing, folder_name, in_folders, open_landing
 from bounceback.sources.schemas import CARRIER, DRUG, FILE_SCHEMAS, INPATIENT, RAW_TABLES, SUMMARY_TABLES, TABLE_SCHEMAS
+from bounceback.sources.scratch import stored
 from bounceback.sources.warehouse import TableFiles, Warehouse
 
 QUARANTINE_COLUMNS = ("file_path", "line_text", "reason", "bad_column")
@@ -70,6 +71,7 @@ def _write_table(warehouse: Warehouse, table: RawTable, parsed: DataFrame, files
 
 def write_raw_tables(warehouse: Warehouse, landing: Landing, tables: Sequence[RawTable]) -> dict[str, TableFiles]:
     """Load the tables' files by header name, and return what is ready to be published."""
+    landing = replace(landing, headers=stored(landing.headers))
     parsed = parse_lines(landing, {table.folder: table.schema for table in tables})
     written = side_by_side(
         warehouse.spark, lambda table: _write_table(warehouse, table, parsed, landing.headers), tables

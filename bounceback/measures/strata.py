@@ -102,27 +102,26 @@ def rates_by_conditions(readmissions: DataFrame, members: DataFrame, min_share:
     """The rate for every set of conditions that at least ``min_share`` of the members' eligible stays have.
 
     A member's conditions are the bits of one integer. Stays are counted for each of these 2,048 profiles, and only
-    then does each profile add its counts to all of its subsets. The empty subset collects the total.
+    then does each profile add its counts to the sets that it contains, and its stays to every set's total.
     """
     bits = {condition: 1 << place for place, condition in enumerate(sorted(CONDITION_COLUMNS))}
     profile = F.expr(" + ".join(f"{bit} * int(has_{condition})" for condition, bit in bits.items()))
     people = eligible(readmissions).groupBy(PERSON).agg(*stay_counts()).join(members, PERSON)
+    counts = ("members", *_COUNTS)
+    sums = (F.expr(f"sum({count}) FILTER (WHERE (subset & profile) = subset) AS {count}") for count in counts)
     subsets = (
         people.groupBy(profile.alias("profile"))
         .agg(F.count("*").alias("members"), *summed(*_COUNTS))
-        .withColumn("subset", F.expr("explode(sequence(0, profile))"))
-        .where("(subset & profile) = subset")
+        .withColumn("subset", F.expr(f"explode(sequence(1, {sum(bits.values())}))"))
         .groupBy("subset")
-        .agg(*summed("members", *_COUNTS))
-        .withColumn("all_admissions", F.max("admissions").over(Window.partitionBy()))
+        .agg(*sums, F.sum("admissions").alias("all_admissions"))
     )
     is_frequent = F.col("admissions") * min_share.denominator >= F.col("all_admissions") * min_share.numerator
     names = ", ".join(f"if((subset & {bit}) > 0, '{condition}', NULL)" for condition, bit in bits.items())
-    return subsets.where((F.col("subset") > 0) & is_frequent).select(
+    return subsets.where(is_frequent).select(
         F.expr(f"concat_ws('+', {names}) AS conditions"),
         F.bit_count("subset").alias("condition_count"),
-        "members",
-        *_COUNTS,
+        *counts,
         readmit_rate(),
     )
 

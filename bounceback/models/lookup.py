@@ -55,6 +55,8 @@ class Models:
     @cached_property
     def hot_people(self) -> list[str]:
         """The ids with so many hospital claims that a join by person must spread them."""
+        if marts.STAYS in self.tables.warehouse:
+            return hot_keys(self.stays, marts.PERSON)
         return hot_keys(self.tables[INPATIENT.table], "desynpuf_id")
 
     def by_name(self) -> dict[str, DataFrame]:

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from bounceback.session import shuffle_partitions
+
 # The sides that get broadcast hold a few ids or codes per row, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
 
@@ -49,7 +51,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     spread = F.when(F.col(on[0]).isin(*hot), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), spread))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))

@@ -1,11 +1,17 @@
 """``lead`` over a key's ordered rows, without bringing those rows together."""
 
 from collections.abc import Mapping
+from math import ceil, log10
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bounceback.session import shuffle_partitions
+
+# About as many days as the data spans.
+_DAYS = 1_000
+
 
 class Ahead(NamedTuple):
     """A column of the row that comes ``steps`` rows later."""
@@ -14,27 +20,40 @@ class Ahead(NamedTuple):
     steps: int = 1
 
 
+def _stretch(day: str, tie_break: str, tasks: int) -> list[str]:
+    """SQL that cuts a key's rows into successive stretches: days, and parts of days if there are more tasks than days.
+
+    Rows that share the leading digits of ``tie_break`` are adjacent in its order. Where they are cut changes no result.
+    """
+    digits = ceil(log10(tasks / _DAYS))
+    return [day, f"left({tie_break}, {digits})"] if digits > 0 else [day]
+
+
 def look_ahead(rows: DataFrame, key: str, day: str, tie_break: str, wanted: Mapping[str, Ahead]) -> DataFrame:
     """Add columns equal to ``lead(column, steps) OVER (PARTITION BY key ORDER BY day, tie_break)``.
 
-    A first window, by key and day, answers for all rows but the last few of each day. These can only need the first
-    few rows of later days, so a second window gathers just the edges of each day by key and leaves the inner rows
-    apart. However many rows a key has, a task sees one day of them, or a few from each day. ``day`` must not be null.
+    A first window, over each short stretch of a key's rows, answers for all but the stretch's last few. These can only
+    need the first few rows of later stretches, so a second window gathers just those edges by key and leaves the inner
+    rows apart. However many rows a key has, a task sees one stretch of them, or a few from each.
+
+    ``day`` must not be null, and ``tie_break`` is a string.
     """
     depth = max(ahead.steps for ahead in wanted.values())
-    in_day = Window.partitionBy(key, day).orderBy(tie_break)
-    within_days = rows.withColumns(
+    stretch = _stretch(day, tie_break, shuffle_partitions(rows.sparkSession))
+    within = Window.partitionBy(key, *map(F.expr, stretch)).orderBy(tie_break)
+    inner = {f"_inner_{no}": F.expr(f"if(_opens OR _closes, NULL, {part})") for no, part in enumerate(stretch)}
+    answered_within = rows.withColumns(
         {
-            **{name: F.lead(*ahead).over(in_day) for name, ahead in wanted.items()},
-            "_opens_day": F.isnull(F.lag(day, depth).over(in_day)),
-            "_closes_day": F.isnull(F.lead(day, depth).over(in_day)),
+            **{name: F.lead(*ahead).over(within) for name, ahead in wanted.items()},
+            "_opens": F.isnull(F.lag(day, depth).over(within)),
+            "_closes": F.isnull(F.lead(day, depth).over(within)),
         }
-    ).withColumn("_inner_day", F.when(F.expr("NOT (_opens_day OR _closes_day)"), F.col(day)))
+    ).withColumns(inner)
 
-    across_days = Window.partitionBy(key, "_inner_day").orderBy(day, tie_break)
-    return within_days.withColumns(
+    across = Window.partitionBy(key, *inner).orderBy(day, tie_break)
+    return answered_within.withColumns(
         {
-            name: F.when(F.col("_closes_day"), F.lead(*ahead).over(across_days)).otherwise(F.col(name))
+            name: F.when(F.col("_closes"), F.lead(*ahead).over(across)).otherwise(F.col(name))
             for name, ahead in wanted.items()
         }
-    ).drop("_opens_day", "_closes_day", "_inner_day")
+    ).drop("_opens", "_closes", *inner)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.literals import as_rows
-from bounceback.measures.headline import cohort_rates, monthly_rates, overall_figures
+from bounceback.measures.headline import COHORTS, cohort_rates, monthly_rates, overall_figures
 from bounceback.models.lookup import Models
-from bounceback.models.marts import MEMBERS, READMISSIONS
+from bounceback.models.marts import MEMBERS, PERSON, READMISSIONS
 from bounceback.operators.keyed import union_all
 from bounceback.session import side_by_side
 from bounceback.sources.scratch import scratch_folder
@@ -23,6 +23,11 @@ _SNAPSHOTS: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
 }
 SNAPSHOTS = tuple(_SNAPSHOTS)
 
+_COLUMNS_READ = {
+    READMISSIONS: (PERSON, "index_admission_date", "days_to_readmit", "is_30d_readmit", "is_transfer_or_overlap"),
+    MEMBERS: (PERSON, *COHORTS.values()),
+}
+
 
 def export(warehouse: Warehouse, folder: str, names: Sequence[str] = SNAPSHOTS) -> None:
     """Replace the named snapshots in a folder, from a warehouse's published marts."""
@@ -35,13 +40,13 @@ def export(warehouse: Warehouse, folder: str, names: Sequence[str] = SNAPSHOTS)
 
 
 def _export_from(spark: SparkSession, source: str, target: str | None, names: Sequence[str]) -> str:
-    """Export from the source's marts. If it has only raw tables, the marts are first stored in scratch space."""
+    """Export from the source's marts. If it has none, what the snapshots read of them is stored in scratch space."""
     models = Models(spark, source)
     warehouse = models.tables.warehouse
     needed = {mart for name in names for mart in _SNAPSHOTS[name][1]}
     if not all(mart in warehouse for mart in needed):
-        warehouse = Warehouse(spark)
-        warehouse.publish(side_by_side(spark, lambda mart: warehouse.write(mart, models.mart(mart)), needed))
+        warehouse, rows = Warehouse(spark), {mart: models.mart(mart).select(*_COLUMNS_READ[mart]) for mart in needed}
+        warehouse.publish(warehouse.write_all(rows))
     folder = target or scratch_folder(spark)
     export(warehouse, folder, names)
     return folder

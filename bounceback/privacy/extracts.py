@@ -9,7 +9,6 @@ from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, READMISSION_KEY
 from bounceback.operators.joins import broadcast_if_small, salted_join
 from bounceback.operators.keyed import union_all
-from bounceback.session import side_by_side
 from bounceback.sources.schemas import FEEDS, RAW_TABLES, SUMMARY_TABLES
 from bounceback.sources.tables import InputTables
 from bounceback.sources.warehouse import Warehouse
@@ -67,6 +66,5 @@ def member_sample(
     if warehouse.root == tables.warehouse.root:
         raise ValueError("a sample needs a target of its own, or it would replace the raw tables")
     chosen = is_sampled("desynpuf_id", fraction, seed)
-    samples = {f"raw.{table}": tables[table].where(chosen) for table in RAW_TABLES}
-    warehouse.publish(side_by_side(spark, lambda name: warehouse.write(name, samples[name]), samples))
+    warehouse.publish(warehouse.write_all({f"raw.{table}": tables[table].where(chosen) for table in RAW_TABLES}))
     return rows_per_person(InputTables(spark, warehouse.root))

@@ -8,7 +8,6 @@ from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, STAY_KEY
 from bounceback.operators.joins import broadcast_if_small
 from bounceback.operators.keyed import union_all
-from bounceback.session import side_by_side
 from bounceback.sources.scratch import stored
 from bounceback.sources.warehouse import Warehouse
 
@@ -94,11 +93,11 @@ def masked_beneficiaries(
     """
     models, warehouse = Models(spark, source), Warehouse(spark, target)
     tables = {
-        MASKED_MEMBERS: lambda: mask_members(models.members, salt),
-        MASKED_STAYS: lambda: mask_stays(models.stays, salt),
-        TOKEN_MAP: lambda: token_map(models.members, models.stays, salt),
+        MASKED_MEMBERS: mask_members(models.members, salt),
+        MASKED_STAYS: mask_stays(models.stays, salt),
+        TOKEN_MAP: token_map(models.members, models.stays, salt),
     }
-    warehouse.publish(side_by_side(spark, lambda name: warehouse.write(name, tables[name]()), tables))
+    warehouse.publish(warehouse.write_all(tables))
     stays = warehouse.table(MASKED_STAYS).groupBy("member_token").agg(F.count("*").alias("stays"))
     return warehouse.table(MASKED_MEMBERS).join(stays, "member_token", "left").fillna({"stays": 0})
 

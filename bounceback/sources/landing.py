@@ -41,7 +41,7 @@ class Landing:
 
     def under_header(self, names: Sequence[str]) -> "Landing":
         """The same files with the given names in place of their first lines, whether they have one or not."""
-        files = stored(self.headers.select("file_path").union(self.body.select("file_path")).distinct())
+        files = self.headers.select("file_path").union(self.body.select("file_path")).distinct()
         return Landing(files.withColumn("line_text", F.lit(",".join(names))), self.body)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bounceback.operators.keyed import without_replaced
+from bounceback.session import side_by_side
 from bounceback.sources import filesystem
 from bounceback.sources.scratch import scratch_folder
 
@@ -113,6 +114,10 @@ class Warehouse:
         leaves = filesystem.matching(self.spark, "/".join([self.root, folder, *(f"{by}=*" for by in partition_by)]))
         return TableFiles(rows.schema, [leaf.removeprefix(f"{self.root}/") for leaf in leaves])
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
+        """Write several tables side by side, without publishing them."""
+        return side_by_side(self.spark, lambda name: self.write(name, tables[name]), tables)
+
     def appended(self, name: str, new: TableFiles) -> TableFiles:
         """The files of a table, which may not exist yet, followed by new ones."""
         return replace(new, folders=[*self.files(name).folders, *new.folders]) if name in self else new

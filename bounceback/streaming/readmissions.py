@@ -7,10 +7,10 @@ table that each batch refreshes, and follow-up keeps a state of fixed size per p
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.functions.dates import ymd_date
+from bounceback.functions.dates import month_of, ymd_date
 from bounceback.functions.rates import readmit_rate, summed
-from bounceback.measures.headline import as_monthly_snapshot, monthly_counts
-from bounceback.models.marts import PERSON, READMISSION_KEY, STAY_KEY, link_stays
+from bounceback.measures.headline import as_monthly_snapshot
+from bounceback.models.marts import PERSON, READMISSION_KEY, STAY_KEY, eligible, link_stays
 from bounceback.models.staging import stage_claims
 from bounceback.operators.joins import rows_sharing
 from bounceback.operators.keyed import union_all
@@ -88,16 +88,23 @@ def raise_alerts(warehouse: Warehouse, inbox: str) -> StreamJob:
     return StreamJob("raise_alerts", warehouse, _STAY_DATES.watch(warehouse.spark, inbox), write_changes)
 
 
+def month_corrections(changed: DataFrame) -> DataFrame:
+    """For each of the ``changed_links``, a row that takes it out of its old ``month`` and one that adds it anew."""
+    versions = union_all([changed.selectExpr("*", "1L AS sign"), changed.selectExpr("was.*", "-1L AS sign")])
+    return eligible(versions).select(
+        month_of("index_admission_date").alias("month"),
+        F.col("sign").alias("admissions"),
+        F.expr("if(is_30d_readmit, sign, 0) AS readmissions"),
+    )
+
+
 def keep_monthly_trend(warehouse: Warehouse, inbox: str) -> StreamJob:
     """After each batch of hospital claims, correct the monthly counts by the stays that changed, and export them."""
 
     def write_changes(batch: DataFrame, _: int) -> dict[str, TableFiles]:
         stays, changed = _relink(warehouse, TREND_STAYS, batch)
-        retracted = monthly_counts(changed.select("was.*")).selectExpr(
-            "month", "-admissions AS admissions", "-readmissions AS readmissions"
-        )
-        stored = [warehouse.table(MONTHLY_COUNTS)] if MONTHLY_COUNTS in warehouse else []
-        counts = union_all([*stored, monthly_counts(changed), retracted]).groupBy("month")
+        so_far = [warehouse.table(MONTHLY_COUNTS)] if MONTHLY_COUNTS in warehouse else []
+        counts = union_all([*so_far, month_corrections(changed)]).groupBy("month")
         months = counts.agg(*summed("admissions", "readmissions")).where("admissions > 0")
         return {TREND_STAYS: stays, MONTHLY_COUNTS: warehouse.write(MONTHLY_COUNTS, months)}
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bounceback.operators import joins
+from bounceback.operators import joins, ordered
 from bounceback.operators.graph import connected_components
 from bounceback.operators.intervals import merge_spans, with_covering_spans
 from bounceback.operators.ordered import Ahead, look_ahead
@@ -28,11 +28,12 @@ def _spans(seed, count, days, longest):
     return [(key, day, day + timedelta(random.randrange(longest)), no) for key, day, no in _events(seed, count, days)]
 
 
-@pytest.mark.parametrize("days", [1, 8, 300])
-def test_look_ahead_equals_lead(spark, days):
-    rows = [(key, day, no, None if no % 4 == 0 else -no) for key, day, no in _events(1, 400, days)]
+@pytest.mark.parametrize(("days", "tasks"), [(1, 4), (8, 4), (300, 4), (1, 100_000), (8, 10_000)])
+def test_look_ahead_equals_lead(spark, monkeypatch, days, tasks):
+    monkeypatch.setattr(ordered, "shuffle_partitions", lambda _: tasks)
+    rows = [(key, day, str(no), None if no % 4 == 0 else -no) for key, day, no in _events(1, 400, days)]
     wanted = {"next_no": Ahead("no"), "next_value": Ahead("value"), "third_no": Ahead("no", 3)}
-    actual = look_ahead(frame(spark, "key string, day date, no int, value int", rows), "key", "day", "no", wanted)
+    actual = look_ahead(frame(spark, "key string, day date, no string, value int", rows), "key", "day", "no", wanted)
 
     expected = []
     for row in rows:

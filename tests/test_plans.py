@@ -14,6 +14,7 @@ from bounceback.measures.headline import headline_kpis
 from bounceback.models.marts import MEMBERS, READMISSIONS, STAYS
 from bounceback.models.staging import stg_beneficiaries, stg_inpatient_claims
 from bounceback.plans import build, dashboard, incremental, layout, rebuild
+from bounceback.quality.rules import orphan_admissions
 from bounceback.sources.schemas import CARRIER
 from bounceback.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, by_definition, claim, land, raw_frame, rows_of, write_tables
@@ -60,6 +61,7 @@ def test_a_failed_check_holds_back_the_marts_downstream_of_it(spark, clean, targ
     in_catalog = published | {"staging.stg_beneficiaries": 2, "staging.stg_inpatient_claims": 4}
     assert {name: spark.table(f"claims_{name}").count() for name in in_catalog} == in_catalog
     assert headline_kpis(spark, target).first().readmit_rate_pct == 50
+    assert orphan_admissions(spark, target).isEmpty()
 
 
 def test_a_stopped_build_publishes_nothing(spark, clean, target, monkeypatch):
