@@ -9,10 +9,8 @@ ADULT_AGE_BANDS = {"18-44": 18, "45-54": 45, "55-64": 55, "65-74": 65, "75-84":
 
 def age_band(age: str) -> Column:
     """The adult band of an age, ``under_18`` below them all and ``unknown`` for null."""
-    band = F.when(F.isnull(age), "unknown")
-    for label, youngest in reversed(ADULT_AGE_BANDS.items()):
-        band = band.when(F.col(age) >= youngest, label)
-    return band.otherwise("under_18")
+    adults = " ".join(f"WHEN {age} >= {youngest} THEN '{band}'" for band, youngest in reversed(ADULT_AGE_BANDS.items()))
+    return F.expr(f"CASE WHEN {age} IS NULL THEN 'unknown' {adults} ELSE 'under_18' END")
 
 
 def burden_band(condition_count: str) -> Column:

@@ -25,8 +25,8 @@ def ymd_date(column: str) -> Column:
 
 def completed_years(born: str, on: str) -> Column:
     """Age on a day. Someone born on 29 February ages on 1 March in other years."""
-    before_birthday = F.month(on) * 100 + F.day(on) < F.month(born) * 100 + F.day(born)
-    return F.year(on) - F.year(born) - before_birthday.cast("int")
+    before_birthday = f"month({on}) * 100 + day({on}) < month({born}) * 100 + day({born})"
+    return F.expr(f"year({on}) - year({born}) - int({before_birthday})")
 
 
 def month_of(day: str) -> Column:

@@ -13,7 +13,7 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 def stay_counts() -> list[Column]:
     """Aggregates over readmission facts: ``admissions`` and ``readmissions``."""
-    return [F.count("*").alias("admissions"), F.count_if("is_30d_readmit").alias("readmissions")]
+    return [F.expr("count(*) AS admissions"), F.expr("count_if(is_30d_readmit) AS readmissions")]
 
 
 def summed(*counts: str) -> list[Column]:

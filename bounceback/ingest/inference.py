@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructType
 
 from bounceback.functions.csv_fields import field_values, header_names
-from bounceback.ingest.loading import QUARANTINE_COLUMNS, RawTable, load_report, write_raw_tables
+from bounceback.ingest.loading import RESERVED_COLUMNS, RawTable, load_report, write_raw_tables
 from bounceback.operators.joins import collect_bounded
 from bounceback.sources.landing import Landing, folder_name, open_landing
-from bounceback.sources.warehouse import WRITE, TableFiles, Warehouse
+from bounceback.sources.warehouse import TableFiles, Warehouse
 
 INFERRED_COLUMNS = "audit.inferred_columns"
 
@@ -74,7 +74,7 @@ def template_tables(columns: DataFrame) -> list[RawTable]:
 
     tables, table_names = [], set()
     for folder, types in headers.items():
-        schema, taken = StructType(), {*QUARANTINE_COLUMNS, "layer", WRITE}
+        schema, taken = StructType(), set(RESERVED_COLUMNS)
         for name, data_type in types.items():
             schema.add(_free_identifier(name, taken), data_type, metadata={"header": name})
         tables.append(RawTable(f"inferred_{_free_identifier(folder, table_names)}", folder, schema))

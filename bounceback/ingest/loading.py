@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bounceback.functions.dates import wall_clock
-from bounceback.ingest.parsing import parse_lines, rejected, typed_columns
+from bounceback.ingest.parsing import VERDICT_COLUMNS, parse_lines, rejected_lines, typed_rows
 from bounceback.operators.keyed import union_all
 from bounceback.session import side_by_side
 from bounceback.sources.landing import Landing, folder_name, in_folders, open_landing
 from bounceback.sources.schemas import CARRIER, DRUG, FILE_SCHEMAS, INPATIENT, RAW_TABLES, SUMMARY_TABLES, TABLE_SCHEMAS
 from bounceback.sources.scratch import stored
-from bounceback.sources.warehouse import TableFiles, Warehouse
+from bounceback.sources.warehouse import WRITE, TableFiles, Warehouse
 
-QUARANTINE_COLUMNS = ("file_path", "line_text", "reason", "bad_column")
+# The names that a load uses beside a table's own columns.
+RESERVED_COLUMNS = (*VERDICT_COLUMNS, "well_formed", "layer", WRITE)
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,12 +44,9 @@ def declared_table(name: str, loaded_at: datetime | None = None, **partitions: C
 
 def _write_table(warehouse: Warehouse, table: RawTable, parsed: DataFrame, files: DataFrame) -> dict[str, TableFiles]:
     """Write a table's rows, rejected lines and file names in one job, each layer into a folder of its own."""
-    lines = parsed.where(in_folders([table.folder])).selectExpr(
-        *typed_columns(table.schema),
-        "file_path",
+    lines = typed_rows(parsed.where(in_folders([table.folder])), table.schema).selectExpr(
+        "* EXCEPT (line_text)",
         "if(reason IS NULL, NULL, line_text) AS line_text",
-        "reason",
-        "bad_column",
         "if(reason IS NULL, 'raw', 'rejected') AS layer",
     )
     ledger = files.where(in_folders([table.folder])).selectExpr("file_path", "'loaded_files' AS layer")
@@ -57,7 +55,7 @@ def _write_table(warehouse: Warehouse, table: RawTable, parsed: DataFrame, files
 
     layers = {
         "raw": (*table.schema.names, *table.added, "file_path"),
-        "rejected": QUARANTINE_COLUMNS,
+        "rejected": VERDICT_COLUMNS,
         "loaded_files": ("file_path",),
     }
     return {
@@ -119,9 +117,8 @@ def load_rejected_lines(spark: SparkSession, source: str, target: str | None = N
 
     This is a dry run: no raw table changes.
     """
-    lines = rejected(parse_lines(open_landing(spark, source, RAW_TABLES), FILE_SCHEMAS))
-    quarantine = lines.select(folder_name().alias("raw_table"), *QUARANTINE_COLUMNS)
-    return Warehouse(spark, target).save("audit.rejected_lines", quarantine)
+    lines = rejected_lines(parse_lines(open_landing(spark, source, RAW_TABLES), FILE_SCHEMAS))
+    return Warehouse(spark, target).save("audit.rejected_lines", lines.select(folder_name().alias("raw_table"), "*"))
 
 
 def load_inpatient_claims(

@@ -17,6 +17,11 @@ from bounceback.operators.joins import broadcast_if_small
 from bounceback.sources.landing import Landing, folder_name
 from bounceback.sources.schemas import INT, TEXT
 
+# ``reason`` is null for a good line, "malformed" if a quote stays open or the number of fields is wrong, and
+# "bad_value" if ``bad_column``, the leftmost such column, can't hold its value.
+VERDICT_COLUMNS = ("file_path", "line_text", "reason", "bad_column")
+
+_WELL_FORMED = "array_size(fields) = width"
 _COLUMNS_BY_FOLDER = "map<string, array<struct<name: string, pattern: string, is_int: boolean, has_cents: boolean>>>"
 
 # Up to nine digits fit any number column, and so do cents where it has them. Two matches clear nearly every line that
@@ -65,36 +70,40 @@ def _leftmost_misfit(columns: Column) -> Column:
     return F.array_min(F.zip_with(columns, "positions", if_misfit))["name"]
 
 
+def _reason(well_formed: str) -> str:
+    return f"if({well_formed}, if(bad_column IS NULL, NULL, 'bad_value'), 'malformed')"
+
+
 def parse_lines(landing: Landing, schemas: Mapping[str, StructType]) -> DataFrame:
     """Split the landed lines, matching each file's header names to the columns of its folder's schema.
 
     Case and order of the names don't matter, unknown names are ignored and of a repeated name the first counts. Files
-    without a header are left out. ``reason`` is null for a good line, ``malformed`` if a quote stays open or the number
-    of fields is wrong, and ``bad_value`` if ``bad_column``, the leftmost such column, can't hold its value.
+    without a header are left out. ``typed_rows`` and ``rejected_lines`` make rows of the result.
     """
     described = {folder: list(map(_described, schema)) for folder, schema in schemas.items()}
     columns = nested_literal(described, _COLUMNS_BY_FOLDER)[folder_name()]
-    well_formed = "array_size(fields) = width"
-    suspect = F.expr(f"{well_formed} AND NOT ({_HAS_PLAIN_NUMBERS})")
+    suspect = F.expr(f"{_WELL_FORMED} AND NOT ({_HAS_PLAIN_NUMBERS})")
     return (
         landing.body.join(broadcast_if_small(_layouts(landing.headers, columns)), "file_path")
         .withColumn("fields", field_values("line_text"))
         .withColumn("bad_column", F.when(suspect, _leftmost_misfit(columns)))
-        .withColumn("reason", F.expr(f"if({well_formed}, if(bad_column IS NULL, NULL, 'bad_value'), 'malformed')"))
     )
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that have a ``reason``.
+def typed_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
+    """The parsed lines of one table with its columns, null where a file lacks one, and the ``VERDICT_COLUMNS``."""
+    values = (
+        f"try_cast(get(fields, get(positions, {number})) AS {field.dataType.simpleString()}) AS `{field.name}`"
+        for number, field in enumerate(schema)
+    )
+    rows = parsed.selectExpr(*values, "file_path", "line_text", "bad_column", f"{_WELL_FORMED} AS well_formed")
+    return rows.selectExpr("* EXCEPT (well_formed)", f"{_reason('well_formed')} AS reason")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The ``VERDICT_COLUMNS`` of the parsed lines that can't be loaded.
 
     A filter would be pushed below the parsing and split a line anew for every field that it tests. A generator isn't.
     """
-    return parsed.withColumn("reason", F.explode(F.array_compact(F.array("reason"))))
-
-
-def typed_columns(schema: StructType) -> list[str]:
-    """SQL for a table's columns over parsed lines. A column that the file lacks is null."""
-    return [
-        f"try_cast(get(fields, get(positions, {number})) AS {field.dataType.simpleString()}) AS `{field.name}`"
-        for number, field in enumerate(schema)
-    ]
+    reason = F.expr(f"explode(array_compact(array({_reason(_WELL_FORMED)})))")
+    return parsed.withColumn("reason", reason).select(*VERDICT_COLUMNS)

@@ -1,6 +1,6 @@
 """The three marts: members, hospital stays, and what followed each stay."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +18,16 @@ READMISSION_WINDOW_DAYS = 30
 
 # How the parts of a stay combine. Each rule can be applied again to its own results, which lets a stored stay absorb
 # late segments. A stay is as long as its longest segment, because segments bill the same days.
-_STAY_RULES: dict[str, Callable[[str], Column]] = {
-    "admission_date": F.min,
-    "discharge_date": F.max,
-    "length_of_stay_days": F.max,
-    "drg_cd": F.max,
-    "admitting_diagnosis_cd": F.max,
-    "provider_id": F.max,
-    "primary_dx": F.max,
-    "total_claim_payment": lambda amount: F.sum(amount).cast(MONEY_TOTAL),
-    "segment_count": F.sum,
+_STAY_RULES = {
+    "admission_date": "min({})",
+    "discharge_date": "max({})",
+    "length_of_stay_days": "max({})",
+    "drg_cd": "max({})",
+    "admitting_diagnosis_cd": "max({})",
+    "provider_id": "max({})",
+    "primary_dx": "max({})",
+    "total_claim_payment": "sum({})::" + MONEY_TOTAL,
+    "segment_count": "sum({})",
 }
 
 # The names that a stay's columns take when it is the index stay of a possible readmission.
@@ -74,7 +74,8 @@ def stay_parts(claims: DataFrame) -> DataFrame:
 
 def combine_stay_parts(parts: DataFrame, *extra: Column) -> DataFrame:
     """One stay per person and claim from parts of it, which may be whole stays. ``extra`` adds aggregates."""
-    return parts.groupBy(*STAY_KEY).agg(*(rule(name).alias(name) for name, rule in _STAY_RULES.items()), *extra)
+    combined = (F.expr(f"{rule.format(name)} AS {name}") for name, rule in _STAY_RULES.items())
+    return parts.groupBy(*STAY_KEY).agg(*combined, *extra)
 
 
 def collapse_segments(claims: DataFrame, *extra: Column) -> DataFrame:
@@ -82,9 +83,13 @@ def collapse_segments(claims: DataFrame, *extra: Column) -> DataFrame:
     return combine_stay_parts(stay_parts(claims), *extra)
 
 
-def is_readmission(discharge: str, admission: str, window_days: int = READMISSION_WINDOW_DAYS) -> Column:
-    """Whether an admission falls on days 1 to ``window_days`` after a discharge; false if either is unknown."""
-    return F.datediff(admission, discharge).between(1, window_days).eqNullSafe(True)
+def _in_window(days: str, window_days: int) -> str:
+    return f"({days} >= 1 AND {days} <= {window_days}) IS TRUE"
+
+
+def is_readmission(discharge: str, admission: str) -> Column:
+    """Whether an admission falls on days 1 to 30 after a discharge; false if either is unknown."""
+    return F.expr(_in_window(f"datediff({admission}, {discharge})", READMISSION_WINDOW_DAYS))
 
 
 def link_stays(
@@ -98,14 +103,14 @@ def link_stays(
     """
     wanted = {"readmit_admission_date": Ahead("admission_date"), "readmit_claim_id": Ahead("claim_id")}
     linked = look_ahead(stays, PERSON, "admission_date", "claim_id", wanted | following)
-    gap = F.datediff("readmit_admission_date", "discharge_date")
-    return linked.select(
+    gap = "datediff(readmit_admission_date, discharge_date)"
+    return linked.selectExpr(
         PERSON,
-        *(F.expr(f"{name} AS {index_name}") for name, index_name in _INDEX_NAMES.items() if name in stays.columns),
+        *(f"{name} AS {index_name}" for name, index_name in _INDEX_NAMES.items() if name in stays.columns),
         *wanted,
-        F.when(gap > 0, gap).alias("days_to_readmit"),
-        is_readmission("discharge_date", "readmit_admission_date", window_days).alias("is_30d_readmit"),
-        (gap <= 0).eqNullSafe(True).alias("is_transfer_or_overlap"),
+        f"if({gap} > 0, {gap}, NULL) AS days_to_readmit",
+        f"{_in_window(gap, window_days)} AS is_30d_readmit",
+        f"({gap} <= 0) IS TRUE AS is_transfer_or_overlap",
         *keep,
         *following,
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.functions.dates import ymd_date_sql
 from bounceback.operators.keyed import union_all
-from bounceback.sources.schemas import CONDITION_COLUMNS, INPATIENT, SUMMARY_TABLES, numbered
+from bounceback.sources.schemas import CONDITION_COLUMNS, INPATIENT, SUMMARY_TABLES, TABLE_SCHEMAS, numbered
 from bounceback.sources.tables import InputTables
 
 CONDITION_FLAGS = tuple(f"has_{condition}" for condition in CONDITION_COLUMNS)
@@ -64,8 +64,8 @@ def _select_list(columns: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in columns.items()]
 
 
-def _summary_select_list(year: int) -> list[str]:
-    return _select_list({"beneficiary_id": "desynpuf_id", "calendar_year": str(year), **_SUMMARY_COLUMNS})
+def _summary_select_list() -> list[str]:
+    return _select_list({"beneficiary_id": "desynpuf_id", "calendar_year": "summary_year", **_SUMMARY_COLUMNS})
 
 
 def _claim_select_list(raw_columns: Collection[str]) -> list[str]:
@@ -75,7 +75,8 @@ def _claim_select_list(raw_columns: Collection[str]) -> list[str]:
 
 def stage_summaries(raw_by_year: Mapping[int, DataFrame]) -> DataFrame:
     """All rows of the yearly member summaries, repeats included, with their ``calendar_year``."""
-    return union_all(raw.selectExpr(*_summary_select_list(year)) for year, raw in raw_by_year.items())
+    years = union_all(raw.selectExpr("*", f"{year} AS summary_year") for year, raw in raw_by_year.items())
+    return years.selectExpr(*_summary_select_list())
 
 
 def stage_claims(raw: DataFrame, *keep: str) -> DataFrame:
@@ -88,10 +89,11 @@ def stage_claims(raw: DataFrame, *keep: str) -> DataFrame:
 
 def summaries_view(tables: InputTables) -> str:
     """``stage_summaries`` as the text of a view."""
-    return " UNION ALL ".join(
-        f"SELECT {', '.join(_summary_select_list(year))} FROM {tables.relation(table)}"
+    years = " UNION ALL ".join(
+        f"SELECT {', '.join(TABLE_SCHEMAS[table].names)}, {year} AS summary_year FROM {tables.relation(table)}"
         for year, table in SUMMARY_TABLES.items()
     )
+    return f"SELECT {', '.join(_summary_select_list())} FROM ({years})"
 
 
 def claims_view(tables: InputTables) -> str:

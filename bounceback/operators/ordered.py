@@ -4,8 +4,7 @@ from collections.abc import Mapping
 from math import ceil, log10
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from bounceback.session import shuffle_partitions
 
@@ -20,13 +19,15 @@ class Ahead(NamedTuple):
     steps: int = 1
 
 
-def _stretch(day: str, tie_break: str, tasks: int) -> list[str]:
-    """SQL that cuts a key's rows into successive stretches: days, and parts of days if there are more tasks than days.
+def _with_stretches(rows: DataFrame, day: str, tie_break: str) -> tuple[DataFrame, list[str]]:
+    """The rows, and the columns that cut a key's rows into days, or parts of days if there are more tasks than days.
 
     Rows that share the leading digits of ``tie_break`` are adjacent in its order. Where they are cut changes no result.
     """
-    digits = ceil(log10(tasks / _DAYS))
-    return [day, f"left({tie_break}, {digits})"] if digits > 0 else [day]
+    digits = ceil(log10(shuffle_partitions(rows.sparkSession) / _DAYS))
+    if digits <= 0:
+        return rows, [day]
+    return rows.selectExpr("*", f"left({tie_break}, {digits}) AS _part_of_day"), [day, "_part_of_day"]
 
 
 def look_ahead(rows: DataFrame, key: str, day: str, tie_break: str, wanted: Mapping[str, Ahead]) -> DataFrame:
@@ -39,21 +40,18 @@ def look_ahead(rows: DataFrame, key: str, day: str, tie_break: str, wanted: Mapp
     ``day`` must not be null, and ``tie_break`` is a string.
     """
     depth = max(ahead.steps for ahead in wanted.values())
-    stretch = _stretch(day, tie_break, shuffle_partitions(rows.sparkSession))
-    within = Window.partitionBy(key, *map(F.expr, stretch)).orderBy(tie_break)
-    inner = {f"_inner_{no}": F.expr(f"if(_opens OR _closes, NULL, {part})") for no, part in enumerate(stretch)}
-    answered_within = rows.withColumns(
-        {
-            **{name: F.lead(*ahead).over(within) for name, ahead in wanted.items()},
-            "_opens": F.isnull(F.lag(day, depth).over(within)),
-            "_closes": F.isnull(F.lead(day, depth).over(within)),
-        }
-    ).withColumns(inner)
-
-    across = Window.partitionBy(key, *inner).orderBy(day, tie_break)
-    return answered_within.withColumns(
-        {
-            name: F.when(F.col("_closes"), F.lead(*ahead).over(across)).otherwise(F.col(name))
-            for name, ahead in wanted.items()
-        }
-    ).drop("_opens", "_closes", *inner)
+    cut, stretch = _with_stretches(rows, day, tie_break)
+    inner = {f"_inner_{no}": f"if(_opens OR _closes, NULL, {part})" for no, part in enumerate(stretch)}
+    within = f"OVER (PARTITION BY {key}, {', '.join(stretch)} ORDER BY {tie_break})"
+    across = f"OVER (PARTITION BY {key}, {', '.join(inner)} ORDER BY {day}, {tie_break})"
+    leads = {name: f"lead({ahead.column}, {ahead.steps})" for name, ahead in wanted.items()}
+    return (
+        cut.selectExpr(
+            "*",
+            f"lag({day}, {depth}) {within} IS NULL AS _opens",
+            f"lead({day}, {depth}) {within} IS NULL AS _closes",
+            *(f"{lead} {within} AS _{name}" for name, lead in leads.items()),
+        )
+        .selectExpr("*", *(f"{expression} AS {name}" for name, expression in inner.items()))
+        .selectExpr(*rows.columns, *(f"if(_closes, {leads[name]} {across}, _{name}) AS {name}" for name in leads))
+    )

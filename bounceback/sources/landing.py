@@ -5,7 +5,7 @@ archive table. Both forms give the loader the same thing: each file's header, an
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from bounceback.sources import filesystem
 from bounceback.sources.scratch import stored
 from bounceback.sources.tables import InputTables
 
+_MIN_SPLIT_BYTES = 16 << 20
+
 
 def folder_name() -> Column:
     """The first part of ``file_path``, which names the file's raw table."""
@@ -81,6 +83,11 @@ def from_scan(lines: DataFrame) -> Landing:
 
 def open_landing(spark: SparkSession, source: str, folders: Sequence[str] | None = None) -> Landing:
     """A source's files in the given folders or all: from its archive table ``landed_lines``, else its CSV files."""
-    if filesystem.exists(spark, f"{source}/landed_lines.parquet"):
-        return from_archive(InputTables(spark, source)["landed_lines"].where(in_folders(folders)))
-    return from_scan(scan_lines(spark, spark.read, source).where(in_folders(folders)))
+    archive = f"{source}/landed_lines.parquet"
+    if not filesystem.exists(spark, archive):
+        return from_scan(scan_lines(spark, spark.read, source).where(in_folders(folders)))
+    landing = from_archive(InputTables(spark, source)["landed_lines"].where(in_folders(folders)))
+    if filesystem.size(spark, archive) < _MIN_SPLIT_BYTES * spark.sparkContext.defaultParallelism:
+        # Too few splits to keep all cores busy, and parsing a line costs far more than shuffling it.
+        return replace(landing, body=landing.body.repartition("file_path", "line_id"))
+    return landing
