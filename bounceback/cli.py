@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from bounceback.jobs import JOBS, STREAMS
+from bounceback.jobs import FINDINGS_WHERE, JOBS, STREAMS
 from bounceback.plans.rebuild import PhaseFailed
 from bounceback.session import start_session
 from bounceback.sources.scratch import stored
@@ -25,18 +25,10 @@ log = logging.getLogger(__name__)
 
 SUCCESS, FINDINGS, ERROR = 0, 1, 2
 
-# For the jobs that check something, the rows of their result that are findings.
-FINDINGS_WHERE = {
-    "rowcount_reconciliation": "NOT matches",
-    "quality_report": "NOT passed",
-    "build_models": "failed_checks > 0",
-    "source_freshness": "freshness = 'error'",
-    "distribution_checks": "NOT passed",
-}
-
 # How to read the options whose type can't be called on text.
 _READERS: dict[Any, Callable[[str], Any]] = {
     str | None: str,
+    int | None: int,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     datetime | None: datetime.fromisoformat,
@@ -51,7 +43,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             reading = {"action": argparse.BooleanOptionalAction}
         else:
             reading = {"type": _READERS.get(option.annotation, option.annotation)}
-        shown = "a scratch folder that is gone afterwards" if option.name == "target" else option.default
+        shown = "none, so that nothing outlasts the run" if option.name == "target" else option.default
         flag = f"--{option.name.replace('_', '-')}"
         command.add_argument(flag, default=option.default, help=f"default: {shown}", **reading)
 
@@ -66,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("inbox", help="the folder to watch for deliveries")
             command.add_argument("target", help="the warehouse folder to keep current")
             command.add_argument("--once", action="store_true", help="stop when all waiting deliveries are done")
+            command.add_argument("--every", default="1 minute", help="the time between batches; default: 1 minute")
         else:
             command.add_argument("source", help="a folder of input tables or landed files, or a warehouse")
             command.add_argument("--output", help="a new folder for the result as Parquet, instead of a preview")
@@ -85,10 +78,13 @@ def run_job(spark: SparkSession, name: str, source: str, output: str | None = No
     return FINDINGS if name in FINDINGS_WHERE and not result.where(FINDINGS_WHERE[name]).isEmpty() else SUCCESS
 
 
-def run_stream(spark: SparkSession, name: str, inbox: str, target: str, once: bool = False) -> int:
+def run_stream(spark: SparkSession, name: str, inbox: str, target: str, once: bool, every: str) -> int:
     """Run a stream over a live inbox until it is stopped, or until it has caught up."""
-    trigger = {"availableNow": True} if once else {"processingTime": "1 minute"}
-    STREAMS[name](Warehouse(spark, target), inbox).start(**trigger).awaitTermination()
+    job = STREAMS[name](Warehouse(spark, target), inbox)
+    if once:
+        job.catch_up()
+    else:
+        job.start(processingTime=every).awaitTermination()
     return SUCCESS
 
 

@@ -99,6 +99,21 @@ _BATCH = (
 )
 JOBS = {job.__name__: job for job in _BATCH}
 
+# For the jobs that check something, the rows of their result that someone has to look at.
+FINDINGS_WHERE = {
+    "load_rejected_lines": "true",
+    "build_models": "failed_checks > 0",
+    "quality_report": "NOT passed",
+    "duplicate_keys": "true",
+    "distribution_checks": "NOT passed",
+    "rowcount_reconciliation": "NOT matches",
+    "source_freshness": "freshness = 'error'",
+    "reload_anomalies": "anomaly != 'none'",
+    "summary_value_violations": "true",
+    "orphan_admissions": "true",
+    "admission_rule_violations": "true",
+}
+
 _STREAMS = (
     files.ingest_files,
     claims.drop_repeats,

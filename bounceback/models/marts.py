@@ -75,7 +75,8 @@ def stay_parts(claims: DataFrame) -> DataFrame:
 def combine_stay_parts(parts: DataFrame, *extra: Column) -> DataFrame:
     """One stay per person and claim from parts of it, which may be whole stays. ``extra`` adds aggregates."""
     combined = (F.expr(f"{rule.format(name)} AS {name}") for name, rule in _STAY_RULES.items())
-    return parts.groupBy(*STAY_KEY).agg(*combined, *extra)
+    # The greatest of a text column takes a sort, which is quicker when the key that is nearly unique comes first.
+    return parts.groupBy("claim_id", PERSON).agg(*combined, *extra).selectExpr(PERSON, f"* EXCEPT ({PERSON})")
 
 
 def collapse_segments(claims: DataFrame, *extra: Column) -> DataFrame:

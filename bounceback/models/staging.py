@@ -6,11 +6,16 @@ Each model is a list of SQL expressions, so that one definition serves as a Data
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bounceback.functions.dates import ymd_date_sql
 from bounceback.operators.keyed import union_all
+from bounceback.sources import catalog
 from bounceback.sources.schemas import CONDITION_COLUMNS, INPATIENT, SUMMARY_TABLES, TABLE_SCHEMAS, numbered
 from bounceback.sources.tables import InputTables
+from bounceback.sources.warehouse import Warehouse
+
+SUMMARIES, CLAIMS = "staging.stg_beneficiaries", "staging.stg_inpatient_claims"
 
 CONDITION_FLAGS = tuple(f"has_{condition}" for condition in CONDITION_COLUMNS)
 DIAGNOSES = numbered("dx", 10)
@@ -58,6 +63,10 @@ _CLAIM_COLUMNS = {
     **dict(zip(PROCEDURES, numbered("icd9_prcdr_cd", 6), strict=True)),
 }
 HAS_BOTH_IDS = "desynpuf_id IS NOT NULL AND clm_id IS NOT NULL"
+SEGMENT_KEY = ("claim_id", "segment")
+
+# Of the deliveries of a segment, the greatest in these columns is the one that stands.
+_PRECEDENCE = ("loaded_at", "claim_payment_amount", "admission_date", "discharge_date", "drg_cd", "beneficiary_id")
 
 
 def _select_list(columns: Mapping[str, str]) -> list[str]:
@@ -87,6 +96,21 @@ def stage_claims(raw: DataFrame, *keep: str) -> DataFrame:
     return raw.where(HAS_BOTH_IDS).selectExpr(*_claim_select_list(raw.columns), *keep)
 
 
+def latest_deliveries(claims: DataFrame) -> DataFrame:
+    """One whole row per claim segment, from staged rows with ``loaded_at`` and a count of ``deliveries`` to add up.
+
+    It can be applied again to its own results, so the outcome doesn't depend on how deliveries are cut into batches.
+    """
+    others = [name for name in claims.columns if name not in (*SEGMENT_KEY, *_PRECEDENCE, "deliveries")]
+    latest = F.expr(f"max(struct({', '.join([*_PRECEDENCE, *others])})) AS latest")
+    return (
+        claims.groupBy(*SEGMENT_KEY)
+        .agg(latest, F.sum("deliveries").alias("deliveries"))
+        .selectExpr(*SEGMENT_KEY, "latest.*", "deliveries")
+        .selectExpr(*claims.columns)
+    )
+
+
 def summaries_view(tables: InputTables) -> str:
     """``stage_summaries`` as the text of a view."""
     years = " UNION ALL ".join(
@@ -102,15 +126,21 @@ def claims_view(tables: InputTables) -> str:
     return f"SELECT {columns} FROM {tables.relation(INPATIENT.table)} WHERE {HAS_BOTH_IDS}"
 
 
-def stg_beneficiaries(spark: SparkSession, source: str) -> DataFrame:
+def stg_beneficiaries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the yearly member summaries as one typed view of the session."""
-    view = stage_summaries(InputTables(spark, source).summaries())
+    tables = InputTables(spark, source)
+    view = stage_summaries(tables.summaries())
     view.createOrReplaceTempView("stg_beneficiaries")
+    if target:
+        catalog.register_view(Warehouse(spark, target), SUMMARIES, summaries_view(tables))
     return view
 
 
-def stg_inpatient_claims(spark: SparkSession, source: str) -> DataFrame:
+def stg_inpatient_claims(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the hospital claim segments that have both ids as a typed view of the session."""
-    view = stage_claims(InputTables(spark, source)[INPATIENT.table])
+    tables = InputTables(spark, source)
+    view = stage_claims(tables[INPATIENT.table])
     view.createOrReplaceTempView("stg_inpatient_claims")
+    if target:
+        catalog.register_view(Warehouse(spark, target), CLAIMS, claims_view(tables))
     return view

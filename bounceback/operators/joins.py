@@ -1,6 +1,6 @@
 """Joins that neither broadcast blindly nor pile a frequent key into one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -58,17 +58,12 @@ def salted_join(
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def rows_sharing(batch: DataFrame, key: str) -> Callable[..., DataFrame]:
-    """A filter ``(rows, spread_by)`` that keeps the rows of a large table whose ``key`` occurs in a batch.
+def rows_sharing(rows: DataFrame, batch: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows of a large table whose ``key`` occurs in a batch.
 
     A batch of checked, small size is broadcast, which spares the table its shuffle. A larger one meets it salted.
     """
     wanted = batch.select(key)
-    fits = is_small(wanted)
-
-    def keep(rows: DataFrame, spread_by: str) -> DataFrame:
-        if fits:
-            return rows.join(F.broadcast(wanted), key, "left_semi")
-        return salted_join(rows, wanted.distinct(), [key], "left_semi", hot=hot_keys(rows, key), spread_by=spread_by)
-
-    return keep
+    if is_small(wanted):
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+    return salted_join(rows, wanted.distinct(), [key], "left_semi", hot=hot_keys(rows, key), spread_by=spread_by)

@@ -17,12 +17,10 @@ from bounceback.sources.warehouse import TableFiles, Warehouse
 
 log = logging.getLogger(__name__)
 
-_SUMMARIES, _CLAIMS = "staging.stg_beneficiaries", "staging.stg_inpatient_claims"
-
 # Each staging view heads a line of marts, of which each is derived from the model before it.
 _LINES: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] = {
-    _SUMMARIES: {marts.MEMBERS: partial(marts.latest_members, settle_ties=True)},
-    _CLAIMS: {marts.STAYS: marts.collapse_segments, marts.READMISSIONS: marts.link_stays},
+    staging.SUMMARIES: {marts.MEMBERS: partial(marts.latest_members, settle_ties=True)},
+    staging.CLAIMS: {marts.STAYS: marts.collapse_segments, marts.READMISSIONS: marts.link_stays},
 }
 
 
@@ -51,7 +49,7 @@ def _check(name: str, rows: DataFrame) -> list[Row]:
 
 def write_marts(models: Models, warehouse: Warehouse) -> dict[str, TableFiles]:
     """Write the three marts in dependency order, each from the stored rows of the one before. Nothing is published."""
-    views = {_SUMMARIES: models.summaries, _CLAIMS: models.claims}
+    views = {staging.SUMMARIES: models.summaries, staging.CLAIMS: models.claims}
 
     def write_line(view: str) -> dict[str, TableFiles]:
         rows, written = views[view], {}
@@ -66,7 +64,7 @@ def write_marts(models: Models, warehouse: Warehouse) -> dict[str, TableFiles]:
 
 def check_models(models: Models, warehouse: Warehouse, written: dict[str, TableFiles]) -> list[BuiltModel]:
     """Check the staging views and the written marts, and return all five in dependency order."""
-    rows = {_SUMMARIES: models.summaries, _CLAIMS: models.claims}
+    rows = {staging.SUMMARIES: models.summaries, staging.CLAIMS: models.claims}
     rows |= {name: warehouse.read(files) for name, files in written.items()}
     results = side_by_side(warehouse.spark, lambda name: _check(name, rows[name]), rows)
     built = []
@@ -80,8 +78,8 @@ def check_models(models: Models, warehouse: Warehouse, written: dict[str, TableF
 
 def register_models(models: Models, warehouse: Warehouse) -> None:
     """Name the staging views and the published marts in the session's catalog, each layer in a schema of its own."""
-    catalog.register_view(warehouse, _SUMMARIES, staging.summaries_view(models.tables))
-    catalog.register_view(warehouse, _CLAIMS, staging.claims_view(models.tables))
+    catalog.register_view(warehouse, staging.SUMMARIES, staging.summaries_view(models.tables))
+    catalog.register_view(warehouse, staging.CLAIMS, staging.claims_view(models.tables))
     for name in (marts.MEMBERS, marts.STAYS, marts.READMISSIONS):
         if name in warehouse:
             catalog.register_table(warehouse, name)

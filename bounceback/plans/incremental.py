@@ -7,6 +7,7 @@ published in the same step as its rows, so a batch that comes again, or is retri
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from bounceback.functions.dates import wall_clock
 from bounceback.models import marts
 from bounceback.models.marts import PERSON, READMISSION_KEY, READMISSIONS, STAY_KEY, STAYS
-from bounceback.models.staging import SUMMARY_VALUES, stage_claims, stage_summaries
+from bounceback.models.staging import SEGMENT_KEY, SUMMARY_VALUES, latest_deliveries, stage_claims, stage_summaries
 from bounceback.operators.joins import collect_bounded, rows_sharing
 from bounceback.operators.keyed import union_all, with_keys_of
 from bounceback.sources.schemas import INPATIENT, SUMMARY_TABLES
@@ -24,11 +25,6 @@ from bounceback.sources.warehouse import TableFiles, Warehouse
 CURRENT_SEGMENTS, CURRENT_MEMBERS = "staging.current_claim_segments", "marts.dim_beneficiary_incremental"
 MART_CHANGES = "audit.readmission_changes"
 
-_SEGMENT_KEY = ("claim_id", "segment")
-
-# Of the deliveries of a segment, the greatest in these columns wins.
-_PRECEDENCE = ("loaded_at", "claim_payment_amount", "admission_date", "discharge_date", "drg_cd", PERSON)
-
 _LOADS_THROUGH = "loads through "
 
 type Changes = Mapping[str, TableFiles]
@@ -64,23 +60,17 @@ def apply_loads(warehouse: Warehouse, table: str, merge: Merge, claims: DataFram
 
 def _with_stored_rows(warehouse: Warehouse, table: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """A batch together with the stored rows that have its keys."""
-    return union_all([batch, with_keys_of(warehouse.table(table), batch, key)]) if table in warehouse else batch
+    if table not in warehouse:
+        return batch
+    return union_all([batch, warehouse.table(table, only=lambda rows: with_keys_of(rows, batch, key))])
 
 
 def merge_segments(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
     """Upsert a batch into the table of each claim segment's latest delivery, arranged by member."""
     batch = stage_claims(raw_claims, "loaded_at", "1L AS deliveries")
-    others = [name for name in batch.columns if name not in (*_SEGMENT_KEY, *_PRECEDENCE, "deliveries")]
-    winner = F.expr(f"max(struct({', '.join([*_PRECEDENCE, *others])})) AS winner")
-    winners = (
-        _with_stored_rows(warehouse, CURRENT_SEGMENTS, batch, _SEGMENT_KEY)
-        .groupBy(*_SEGMENT_KEY)
-        .agg(winner, F.sum("deliveries").alias("deliveries"))
-        .selectExpr(*_SEGMENT_KEY, "winner.*", "deliveries")
-        .selectExpr(*batch.columns)
-    )
+    winners = latest_deliveries(_with_stored_rows(warehouse, CURRENT_SEGMENTS, batch, SEGMENT_KEY))
     written = warehouse.write(CURRENT_SEGMENTS, winners, arrange_by=STAY_KEY)
-    return {CURRENT_SEGMENTS: warehouse.upserted(CURRENT_SEGMENTS, written, _SEGMENT_KEY, arrange_by=STAY_KEY)}
+    return {CURRENT_SEGMENTS: warehouse.upserted(CURRENT_SEGMENTS, written, SEGMENT_KEY, arrange_by=STAY_KEY)}
 
 
 def merge_summaries(warehouse: Warehouse, summaries: DataFrame) -> Changes:
@@ -113,9 +103,9 @@ def refresh_marts(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
     touched = warehouse.write(STAYS, marts.combine_stay_parts(parts))
     stays = warehouse.upserted(STAYS, touched, STAY_KEY)
 
-    of_touched_people = rows_sharing(warehouse.read(touched), PERSON)
-    linked = marts.link_stays(of_touched_people(warehouse.read(stays), spread_by="claim_id"))
-    before = of_touched_people(warehouse.table(READMISSIONS), spread_by="index_claim_id")
+    of_touched_people = partial(rows_sharing, batch=warehouse.read(touched), key=PERSON)
+    linked = marts.link_stays(warehouse.read(stays, only=partial(of_touched_people, spread_by="claim_id")))
+    before = warehouse.table(READMISSIONS, only=partial(of_touched_people, spread_by="index_claim_id"))
     values = F.expr(f"struct({', '.join(name for name in linked.columns if name not in READMISSION_KEY)})")
     compared = linked.join(before.select(*READMISSION_KEY, values.alias("was")), list(READMISSION_KEY), "left")
     changed = warehouse.write(READMISSIONS, compared.where(~values.eqNullSafe(F.col("was"))))
@@ -135,7 +125,7 @@ def incremental_staging_merge(spark: SparkSession, source: str, target: str | No
     for through in last_loads or [datetime.min]:
         apply_loads(warehouse, CURRENT_SEGMENTS, merge_segments, claims, through)
     shown = (PERSON, "admission_date", "discharge_date", "drg_cd", "claim_payment_amount", "loaded_at", "deliveries")
-    return warehouse.table(CURRENT_SEGMENTS).select(*_SEGMENT_KEY, *shown)
+    return warehouse.table(CURRENT_SEGMENTS).select(*SEGMENT_KEY, *shown)
 
 
 def incremental_mart_refresh(

@@ -74,10 +74,22 @@ def with_prior_use(rows: DataFrame, stays: DataFrame, on: str = "admission_date"
     return rows.join(prior, [PERSON, on])
 
 
-def partition_raw_claims(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def partition_raw_claims(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    claim_type: str | None = None,
+    claim_year: int | None = None,
+) -> DataFrame:
     """Store all four claim feeds in folders by claim type and claim year, and report what each folder holds."""
-    warehouse = Warehouse(spark, target)
-    store_claims(warehouse, InputTables(spark, source).feeds())
+    warehouse, tables = Warehouse(spark, target), InputTables(spark, source)
+    feeds = {feed.claim_type: feed for feed in FEEDS}
+    if claim_type is None and claim_year is None:
+        store_claims(warehouse, tables.feeds())
+    elif claim_type in feeds:
+        reload_claim_year(warehouse, feeds[claim_type], claim_year, tables[feeds[claim_type].table])
+    else:
+        raise ValueError(f"the claim type to reload must be one of {', '.join(feeds)}")
     return (
         warehouse.table(ALL_CLAIMS)
         .groupBy("claim_type", "claim_year")

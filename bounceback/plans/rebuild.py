@@ -12,6 +12,7 @@ from bounceback.ingest.loading import declared_table, write_raw_tables
 from bounceback.models.lookup import Models
 from bounceback.models.marts import MEMBERS, PERSON, READMISSIONS, STAYS
 from bounceback.plans import build, dashboard
+from bounceback.quality.checks import CHECK_REPORT
 from bounceback.quality.feeds import PUBLISHED_ROW_COUNTS, reconcile_counts
 from bounceback.sources.landing import open_landing
 from bounceback.sources.schemas import RAW_TABLES
@@ -20,7 +21,7 @@ from bounceback.sources.warehouse import TableFiles, Warehouse
 
 log = logging.getLogger(__name__)
 
-RECONCILIATION, CHECK_REPORT = "audit.rowcount_reconciliation", "audit.quality_report"
+RECONCILIATION = "audit.rowcount_reconciliation"
 
 
 class PhaseFailed(Exception):

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.literals import as_rows
@@ -11,6 +11,9 @@ from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON
 from bounceback.operators.keyed import union_all
 from bounceback.sources.schemas import SUMMARY_TABLES
+from bounceback.sources.warehouse import TableFiles, Warehouse
+
+CHECK_REPORT = "audit.quality_report"
 
 # What a group of suspect rows adds to the failures of a check.
 _EVERY_ROW, _ONCE, _ONCE_IF_REPEATED = "row_count", "1", "int(row_count > 1)"
@@ -111,38 +114,50 @@ def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFram
     )
 
 
-def failing_rows(rows: DataFrame, check: Check) -> DataFrame:
-    """What a check counts: the failing rows, or the failing values with their ``row_count``."""
+def failing_rows(rows: DataFrame, check: Check, *figures: str) -> DataFrame:
+    """What a check counts: the failing rows, or the failing values with their ``row_count`` and further aggregates."""
     suspects = rows.where(check.suspect)
     if not check.group_by:
         return suspects
-    return suspects.groupBy(*check.group_by).agg(F.count("*").alias("row_count")).where(f"{check.failures} > 0")
+    groups = suspects.groupBy(*check.group_by).agg(*map(F.expr, ("count(*) AS row_count", *figures)))
+    return groups.where(f"{check.failures} > 0")
 
 
 def repeated_keys(models: Mapping[str, DataFrame]) -> DataFrame:
     """The key values that break the models' uniqueness checks, with their numbers of rows and of people."""
 
     def keys_of(model: str, check: Check) -> DataFrame:
-        key: list[Column] = [F.expr(text).alias(f"key_{no}") for no, text in enumerate(_as_text(check.group_by, 2), 1)]
-        return models[model].select(F.lit(model).alias("model"), *key, PERSON)
+        repeats = failing_rows(models[model], check, f"count(DISTINCT {PERSON}) AS beneficiaries")
+        key = (f"{text} AS key_{number}" for number, text in enumerate(_as_text(check.group_by, 2), 1))
+        return repeats.selectExpr(f"'{model}' AS model", *key, "row_count", "beneficiaries")
 
-    keys = union_all(
+    return union_all(
         keys_of(model, check)
         for model in models
         for check in MODEL_CHECKS[model]
         if check.failures == _ONCE_IF_REPEATED
     )
-    return (
-        keys.groupBy("model", "key_1", "key_2")
-        .agg(F.count("*").alias("row_count"), F.count_distinct(PERSON).alias("beneficiaries"))
-        .where("row_count > 1")
-    )
 
 
-def quality_report(spark: SparkSession, source: str) -> DataFrame:
+def store_findings(warehouse: Warehouse, models: Mapping[str, DataFrame], report: DataFrame) -> DataFrame:
+    """Publish a report together with a table of ``failing_rows`` for each check. Only failed checks read any rows."""
+    published = {CHECK_REPORT: warehouse.write(CHECK_REPORT, report)}
+    results = warehouse.read(published[CHECK_REPORT]).where("NOT passed").collect()
+    failed = {(result.model, result.check_kind, result.column_names) for result in results}
+    for model, rows in models.items():
+        for check in MODEL_CHECKS[model]:
+            name, failures = f"failures.{'_'.join([model, check.kind, *check.columns])}", failing_rows(rows, check)
+            has_failed = (model, check.kind, ",".join(check.columns)) in failed
+            published[name] = warehouse.write(name, failures) if has_failed else TableFiles(failures.schema)
+    warehouse.publish(published)
+    return warehouse.table(CHECK_REPORT)
+
+
+def quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run the twenty declared checks on the five models. A failure shows in ``passed`` and raises no error."""
     models = Models(spark, source).by_name()
-    return union_all(run_checks(model, rows, MODEL_CHECKS[model]) for model, rows in models.items()).drop("row_count")
+    report = union_all(run_checks(model, rows, MODEL_CHECKS[model]) for model, rows in models.items()).drop("row_count")
+    return store_findings(Warehouse(spark, target), models, report) if target else report
 
 
 def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:

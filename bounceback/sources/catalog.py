@@ -27,8 +27,8 @@ def register_view(warehouse: Warehouse, name: str, query: str) -> None:
 
 def register_table(warehouse: Warehouse, name: str) -> None:
     """Point an external table at a published table's rows, gathering them in one folder if batches have added more."""
-    if len(warehouse.files(name).folders) != 1:
-        warehouse.publish({name: warehouse.compacted(name, warehouse.files(name))})
+    if len(warehouse.files(name).folders) > 1:
+        warehouse.publish({name: warehouse.compacted(warehouse.files(name))})
     spark, files, table = warehouse.spark, warehouse.files(name), _in_schema(warehouse, name)
     (folder,) = warehouse.paths(files)
     if spark.catalog.tableExists(table):

@@ -76,13 +76,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new name under ``parent``. That folder alone is removed when the application ends."""
-    path = f"{parent}/bounceback_{uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """Makes a folder with a new name under ``parent``. That folder alone is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/bounceback_{uuid4().hex}"
+        self._system, self._made = _locate(spark, self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def release(self) -> None:
+        """Remove the folder that was made, without waiting for the end of the application."""
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

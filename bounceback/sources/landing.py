@@ -81,13 +81,21 @@ def from_scan(lines: DataFrame) -> Landing:
     return _split_off_headers(numbered.join(marks, "line_id", "left"), F.isnotnull("is_header"))
 
 
+def _archive_path(source: str) -> str:
+    return f"{source}/landed_lines.parquet"
+
+
+def is_archived(spark: SparkSession, source: str) -> bool:
+    """Whether a source keeps its landed files in the archive table ``landed_lines``, and not as CSV files."""
+    return filesystem.exists(spark, _archive_path(source))
+
+
 def open_landing(spark: SparkSession, source: str, folders: Sequence[str] | None = None) -> Landing:
-    """A source's files in the given folders or all: from its archive table ``landed_lines``, else its CSV files."""
-    archive = f"{source}/landed_lines.parquet"
-    if not filesystem.exists(spark, archive):
+    """A source's files in the given folders or all: from its archive table if it has one, else its CSV files."""
+    if not is_archived(spark, source):
         return from_scan(scan_lines(spark, spark.read, source).where(in_folders(folders)))
     landing = from_archive(InputTables(spark, source)["landed_lines"].where(in_folders(folders)))
-    if filesystem.size(spark, archive) < _MIN_SPLIT_BYTES * spark.sparkContext.defaultParallelism:
+    if filesystem.size(spark, _archive_path(source)) < _MIN_SPLIT_BYTES * spark.sparkContext.defaultParallelism:
         # Too few splits to keep all cores busy, and parsing a line costs far more than shuffling it.
         return replace(landing, body=landing.body.repartition("file_path", "line_id"))
     return landing

@@ -1,6 +1,9 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,15 +11,31 @@ from bounceback.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    if shared := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return shared
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return f"file://{tempfile.gettempdir()}"
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder, kept until the application ends, in the shared folder that the cluster names."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = f"file://{tempfile.gettempdir()}"
-    return filesystem.make_temporary_folder(spark, shared)
+    """A new folder in the cluster's shared one, kept until the application or a ``short_lived_scratch`` block ends."""
+    folder = filesystem.TemporaryFolder(spark, _shared_folder(spark))
+    if releases := _releases.get():
+        releases.callback(folder.release)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Give back the scratch folders that this thread takes within the block. A stream never ends, so it can't wait."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
 
 
 def stored(rows: DataFrame) -> DataFrame:

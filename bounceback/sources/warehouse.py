@@ -9,7 +9,9 @@ A warehouse has one writing job at a time, and any number of readers.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
@@ -22,11 +24,18 @@ from bounceback.session import side_by_side
 from bounceback.sources import filesystem
 from bounceback.sources.scratch import scratch_folder
 
-# An upserted table is rewritten as one folder when it has more than this many.
-MAX_UPSERT_FOLDERS = 16
+# The newest folders of a table, or of one of its partitions, are merged when it has more than this many.
+MAX_FOLDERS = 16
 
 # The partition column that names each write's folder. Its values sort in the order of publication.
 WRITE = "write"
+_WRITE_IN_PATH = re.compile(f"(?<=/){WRITE}=[^/]+")
+
+type KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def _arranged(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns) if columns else rows
 
 
 @dataclass(frozen=True)
@@ -78,25 +87,34 @@ class Warehouse:
             raise LookupError(f"{self.root} has no published table {name}")
         return TableFiles.from_json(self._state["tables"][name])
 
-    def table(self, name: str) -> DataFrame:
-        """The published rows of a table. Later publications don't change the DataFrame."""
-        return self.read(self.files(name))
+    def table(self, name: str, only: KeyFilter | None = None) -> DataFrame:
+        """The published rows of a table, filtered as in ``read``. Later publications don't change the DataFrame."""
+        return self.read(self.files(name), only)
 
     def paths(self, files: TableFiles) -> list[str]:
         """The full paths of a table's folders."""
         return [f"{self.root}/{folder}" for folder in files.folders]
 
-    def read(self, files: TableFiles) -> DataFrame:
-        """The rows in the given files, published or not."""
+    def read(self, files: TableFiles, only: KeyFilter | None = None) -> DataFrame:
+        """The rows in the given files, published or not.
+
+        ``only`` picks rows by the table's key columns. It runs before replaced rows are dropped, so a batch that looks
+        up its own keys doesn't shuffle the rest of the table.
+        """
         paths = self.paths(files)
         reader = self.spark.read.schema(StructType([*files.schema]).add(WRITE, "string"))
         if paths:
             reader = reader.option("basePath", paths[0].rpartition(f"/{WRITE}=")[0])
         rows = reader.parquet(*paths)
+        if only:
+            rows = only(rows)
         if files.key and paths[1:]:
             rows = without_replaced(rows, reader.parquet(*paths[1:]), files.key, WRITE)
         return rows.selectExpr(*(f"`{name}`" for name in files.schema.names))
 
+    def _new_write(self) -> str:
+        return f"{WRITE}=v{self._state['version']:012d}-{uuid4().hex[:12]}"
+
     def write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), arrange_by: Sequence[str] = ()
     ) -> TableFiles:
@@ -105,10 +123,8 @@ class Warehouse:
         ``arrange_by`` sorts the rows across and within files, so that a lookup skips most of them. Files are cut by
         ranges of all these columns, which spreads a frequent value of the first over many files.
         """
-        if arrange_by:
-            rows = rows.repartitionByRange(*arrange_by).sortWithinPartitions(*arrange_by)
-        folder = f"{name.replace('.', '/')}/{WRITE}=v{self._state['version']:012d}-{uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        folder = f"{name.replace('.', '/')}/{self._new_write()}"
+        _arranged(rows, arrange_by).write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         if not partition_by:
             return TableFiles(rows.schema, [folder])
         leaves = filesystem.matching(self.spark, "/".join([self.root, folder, *(f"{by}=*" for by in partition_by)]))
@@ -118,22 +134,37 @@ class Warehouse:
         """Write several tables side by side, without publishing them."""
         return side_by_side(self.spark, lambda name: self.write(name, tables[name]), tables)
 
-    def appended(self, name: str, new: TableFiles) -> TableFiles:
-        """The files of a table, which may not exist yet, followed by new ones."""
-        return replace(new, folders=[*self.files(name).folders, *new.folders]) if name in self else new
+    def appended(self, name: str, new: TableFiles, arrange_by: Sequence[str] = ()) -> TableFiles:
+        """The files of a table, which may not exist yet, followed by new ones. Folders are merged as they pile up."""
+        earlier = self.files(name).folders if name in self else ()
+        partitions = defaultdict(list)
+        for folder in (*earlier, *new.folders):
+            partitions[_WRITE_IN_PATH.sub("", folder)].append(folder)
+        kept = (self._few_folders(replace(new, folders=folders), arrange_by) for folders in partitions.values())
+        return replace(new, folders=[folder for folders in kept for folder in folders])
 
     def upserted(self, name: str, new: TableFiles, key: Sequence[str], arrange_by: Sequence[str] = ()) -> TableFiles:
         """The files of a table in which new rows, one per key, replace the stored rows with their keys.
 
-        Only the new rows are written, so a small batch costs little however large the table is. Readers resolve the
-        keys, and the table is rewritten once its folders pile up.
+        Only the new rows are written, so a small batch costs little however large the table is.
         """
-        files = replace(self.appended(name, new), key=key)
-        return files if len(files.folders) <= MAX_UPSERT_FOLDERS else self.compacted(name, files, arrange_by)
-
-    def compacted(self, name: str, files: TableFiles, arrange_by: Sequence[str] = ()) -> TableFiles:
-        """The rows in the given files, written again as one folder."""
-        return replace(files, folders=self.write(name, self.read(files), arrange_by=arrange_by).folders)
+        return self.appended(name, replace(new, key=key), arrange_by)
+
+    def _few_folders(self, files: TableFiles, arrange_by: Sequence[str]) -> Sequence[str]:
+        """Merge all but the old folders that outweigh everything after them: these wait until the table has doubled."""
+        if len(files.folders) <= MAX_FOLDERS:
+            return files.folders
+        sizes, old = [filesystem.size(self.spark, path) for path in self.paths(files)], 0
+        while old < MAX_FOLDERS // 2 and sizes[old] > sum(sizes[old + 1 :]):
+            old += 1
+        return [*files.folders[:old], *self.compacted(replace(files, folders=files.folders[old:]), arrange_by).folders]
+
+    def compacted(self, files: TableFiles, arrange_by: Sequence[str] = ()) -> TableFiles:
+        """The rows in the given folders, which belong to one partition, written again as one folder."""
+        folder = _WRITE_IN_PATH.sub(self._new_write(), files.folders[0])
+        partition_columns = re.findall(r"([^/]+)=", folder)
+        _arranged(self.read(files).drop(*partition_columns), arrange_by).write.parquet(f"{self.root}/{folder}")
+        return replace(files, folders=[folder])
 
     def publish(self, tables: Mapping[str, TableFiles], notes: Mapping[str, Any] | None = None) -> None:
         """Make new states of tables visible together with notes. Fails if another job has published meanwhile."""

@@ -3,14 +3,14 @@
 Claims come months late, so none of these streams has a watermark: no row is ever dropped for its age.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bounceback.functions.dates import ymd_date
 from bounceback.functions.rates import money_or_zero
 from bounceback.models.marts import STAY_KEY, STAYS, collapse_segments
 from bounceback.models.staging import HAS_BOTH_IDS, stage_claims
-from bounceback.operators.joins import broadcast_if_small
+from bounceback.operators.joins import is_small
 from bounceback.sources.schemas import FILE_SCHEMAS, INPATIENT
 from bounceback.sources.warehouse import TableFiles, Warehouse
 from bounceback.streaming.replay import DELIVERIES, replay_feeds
@@ -27,20 +27,33 @@ _STAY_PARTS = FeedColumns(
 )
 
 
+def first_deliveries(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The earliest of each set of equal rows in a batch, with their SHA-256 ``fingerprint``, unless ``seen`` has it.
+
+    Each task drops its own repeats before the one shuffle of the batch. For a small batch, ``seen`` is first narrowed
+    to the same claims.
+    """
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*_WHOLE_ROWS.names)), 256))
+    place = F.row_number().over(Window.partitionBy("fingerprint").orderBy(F.asc_nulls_last("loaded_at")))
+    firsts = batch.withColumn("fingerprint", fingerprint).withColumn("place", place).where("place = 1").drop("place")
+    if seen is None:
+        return firsts
+    if is_small(claim_ids := batch.select("clm_id")):
+        seen = seen.join(F.broadcast(claim_ids), "clm_id", "left_semi")
+    # Spark would move an anti join below the window, where all copies of a row would meet in one task.
+    marked = firsts.join(seen.selectExpr("fingerprint", "true AS was_seen"), "fingerprint", "left")
+    return marked.where("was_seen IS NULL").selectExpr(*firsts.columns)
+
+
 def drop_repeats(warehouse: Warehouse, inbox: str) -> StreamJob:
     """Append each delivery that differs from all earlier ones in some column other than ``loaded_at``.
 
-    The stored table is the memory of what was seen, through a SHA-256 fingerprint of each row. Spark's own
-    ``dropDuplicates`` would keep an arbitrary one of a batch's repeats, where the earliest is wanted.
+    The stored table is the memory of what was seen. Spark's own ``dropDuplicates`` would keep an arbitrary one of a
+    batch's repeats, where the earliest is wanted.
     """
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*_WHOLE_ROWS.names)), 256)).alias("fingerprint")
 
     def append_unseen(batch: DataFrame, _: int) -> dict[str, TableFiles]:
-        firsts = batch.groupBy(*_WHOLE_ROWS.names).agg(F.min("loaded_at").alias("loaded_at")).select("*", fingerprint)
-        if FIRST_DELIVERIES in warehouse:
-            same_claims = broadcast_if_small(batch.select("clm_id"))
-            seen = warehouse.table(FIRST_DELIVERIES).join(same_claims, "clm_id", "left_semi")
-            firsts = firsts.join(seen.select("fingerprint"), "fingerprint", "left_anti").selectExpr(*firsts.columns)
+        firsts = first_deliveries(batch, warehouse.table(FIRST_DELIVERIES) if FIRST_DELIVERIES in warehouse else None)
         return {FIRST_DELIVERIES: warehouse.appended(FIRST_DELIVERIES, warehouse.write(FIRST_DELIVERIES, firsts))}
 
     claims = _WHOLE_ROWS.watch(warehouse.spark, inbox).where(HAS_BOTH_IDS)

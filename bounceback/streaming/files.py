@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bounceback.ingest.loading import declared_table, write_raw_tables
 from bounceback.operators.keyed import union_all
 from bounceback.plans.layout import claim_folders, total_amount
-from bounceback.sources.landing import folder_name, from_scan, in_folders, open_landing, scan_lines
+from bounceback.sources.landing import folder_name, from_scan, in_folders, is_archived, open_landing, scan_lines
 from bounceback.sources.schemas import FEEDS
 from bounceback.sources.warehouse import TableFiles, Warehouse
 from bounceback.streaming.replay import DELIVERIES, cut_into_files, replay, whole_file
@@ -38,11 +38,14 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Stream the landed claim files into raw tables exactly once, and report what is stored per table and year."""
     warehouse = Warehouse(spark, target)
-    replay(
-        warehouse,
-        lambda warehouse, inbox: ingest_files(warehouse, f"{inbox}/*"),
-        lambda: cut_into_files(open_landing(spark, source, _TABLES), deliveries),
-    )
+    if is_archived(spark, source):
+        replay(
+            warehouse,
+            lambda warehouse, inbox: ingest_files(warehouse, f"{inbox}/*"),
+            lambda: cut_into_files(open_landing(spark, source, _TABLES), deliveries),
+        )
+    else:
+        ingest_files(warehouse, source).catch_up()
     files = F.count_distinct(whole_file("file_path")).alias("files")
     return (
         union_all(warehouse.table(f"raw.{table}") for table in _TABLES)

@@ -4,6 +4,8 @@ A history held as the state of one key would be unbounded for the house account.
 table that each batch refreshes, and follow-up keeps a state of fixed size per person and block of days.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,19 +37,18 @@ _VISITS = FeedColumns(CARRIER, ("desynpuf_id", "clm_from_dt"))
 _ALERT = ("readmit_claim_id", "index_discharge_date", "days_to_readmit", "both_seen_at")
 
 
-def changed_links(raw_claims: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The linked stays that a batch adds or alters, each with its values before that in ``was``, null for a new one.
+def changed_links(parts: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The linked stays that new segments add or alter, each with its values before that in ``was``, null if it is new.
 
-    ``known`` holds the latest such row of every earlier stay. Those of the batch's people are linked again with it.
-    They carry their old values along, so that finding the changes needs no join.
+    ``known`` holds the latest such row of every earlier stay of the same people. These are linked again together with
+    the new segments, and carry their old values along, so that finding the changes needs no join.
     """
-    parts = stage_claims(raw_claims, "loaded_at AS first_seen_at").where("admission_date IS NOT NULL")
     rules = {"admission_date": F.min, "discharge_date": F.max, "first_seen_at": F.min}
     merged = [rule(name).alias(name) for name, rule in rules.items()]
     if known is None:
         stays = parts.groupBy(*STAY_KEY).agg(*merged, F.lit(None).alias("was"))
     else:
-        history = rows_sharing(parts, PERSON)(known, spread_by="index_claim_id").selectExpr(
+        history = known.selectExpr(
             PERSON,
             *(f"index_{name} AS {name}" for name in ("claim_id", "admission_date", "discharge_date")),
             "first_seen_at",
@@ -64,7 +65,10 @@ def changed_links(raw_claims: DataFrame, known: DataFrame | None) -> DataFrame:
 
 def _relink(warehouse: Warehouse, table: str, batch: DataFrame) -> tuple[TableFiles, DataFrame]:
     """Add a batch to a stream's table of linked stays. Returns its new files, and the rows that changed."""
-    changed = warehouse.write(table, changed_links(batch, warehouse.table(table) if table in warehouse else None))
+    parts = stage_claims(batch, "loaded_at AS first_seen_at").where("admission_date IS NOT NULL")
+    of_same_people = partial(rows_sharing, batch=parts, key=PERSON, spread_by="index_claim_id")
+    known = warehouse.table(table, only=of_same_people) if table in warehouse else None
+    changed = warehouse.write(table, changed_links(parts, known))
     return warehouse.upserted(table, changed, READMISSION_KEY), warehouse.read(changed)
 
 

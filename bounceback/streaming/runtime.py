@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from bounceback.sources import filesystem
 from bounceback.sources.schemas import TABLE_SCHEMAS, Feed
+from bounceback.sources.scratch import short_lived_scratch
 from bounceback.sources.warehouse import TableFiles, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -83,12 +84,13 @@ class StreamJob:
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Apply one batch, unless it is already published."""
-        if number > self.last_batch:
-            self.warehouse.publish(self.write_changes(batch, number), {f"stream/{self.name}": number})
-        else:
-            # Spark saves a batch's state only if all of its rows are consumed.
-            batch.write.format("noop").mode("append").save()
-        self.afterwards()
+        with short_lived_scratch():
+            if number > self.last_batch:
+                self.warehouse.publish(self.write_changes(batch, number), {f"stream/{self.name}": number})
+            else:
+                # Spark saves a batch's state only if all of its rows are consumed.
+                batch.write.format("noop").mode("append").save()
+            self.afterwards()
 
     def ensure_tables(self) -> None:
         """Publish the job's tables empty if it has never had a batch."""
@@ -105,6 +107,11 @@ class StreamJob:
         with _state_on_disk(spark) if self.large_state else nullcontext():
             return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)
 
+    def catch_up(self) -> None:
+        """Work off all that is waiting in the inbox, and stop."""
+        self.start(availableNow=True).awaitTermination()
+        self.ensure_tables()
+
 
 def upserting(warehouse: Warehouse, table: str, key: Sequence[str]) -> WriteChanges:
     """The ``write_changes`` of an aggregating stream whose changed groups replace their rows in a table."""

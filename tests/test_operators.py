@@ -131,7 +131,7 @@ def test_a_side_is_broadcast_only_below_the_limit(spark, monkeypatch, limit):
     events = _events(10, 100, 10)
     batch = frame(spark, "key string", [("hot",), ("hot",), ("k1",)])
     assert (joins.broadcast_if_small(batch) is batch) == (limit == 0)
-    kept = joins.rows_sharing(batch, "key")(frame(spark, "key string, day date, no int", events), spread_by="no")
+    kept = joins.rows_sharing(frame(spark, "key string, day date, no int", events), batch, "key", spread_by="no")
     assert_same_rows(kept, [event for event in events if event[0] in ("hot", "k1")])
 
 

@@ -15,9 +15,8 @@ from bounceback.models.marts import MEMBERS, READMISSIONS, STAYS
 from bounceback.models.staging import stg_beneficiaries, stg_inpatient_claims
 from bounceback.plans import build, dashboard, incremental, layout, rebuild
 from bounceback.quality.rules import orphan_admissions
-from bounceback.sources.schemas import CARRIER
 from bounceback.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, by_definition, claim, land, raw_frame, rows_of, write_tables
+from tests.support import assert_same_rows, by_definition, claim, land, rows_of, write_tables
 
 _CLEAN = [claim("a", "1", 20080101, 20080105), claim("a", "2", 20080201, 20080203)]
 _SUMMARIES = [{"desynpuf_id": "a", "sp_chf": 1}]
@@ -45,6 +44,11 @@ def test_staging_models_are_views_of_the_session(spark, clean):
     assert rows_of(joined) == [("1", True), ("2", True)]
 
 
+def test_a_staging_view_with_a_target_outlives_its_session(spark, clean, tmp_path):
+    stg_inpatient_claims(spark.newSession(), clean, str(tmp_path / "views"))
+    assert spark.table("views_staging.stg_inpatient_claims").count() == 2
+
+
 def test_a_failed_check_holds_back_the_marts_downstream_of_it(spark, clean, target, tmp_path):
     assert build.build_models(spark, clean, target).where("blocked OR failed_checks > 0").isEmpty()
     dirty = write_tables(
@@ -175,11 +179,12 @@ def test_reloading_one_type_and_year_leaves_the_other_folders(spark, target, tmp
     bills = [claim("a", str(day), None, None, clm_from_dt=day) for day in (20080101, 20090101, 0)]
     source = write_tables(tmp_path / "source", carrier_claims=bills, inpatient_claims=bills)
     layout.partition_raw_claims(spark, source, target)
-    warehouse = Warehouse(spark, target)
-    before = set(warehouse.files(layout.ALL_CLAIMS).folders)
+    before = set(Warehouse(spark, target).files(layout.ALL_CLAIMS).folders)
+    resent = write_tables(tmp_path / "resent", carrier_claims=bills * 2)
     for year in (2009, None):
-        layout.reload_claim_year(warehouse, CARRIER, year, raw_frame(spark, CARRIER.table, bills * 2))
+        layout.partition_raw_claims(spark, resent, target, "carrier", year)
 
+    warehouse = Warehouse(spark, target)
     assert len(before & set(warehouse.files(layout.ALL_CLAIMS).folders)) == 4
     sizes = warehouse.table(layout.ALL_CLAIMS).groupBy("claim_type", "claim_year").count()
     assert rows_of(sizes.where("count != 1")) == [("carrier", 2009, 2), ("carrier", None, 2)]

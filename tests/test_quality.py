@@ -3,7 +3,8 @@
 import pytest
 
 from bounceback.quality import checks
-from tests.support import frame, rows_of
+from bounceback.sources.warehouse import Warehouse
+from tests.support import claim, frame, rows_of, write_tables
 
 _ROWS = [("a", 1, "M"), ("a", 1, "X"), ("a", None, "X"), ("b", -1, "Y"), (None, None, None), (None, None, "F")]
 
@@ -31,3 +32,11 @@ def test_all_checks_are_counted_in_one_report(model):
 @pytest.mark.parametrize("check", _FAILURES, ids=lambda check: check.kind)
 def test_a_check_lists_what_fails_it(model, check):
     assert rows_of(checks.failing_rows(model, check)) == _FAILURES[check]
+
+
+def test_stored_failures_are_cleared_once_the_data_is_repaired(spark, tmp_path):
+    target, undated = str(tmp_path / "warehouse"), "failures.stg_inpatient_claims_not_null_admission_date"
+    for admitted, failing in ((20080230, [("1",)]), (20080229, [])):
+        source = write_tables(tmp_path / str(admitted), inpatient_claims=[claim("a", "1", admitted, None)])
+        assert checks.quality_report(spark, source, target).where("NOT passed").count() == len(failing)
+        assert rows_of(Warehouse(spark, target).table(undated).select("claim_id")) == failing

@@ -11,6 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bounceback.models.marts import STAYS
+from bounceback.sources import warehouse as warehouse_module
+from bounceback.sources.scratch import SHARED_FOLDER_SETTING
 from bounceback.sources.warehouse import Warehouse
 from bounceback.streaming import claims, files, readmissions
 from tests.support import assert_same_rows, by_definition, claim, land, rows_of, write_table
@@ -127,6 +129,19 @@ def test_landed_files_are_loaded_exactly_once(site):
     assert site.rows("rejected.carrier_claims", "file_path", "reason") == [("carrier_claims/a.csv", "malformed")]
 
 
+def test_a_landing_folder_is_followed_without_piling_up_folders(site, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 1)
+    shared = Path(site.spark.conf.get(SHARED_FOLDER_SETTING))
+    scratch = set(shared.iterdir())
+    for name in ("a", "b"):
+        land(site.inbox, f"carrier_claims/{name}.csv", ["clm_from_dt,clm_pmt_amt", "20080101,5", "made-up broken line"])
+        report = files.stream_file_ingest(site.spark, str(site.inbox), str(site.target))
+    assert rows_of(report) == [("carrier_claims", 2008, 2, 2, 10)]
+    assert site.rows("rejected.carrier_claims", "reason") == [("malformed",)] * 2
+    assert len(Warehouse(site.spark, str(site.target)).files("raw.carrier_claims").folders) == 1
+    assert set(shared.iterdir()) == scratch
+
+
 def test_a_stream_refuses_to_start_over_without_its_checkpoint(site):
     Warehouse(site.spark, str(site.target)).publish({}, {"stream/drop_repeats": 4})
     site.deliver([claim("a", "1", 20080101, None)])

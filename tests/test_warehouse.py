@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from bounceback.sources import warehouse as warehouse_module
-from bounceback.sources.scratch import SHARED_FOLDER_SETTING, stored
+from bounceback.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, short_lived_scratch, stored
 from bounceback.sources.warehouse import Warehouse
 from tests.support import frame, rows_of
 
@@ -36,7 +36,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 
 def test_upserts_replace_rows_by_key_and_their_folders_stay_few(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
     warehouse, expected = Warehouse(spark, str(tmp_path)), {}
     for number, keys in enumerate([["a", "b", None], ["a", "c"], ["a", None], [], ["b"]]):
         rows = dict.fromkeys(keys, number)
@@ -47,6 +47,39 @@ def test_upserts_replace_rows_by_key_and_their_folders_stay_few(spark, tmp_path,
         assert len(warehouse.files("marts.latest").folders) <= 3
 
 
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.save("marts.latest", spark.range(50_000).selectExpr("id", "0 AS batch"))
+    (large,) = warehouse.files("marts.latest").folders
+    for number in (1, 2, 3):
+        written = warehouse.write("marts.latest", spark.range(number, number + 2).selectExpr("id", f"{number} AS batch"))
+        warehouse.publish({"marts.latest": warehouse.upserted("marts.latest", written, ["id"])})
+
+    assert warehouse.files("marts.latest").folders[:-1] == [large]
+    first_rows = warehouse.table("marts.latest", only=lambda rows: rows.where("id < 6"))
+    assert rows_of(first_rows) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3), (5, 0)]
+    assert warehouse.table("marts.latest").count() == 50_000
+
+
+def test_appended_folders_are_merged_within_their_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
+    warehouse, rows = Warehouse(spark, str(tmp_path)), [("a", 2008), ("a", 2008), ("b", None)]
+    for _ in range(4):
+        written = warehouse.write("raw.log", frame(spark, "entry string, year int", rows), partition_by=["year"])
+        warehouse.publish({"raw.log": warehouse.appended("raw.log", written)})
+    assert rows_of(warehouse.table("raw.log")) == rows_of(rows * 4)
+    assert len(warehouse.files("raw.log").folders) <= 4
+
+
+def test_short_lived_scratch_gives_back_only_its_own_folders(spark):
+    before = scratch_folder(spark)
+    with short_lived_scratch():
+        within = scratch_folder(spark)
+        assert Path(within).exists()
+    assert [Path(folder).exists() for folder in (before, within, scratch_folder(spark))] == [True, False, True]
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING)).as_uri()
     files = stored(spark.range(3)).inputFiles()
