@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bounceback", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
     for name, function in (JOBS | STREAMS).items():
-        purpose = inspect.getdoc(function)
+        purpose = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         if name in STREAMS:
             command.add_argument("inbox", help="the folder to watch for deliveries")

@@ -53,5 +53,9 @@ def yearly_intervals(readmissions: DataFrame, blocks: int, seed: int) -> DataFra
 
 
 def rate_bootstrap_interval(spark: SparkSession, source: str, blocks: int = 8, seed: int = 1) -> DataFrame:
-    """Give each year's readmission rate a repeatable 95% interval, from ``blocks`` times 500 bootstrap replicates."""
+    """Give each year's readmission rate a repeatable 95% interval, from ``blocks`` times 500 bootstrap replicates.
+
+    People are drawn, each with all their stays of the year. Drawing stays would give too narrow an interval, since a
+    few people account for many of the returns.
+    """
     return yearly_intervals(Models(spark, source).readmissions, blocks, seed)

@@ -89,7 +89,11 @@ def score(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 def readmission_risk_model(
     spark: SparkSession, source: str, target: str | None = None, score_from: date = date(2010, 1, 1)
 ) -> DataFrame:
-    """Train and store a readmission model on the stays admitted before ``score_from``, and score the others with it."""
+    """Train and store a readmission model on the stays admitted before ``score_from``, and score the others with it.
+
+    One row per later eligible stay, with its ``risk`` and what really happened. The model is a logistic regression on
+    what is known at discharge, so that follow-up calls can go to the riskiest first.
+    """
     models, warehouse = Models(spark, source), Warehouse(spark, target)
     rows = stored(examples(models.stays, models.summaries, models.hot_people))
     is_past = F.col("index_admission_date") < score_from

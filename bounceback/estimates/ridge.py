@@ -124,11 +124,19 @@ def calibrated_weights(claims: DataFrame, hierarchy: RiskHierarchy, penalty: flo
 
 
 def hospital_drg_effects(spark: SparkSession, source: str, penalty: float = 50.0) -> DataFrame:
-    """Separate hospital effects from case-group effects, giving adjusted rates that stay stable for small hospitals."""
+    """Separate hospital effects from case-group effects, giving adjusted rates that stay stable for small hospitals.
+
+    One row per hospital and per case group: the overall rate plus its effect in a ridge regression. An effect is drawn
+    towards zero as if it had ``penalty`` more stays at the average.
+    """
     return two_way_effects(Models(spark, source).stays, penalty)
 
 
 def risk_weight_calibration(spark: SparkSession, source: str, penalty: float = 10.0) -> DataFrame:
-    """Refit the risk categories' weights to the user's own hospital payments. The null category is the intercept."""
+    """Refit the risk categories' weights to the user's own hospital payments. The null category is the intercept.
+
+    One row per category that occurs, with its ridge coefficient for the logarithm of a person's yearly payments.
+    Weights that were published for another population can be checked against these.
+    """
     models = Models(spark, source)
     return calibrated_weights(models.claims, risk_hierarchy(models), penalty)

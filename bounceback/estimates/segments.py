@@ -75,7 +75,11 @@ def nearest_centre(fit: Row) -> Column:
 
 
 def member_segments(spark: SparkSession, source: str, segments: int = 6, starts: int = 16) -> DataFrame:
-    """Cluster members by age, disease burden and hospital use. Segments are numbered by the age of their centres."""
+    """Cluster members by age, disease burden and hospital use. Segments are numbered by the age of their centres.
+
+    One row per member of known age. The method is k-means over the standardized age, number of chronic conditions and
+    logarithm of the number of stays, and a rerun gives the same segments.
+    """
     models = Models(spark, source)
     profiles = stored(member_profiles(models.members, models.stays))
     fit = best_centres(profiles, segments, starts)

@@ -77,7 +77,11 @@ def standardize(stays: DataFrame, term_count: int, confidence: float) -> DataFra
 
 
 def risk_standardized_rates(spark: SparkSession, source: str, confidence: float = 0.95) -> DataFrame:
-    """Publish each hospital's risk-standardized readmission rate with an interval."""
+    """Publish each hospital's risk-standardized readmission rate with an interval.
+
+    It is the rate that the hospital would have with average patients, by age, sex, chronic conditions and risk
+    categories. ``comparison`` calls it better or worse only if the whole interval lies beyond the overall rate.
+    """
     models = Models(spark, source)
     terms = PatientTerms(risk_hierarchy(models), CONDITION_FLAGS)
     return standardize(stored(described_stays(models, terms)), len(terms), confidence)

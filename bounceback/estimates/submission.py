@@ -107,7 +107,11 @@ def submission(stays: DataFrame, terms: PatientTerms) -> DataFrame:
 
 
 def certified_plan_measure(spark: SparkSession, source: str) -> DataFrame:
-    """Produce the plan all-cause readmission submission, with its exclusions, outlier rule and expected rates."""
+    """Produce the plan all-cause readmission submission, with its exclusions, outlier rule and expected rates.
+
+    One row per measurement year, plan and age band, and a ``total`` over the bands. It has the form of the official
+    measure, but uses your code lists and weights fitted to your data, so its figures are not certified ones.
+    """
     models = Models(spark, source)
     tables, hierarchy = models.tables, risk_hierarchy(models)
     episodes = episodes_with_outcome(with_planned_flag(models.stays, models.claims, tables["code_lists"]))

@@ -76,16 +76,28 @@ def dominant_codes(feeds: Mapping[Feed, DataFrame], min_share: float) -> DataFra
 
 
 def approx_distinct_members(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Estimate how many people use each kind of care per month, from stored sketches that roll up by themselves."""
+    """Estimate how many people use each kind of care per month, from stored sketches that roll up by themselves.
+
+    One row per claim type or ``all``, and month, year or ``all``. Counts of people can't be added up over months, but
+    their sketches can, without reading a claim again.
+    """
     sketches = monthly_sketches(services(InputTables(spark, source).feeds()))
     return roll_up_sketches(Warehouse(spark, target).save(MEMBER_SKETCHES, sketches))
 
 
 def approx_stay_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the median and upper percentiles of payment and length of stay in every case group."""
+    """Estimate the median and upper percentiles of payment and length of stay in every case group.
+
+    One row per case group and column, with percentiles 50, 90 and 99. They set the limits beyond which a stay is an
+    outlier, and are right to a thousandth of the group's ranks.
+    """
     return case_group_quantiles(Models(spark, source).stays)
 
 
 def frequent_diagnoses(spark: SparkSession, source: str, min_share: float = 0.005) -> DataFrame:
-    """Find the diagnosis codes that dominate the hospital, outpatient and physician claims."""
+    """Find the diagnosis codes that dominate the hospital, outpatient and physician claims.
+
+    One row per code that fills at least ``min_share`` of all filled diagnosis fields. These are the codes that a code
+    list must get right.
+    """
     return dominant_codes(InputTables(spark, source).feeds(*DIAGNOSIS_FEEDS), min_share)

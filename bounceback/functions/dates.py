@@ -29,7 +29,7 @@ def completed_years(born: str, on: str) -> Column:
     return F.expr(f"year({on}) - year({born}) - int({before_birthday})")
 
 
-def month_of(day: str) -> Column:
+def month_of(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")
 

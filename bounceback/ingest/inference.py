@@ -82,10 +82,15 @@ def template_tables(columns: DataFrame) -> list[RawTable]:
 
 
 def infer_raw_schemas(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Infer every landed file's columns from all its values, and create an empty template table for each folder."""
+    """Infer every landed file's columns from all its values, and create an empty template table for each folder.
+
+    One row per file and header field, typed integer, decimal or string. A value with a leading zero, like 0389, makes
+    its column a string, because it is a code. Malformed lines have no say.
+    """
     warehouse = Warehouse(spark, target)
     columns = warehouse.save(INFERRED_COLUMNS, infer_columns(open_landing(spark, source)))
-    warehouse.publish({f"templates.{table.name}": TableFiles(table.schema) for table in template_tables(columns)})
+    empty = {f"templates.{table.name}": warehouse.read(TableFiles(table.schema)) for table in template_tables(columns)}
+    warehouse.publish(warehouse.write_all(empty))
     return columns
 
 

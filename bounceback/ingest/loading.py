@@ -108,7 +108,12 @@ def _replace_tables(
 def raw_load(
     spark: SparkSession, source: str, target: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Replace the seven raw tables by the landed files, and report what each file gave."""
+    """Replace the seven raw tables by the landed files, and report what each file gave.
+
+    A file's folder names its table, and its header names the columns, in any order and case. Unknown columns are
+    ignored and absent ones are null. A line that is malformed, or has a value that its column can't hold, goes to
+    quarantine and the load goes on. ``loaded_at`` stamps the claim rows for the freshness and incremental jobs.
+    """
     return load_report(_replace_tables(spark, source, target, RAW_TABLES, loaded_at), RAW_TABLES)
 
 
@@ -124,13 +129,20 @@ def load_rejected_lines(spark: SparkSession, source: str, target: str | None = N
 def load_inpatient_claims(
     spark: SparkSession, source: str, target: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Replace the raw table of hospital claims by the landed files, whatever the order and case of their columns."""
+    """Replace the raw table of hospital claims by the landed files, whatever the order and case of their columns.
+
+    Returns the loaded rows. They are typed as in ``raw_load`` and otherwise left as sent: repeats, missing ids and
+    impossible dates are for staging and the checks to deal with.
+    """
     warehouse = _replace_tables(spark, source, target, [INPATIENT.table], loaded_at)
     return warehouse.table(f"raw.{INPATIENT.table}").drop("loaded_at", "file_path")
 
 
 def load_beneficiary_summaries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace each year's raw table of member summaries by the landed files."""
+    """Replace each year's raw table of member summaries by the landed files.
+
+    Returns the rows of all three years, typed as in ``raw_load``, each with the name of its ``raw_table``.
+    """
     tables = list(SUMMARY_TABLES.values())
     warehouse = _replace_tables(spark, source, target, tables)
     summaries = union_all(warehouse.table(f"raw.{table}") for table in tables)
@@ -140,7 +152,11 @@ def load_beneficiary_summaries(spark: SparkSession, source: str, target: str | N
 def load_carrier_claims(
     spark: SparkSession, source: str, target: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Append the physician claim files that aren't loaded yet to their raw table, each under its own header."""
+    """Append the physician claim files that aren't loaded yet to their raw table, each under its own header.
+
+    This feed comes in several files of differing layouts. A file is known by its path and is loaded once, but a claim
+    that two files hold is kept twice. Returns the whole table, with each row's file.
+    """
     warehouse, table = Warehouse(spark, target), declared_table(CARRIER.table, loaded_at)
     append_new_files(warehouse, open_landing(spark, source, [table.folder]), table)
     return warehouse.table(f"raw.{table.name}").select("file_path", *table.schema.names)
@@ -149,7 +165,10 @@ def load_carrier_claims(
 def load_drug_events_by_position(
     spark: SparkSession, source: str, target: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Replace the raw table of drug events by files whose column order can be trusted but whose names can't."""
+    """Replace the raw table of drug events by files whose column order can be trusted but whose names can't.
+
+    The first line of each file is skipped unread, and every other line must have exactly the table's eight fields.
+    """
     warehouse, table = Warehouse(spark, target), declared_table(DRUG.table, loaded_at)
     landing = open_landing(spark, source, [table.folder]).under_header(table.schema.names)
     warehouse.publish(write_raw_tables(warehouse, landing, [table]))

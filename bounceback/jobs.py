@@ -2,7 +2,18 @@
 
 from bounceback.estimates import bootstrap, prediction, ridge, segments, standardized, submission, summaries
 from bounceback.ingest import inference, loading
-from bounceback.measures import aftercare, codes, enrollment, episodes, headline, hospitals, risk, strata
+from bounceback.measures import (
+    adherence,
+    aftercare,
+    codes,
+    enrollment,
+    episodes,
+    headline,
+    hospitals,
+    revisions,
+    risk,
+    strata,
+)
 from bounceback.models import history, staging
 from bounceback.plans import build, dashboard, incremental, layout, rebuild
 from bounceback.privacy import extracts, masking
@@ -43,7 +54,9 @@ _BATCH = (
     rules.summary_value_violations,
     rules.orphan_admissions,
     rules.admission_rule_violations,
+    rules.rebilled_stays,
     rules.measure_attrition,
+    adherence.drug_adherence,
     aftercare.first_admission_after_discharge,
     aftercare.post_discharge_followup,
     aftercare.post_discharge_spend,
@@ -52,6 +65,7 @@ _BATCH = (
     codes.conditions_from_claims,
     codes.condition_flag_agreement,
     enrollment.enrollment_periods,
+    enrollment.dim_plan,
     enrollment.plan_attribution,
     enrollment.plan_readmission_rates,
     enrollment.plan_stratified_measure,
@@ -59,15 +73,18 @@ _BATCH = (
     episodes.care_episodes,
     episodes.episode_readmission_rates,
     episodes.readmission_chains,
+    episodes.readmission_causes,
     headline.eligible_admissions,
     headline.headline_kpis,
     headline.chronic_cohort_rates,
     headline.monthly_trend,
-    headline.monthly_restatement,
     headline.readmission_window_sensitivity,
     hospitals.provider_scorecard,
     hospitals.transfer_flows,
     hospitals.transfer_networks,
+    revisions.monthly_restatement,
+    revisions.correction_impact,
+    revisions.claim_completion,
     risk.member_risk_scores,
     strata.readmission_by_age_band,
     strata.continuous_coverage_rates,

@@ -136,24 +136,40 @@ def yearly_spend(summaries: DataFrame, stays: DataFrame, other_services: DataFra
 
 
 def first_admission_after_discharge(spark: SparkSession, source: str) -> DataFrame:
-    """Find each stay's first admission inside the window, even past a transfer, to cross-check the next-stay rule."""
+    """Find each stay's first admission inside the window, even past a transfer, to cross-check the next-stay rule.
+
+    One row per stay, with the number of the person's other stays that begin 1 to 30 days after its discharge. Where
+    there are some but ``is_30d_readmit`` is false, an overlapping stay has hidden a return from the measure.
+    """
     models = Models(spark, source)
     return admissions_in_window(models.stays, models.readmissions)
 
 
 def post_discharge_followup(spark: SparkSession, source: str) -> DataFrame:
-    """Find each discharge's first follow-up visit and drug fill, and whether the visit came before any readmission."""
+    """Find each discharge's first follow-up visit and drug fill, and whether the visit came before any readmission.
+
+    One row per eligible stay with a discharge date. Visits are outpatient or physician claims on days 1 to 30, and a
+    fill counts from the day of discharge itself. Early follow-up is the main thing that a plan can do against returns.
+    """
     models = Models(spark, source)
     return follow_up_care(models.readmissions, services(models.tables.feeds(*OTHER_FEEDS)))
 
 
 def post_discharge_spend(spark: SparkSession, source: str) -> DataFrame:
-    """Add up what is paid across all four claim feeds in the 30 days after each discharge."""
+    """Add up what is paid across all four claim feeds in the 30 days after each discharge.
+
+    One row per stay with a discharge date, as for a payment bundle. Only the stay's own payment is left out, so a claim
+    that lies in two windows counts in both, and the rows can't be added up to a total.
+    """
     models = Models(spark, source)
     return spend_in_window(models.stays, services(models.tables.feeds(*OTHER_FEEDS)))
 
 
 def member_year_spend(spark: SparkSession, source: str) -> DataFrame:
-    """Build one row per person and year with spending from all four claim feeds and its cost per covered month."""
+    """Build one row per person and year with spending from all four claim feeds and its cost per covered month.
+
+    A year is listed if the person has a summary or any dated claim in it. A stay counts in the year of its admission,
+    and the cost per month needs 1 to 12 months of hospital cover.
+    """
     models = Models(spark, source)
     return yearly_spend(models.summaries, models.stays, services(models.tables.feeds(*OTHER_FEEDS)))

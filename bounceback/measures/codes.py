@@ -125,21 +125,33 @@ def flag_agreement(summaries: DataFrame, conditions: DataFrame) -> DataFrame:
 
 
 def unplanned_readmissions(spark: SparkSession, source: str) -> DataFrame:
-    """Take planned stays out of the readmission numerator, by the list of planned procedures and diagnoses."""
+    """Take planned stays out of the readmission numerator, by the list of planned procedures and diagnoses.
+
+    One row per eligible stay. A return for scheduled care, such as chemotherapy, says nothing against the discharge. A
+    stay is planned if any of its procedures, or a primary diagnosis, is in ``code_lists`` as ``planned``.
+    """
     models = Models(spark, source)
     flagged = flag_unplanned(models.stays, models.claims, models.tables["code_lists"])
     return flagged.select(*READMISSION_KEY, "is_30d_readmit", "readmit_is_planned", "is_unplanned_readmit")
 
 
 def conditions_from_claims(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Derive each person's chronic conditions per year from claims, and store them as an intermediate model."""
+    """Derive each person's chronic conditions per year from claims, and store them as an intermediate model.
+
+    A condition holds in a year if one hospital claim, or other claims on two different days, show a listed diagnosis in
+    that year or the one before. This serves a payer whose member files carry no condition flags.
+    """
     tables = InputTables(spark, source)
     conditions = derive_conditions(tables.feeds(*DIAGNOSIS_FEEDS), tables["code_lists"])
     return Warehouse(spark, target).save("intermediate.conditions_from_claims", conditions)
 
 
 def condition_flag_agreement(spark: SparkSession, source: str) -> DataFrame:
-    """Test the supplied condition flags against the conditions derived from claims."""
+    """Test the supplied condition flags against the conditions derived from claims.
+
+    One row per year and condition, which counts the people with a summary by whether both sources, one or neither show
+    it. ``confirmed_pct`` is the share of the flagged whom claims bear out, and says how far to trust a cohort.
+    """
     models = Models(spark, source)
     conditions = derive_conditions(models.tables.feeds(*DIAGNOSIS_FEEDS), models.tables["code_lists"])
     return flag_agreement(models.summaries, conditions)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bounceback.functions.bands import ADULT_AGE_BANDS
+from bounceback.functions.dates import completed_years
 from bounceback.functions.rates import percent, readmit_rate, stay_counts, summed
 from bounceback.measures.codes import flag_unplanned
 from bounceback.measures.risk import risk_hierarchy, risk_scores
@@ -15,7 +16,9 @@ from bounceback.models.marts import PERSON, STAY_KEY, eligible
 from bounceback.operators.intervals import closed_end, distinct_in_sets, merge_spans, reopened_end, with_covering_spans
 from bounceback.operators.joins import broadcast_if_small
 from bounceback.sources.tables import InputTables
+from bounceback.sources.warehouse import Warehouse
 
+PLANS = "marts.dim_plan"
 FORGIVEN_GAP_DAYS = 45
 
 # Continuous enrollment reaches this many days before and after a discharge.
@@ -67,12 +70,34 @@ def continuously_enrolled(days: DataFrame, periods: DataFrame, discharge: str) -
     return days.join(periods, covers, "left_semi")
 
 
+def _precedence() -> Column:
+    """Of the spans that cover a day, the greatest in this is in force: the latest start, then the greatest id."""
+    return F.struct("start", "enrollment_id", "plan_id")
+
+
 def with_plan(days: DataFrame, spans: DataFrame, on: str) -> DataFrame:
-    """Add the plan in force to one row per person and day: the latest start wins, then the greatest enrollment id."""
-    covered = with_covering_spans(days, PERSON, on, spans, F.struct("start", "enrollment_id", "plan_id"))
+    """Add the plan in force to one row per person and day."""
+    covered = with_covering_spans(days, PERSON, on, spans, _precedence())
     return covered.select(*days.columns, "winner.enrollment_id", "winner.plan_id", "covering_spans")
 
 
+def describe_plans(plans: DataFrame, spans: DataFrame, members: DataFrame, as_of: date) -> DataFrame:
+    """Every plan with the people for whom it is in force on a day, and what the member dimension knows of them."""
+    covering = spans.where(F.lit(as_of).between(F.col("start"), F.col("end")))
+    in_force = covering.groupBy(PERSON).agg(F.max(_precedence())["plan_id"].alias("plan_id"))
+    figures = (
+        in_force.join(members, PERSON, "left")
+        .groupBy("plan_id")
+        .agg(
+            F.count("*").alias("members"),
+            F.count("chronic_condition_count").alias("members_with_summary"),
+            F.avg(completed_years("birth_date", f"DATE '{as_of}'")).alias("mean_age"),
+            F.avg("chronic_condition_count").alias("mean_conditions"),
+        )
+    )
+    return plans.join(figures, "plan_id", "left").fillna(0, ["members", "members_with_summary"])
+
+
 def attribute_stays(stays: DataFrame, spans: DataFrame) -> DataFrame:
     """Each stay with the plan in force on its day of admission, which is looked up once per person and day."""
     day = [PERSON, "admission_date"]
@@ -112,7 +137,7 @@ def monthly_utilisation(stays: DataFrame, spans: DataFrame, first_month: date, m
     better = Window.partitionBy(PERSON).orderBy(F.desc("best")).rowsBetween(Window.unboundedPreceding, -1)
     held = (
         spans.groupBy(PERSON, covered.alias("covered"))
-        .agg(F.max(F.struct("start", "enrollment_id", "plan_id")).alias("best"))
+        .agg(F.max(_precedence()).alias("best"))
         .withColumn("taken", F.bit_or("covered").over(better))
         .selectExpr(PERSON, "best.plan_id", "covered & ~coalesce(taken, 0) AS held")
         .where("held != 0")
@@ -167,18 +192,42 @@ def stratified_rates(
 
 
 def enrollment_periods(spark: SparkSession, source: str, forgiven_gap_days: int = FORGIVEN_GAP_DAYS) -> DataFrame:
-    """Merge each person's enrollment spans into periods of continuous enrollment, forgiving short gaps."""
+    """Merge each person's enrollment spans into periods of continuous enrollment, forgiving short gaps.
+
+    One row per period, whatever the plans within it. It has no end while any of its spans is open. Plan measures count
+    only people who were enrolled throughout, since the claims of the others may be elsewhere.
+    """
     return continuous_periods(InputTables(spark, source)["plan_enrollment"], forgiven_gap_days)
 
 
+def dim_plan(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = date(2010, 12, 31)
+) -> DataFrame:
+    """Replace the plan dimension: every health plan with the size, age and disease burden of its membership.
+
+    A person counts for the one plan that is in force on ``as_of``, by the rule of ``plan_attribution``. The means are
+    over the members with a summary, and help to judge whether two plans' rates can be compared.
+    """
+    models = Models(spark, source)
+    plans = describe_plans(models.tables["health_plans"], plan_spans(models.tables), models.members, as_of)
+    return Warehouse(spark, target).save(PLANS, plans)
+
+
 def plan_attribution(spark: SparkSession, source: str) -> DataFrame:
-    """Attribute each stay to the plan in which the person was enrolled on the day of admission."""
+    """Attribute each stay to the plan in which the person was enrolled on the day of admission.
+
+    Of several spans in known plans, the one that began last wins, and then the greatest enrollment id. A stay that no
+    span covers is kept, without a plan.
+    """
     models = Models(spark, source)
     return attribute_stays(models.stays, plan_spans(models.tables))
 
 
 def plan_readmission_rates(spark: SparkSession, source: str) -> DataFrame:
-    """Report the readmission rate of every health plan. A readmission counts for the plan of its index stay."""
+    """Report the readmission rate of every health plan. A readmission counts for the plan of its index stay.
+
+    Plans without stays are listed too, and a row without a plan holds the stays that can't be attributed.
+    """
     models = Models(spark, source)
     return rates_by_plan(models.readmissions, plan_spans(models.tables), models.tables["health_plans"])
 
@@ -186,13 +235,21 @@ def plan_readmission_rates(spark: SparkSession, source: str) -> DataFrame:
 def plan_admissions_per_1000(
     spark: SparkSession, source: str, first_month: date = date(2008, 1, 1), months: int = 36
 ) -> DataFrame:
-    """Relate each plan's monthly admissions to its enrolled members."""
+    """Relate each plan's monthly admissions to its enrolled members.
+
+    One row per plan and month. A person belongs for the whole month to the plan in force on its first day. The figure
+    is per thousand members a year, and shows a plan whose rate is low only because it admits so many.
+    """
     models = Models(spark, source)
     return monthly_utilisation(models.stays, plan_spans(models.tables), first_month, months)
 
 
 def plan_stratified_measure(spark: SparkSession, source: str) -> DataFrame:
-    """Report unplanned readmissions of continuously enrolled adults by plan and age band, with their risk."""
+    """Report unplanned readmissions of continuously enrolled adults by plan and age band, with their risk.
+
+    A stay counts if one period of enrollment reaches from 365 days before its discharge to 30 days after. Stays are
+    linked before any is left out. ``mean_risk_score`` averages the person's score of that year over the stays.
+    """
     models = Models(spark, source)
     return stratified_rates(
         flag_unplanned(models.stays, models.claims, models.tables["code_lists"]),

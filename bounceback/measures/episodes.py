@@ -103,17 +103,58 @@ def follow_chains(stays: DataFrame) -> DataFrame:
     return chains.selectExpr(PERSON, *ends, "links + 1 AS stays", "readmit_payment")
 
 
+def causes_of_return(stays: DataFrame) -> DataFrame:
+    """Per case group of the index stay: its readmissions, how many resemble it, and their commonest case group."""
+    linked = link_stays(stays, next_drg_cd=Ahead("drg_cd"), next_primary_dx=Ahead("primary_dx"))
+    paths = (
+        linked.where("is_30d_readmit")
+        .groupBy(F.col("index_drg_cd").alias("drg_cd"), "next_drg_cd")
+        .agg(
+            F.count("*").alias("readmissions"),
+            F.expr("count_if(days_to_readmit <= 7) AS within_a_week"),
+            F.expr("count_if(next_drg_cd = index_drg_cd) AS same_drg"),
+            F.expr("count_if(next_primary_dx = index_primary_dx) AS same_primary_dx"),
+        )
+    )
+    commonest = "min_by(next_drg_cd, struct(-readmissions, next_drg_cd)) FILTER (WHERE next_drg_cd IS NOT NULL)"
+    return paths.groupBy("drg_cd").agg(
+        *summed("readmissions", "within_a_week", "same_drg", "same_primary_dx"),
+        F.expr(commonest).alias("commonest_return_drg"),
+    )
+
+
 def care_episodes(spark: SparkSession, source: str) -> DataFrame:
-    """Merge transfers and overlapping stays into single episodes of care."""
+    """Merge transfers and overlapping stays into single episodes of care.
+
+    One row per set of a person's stays that share days, with its dates, hospitals and payment. To the patient, a move
+    between hospitals is one illness, and it ends with the last discharge.
+    """
     return merge_stays(Models(spark, source).stays)
 
 
 def episode_readmission_rates(spark: SparkSession, source: str) -> DataFrame:
-    """Compute the readmission rate over whole episodes, counted from their final discharge."""
+    """Compute the readmission rate over whole episodes, counted from their final discharge.
+
+    One row per year in which episodes begin, beside the usual rate over single stays. The difference is the effect of
+    judging each stay by the next one alone.
+    """
     models = Models(spark, source)
     return episode_rates(merge_stays(models.stays), models.readmissions)
 
 
 def readmission_chains(spark: SparkSession, source: str) -> DataFrame:
-    """Find the people who return again and again, and what each run of readmissions costs."""
+    """Find the people who return again and again, and what each run of readmissions costs.
+
+    One row per longest run of two or more stays in which each is a 30-day readmission after the one before.
+    ``readmit_payment`` is what all but the first of them cost.
+    """
     return follow_chains(Models(spark, source).stays)
+
+
+def readmission_causes(spark: SparkSession, source: str) -> DataFrame:
+    """Show what the readmitted patients of each case group come back with.
+
+    The measure counts returns of any cause. One row per case group of the index stay says how many came within a week,
+    how many with the same case group or primary diagnosis, and in which case group most of them returned.
+    """
+    return causes_of_return(Models(spark, source).stays)

@@ -1,19 +1,15 @@
 """The figures of the dashboard: the overall readmission rate, by chronic cohort and by month."""
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.functions.dates import month_of, wall_clock
+from bounceback.functions.dates import month_of
 from bounceback.functions.literals import as_rows
 from bounceback.functions.rates import percent, readmit_rate, stay_counts
 from bounceback.models.lookup import Models
-from bounceback.models.marts import PERSON, collapse_segments, eligible, link_stays
-from bounceback.models.staging import stage_claims
-from bounceback.sources.schemas import INPATIENT
-from bounceback.sources.tables import InputTables
+from bounceback.models.marts import PERSON, eligible
 
 # The cohorts of the dashboard, each with the flag that puts a member in it.
 COHORTS = {
@@ -91,56 +87,42 @@ def rates_by_window(readmissions: DataFrame, windows: tuple[int, ...] = SENSITIV
     return variants.select("*", readmit_rate())
 
 
-def restated_months(raw_claims: DataFrame, published_at: datetime) -> DataFrame:
-    """Each month's figures from the claims loaded before ``published_at``, beside those from all claims."""
-
-    def figures(rows: DataFrame, side: str) -> DataFrame:
-        counts = monthly_counts(link_stays(collapse_segments(stage_claims(rows))))
-        return counts.toDF("month", f"admissions_{side}", f"readmissions_{side}")
-
-    then = figures(raw_claims.where(F.col("loaded_at") < wall_clock(published_at)), "then")
-    return (
-        then.join(figures(raw_claims, "now"), "month", "full")
-        .fillna(0)
-        .select(
-            "month",
-            "admissions_then",
-            "admissions_now",
-            "readmissions_then",
-            "readmissions_now",
-            percent("readmissions_then", "admissions_then").alias("rate_then"),
-            percent("readmissions_now", "admissions_now").alias("rate_now"),
-            F.expr("admissions_then != admissions_now OR readmissions_then != readmissions_now AS restated"),
-        )
-    )
-
-
 def eligible_admissions(spark: SparkSession, source: str) -> DataFrame:
     """List the stays in the denominator of the readmission rate: all that didn't end in a transfer or overlap."""
     return eligible(Models(spark, source).readmissions).drop("is_transfer_or_overlap")
 
 
 def headline_kpis(spark: SparkSession, source: str) -> DataFrame:
-    """Compute the overall 30-day all-cause readmission rate and its counts."""
+    """Compute the overall 30-day all-cause readmission rate and its counts.
+
+    One row over all stays, whether or not the person has a summary. The rate is readmitted stays as a percentage of
+    eligible ones, which are all but the transfers.
+    """
     return overall_figures(Models(spark, source).readmissions)
 
 
 def chronic_cohort_rates(spark: SparkSession, source: str) -> DataFrame:
-    """Compute the readmission rate in six overlapping chronic-condition cohorts."""
+    """Compute the readmission rate in six overlapping chronic-condition cohorts.
+
+    An eligible stay counts in every cohort that the member's latest summary flags, so the cohorts don't add up.
+    """
     models = Models(spark, source)
     return cohort_rates(models.readmissions, models.members)
 
 
 def monthly_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Compute eligible stays and their readmission rate for each month of admission."""
+    """Compute eligible stays and their readmission rate for each month of admission.
+
+    A readmission counts in the month of the stay that it follows. The latest months look too low until their windows
+    have closed and their claims have come in; see ``claim_completion``.
+    """
     return monthly_rates(Models(spark, source).readmissions)
 
 
 def readmission_window_sensitivity(spark: SparkSession, source: str) -> DataFrame:
-    """Show how the readmission rate depends on the length of the window and on excluding transfers."""
-    return rates_by_window(Models(spark, source).readmissions)
+    """Show how the readmission rate depends on the length of the window and on excluding transfers.
 
-
-def monthly_restatement(spark: SparkSession, source: str, as_of: datetime = datetime(2010, 7, 1)) -> DataFrame:
-    """Show how late and corrected claims have changed the monthly figures that were published at ``as_of``."""
-    return restated_months(InputTables(spark, source)[INPATIENT.table], as_of)
+    One row for each window of 7, 14, 30, 60 and 90 days, with transfers either left out or counted as readmissions. It
+    explains why a rate that was published under other rules differs from this one.
+    """
+    return rates_by_window(Models(spark, source).readmissions)

@@ -102,16 +102,28 @@ def networks(stays: DataFrame, min_people: int) -> DataFrame:
 
 
 def provider_scorecard(spark: SparkSession, source: str) -> DataFrame:
-    """Compare each hospital's readmissions with the number expected from its case mix."""
+    """Compare each hospital's readmissions with the number expected from its case mix.
+
+    A stay is expected to be readmitted as often as all eligible stays of its case group and band of chronic conditions.
+    An ``oe_ratio`` above 1 is worse than that. ``returned_elsewhere`` counts the returns that a hospital never sees.
+    """
     models = Models(spark, source)
     return scorecard(models.stays, models.members, models.hot_people)
 
 
 def transfer_flows(spark: SparkSession, source: str) -> DataFrame:
-    """Count the patients that each hospital passes on to each other hospital, and what becomes of them."""
+    """Count the patients that each hospital passes on to each other hospital, and what becomes of them.
+
+    One row per sending and receiving hospital, with the pair's share of the sender's transfers and how many of the
+    receiving stays were readmitted in their turn.
+    """
     return flows(Models(spark, source).stays)
 
 
 def transfer_networks(spark: SparkSession, source: str, min_people: int = 2) -> DataFrame:
-    """Group hospitals into the networks formed by regular transfers, and give each network's readmission rate."""
+    """Group hospitals into the networks formed by regular transfers, and give each network's readmission rate.
+
+    One row per hospital. Two are linked if at least ``min_people`` people moved between them, and a network is all that
+    links connect, named after its smallest id. Hospitals that share patients also share the blame for returns.
+    """
     return networks(Models(spark, source).stays, min_people)

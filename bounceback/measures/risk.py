@@ -113,6 +113,10 @@ def risk_hierarchy(models: Models) -> RiskHierarchy:
 
 
 def member_risk_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score each person's yearly disease burden from the diagnoses of their hospital claims."""
+    """Score each person's yearly disease burden from the diagnoses of their hospital claims.
+
+    One row per person and year of admission. ``code_lists`` maps diagnoses to categories, each of which counts once
+    with its weight in ``risk_categories``, unless a more severe one of the same line is found too.
+    """
     models = Models(spark, source)
     return risk_scores(models.claims, risk_hierarchy(models))

@@ -156,31 +156,51 @@ def survival_curves(readmissions: DataFrame, members: DataFrame, data_end: date,
 
 
 def readmission_by_age_band(spark: SparkSession, source: str) -> DataFrame:
-    """Stratify the readmission rate by the member's age at admission."""
+    """Stratify the readmission rate by the member's age at admission.
+
+    Age is in completed years. Children and people of unknown age have bands of their own, so that the rows add up to
+    the headline.
+    """
     models = Models(spark, source)
     return rates_by_age(models.readmissions, models.members)
 
 
 def continuous_coverage_rates(spark: SparkSession, source: str, full_months: int = 12) -> DataFrame:
-    """Compare the readmission rate of members covered for the whole year with that of the others."""
+    """Compare the readmission rate of members covered for the whole year with that of the others.
+
+    One row per year of admission and kind of hospital cover in that year's summary. Returns during a gap in cover are
+    billed to someone else, which makes the rate look better than it is.
+    """
     models = Models(spark, source)
     return rates_by_coverage(models.readmissions, models.summaries, full_months)
 
 
 def readmission_rate_cube(spark: SparkSession, source: str) -> DataFrame:
-    """Precompute readmission rates for every combination of year, state, sex and race, for reporting tools."""
+    """Precompute readmission rates for every combination of year, state, sex and race, for reporting tools.
+
+    ``rolled_up`` adds 8 for year, 4 for state, 2 for sex and 1 for race where that column is totalled, which tells a
+    total from a null value. ``members`` is an exact count of people, which a tool couldn't add up itself.
+    """
     models = Models(spark, source)
     return rate_cube(models.readmissions, models.members)
 
 
 def top_readmission_drgs(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
-    """Find, in each state, the case groups whose readmissions cost the most."""
+    """Find, in each state, the case groups whose readmissions cost the most.
+
+    The case group is that of the first stay and the cost that of the return, so the list shows where prevention would
+    save most. The state is the member's.
+    """
     models = Models(spark, source)
     return costliest_case_groups(models.stays, models.members, top)
 
 
 def condition_combination_rates(spark: SparkSession, source: str, min_share: Fraction = Fraction(1, 200)) -> DataFrame:
-    """Find all frequent combinations of chronic conditions and their readmission rates, since cohorts overlap."""
+    """Find all frequent combinations of chronic conditions and their readmission rates, since cohorts overlap.
+
+    One row per set of conditions that at least ``min_share`` of the members' eligible stays have, whatever other
+    conditions they have too.
+    """
     models = Models(spark, source)
     return rates_by_conditions(models.readmissions, models.members, min_share)
 
@@ -188,6 +208,10 @@ def condition_combination_rates(spark: SparkSession, source: str, min_share: Fra
 def time_to_readmission(
     spark: SparkSession, source: str, data_end: date = date(2010, 12, 31), horizon_days: int = 90
 ) -> DataFrame:
-    """Estimate the chance of staying out of hospital after a discharge, allowing for deaths and the end of the data."""
+    """Estimate the chance of staying out of hospital after a discharge, allowing for deaths and the end of the data.
+
+    One row per band of disease burden and day since discharge, with the Kaplan-Meier ``survival``. The plain rate
+    counts those who died, or whose window the data cuts off, as successes.
+    """
     models = Models(spark, source)
     return survival_curves(models.readmissions, models.members, data_end, horizon_days)

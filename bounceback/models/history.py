@@ -36,5 +36,9 @@ def member_versions(summaries: DataFrame) -> DataFrame:
 
 
 def beneficiary_history(spark: SparkSession, source: str) -> DataFrame:
-    """Keep the versions of each member's residence and conditions over the years."""
+    """Keep the versions of each member's residence and conditions over the years.
+
+    One row per run of consecutive years with the same state, county, kidney status and condition flags. A year without
+    a summary ends a run. Use it where the latest year, which is all that the dimension keeps, would mislead.
+    """
     return member_versions(Models(spark, source).summaries)

@@ -16,6 +16,20 @@ STAY_KEY = (PERSON, "claim_id")
 READMISSION_KEY = (PERSON, "index_claim_id")
 READMISSION_WINDOW_DAYS = 30
 
+# The raw columns from which a stay is made.
+STAY_SOURCE_COLUMNS = (
+    "desynpuf_id",
+    "clm_id",
+    "clm_admsn_dt",
+    "nch_bene_dschrg_dt",
+    "clm_utlztn_day_cnt",
+    "clm_drg_cd",
+    "admtng_icd9_dgns_cd",
+    "prvdr_num",
+    "icd9_dgns_cd_1",
+    "clm_pmt_amt",
+)
+
 # How the parts of a stay combine. Each rule can be applied again to its own results, which lets a stored stay absorb
 # late segments. A stay is as long as its longest segment, because segments bill the same days.
 _STAY_RULES = {

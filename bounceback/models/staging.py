@@ -127,7 +127,11 @@ def claims_view(tables: InputTables) -> str:
 
 
 def stg_beneficiaries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the yearly member summaries as one typed view of the session."""
+    """Publish the yearly member summaries as one typed view of the session.
+
+    Every raw row stays. A date that names no real day and an unknown sex become null, and only the code 1 sets a
+    condition flag. With a target, the view is also kept in that warehouse's staging schema of the catalog.
+    """
     tables = InputTables(spark, source)
     view = stage_summaries(tables.summaries())
     view.createOrReplaceTempView("stg_beneficiaries")
@@ -137,7 +141,11 @@ def stg_beneficiaries(spark: SparkSession, source: str, target: str | None = Non
 
 
 def stg_inpatient_claims(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the hospital claim segments that have both ids as a typed view of the session."""
+    """Publish the hospital claim segments that have both ids as a typed view of the session.
+
+    Repeats and corrections stay, codes stay as sent, and a date that names no real day becomes null. With a target, the
+    view is also kept in that warehouse's staging schema of the catalog.
+    """
     tables = InputTables(spark, source)
     view = stage_claims(tables[INPATIENT.table])
     view.createOrReplaceTempView("stg_inpatient_claims")

@@ -125,16 +125,28 @@ def _replace_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame
 
 
 def dim_beneficiary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace and check the member dimension: each person's latest summary, with age and number of conditions."""
+    """Replace and check the member dimension: each person's latest summary, with age and number of conditions.
+
+    The latest year is taken whole, so earlier years never fill its nulls. The age is 2010 minus the year of birth.
+    """
     members = marts.latest_members(Models(spark, source).summaries, settle_ties=True)
     return _replace_mart(Warehouse(spark, target), marts.MEMBERS, members)
 
 
 def fct_admission(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace and check the stay mart, in which the segments of each hospital claim are one row."""
+    """Replace and check the stay mart, in which the segments of each hospital claim are one row.
+
+    Long stays are billed in segments, which would otherwise look like transfers. A stay runs from the earliest
+    admission to the latest discharge of its rows, sums their payments, and takes the greatest of their lengths and of
+    each code. Rows without a valid admission date are left out.
+    """
     return _replace_mart(Warehouse(spark, target), marts.STAYS, marts.collapse_segments(Models(spark, source).claims))
 
 
 def fct_readmission_30d(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace and check the readmission mart, which links each stay to the next and flags returns and transfers."""
+    """Replace and check the readmission mart, which links each stay to the next and flags returns and transfers.
+
+    One row per stay. It is a transfer if the person's next stay begins on or before its discharge, and readmitted if
+    that begins 1 to 30 days after. ``days_to_readmit`` is also filled for a later return.
+    """
     return _replace_mart(Warehouse(spark, target), marts.READMISSIONS, marts.link_stays(Models(spark, source).stays))

@@ -85,11 +85,18 @@ def monthly_beside_overall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_snapshots(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export the headline, cohort and monthly aggregates as three CSV files, and return what the files hold."""
+    """Export the headline, cohort and monthly aggregates as three CSV files, and return what the files hold.
+
+    The target is the dashboard's data folder, so that it needs no access to the warehouse. The result has one row per
+    numeric cell, read back from the files, and shows that nothing was lost on the way.
+    """
     folder = _export_from(spark, source, target, SNAPSHOTS)
     return union_all(snapshot_cells(spark, folder, name) for name in SNAPSHOTS)
 
 
 def dashboard_monthly_vs_overall(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export the monthly and headline snapshots, and read each month's rate back beside the overall rate."""
+    """Export the monthly and headline snapshots, and read each month's rate back beside the overall rate.
+
+    The overall rate is that of all eligible stays together, not the mean of the months.
+    """
     return monthly_beside_overall(spark, _export_from(spark, source, target, ["headline", "monthly"]))

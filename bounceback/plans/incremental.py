@@ -117,7 +117,8 @@ def refresh_marts(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
 def incremental_staging_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the hospital claims into a staged table, so that corrections replace earlier versions of a segment.
 
-    Each calendar year of loads is a batch. A later run with the same target adds only what was loaded since.
+    The table has one row per claim and segment, the delivery loaded last, and counts all ``deliveries``. Each calendar
+    year of loads is a batch. A later run with the same target adds only what was loaded since.
     """
     warehouse, claims = Warehouse(spark, target), InputTables(spark, source)[INPATIENT.table]
     years = claims.groupBy(F.year("loaded_at")).agg(F.max("loaded_at").alias("last_load")).dropna()
@@ -155,7 +156,11 @@ def incremental_mart_refresh(
 def dim_beneficiary_upsert(
     spark: SparkSession, source: str, target: str | None = None, years: tuple[int, ...] = (2008, 2010, 2009)
 ) -> DataFrame:
-    """Maintain the member dimension as the summaries of ``years`` arrive, without a late file undoing newer data."""
+    """Maintain the member dimension as the summaries of ``years`` arrive, without a late file undoing newer data.
+
+    Only a later year replaces a person's row, and nobody is deleted. So the table ends up with the values of a full
+    build in whatever order the years come, along with each person's ``source_year`` and ``first_year``.
+    """
     warehouse, raw = Warehouse(spark, target), InputTables(spark, source).summaries()
     for year in years:
         summaries = stage_summaries({year: raw[year]})

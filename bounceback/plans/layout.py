@@ -81,7 +81,11 @@ def partition_raw_claims(
     claim_type: str | None = None,
     claim_year: int | None = None,
 ) -> DataFrame:
-    """Store all four claim feeds in folders by claim type and claim year, and report what each folder holds."""
+    """Store all four claim feeds in folders by claim type and claim year, and report what each folder holds.
+
+    A read of one type or year then skips all others. Rows without a valid service date have a folder of their own. With
+    ``claim_type``, only that type's folder for ``claim_year`` is reloaded, or its undated one if no year is given.
+    """
     warehouse, tables = Warehouse(spark, target), InputTables(spark, source)
     feeds = {feed.claim_type: feed for feed in FEEDS}
     if claim_type is None and claim_year is None:
@@ -98,7 +102,11 @@ def partition_raw_claims(
 
 
 def admission_lookback(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the stays arranged by member and date, and give each the person's hospital use in the year before."""
+    """Store the stays arranged by member and date, and give each the person's hospital use in the year before.
+
+    The look-back sums the stays, days and payments of admissions 1 to 365 days earlier, the strongest signs of a coming
+    readmission. ``days_since_last_admission`` reaches back without limit.
+    """
     order = [PERSON, "admission_date", "claim_id"]
     stays = Warehouse(spark, target).save(STAYS, Models(spark, source).stays, arrange_by=order)
     return with_prior_use(stays.select(*STAY_KEY, "admission_date"), stays).select(

@@ -49,7 +49,11 @@ def rows_per_person(tables: InputTables) -> DataFrame:
 
 
 def tenant_extracts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write a folder for each insurer with only the readmission rows of members in the states that it serves."""
+    """Write a folder for each insurer with only the readmission rows of members in the states that it serves.
+
+    An insurer serves the states of its plans in ``health_plans``. A stay goes to every insurer of the member's latest
+    state, or to none. Grant each insurer its own folder only. Returns the rows of all extracts.
+    """
     models = Models(spark, source)
     rows = tenant_rows(models.readmissions, models.members, models.tables["health_plans"], models.hot_people)
     return Warehouse(spark, target).save(TENANT_EXTRACTS, rows, partition_by=["extract"]).drop("extract")

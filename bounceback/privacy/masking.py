@@ -103,5 +103,9 @@ def masked_beneficiaries(
 
 
 def reidentification_risk(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how many members could be singled out by birth, sex and residence at each level of masking."""
+    """Measure how many members could be singled out by birth, sex and residence at each level of masking.
+
+    Level 0 shows birth date, sex, state and county. Level 1 cuts the date to its year, level 2 also drops the county
+    and level 3 the state. A member is at risk in a group of fewer than 11. Run it before releasing masked tables.
+    """
     return group_sizes(Models(spark, source).members)

@@ -154,12 +154,20 @@ def store_findings(warehouse: Warehouse, models: Mapping[str, DataFrame], report
 
 
 def quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Run the twenty declared checks on the five models. A failure shows in ``passed`` and raises no error."""
+    """Run the twenty declared checks on the five models. A failure shows in ``passed`` and raises no error.
+
+    They test that keys are unique and filled, that codes are accepted ones and that no return precedes its discharge.
+    With a target, the report is stored there along with a table ``failures.<check>`` of what fails each check.
+    """
     models = Models(spark, source).by_name()
     report = union_all(run_checks(model, rows, MODEL_CHECKS[model]) for model, rows in models.items()).drop("row_count")
     return store_findings(Warehouse(spark, target), models, report) if target else report
 
 
 def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
-    """List the keys behind the failures of the uniqueness checks, so that they can be traced."""
+    """List the keys behind the failures of the uniqueness checks, so that they can be traced.
+
+    One row per model and repeated key. More than one of its ``beneficiaries`` means that a claim id was used for
+    different people, and not just sent twice.
+    """
     return repeated_keys(Models(spark, source).by_name())

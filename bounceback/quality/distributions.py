@@ -78,10 +78,18 @@ def yearly_drift(stays: DataFrame) -> DataFrame:
 
 
 def distribution_checks(spark: SparkSession, source: str) -> DataFrame:
-    """Profile length of stay and payment for every month, and test the distributions against their bounds."""
+    """Profile length of stay and payment for every month, and test the distributions against their bounds.
+
+    Two rows per month of admission, with the share of nulls, moments, and the exact median and 99th percentile. This
+    catches a sender's change of units or a column gone blank, of which every single row looks fine.
+    """
     return monthly_profiles(Models(spark, source).stays)
 
 
 def case_mix_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how far the mix of case groups, diagnoses and hospitals shifts from one year to the next."""
+    """Measure how far the mix of case groups, diagnoses and hospitals shifts from one year to the next.
+
+    One row per column and year that has a year before it. A large ``psi``, the population stability index, warns that a
+    change in the rate may come from other patients or other coding, and not from other care.
+    """
     return yearly_drift(Models(spark, source).stays)

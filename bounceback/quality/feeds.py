@@ -87,15 +87,26 @@ def weekly_volume(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 def rowcount_reconciliation(
     spark: SparkSession, source: str, expected: Mapping[str, int] = PUBLISHED_ROW_COUNTS
 ) -> DataFrame:
-    """Compare each raw table's row count with its published total. A mismatch shows in ``matches``."""
+    """Compare each raw table's row count with its published total. A mismatch shows in ``matches``.
+
+    Run it before building on a load, to catch a file that is missing, cut short or loaded twice.
+    """
     return reconcile_counts(InputTables(spark, source), expected)
 
 
 def source_freshness(spark: SparkSession, source: str, as_of: datetime = datetime(2011, 4, 1)) -> DataFrame:
-    """Report how long before ``as_of`` each claim feed last delivered. A stale feed shows in ``freshness``."""
+    """Report how long before ``as_of`` each claim feed last delivered. A stale feed shows in ``freshness``.
+
+    It is ``pass`` up to two days, ``warn`` up to a week, and ``error`` beyond that or without any load. The clock is
+    never read, so pass the present time for a live check.
+    """
     return freshness(spark, InputTables(spark, source).feeds(), as_of)
 
 
 def reload_anomalies(spark: SparkSession, source: str) -> DataFrame:
-    """Flag the weeks in which a feed delivered under half or over twice its usual rows: outages and double loads."""
+    """Flag the weeks in which a feed delivered under half or over twice its usual rows: outages and double loads.
+
+    One row per feed and week from Monday, silent weeks included. The usual number is the median of the eight weeks
+    before, which one bad week doesn't move.
+    """
     return weekly_volume(InputTables(spark, source).feeds())

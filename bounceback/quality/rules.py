@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.dates import ymd_date_sql
 from bounceback.functions.literals import as_rows
-from bounceback.functions.rates import summed
+from bounceback.functions.rates import MONEY_TOTAL, money_or_zero, summed
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, READMISSION_WINDOW_DAYS, collapse_segments, link_stays
 from bounceback.models.staging import HAS_BOTH_IDS
@@ -74,6 +74,23 @@ def broken_rules(claims: DataFrame) -> DataFrame:
     )
 
 
+def billed_again(stays: DataFrame) -> DataFrame:
+    """The sets of stays that agree in person, hospital and both dates, with what they cost beyond the dearest one."""
+    same_stay = [PERSON, "provider_id", "admission_date", "discharge_date"]
+    paid = F.sum("total_claim_payment").cast(MONEY_TOTAL)
+    return (
+        stays.dropna(subset=same_stay)
+        .groupBy(*same_stay)
+        .agg(
+            F.count("*").alias("claims"),
+            F.min("claim_id").alias("first_claim_id"),
+            money_or_zero(paid).alias("total_payment"),
+            money_or_zero(paid - F.max("total_claim_payment")).alias("payment_in_doubt"),
+        )
+        .where("claims > 1")
+    )
+
+
 def attrition_steps(raw_claims: DataFrame, readmissions: DataFrame) -> DataFrame:
     """How many rows remain, and how many were removed, at each step from raw claims to readmitted stays."""
     of_rows = raw_claims.selectExpr(
@@ -94,22 +111,44 @@ def attrition_steps(raw_claims: DataFrame, readmissions: DataFrame) -> DataFrame
 
 
 def summary_value_violations(spark: SparkSession, source: str) -> DataFrame:
-    """List the raw summary values that staging would silently turn into null or false, or pass on."""
+    """List the raw summary values that staging would silently turn into null or false, or pass on.
+
+    One row per year, raw column and unaccepted value, with its number of rows. Null is always accepted.
+    """
     return unaccepted_values(InputTables(spark, source).summaries())
 
 
 def orphan_admissions(spark: SparkSession, source: str) -> DataFrame:
-    """Find the stays that the headline counts but no cohort can hold, because their person has no summary."""
+    """Find the stays that the headline counts but no cohort can hold, because their person has no summary.
+
+    A summary of any year is enough to make a person a member.
+    """
     models = Models(spark, source)
     return stays_without_member(models.stays, models.members, models.hot_people)
 
 
 def admission_rule_violations(spark: SparkSession, source: str) -> DataFrame:
-    """Find stays with dates out of order, a negative length, or a readmission flag outside the window."""
+    """Find stays with dates out of order, a negative length, or a readmission flag outside the window.
+
+    One row per stay and broken rule. The marts keep such stays as they were billed, so this is where they show.
+    """
     return broken_rules(Models(spark, source).claims)
 
 
+def rebilled_stays(spark: SparkSession, source: str) -> DataFrame:
+    """Find the stays that seem to be billed again under a new claim id.
+
+    One row per person, hospital and pair of dates that several claims share. The uniqueness checks can't see these, and
+    the measure takes them for transfers. ``payment_in_doubt`` is what was paid beyond the dearest of the claims.
+    """
+    return billed_again(Models(spark, source).stays)
+
+
 def measure_attrition(spark: SparkSession, source: str) -> DataFrame:
-    """Account for every raw hospital claim row on its way to the readmission count."""
+    """Account for every raw hospital claim row on its way to the readmission count.
+
+    Six steps, each with what remains and what it removed: raw rows, rows with ids, rows with an admission date, stays,
+    eligible stays and readmitted stays. It answers why the rate's denominator is smaller than the delivery.
+    """
     models = Models(spark, source)
     return attrition_steps(models.tables[INPATIENT.table], models.readmissions)

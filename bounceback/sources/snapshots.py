@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bounceback.sources import filesystem
 from bounceback.sources.scratch import scratch_folder
@@ -18,11 +19,18 @@ SNAPSHOT_COLUMNS = {
 }
 
 
+def _in_one_file(rows: DataFrame, name: str) -> DataFrame:
+    """Gathering partitions doesn't promise to keep their order, so a snapshot's few rows are sorted afterwards."""
+    orders = {"chronic": [F.desc_nulls_first("rate"), "cohort"], "monthly": ["month"]}
+    gathered = rows.coalesce(1)
+    return gathered.sortWithinPartitions(*orders[name]) if name in orders else gathered
+
+
 def write_snapshot(rows: DataFrame, folder: str, name: str) -> None:
-    """Replace ``<folder>/<name>.csv`` by the rows in their order, under a header in upper case."""
+    """Replace ``<folder>/<name>.csv`` by the rows, in the dashboard's order and under a header in upper case."""
     spark = rows.sparkSession
     draft = f"{scratch_folder(spark)}/{name}"
-    rows.toDF(*map(str.upper, rows.columns)).coalesce(1).write.csv(draft, header=True)
+    _in_one_file(rows, name).toDF(*map(str.upper, rows.columns)).write.csv(draft, header=True)
     (part,) = filesystem.matching(spark, f"{draft}/part-*")
     text = filesystem.read_text(spark, part)
     filesystem.write_text(spark, f"{folder}/{name}.csv", text)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.dates import ymd_date
 from bounceback.functions.rates import money_or_zero
-from bounceback.models.marts import STAY_KEY, STAYS, collapse_segments
+from bounceback.models.marts import STAY_KEY, STAY_SOURCE_COLUMNS, STAYS, collapse_segments
 from bounceback.models.staging import HAS_BOTH_IDS, stage_claims
 from bounceback.operators.joins import is_small
 from bounceback.sources.schemas import FILE_SCHEMAS, INPATIENT
@@ -21,10 +21,7 @@ LATE_AFTER_DAYS = 90
 
 _WHOLE_ROWS = FeedColumns(INPATIENT, FILE_SCHEMAS[INPATIENT.table].names)
 _MONITORED = FeedColumns(INPATIENT, ("desynpuf_id", "clm_id", "clm_admsn_dt", "nch_bene_dschrg_dt", "clm_pmt_amt"))
-_STAY_PARTS = FeedColumns(
-    INPATIENT,
-    (*_MONITORED.names, "clm_utlztn_day_cnt", "clm_drg_cd", "admtng_icd9_dgns_cd", "prvdr_num", "icd9_dgns_cd_1"),
-)
+_STAY_PARTS = FeedColumns(INPATIENT, STAY_SOURCE_COLUMNS)
 
 
 def first_deliveries(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
@@ -94,7 +91,11 @@ def monitor_arrivals(warehouse: Warehouse, inbox: str) -> StreamJob:
 def stream_claim_dedup(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Stream the hospital claims and drop repeated deliveries, while letting real corrections through."""
+    """Stream the hospital claims and drop repeated deliveries, while letting real corrections through.
+
+    A repeat equals an earlier row in everything but its load time, however long ago that was. Whole rows are stored,
+    and their main columns returned.
+    """
     stored = replay_feeds(spark, source, target, drop_repeats, [_WHOLE_ROWS], deliveries).table(FIRST_DELIVERIES)
     shown = ("clm_admsn_dt", "nch_bene_dschrg_dt", "clm_drg_cd", "clm_pmt_amt", "loaded_at")
     return stored.select("desynpuf_id", "clm_id", "segment", *shown)
@@ -103,12 +104,19 @@ def stream_claim_dedup(
 def stream_fct_admission(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Stream the hospital claims and keep the stay table current, however late a segment arrives."""
+    """Stream the hospital claims and keep the stay table current, however late a segment arrives.
+
+    The table ends up equal to ``fct_admission``, with the time of each stay's last load added.
+    """
     return replay_feeds(spark, source, target, keep_stays, [_STAY_PARTS], deliveries).table(STAYS)
 
 
 def stream_arrival_monitor(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Stream the hospital claims and watch their volume, lateness and defects over a sliding week."""
+    """Stream the hospital claims and watch their volume, lateness and defects over a sliding week.
+
+    One row for each seven days of loads, beginning at every midnight. A row is late if it is loaded more than 90 days
+    after its discharge.
+    """
     return replay_feeds(spark, source, target, monitor_arrivals, [_MONITORED], deliveries).table(ARRIVAL_WINDOWS)

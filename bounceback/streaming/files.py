@@ -36,7 +36,11 @@ def ingest_files(warehouse: Warehouse, inbox: str) -> StreamJob:
 def stream_file_ingest(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Stream the landed claim files into raw tables exactly once, and report what is stored per table and year."""
+    """Stream the landed claim files into raw tables exactly once, and report what is stored per table and year.
+
+    A landing folder is watched where it is, until the stream has caught up. An archive is first restored to CSV files,
+    which then land in several ``deliveries``.
+    """
     warehouse = Warehouse(spark, target)
     if is_archived(spark, source):
         replay(

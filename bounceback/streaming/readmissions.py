@@ -161,7 +161,11 @@ def keep_follow_ups(warehouse: Warehouse, inbox: str) -> StreamJob:
 def stream_readmission_alerts(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Stream the hospital claims, raising and withdrawing readmission alerts, and return those that still stand."""
+    """Stream the hospital claims, raising and withdrawing readmission alerts, and return those that still stand.
+
+    An alert is raised with the batch that reveals a return, while there is still time to act, and a late claim may
+    change or withdraw it. ``both_seen_at`` is the earliest that the two stays could have been known.
+    """
     stays = replay_feeds(spark, source, target, raise_alerts, [_STAY_DATES], deliveries).table(ALERT_STAYS)
     return stays.where("is_30d_readmit").select(*READMISSION_KEY, *_ALERT)
 
@@ -169,7 +173,10 @@ def stream_readmission_alerts(
 def stream_monthly_trend(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Stream the hospital claims and keep the monthly figures current, restating months as late claims arrive."""
+    """Stream the hospital claims and keep the monthly figures current, restating months as late claims arrive.
+
+    After every batch the dashboard's monthly snapshot equals ``monthly_trend`` over all claims so far.
+    """
     warehouse = replay_feeds(spark, source, target, keep_monthly_trend, [_STAY_DATES], deliveries)
     return warehouse.table(MONTHLY_COUNTS).select("*", readmit_rate())
 
@@ -177,5 +184,9 @@ def stream_monthly_trend(
 def stream_followup_match(
     spark: SparkSession, source: str, target: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Stream discharges and physician claims, and keep the list of who was and wasn't seen within a week."""
+    """Stream discharges and physician claims, and keep the list of who was and wasn't seen within a week.
+
+    One row per person and day of discharge. A visit counts if it takes place on days 1 to 7 and its claim is loaded by
+    day 120, whether that is before or after the hospital's claim.
+    """
     return replay_feeds(spark, source, target, keep_follow_ups, [_DISCHARGES, _VISITS], deliveries).table(FOLLOW_UPS)

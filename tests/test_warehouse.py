@@ -53,7 +53,8 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch
     warehouse.save("marts.latest", spark.range(50_000).selectExpr("id", "0 AS batch"))
     (large,) = warehouse.files("marts.latest").folders
     for number in (1, 2, 3):
-        written = warehouse.write("marts.latest", spark.range(number, number + 2).selectExpr("id", f"{number} AS batch"))
+        batch = spark.range(number, number + 2).selectExpr("id", f"{number} AS batch")
+        written = warehouse.write("marts.latest", batch)
         warehouse.publish({"marts.latest": warehouse.upserted("marts.latest", written, ["id"])})
 
     assert warehouse.files("marts.latest").folders[:-1] == [large]
