@@ -1,6 +1,5 @@
 """A stored model of each stay's chance of a 30-day readmission."""
 
-from collections.abc import Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, READMISSION_KEY, condition_count, eligible, link_stays
 from bounceback.models.staging import CONDITION_FLAGS
-from bounceback.operators.joins import salted_join
+from bounceback.operators.joins import HotKeys, salted_join
 from bounceback.plans.layout import with_prior_use
 from bounceback.sources.scratch import stored
 from bounceback.sources.warehouse import Warehouse
@@ -42,7 +41,7 @@ _PRIOR_VARIANCE = 0.05
 _HASHED_FEATURES = 1 << 15
 
 
-def examples(stays: DataFrame, summaries: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
+def examples(stays: DataFrame, summaries: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each eligible stay with its label and with features from before its discharge only.
 
     These come from the stay itself, the person's earlier stays, and their summary of the year before the admission.

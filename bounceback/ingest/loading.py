@@ -18,7 +18,6 @@ from bounceback.operators.keyed import union_all
 from bounceback.session import side_by_side
 from bounceback.sources.landing import Landing, folder_name, in_folders, open_landing
 from bounceback.sources.schemas import CARRIER, DRUG, FILE_SCHEMAS, INPATIENT, RAW_TABLES, SUMMARY_TABLES, TABLE_SCHEMAS
-from bounceback.sources.scratch import stored
 from bounceback.sources.warehouse import WRITE, TableFiles, Warehouse
 
 # The names that a load uses beside a table's own columns.
@@ -69,7 +68,7 @@ def _write_table(warehouse: Warehouse, table: RawTable, parsed: DataFrame, files
 
 def write_raw_tables(warehouse: Warehouse, landing: Landing, tables: Sequence[RawTable]) -> dict[str, TableFiles]:
     """Load the tables' files by header name, and return what is ready to be published."""
-    landing = replace(landing, headers=stored(landing.headers))
+    landing = landing.with_stored_headers()
     parsed = parse_lines(landing, {table.folder: table.schema for table in tables})
     written = side_by_side(
         warehouse.spark, lambda table: _write_table(warehouse, table, parsed, landing.headers), tables
@@ -122,7 +121,7 @@ def load_rejected_lines(spark: SparkSession, source: str, target: str | None = N
 
     This is a dry run: no raw table changes.
     """
-    lines = rejected_lines(parse_lines(open_landing(spark, source, RAW_TABLES), FILE_SCHEMAS))
+    lines = rejected_lines(parse_lines(open_landing(spark, source, RAW_TABLES).with_stored_headers(), FILE_SCHEMAS))
     return Warehouse(spark, target).save("audit.rejected_lines", lines.select(folder_name().alias("raw_table"), "*"))
 
 

@@ -1,7 +1,5 @@
 """Measures by hospital: observed against expected readmissions, and where patients are transferred."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from bounceback.functions.rates import percent, stay_counts, summed
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, eligible, is_readmission, link_stays
 from bounceback.operators.graph import connected_components
-from bounceback.operators.joins import salted_join
+from bounceback.operators.joins import HotKeys, salted_join
 from bounceback.operators.ordered import Ahead
 from bounceback.sources.scratch import stored
 
@@ -22,7 +20,7 @@ def _link_hospitals(stays: DataFrame, **following: Ahead) -> DataFrame:
     return link_stays(stays, keep=["provider_id"], next_provider_id=Ahead("provider_id"), **following)
 
 
-def scorecard(stays: DataFrame, members: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
+def scorecard(stays: DataFrame, members: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each hospital's readmissions, and those expected from the rates of its stays' case groups and burden bands."""
     burden = members.select(PERSON, burden_band("chronic_condition_count").alias("burden"))
     counts = ("admissions", "readmissions", "returned_elsewhere")

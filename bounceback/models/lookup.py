@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.models import marts, staging
-from bounceback.operators.joins import hot_keys
+from bounceback.operators.joins import HotKeys, hot_keys
 from bounceback.sources.schemas import INPATIENT
 from bounceback.sources.tables import InputTables
 
@@ -53,7 +53,7 @@ class Models:
         return self.mart(marts.READMISSIONS)
 
     @cached_property
-    def hot_people(self) -> list[str]:
+    def hot_people(self) -> HotKeys:
         """The ids with so many hospital claims that a join by person must spread them."""
         if marts.STAYS in self.tables.warehouse:
             return hot_keys(self.stays, marts.PERSON)

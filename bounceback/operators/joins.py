@@ -1,19 +1,23 @@
 """Joins that neither broadcast blindly nor pile a frequent key into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from bounceback.functions.literals import nested_literal
 from bounceback.session import shuffle_partitions
 
 # The sides that get broadcast hold a few ids or codes per row, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
 
-# A key with this many rows is worth spreading. Any key beyond the most frequent thousand holds under 0.1% of the rows.
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 1_000
-SALTS_PER_PARTITION = 4
+# Fewer rows of one key than this are never worth spreading. More are cut into pieces, of which a task gets this many.
+MIN_HOT_ROWS = 5_000
+PIECES_PER_PARTITION = 16
+
+# The frequent values of a key, each with the number of pieces into which its rows are cut.
+type HotKeys = Mapping[str, int]
 
 
 def is_small(side: DataFrame) -> bool:
@@ -34,14 +38,19 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return fetched
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[str]:
-    """The values of a column that ``salted_join`` should spread. They change how a join runs, never its result."""
-    frequent = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") >= min_rows)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The values of a text column that ``salted_join`` should spread. They change how a join runs, never its result.
+
+    A value is hot if it has more rows than an average partition. So there are fewer of them than partitions.
+    """
+    average = rows.count() / shuffle_partitions(rows.sparkSession)
+    counts = rows.where(F.isnotnull(key)).groupBy(key).count()
+    frequent = counts.where(F.col("count") > max(average, MIN_HOT_ROWS)).collect()
+    return {value: ceil(PIECES_PER_PARTITION * count / average) for value, count in frequent}
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, hot: Sequence[str], spread_by: str
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, hot: HotKeys | None, spread_by: str
 ) -> DataFrame:
     """An inner or left-sided join in which the ``hot`` values of the first join column are spread over all tasks.
 
@@ -51,8 +60,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    spread = F.when(F.col(on[0]).isin(*hot), salts).otherwise(1)
+    spread = F.coalesce(nested_literal(hot, "map<string, int>")[F.col(on[0])], F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), spread))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -1,13 +1,11 @@
 """Parts of the warehouse for other readers: each insurer's own rows, and a sample for development."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, READMISSION_KEY
-from bounceback.operators.joins import broadcast_if_small, salted_join
+from bounceback.operators.joins import HotKeys, broadcast_if_small, salted_join
 from bounceback.operators.keyed import union_all
 from bounceback.sources.schemas import FEEDS, RAW_TABLES, SUMMARY_TABLES
 from bounceback.sources.tables import InputTables
@@ -23,7 +21,7 @@ def _tenant_folder() -> Column:
     return F.concat_ws("-", readable, F.left(F.sha2("tenant", 256), F.lit(32)))
 
 
-def tenant_rows(readmissions: DataFrame, members: DataFrame, plans: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
+def tenant_rows(readmissions: DataFrame, members: DataFrame, plans: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each readmission row once for every tenant with a plan in the member's state, and that tenant's ``extract``."""
     grants = plans.select("tenant", "state_cd").dropna().distinct().withColumn("extract", _tenant_folder())
     states = members.select(PERSON, "state_cd")

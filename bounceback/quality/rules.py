@@ -1,6 +1,6 @@
 """Checks on what the rows say: accepted raw values, referential integrity and the consistency of stays."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from bounceback.functions.rates import MONEY_TOTAL, money_or_zero, summed
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, READMISSION_WINDOW_DAYS, collapse_segments, link_stays
 from bounceback.models.staging import HAS_BOTH_IDS
-from bounceback.operators.joins import salted_join
+from bounceback.operators.joins import HotKeys, salted_join
 from bounceback.operators.keyed import union_all
 from bounceback.sources.schemas import CONDITION_COLUMNS, COVERAGE_COLUMNS, INPATIENT
 from bounceback.sources.tables import InputTables
@@ -50,7 +50,7 @@ def unaccepted_values(raw_by_year: Mapping[int, DataFrame]) -> DataFrame:
     )
 
 
-def stays_without_member(stays: DataFrame, members: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
+def stays_without_member(stays: DataFrame, members: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The stays whose person isn't in the member dimension."""
     orphans = salted_join(stays, members.select(PERSON), [PERSON], "left_anti", hot=hot, spread_by="claim_id")
     return orphans.select(PERSON, "claim_id", "admission_date", "total_claim_payment")

@@ -6,10 +6,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# No web page, and less overhead per query: a build or a stream runs hundreds of short ones.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.icu.caseMappings.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session for this library. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("bounceback").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("bounceback").config(map=_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -4,18 +4,22 @@ Files lie in a landing folder as ``<raw table>/<file name>``, plain or gzipped,
 archive table. Both forms give the loader the same thing: each file's header, and its other lines.
 """
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from bounceback.sources import filesystem
 from bounceback.sources.scratch import stored
 from bounceback.sources.tables import InputTables
 
+ARCHIVE = "landed_lines"
+
 _MIN_SPLIT_BYTES = 16 << 20
+_NOT_BLANK = r"[^\x00- ]"
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def folder_name() -> Column:
@@ -33,69 +37,85 @@ def in_folders(folders: Sequence[str] | None) -> Column:
 
 @dataclass(frozen=True)
 class Landing:
-    """The first line of each file, and the other lines that aren't empty, as ``file_path`` and ``line_text``.
-
-    In ``body``, ``line_id`` tells the equal lines of a file apart.
-    """
+    """The first line of each file, and the other lines that aren't empty, as ``file_path`` and ``line_text``."""
 
     headers: DataFrame
     body: DataFrame
 
+    def with_stored_headers(self) -> "Landing":
+        """The same files with their headers found once, since that takes a pass over the lines."""
+        return Landing(stored(self.headers), self.body)
+
     def under_header(self, names: Sequence[str]) -> "Landing":
         """The same files with the given names in place of their first lines, whether they have one or not."""
         files = self.headers.select("file_path").union(self.body.select("file_path")).distinct()
         return Landing(files.withColumn("line_text", F.lit(",".join(names))), self.body)
 
 
-def _split_off_headers(lines: DataFrame, is_header: Column) -> Landing:
-    body = lines.where(~is_header & (F.col("line_text") != ""))
-    headers = lines.where(is_header).select("file_path", "line_text")
-    return Landing(headers, body.select("file_path", "line_id", "line_text"))
+def is_archived(spark: SparkSession, source: str) -> bool:
+    """Whether a source keeps its landed files in the archive table, and not as CSV files."""
+    return filesystem.exists(spark, f"{source}/{ARCHIVE}.parquet")
 
 
-def from_archive(lines: DataFrame) -> Landing:
-    """The files in a table of ``file_path``, ``line_no`` (from 1) and ``line_text``."""
-    return _split_off_headers(lines.withColumnRenamed("line_no", "line_id"), F.col("line_id") == 1)
+def archived_lines(spark: SparkSession, source: str, folders: Sequence[str] | None) -> DataFrame:
+    """The archive's lines of the given folders: ``file_path``, ``line_no`` (from 1) and ``line_text``."""
+    return InputTables(spark, source)[ARCHIVE].where(in_folders(folders))
 
 
-def scan_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all files under a folder, as a batch or a stream, with paths relative to that folder."""
-    depth = sum(1 for part in filesystem.qualified(spark, folder).split("/") if part)
-    relative = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")
-    return reader.text(folder, recursiveFileLookup=True).select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        F.col("value").alias("line_text"),
-    )
+def from_archive(spark: SparkSession, source: str, folders: Sequence[str] | None) -> Landing:
+    """The files in a source's archive table."""
+    lines = archived_lines(spark, source, folders)
+    body = lines.where("line_no != 1 AND line_text != ''")
+    if filesystem.size(spark, f"{source}/{ARCHIVE}.parquet") < _MIN_SPLIT_BYTES * spark.sparkContext.defaultParallelism:
+        # Too few splits to keep all cores busy, and parsing a line costs far more than shuffling it.
+        body = body.repartition("file_path", "line_no")
+    return Landing(lines.where("line_no = 1").drop("line_no"), body.drop("line_no"))
 
 
-def from_scan(lines: DataFrame) -> Landing:
-    """The files in a batch of ``scan_lines``.
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """``file_path``: where the file at ``uri`` lies within a folder. A filter on it lets a scan skip whole files."""
+    depth = filesystem.qualified(spark, folder).rstrip("/").count("/") + 1
+    uri = F.col("uri")
+    encoded = F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(encoded).alias("file_path")
 
-    Text has no line numbers, so the lines are numbered as they are read and stored once. That fixes which line is a
-    file's first, and lets many tasks parse a gzipped file that only one could unpack.
-    """
-    numbered = stored(lines.withColumn("line_id", F.monotonically_increasing_id()))
-    firsts = numbered.where("in_first_block").groupBy("file_path").agg(F.min("line_id").alias("line_id"))
-    marks = stored(firsts.select("line_id", F.lit(True).alias("is_header")))
-    return _split_off_headers(numbered.join(marks, "line_id", "left"), F.isnotnull("is_header"))
 
+def _literal(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
-def _archive_path(source: str) -> str:
-    return f"{source}/landed_lines.parquet"
 
+def from_files(spark: SparkSession, landing_folder: str, paths: Sequence[str]) -> Landing:
+    """The CSV files at or under the given full paths, which lie in a landing folder. Blank lines count as empty.
 
-def is_archived(spark: SparkSession, source: str) -> bool:
-    """Whether a source keeps its landed files in the archive table ``landed_lines``, and not as CSV files."""
-    return filesystem.exists(spark, _archive_path(source))
+    Spark's CSV reader is told of a separator that no line can hold, so it merely drops each file's header. Many tasks
+    share a plain file. A gzipped one is unpacked by one task, which hands its lines on to many for parsing.
+    """
+    patterns, columns = list(map(_literal, paths)), [_path_below(spark, landing_folder), "line_text"]
+    headers = (
+        spark.read.text(patterns, recursiveFileLookup=True)
+        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(_NOT_BLANK))
+        .selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS place")
+        .groupBy("uri")
+        .agg(F.min_by("value", "place").alias("line_text"))
+    )
+    scan = spark.read.csv(patterns, "line_text string", sep="\n", quote="", header=True, recursiveFileLookup=True)
+    lines, is_packed = scan.selectExpr("_metadata.file_path AS uri", "line_text"), F.col("uri").endswith(".gz")
+    body = lines.where(~is_packed).union(lines.where(is_packed).hint("rebalance"))
+    return Landing(headers.select(columns), body.select(columns))
+
+
+def watch_files(spark: SparkSession, landing_folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the full ``path`` of each file that appears in a landing folder. No file's content is read."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    return reader.load(landing_folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).select("path")
 
 
 def open_landing(spark: SparkSession, source: str, folders: Sequence[str] | None = None) -> Landing:
     """A source's files in the given folders or all: from its archive table if it has one, else its CSV files."""
-    if not is_archived(spark, source):
-        return from_scan(scan_lines(spark, spark.read, source).where(in_folders(folders)))
-    landing = from_archive(InputTables(spark, source)["landed_lines"].where(in_folders(folders)))
-    if filesystem.size(spark, _archive_path(source)) < _MIN_SPLIT_BYTES * spark.sparkContext.defaultParallelism:
-        # Too few splits to keep all cores busy, and parsing a line costs far more than shuffling it.
-        return replace(landing, body=landing.body.repartition("file_path", "line_id"))
-    return landing
+    if is_archived(spark, source):
+        return from_archive(spark, source, folders)
+    if not filesystem.exists(spark, source):
+        raise FileNotFoundError(f"there is no landing folder {source}")
+    paths = [source] if folders is None else [f"{source}/{folder}" for folder in folders]
+    return from_files(spark, source, [path for path in paths if filesystem.exists(spark, path)])

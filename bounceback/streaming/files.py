@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from bounceback.ingest.loading import declared_table, write_raw_tables
 from bounceback.operators.keyed import union_all
 from bounceback.plans.layout import claim_folders, total_amount
-from bounceback.sources.landing import folder_name, from_scan, in_folders, is_archived, open_landing, scan_lines
+from bounceback.sources.landing import archived_lines, folder_name, from_files, is_archived, watch_files
 from bounceback.sources.schemas import FEEDS
 from bounceback.sources.warehouse import TableFiles, Warehouse
 from bounceback.streaming.replay import DELIVERIES, cut_into_files, replay, whole_file
 from bounceback.streaming.runtime import StreamJob
 
+# A batch is a list of this many file names at most. Further files wait for the next one.
+FILES_PER_BATCH = 10_000
+
 _TABLES = tuple(feed.table for feed in FEEDS)
 
 
@@ -26,11 +29,11 @@ def ingest_files(warehouse: Warehouse, inbox: str) -> StreamJob:
     def append_files(batch: DataFrame, _: int) -> dict[str, TableFiles]:
         now = datetime.now(UTC).replace(tzinfo=None)
         tables = [declared_table(feed.table, now, **claim_folders(feed)) for feed in FEEDS]
-        written = write_raw_tables(warehouse, from_scan(batch), tables)
+        landing = from_files(warehouse.spark, inbox, [file.path for file in batch.collect()])
+        written = write_raw_tables(warehouse, landing, tables)
         return {name: warehouse.appended(name, files) for name, files in written.items()}
 
-    lines = scan_lines(warehouse.spark, warehouse.spark.readStream, inbox).where(in_folders(_TABLES))
-    return StreamJob("ingest_files", warehouse, lines, append_files)
+    return StreamJob("ingest_files", warehouse, watch_files(warehouse.spark, inbox, FILES_PER_BATCH), append_files)
 
 
 def stream_file_ingest(
@@ -46,7 +49,7 @@ def stream_file_ingest(
         replay(
             warehouse,
             lambda warehouse, inbox: ingest_files(warehouse, f"{inbox}/*"),
-            lambda: cut_into_files(open_landing(spark, source, _TABLES), deliveries),
+            lambda: cut_into_files(archived_lines(spark, source, _TABLES), deliveries),
         )
     else:
         ingest_files(warehouse, source).catch_up()

@@ -7,15 +7,14 @@ live deliveries to ``<target>/inbox``.
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.dates import wall_clock
 from bounceback.operators.joins import broadcast_if_small
 from bounceback.operators.keyed import union_all
 from bounceback.sources import filesystem
-from bounceback.sources.landing import Landing, folder_name
-from bounceback.sources.scratch import stored
+from bounceback.sources.landing import folder_name
 from bounceback.sources.tables import InputTables
 from bounceback.sources.warehouse import Warehouse
 from bounceback.streaming.runtime import FeedColumns, StreamJob
@@ -92,27 +91,24 @@ def replay_feeds(
     return warehouse
 
 
-def cut_into_files(landing: Landing, deliveries: int, lines_per_part: int = 100_000) -> DataFrameWriter:
-    """Landed files as CSV again, each whole in one delivery.
+def cut_into_files(archive: DataFrame, deliveries: int, lines_per_part: int = 100_000) -> DataFrameWriter:
+    """Archived lines as CSV files again, each whole in one delivery. Files that lack their header are left out.
 
     A file becomes a folder of parts that each begin with its header, so that no task has to write a large file alone.
     """
-    sizes = landing.body.groupBy("file_path").count()
-    parts = F.coalesce(F.ceil(F.col("count") / lines_per_part), F.lit(1))
-    files = stored(landing.headers.join(sizes, "file_path", "left").withColumn("parts", parts))
-    headers = files.selectExpr("file_path", "line_text", "explode(sequence(0, parts - 1)) AS part", "false AS in_body")
-    body = landing.body.join(broadcast_if_small(files.select("file_path", "parts")), "file_path").selectExpr(
-        "file_path", "line_text", "pmod(xxhash64(line_id), parts) AS part", "true AS in_body"
-    )
+    headers = archive.where("line_no = 1")
+    lines = archive.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
+    later_parts = lines.where("part != 0").select("file_path", "part").distinct()
+    with_header = lines.join(broadcast_if_small(headers.select("file_path")), "file_path", "left_semi")
     place = {
         "delivery": _delivery_name(F.pmod(F.hash("file_path"), F.lit(deliveries))),
         "table": folder_name(),
         "file": F.substr("file_path", F.length(folder_name()) + 2),
         "part": F.col("part"),
     }
-    lines = headers.union(body).withColumns(place).repartition("file_path", "part")
-    in_order = lines.sortWithinPartitions(*place, "in_body").select(*place, "line_text")
-    return in_order.write.format("text").partitionBy(*place)
+    parts = with_header.unionByName(later_parts.join(headers, "file_path")).repartition("file_path", "part")
+    in_order = parts.withColumns(place).sortWithinPartitions(*place, F.col("line_no") != 1, "line_no")
+    return in_order.select(*place, "line_text").write.format("text").partitionBy(*place)
 
 
 def whole_file(path: str) -> Column:

@@ -100,7 +100,8 @@ class _Maker(Random):
             ids, day = (self.person(), self.choice([*map(str, range(count)), *_ODD_TEXTS * 5])), self.day()
             rows += [self.claim(table, *ids, day) for _ in range(self.choice([1, 1, 1, 2, 3]))]
         sent_again = [row | {"loaded_at": self.choice(_LOADS)} for row in self.sample(rows, count // 10)]
-        return self.with_repeats(rows + sent_again)
+        billed_again = [row | {"clm_id": f"again {number}"} for number, row in enumerate(rows[::50] + rows[::100])]
+        return self.with_repeats(rows + sent_again) + billed_again
 
     def span(self) -> dict[str, Any]:
         start = self.day() - timedelta(self.choice([0, 0, 900]))

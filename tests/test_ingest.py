@@ -55,6 +55,12 @@ def test_files_load_by_name_and_bad_lines_go_to_quarantine(spark, landing, tmp_p
     assert_same_rows(quarantine, [(line, *reason) for line, reason in zip(_CLAIMS[4:], reasons, strict=True)])
 
 
+def test_a_mistyped_landing_folder_does_not_empty_the_tables(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        loading.raw_load(spark, str(tmp_path / "nowhere"), str(tmp_path))
+    assert Warehouse(spark, str(tmp_path)).is_new
+
+
 def test_files_split_over_many_tasks_give_the_same_as_their_archive(spark, sample, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4000")

@@ -116,13 +116,15 @@ def test_components_of_a_long_path_a_star_and_a_ring(spark):
 def test_salting_changes_no_join_result(spark, how):
     rows = frame(spark, "key string, day date, no int", [*_events(9, 300, 10), (None, None, None), ("hot", None, None)])
     lookup = frame(spark, "key string, value int", [("hot", 1), ("hot", 2), ("k1", 3), (None, 4)])
-    salted = joins.salted_join(rows, lookup, ["key"], how, hot=["hot", "k2"], spread_by="no")
+    salted = joins.salted_join(rows, lookup, ["key"], how, hot={"hot": 16, "k2": 3}, spread_by="no")
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
-def test_hot_keys_are_the_frequent_ones(spark):
-    rows = frame(spark, "key string, day date, no int", _events(9, 300, 10) + [(None, None, None)] * 100)
-    assert joins.hot_keys(rows, "key", min_rows=50) == ["hot"]
+def test_hot_keys_are_those_that_would_overfill_a_partition(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 0)
+    rows = frame(spark, "key string", [("hot",)] * 150 + [("warm",)] * 100 + [(None,)] * 150)
+    assert joins.hot_keys(rows, "key") == {"hot": 1.5 * joins.PIECES_PER_PARTITION}
+    assert joins.hot_keys(rows.limit(0), "key") == {}
 
 
 @pytest.mark.parametrize("limit", [0, 100])

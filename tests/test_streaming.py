@@ -12,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 
 from bounceback.models.marts import STAYS
 from bounceback.sources import warehouse as warehouse_module
+from bounceback.sources.landing import archived_lines, open_landing
 from bounceback.sources.scratch import SHARED_FOLDER_SETTING
 from bounceback.sources.warehouse import Warehouse
-from bounceback.streaming import claims, files, readmissions
+from bounceback.streaming import claims, files, readmissions, replay
 from tests.support import assert_same_rows, by_definition, claim, land, rows_of, write_table
 
 
@@ -133,7 +134,7 @@ def test_a_landing_folder_is_followed_without_piling_up_folders(site, monkeypatc
     monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 1)
     shared = Path(site.spark.conf.get(SHARED_FOLDER_SETTING))
     scratch = set(shared.iterdir())
-    for name in ("a", "b"):
+    for name in ("plain", "odd [1] {a,b} 50% *?"):
         land(site.inbox, f"carrier_claims/{name}.csv", ["clm_from_dt,clm_pmt_amt", "20080101,5", "made-up broken line"])
         report = files.stream_file_ingest(site.spark, str(site.inbox), str(site.target))
     assert rows_of(report) == [("carrier_claims", 2008, 2, 2, 10)]
@@ -142,6 +143,15 @@ def test_a_landing_folder_is_followed_without_piling_up_folders(site, monkeypatc
     assert set(shared.iterdir()) == scratch
 
 
+def test_an_archive_restored_in_parts_has_each_line_once(spark, sample, tmp_path):
+    folders = ["carrier_claims"]
+    replay.cut_into_files(archived_lines(spark, sample, folders), 2, lines_per_part=25).save(str(tmp_path / "files"))
+    archived, restored = open_landing(spark, sample, folders), open_landing(spark, str(tmp_path / "files"))
+    assert restored.headers.count() > archived.headers.count()
+    assert set(rows_of(restored.headers.select("line_text"))) == set(rows_of(archived.headers.select("line_text")))
+    assert_same_rows(restored.body.select("line_text"), archived.body.select("line_text"))
+
+
 def test_a_stream_refuses_to_start_over_without_its_checkpoint(site):
     Warehouse(site.spark, str(site.target)).publish({}, {"stream/drop_repeats": 4})
     site.deliver([claim("a", "1", 20080101, None)])
