@@ -86,15 +86,23 @@ def score(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def readmission_risk_model(
-    spark: SparkSession, source: str, target: str | None = None, score_from: date = date(2010, 1, 1)
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    score_from: date = date(2010, 1, 1),
+    retrain: bool = True,
 ) -> DataFrame:
     """Train and store a readmission model on the stays admitted before ``score_from``, and score the others with it.
 
     One row per later eligible stay, with its ``risk`` and what really happened. The model is a logistic regression on
-    what is known at discharge, so that follow-up calls can go to the riskiest first.
+    what is known at discharge, so that follow-up calls can go to the riskiest first. Without ``retrain``, the target's
+    stored model is used as it is.
     """
     models, warehouse = Models(spark, source), Warehouse(spark, target)
+    if not retrain and not warehouse.note(MODEL_NOTE):
+        raise LookupError(f"{warehouse.root} has no trained model")
     rows = stored(examples(models.stays, models.summaries, models.hot_people))
     is_past = F.col("index_admission_date") < score_from
-    train(warehouse, rows.where(is_past))
+    if retrain:
+        train(warehouse, rows.where(is_past))
     return score(warehouse, rows.where(~is_past)).select(*READMISSION_KEY, "is_30d_readmit", "risk")

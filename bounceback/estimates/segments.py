@@ -1,16 +1,19 @@
 """Segments of members for care management, by k-means over age, disease burden and hospital use."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON
+from bounceback.session import side_by_side
 from bounceback.sources.scratch import stored
 
-_FEATURES = ("double(age_at_2010)", "double(chronic_condition_count)", "log1p(stays)")
-_MAX_STEPS = 300
+_FEATURES = ("age_at_2010", "chronic_condition_count", "log1p(stays)")
+_POINTS_PER_TASK = 100_000
 
 
 def member_profiles(members: DataFrame, stays: DataFrame) -> DataFrame:
@@ -20,61 +23,48 @@ def member_profiles(members: DataFrame, stays: DataFrame) -> DataFrame:
     return aged.join(counts, PERSON, "left").fillna({"stays": 0})
 
 
-def best_centres(profiles: DataFrame, segments: int, starts: int) -> Row | None:
-    """The ``centres`` of the best of several k-means runs, and the ``scale`` that standardizes each feature.
+def standardized_features(profiles: DataFrame) -> list[Column]:
+    """The features with mean 0 and variance 1 over the profiles. One that is the same for all of them is 0."""
+    moments = profiles.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in _FEATURES)).first()
+    return [
+        (F.expr(name) - mean) / spread if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(_FEATURES, moments, strict=True)
+    ]
+
+
+def best_centres(profiles: DataFrame, features: Sequence[Column], segments: int, starts: int) -> list[list[float]]:
+    """The centres of the best of several k-means runs, in order. One run alone is easily caught by an outlier.
 
-    All three features are small whole numbers, so any population reduces to some thousands of weighted points, on
-    which k-means gives exactly what it would on the members. The runs start from different seeds and are spread over
-    tasks; a single run is easily caught by an outlier such as the house account.
+    Members with equal features become one weighted point, so the iterations cost about the same for any population.
+    The points are laid out by their values alone, which makes the seeded runs repeatable on any cluster.
     """
+    points = stored(profiles.groupBy(F.array(*features).alias("point")).count())
+    size = points.count()
+    if not size:
+        return [[0.0] * len(features)]
+    laid_out = points.repartition(size // _POINTS_PER_TASK + 1, "point").sortWithinPartitions("point")
+    examples = laid_out.select(array_to_vector("point").alias("features"), "count")
+
+    def fit(seed: int) -> KMeansModel:
+        # Only the row solver copes with fewer distinct points than segments.
+        return KMeans(k=segments, weightCol="count", seed=seed, maxIter=200, tol=1e-6, solver="row").fit(examples)
+
+    runs = side_by_side(profiles.sparkSession, fit, range(starts))
+    best = min(runs.values(), key=lambda run: run.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
 
-    def run_once(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
-        start = key[0].as_py()
-        points, weights = np.array(cells["point"].to_pylist()), cells["count"].to_numpy()
-        order = np.lexsort(points.T)
-        points, weights = points[order], weights[order] / weights.sum()
-        scale = np.where(np.ptp(points, axis=0) > 0, np.sqrt(weights @ (points - weights @ points) ** 2), 1.0)
-
-        def distances(centres: np.ndarray) -> np.ndarray:
-            return (((points[:, None] - centres) / scale) ** 2).sum(axis=2)
-
-        generator, centres, pull = np.random.default_rng(start), points[:0], weights
-        while len(centres) < min(segments, len(points)):
-            centres = np.vstack([centres, generator.choice(points, p=pull / pull.sum())])
-            pull = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_STEPS):
-            shares = (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-            shares = shares[shares.any(axis=1)]
-            previous, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
-        spread = weights @ distances(centres).min(axis=1)
-        fit = {"spread": spread, "start": start, "centres": sorted(centres.tolist()), "scale": scale}
-        return pa.Table.from_pylist([fit])
-
-    return (
-        profiles.groupBy(F.expr(f"array({', '.join(_FEATURES)}) AS point"))
-        .count()
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
-        .groupBy("start")
-        .applyInArrow(run_once, "spread double, start long, centres array<array<double>>, scale array<double>")
-        .orderBy("spread", "start")
-        .first()
-    )
-
-
-def nearest_centre(fit: Row) -> Column:
+def nearest_centre(features: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
     """The number of the centre nearest to a profile."""
 
-    def distance(centre: list[float]) -> Column:
-        steps = [(F.expr(value) - at) / scale for value, at, scale in zip(_FEATURES, centre, fit.scale, strict=True)]
-        return sum(step * step for step in steps)
+    def distance(centre: Sequence[float]) -> Column:
+        return sum((feature - at) ** 2 for feature, at in zip(features, centre, strict=True))
 
-    distances = F.array(*map(distance, fit.centres))
+    distances = F.array(*map(distance, centres))
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
-def member_segments(spark: SparkSession, source: str, segments: int = 6, starts: int = 16) -> DataFrame:
+def member_segments(spark: SparkSession, source: str, segments: int = 6, starts: int = 4) -> DataFrame:
     """Cluster members by age, disease burden and hospital use. Segments are numbered by the age of their centres.
 
     One row per member of known age. The method is k-means over the standardized age, number of chronic conditions and
@@ -82,5 +72,6 @@ def member_segments(spark: SparkSession, source: str, segments: int = 6, starts:
     """
     models = Models(spark, source)
     profiles = stored(member_profiles(models.members, models.stays))
-    fit = best_centres(profiles, segments, starts)
-    return profiles.withColumn("segment_no", nearest_centre(fit) if fit else F.lit(0))
+    features = standardized_features(profiles)
+    centres = best_centres(profiles, features, segments, starts)
+    return profiles.withColumn("segment_no", nearest_centre(features, centres))

@@ -18,6 +18,7 @@ from bounceback.sources.schemas import CARRIER, CONDITION_COLUMNS, INPATIENT, OU
 from bounceback.sources.tables import InputTables
 from bounceback.sources.warehouse import Warehouse
 
+CONDITIONS = "intermediate.conditions_from_claims"
 DIAGNOSIS_FEEDS = (INPATIENT, OUTPATIENT, CARRIER)
 
 # A condition counts if it shows on this many days of hospital claims, or of other claims, in two calendar years.
@@ -143,7 +144,7 @@ def conditions_from_claims(spark: SparkSession, source: str, target: str | None
     """
     tables = InputTables(spark, source)
     conditions = derive_conditions(tables.feeds(*DIAGNOSIS_FEEDS), tables["code_lists"])
-    return Warehouse(spark, target).save("intermediate.conditions_from_claims", conditions)
+    return Warehouse(spark, target).save(CONDITIONS, conditions)
 
 
 def condition_flag_agreement(spark: SparkSession, source: str) -> DataFrame:
@@ -153,5 +154,8 @@ def condition_flag_agreement(spark: SparkSession, source: str) -> DataFrame:
     it. ``confirmed_pct`` is the share of the flagged whom claims bear out, and says how far to trust a cohort.
     """
     models = Models(spark, source)
-    conditions = derive_conditions(models.tables.feeds(*DIAGNOSIS_FEEDS), models.tables["code_lists"])
+    if CONDITIONS in models.tables.warehouse:
+        conditions = models.tables.warehouse.table(CONDITIONS)
+    else:
+        conditions = derive_conditions(models.tables.feeds(*DIAGNOSIS_FEEDS), models.tables["code_lists"])
     return flag_agreement(models.summaries, conditions)

@@ -18,8 +18,11 @@ class Models:
 
     def mart(self, name: str) -> DataFrame:
         """A mart by its name in a warehouse."""
-        if name in self.tables.warehouse:
-            return self.tables.warehouse.table(name)
+        warehouse = self.tables.warehouse
+        if name in warehouse:
+            return warehouse.table(name)
+        if name == marts.MEMBERS and marts.CURRENT_MEMBERS in warehouse:
+            return warehouse.table(marts.CURRENT_MEMBERS).drop("source_year", "first_year")
         derivations = {
             marts.MEMBERS: lambda: marts.latest_members(self.summaries),
             marts.STAYS: lambda: marts.collapse_segments(self.claims),

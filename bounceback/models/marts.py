@@ -11,6 +11,9 @@ from bounceback.operators.ordered import Ahead, look_ahead
 
 MEMBERS, STAYS, READMISSIONS = "marts.dim_beneficiary", "marts.fct_admission", "marts.fct_readmission_30d"
 
+# The member dimension where it is kept by upserts, with the years that these need beside its columns.
+CURRENT_MEMBERS = "marts.dim_beneficiary_incremental"
+
 PERSON = "beneficiary_id"
 STAY_KEY = (PERSON, "claim_id")
 READMISSION_KEY = (PERSON, "index_claim_id")

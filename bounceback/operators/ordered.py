@@ -4,7 +4,8 @@ from collections.abc import Mapping
 from math import ceil, log10
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from bounceback.session import shuffle_partitions
 
@@ -27,7 +28,7 @@ def _with_stretches(rows: DataFrame, day: str, tie_break: str) -> tuple[DataFram
     digits = ceil(log10(shuffle_partitions(rows.sparkSession) / _DAYS))
     if digits <= 0:
         return rows, [day]
-    return rows.selectExpr("*", f"left({tie_break}, {digits}) AS _part_of_day"), [day, "_part_of_day"]
+    return rows.withColumn("_part_of_day", F.substring(tie_break, 1, digits)), [day, "_part_of_day"]
 
 
 def look_ahead(rows: DataFrame, key: str, day: str, tie_break: str, wanted: Mapping[str, Ahead]) -> DataFrame:
@@ -41,17 +42,20 @@ def look_ahead(rows: DataFrame, key: str, day: str, tie_break: str, wanted: Mapp
     """
     depth = max(ahead.steps for ahead in wanted.values())
     cut, stretch = _with_stretches(rows, day, tie_break)
-    inner = {f"_inner_{no}": f"if(_opens OR _closes, NULL, {part})" for no, part in enumerate(stretch)}
-    within = f"OVER (PARTITION BY {key}, {', '.join(stretch)} ORDER BY {tie_break})"
-    across = f"OVER (PARTITION BY {key}, {', '.join(inner)} ORDER BY {day}, {tie_break})"
-    leads = {name: f"lead({ahead.column}, {ahead.steps})" for name, ahead in wanted.items()}
-    return (
-        cut.selectExpr(
-            "*",
-            f"lag({day}, {depth}) {within} IS NULL AS _opens",
-            f"lead({day}, {depth}) {within} IS NULL AS _closes",
-            *(f"{lead} {within} AS _{name}" for name, lead in leads.items()),
-        )
-        .selectExpr("*", *(f"{expression} AS {name}" for name, expression in inner.items()))
-        .selectExpr(*rows.columns, *(f"if(_closes, {leads[name]} {across}, _{name}) AS {name}" for name in leads))
+    within_stretch = Window.partitionBy(key, *stretch).orderBy(tie_break)
+    marked = cut.withColumns(
+        {
+            "_opens": F.lag(day, depth).over(within_stretch).isNull(),
+            "_closes": F.lead(day, depth).over(within_stretch).isNull(),
+            **{name: F.lead(*ahead).over(within_stretch) for name, ahead in wanted.items()},
+        }
     )
+
+    # These are null on the edges, which therefore share one window per key.
+    inner = {f"_inner_{part}": F.when(F.expr("NOT _opens AND NOT _closes"), F.col(part)) for part in stretch}
+    across_edges = Window.partitionBy(key, *inner).orderBy(day, tie_break)
+    completed = {
+        name: F.when(F.col("_closes"), F.lead(*ahead).over(across_edges)).otherwise(F.col(name))
+        for name, ahead in wanted.items()
+    }
+    return marked.withColumns(inner).withColumns(completed).selectExpr(*rows.columns, *wanted)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.dates import wall_clock
 from bounceback.models import marts
-from bounceback.models.marts import PERSON, READMISSION_KEY, READMISSIONS, STAY_KEY, STAYS
+from bounceback.models.marts import CURRENT_MEMBERS, PERSON, READMISSION_KEY, READMISSIONS, STAY_KEY, STAYS
 from bounceback.models.staging import SEGMENT_KEY, SUMMARY_VALUES, latest_deliveries, stage_claims, stage_summaries
 from bounceback.operators.joins import collect_bounded, rows_sharing
 from bounceback.operators.keyed import union_all, with_keys_of
@@ -22,8 +22,7 @@ from bounceback.sources.schemas import INPATIENT, SUMMARY_TABLES
 from bounceback.sources.tables import InputTables
 from bounceback.sources.warehouse import TableFiles, Warehouse
 
-CURRENT_SEGMENTS, CURRENT_MEMBERS = "staging.current_claim_segments", "marts.dim_beneficiary_incremental"
-MART_CHANGES = "audit.readmission_changes"
+CURRENT_SEGMENTS, MART_CHANGES = "staging.current_claim_segments", "audit.readmission_changes"
 
 _LOADS_THROUGH = "loads through "
 

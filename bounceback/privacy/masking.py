@@ -1,5 +1,7 @@
 """Tables that analysts can link without learning who anyone is, and a measure of how well that holds."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ from bounceback.operators.keyed import union_all
 from bounceback.sources.scratch import stored
 from bounceback.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MASKED_MEMBERS, MASKED_STAYS, TOKEN_MAP = "masked.dim_beneficiary", "masked.fct_admission", "restricted.member_tokens"
+EXAMPLE_SALT = "example-salt:"
 
 # A group of fewer people than this is too small to publish, and earlier birth years single out the very old.
 MIN_GROUP_SIZE = 11
@@ -84,13 +89,15 @@ def group_sizes(members: DataFrame) -> DataFrame:
 
 
 def masked_beneficiaries(
-    spark: SparkSession, source: str, target: str | None = None, salt: str = "example-salt:"
+    spark: SparkSession, source: str, target: str | None = None, salt: str = EXAMPLE_SALT
 ) -> DataFrame:
     """Publish a masked member dimension and stay table, and return each masked member with their number of stays.
 
     The map from tokens to ids goes to the folder ``restricted``, for authorized readers only. The salt is stored
     nowhere. Its default is an example: real data needs a secret one.
     """
+    if target and salt == EXAMPLE_SALT:
+        log.warning("the tokens in %s use the example salt, so anyone who knows an id can find its rows", target)
     models, warehouse = Models(spark, source), Warehouse(spark, target)
     tables = {
         MASKED_MEMBERS: mask_members(models.members, salt),

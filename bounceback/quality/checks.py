@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.literals import as_rows
@@ -81,8 +81,9 @@ MODEL_CHECKS = {
 REPORT_COLUMNS = "model string, check_kind string, column_names string, failures bigint, passed boolean"
 
 
-def _as_text(columns: Sequence[str], width: int) -> list[str]:
-    return [f"string({column})" for column in (*columns, *["NULL"] * (width - len(columns)))]
+def _as_text(columns: Sequence[str], width: int) -> list[Column]:
+    """Columns as strings, padded with nulls, so that the keys of different checks fit into the same columns."""
+    return [F.expr(f"string({column})") for column in (*columns, *["NULL"] * (width - len(columns)))]
 
 
 def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -93,12 +94,12 @@ def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFram
     counted = [*checks, Check("all_rows", (), "true")]
     width = max(len(check.group_by) for check in counted)
     keys = [f"key_{number}" for number in range(width)]
-    entries = ", ".join(
-        ", ".join([f"if({check.suspect}, {number}, NULL)", *_as_text(check.group_by, width)])
+    entries = [
+        (F.when(F.expr(check.suspect), number), *_as_text(check.group_by, width))
         for number, check in enumerate(counted)
-    )
+    ]
     groups = (
-        rows.selectExpr(f"stack({len(counted)}, {entries}) AS ({', '.join(['check_no', *keys])})")
+        rows.select(as_rows(["check_no", *keys], entries))
         .where("check_no IS NOT NULL")
         .groupBy("check_no", *keys)
         .agg(F.count("*").alias("row_count"))
@@ -128,8 +129,8 @@ def repeated_keys(models: Mapping[str, DataFrame]) -> DataFrame:
 
     def keys_of(model: str, check: Check) -> DataFrame:
         repeats = failing_rows(models[model], check, f"count(DISTINCT {PERSON}) AS beneficiaries")
-        key = (f"{text} AS key_{number}" for number, text in enumerate(_as_text(check.group_by, 2), 1))
-        return repeats.selectExpr(f"'{model}' AS model", *key, "row_count", "beneficiaries")
+        key = (text.alias(f"key_{number}") for number, text in enumerate(_as_text(check.group_by, 2), 1))
+        return repeats.select(F.lit(model).alias("model"), *key, "row_count", "beneficiaries")
 
     return union_all(
         keys_of(model, check)

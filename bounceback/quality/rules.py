@@ -9,7 +9,7 @@ from bounceback.functions.dates import ymd_date_sql
 from bounceback.functions.literals import as_rows
 from bounceback.functions.rates import MONEY_TOTAL, money_or_zero, summed
 from bounceback.models.lookup import Models
-from bounceback.models.marts import PERSON, READMISSION_WINDOW_DAYS, collapse_segments, link_stays
+from bounceback.models.marts import PERSON, READMISSION_KEY, READMISSION_WINDOW_DAYS
 from bounceback.models.staging import HAS_BOTH_IDS
 from bounceback.operators.joins import HotKeys, salted_join
 from bounceback.operators.keyed import union_all
@@ -56,12 +56,16 @@ def stays_without_member(stays: DataFrame, members: DataFrame, hot: HotKeys | No
     return orphans.select(PERSON, "claim_id", "admission_date", "total_claim_payment")
 
 
-def broken_rules(claims: DataFrame) -> DataFrame:
-    """One row for each stay of the staged claims and each rule that it breaks."""
-    stays = collapse_segments(claims, F.expr("bool_or(claim_thru_date < claim_from_date) AS has_reversed_segment"))
+def broken_rules(readmissions: DataFrame, claims: DataFrame) -> DataFrame:
+    """One row for each linked stay and each rule that it, or one of its staged segments, breaks."""
+    with_reversed_segment = (
+        claims.where("claim_thru_date < claim_from_date AND admission_date IS NOT NULL")
+        .selectExpr(PERSON, "claim_id AS index_claim_id", "true AS has_reversed_segment")
+        .distinct()
+    )
     verdicts = [(F.when(F.expr(broken), rule),) for rule, broken in BROKEN_STAY_RULES.items()]
     return (
-        link_stays(stays, keep=["has_reversed_segment"])
+        readmissions.join(with_reversed_segment, list(READMISSION_KEY), "left")
         .select(
             PERSON,
             F.col("index_claim_id").alias("claim_id"),
@@ -132,7 +136,8 @@ def admission_rule_violations(spark: SparkSession, source: str) -> DataFrame:
 
     One row per stay and broken rule. The marts keep such stays as they were billed, so this is where they show.
     """
-    return broken_rules(Models(spark, source).claims)
+    models = Models(spark, source)
+    return broken_rules(models.readmissions, models.claims)
 
 
 def rebilled_stays(spark: SparkSession, source: str) -> DataFrame:

@@ -59,6 +59,7 @@ def changed_links(parts: DataFrame, known: DataFrame | None) -> DataFrame:
     linked = link_stays(stays, keep=["first_seen_at", "was"], both_seen_at=Ahead("first_seen_at"))
     linked = linked.withColumn("both_seen_at", F.greatest("first_seen_at", "both_seen_at"))
     values = F.struct(*linked.drop(*READMISSION_KEY, "was").columns)
+    # In the first batch ``was`` is a bare null, and takes its type from a branch that is never chosen.
     typed = linked.withColumn("was", F.coalesce("was", F.when(F.lit(False), values)))
     return typed.where(~values.eqNullSafe(F.col("was")))
 

@@ -130,6 +130,12 @@ def test_segments_are_a_repeatable_fixed_point_of_k_means(spark, source):
     assert distances.min(axis=1).sum() <= 0.42 * (points**2).sum()
 
 
+def test_members_who_are_all_alike_share_one_segment(spark, tmp_path):
+    members = [{"desynpuf_id": person, "bene_birth_dt": 19400101} for person in "abc"]
+    result = segments.member_segments(spark, write_tables(tmp_path, beneficiary_2008=members))
+    assert rows_of(result.select("segment_no")) == [(0,)] * 3
+
+
 def test_the_stored_risk_model_ranks_held_out_stays(spark, larger_sample, tmp_path):
     scored = prediction.readmission_risk_model(spark, larger_sample, str(tmp_path)).toArrow()
     latest = "SELECT beneficiary_id, index_claim_id, is_30d_readmit FROM result WHERE year(index_admission_date) > 2009"
@@ -139,6 +145,13 @@ def test_the_stored_risk_model_ranks_held_out_stays(spark, larger_sample, tmp_pa
     assert area_under_curve >= 0.6
     assert risk.mean() == pytest.approx(readmitted.mean(), abs=0.03)
     assert (tmp_path / Warehouse(spark, str(tmp_path)).note(prediction.MODEL_NOTE)).is_dir()
+    assert_same_rows(prediction.readmission_risk_model(spark, larger_sample, str(tmp_path), retrain=False), scored)
+    assert len(list((tmp_path / prediction.MODEL_NOTE).iterdir())) == 1
+
+
+def test_scoring_alone_needs_a_stored_model(spark, awkward):
+    with pytest.raises(LookupError, match="no trained model"):
+        prediction.readmission_risk_model(spark, awkward, retrain=False)
 
 
 def test_every_odd_stay_gets_a_risk(spark, awkward):

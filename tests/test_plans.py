@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bounceback.measures.headline import headline_kpis
+from bounceback.models.lookup import Models
 from bounceback.models.marts import MEMBERS, READMISSIONS, STAYS
 from bounceback.models.staging import stg_beneficiaries, stg_inpatient_claims
 from bounceback.plans import build, dashboard, incremental, layout, rebuild
@@ -171,8 +172,13 @@ def test_the_order_and_repeats_of_yearly_files_do_not_matter(spark, awkward, tar
     incremental.dim_beneficiary_upsert(spark, awkward, target, years=(2010, 2009))
     members = incremental.dim_beneficiary_upsert(spark, awkward, target, years=(2009, 2008))
     assert_same_rows(members, by_definition(awkward, "dim_beneficiary_upsert"))
-    whole = Warehouse(spark, target).table(incremental.CURRENT_MEMBERS).drop("source_year", "first_year")
-    assert_same_rows(whole, by_definition(awkward, "dim_beneficiary"))
+    assert_same_rows(Models(spark, target).members, by_definition(awkward, "dim_beneficiary"))
+
+
+def test_snapshots_can_be_exported_from_a_warehouse_kept_by_batches_alone(spark, sample, target):
+    incremental.dim_beneficiary_upsert(spark, sample, target)
+    incremental.incremental_mart_refresh(spark, sample, target)
+    assert_same_rows(dashboard.export_snapshots(spark, target), by_definition(sample, "export_snapshots"))
 
 
 def test_reloading_one_type_and_year_leaves_the_other_folders(spark, target, tmp_path):

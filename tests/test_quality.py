@@ -2,7 +2,9 @@
 
 import pytest
 
-from bounceback.quality import checks
+from bounceback.models.lookup import Models
+from bounceback.models.marts import READMISSIONS, link_stays
+from bounceback.quality import checks, rules
 from bounceback.sources.warehouse import Warehouse
 from tests.support import claim, frame, rows_of, write_tables
 
@@ -40,3 +42,11 @@ def test_stored_failures_are_cleared_once_the_data_is_repaired(spark, tmp_path):
         source = write_tables(tmp_path / str(admitted), inpatient_claims=[claim("a", "1", admitted, None)])
         assert checks.quality_report(spark, source, target).where("NOT passed").count() == len(failing)
         assert rows_of(Warehouse(spark, target).table(undated).select("claim_id")) == failing
+
+
+def test_the_stay_rules_catch_a_mart_published_with_the_wrong_window(spark, tmp_path):
+    claims = [claim("a", "1", 20080101, 20080102), claim("a", "2", 20080301, None)]
+    source = write_tables(tmp_path, inpatient_claims=claims)
+    Warehouse(spark, source).save(READMISSIONS, link_stays(Models(spark, source).stays, window_days=90))
+    broken = rules.admission_rule_violations(spark, source)
+    assert rows_of(broken.select("claim_id", "rule_name")) == [("1", "readmit_outside_window")]
