@@ -95,7 +95,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bounceback").setLevel(logging.INFO)
     try:
-        return (run_stream if name in STREAMS else run_job)(start_session(), name, **options)
+        spark = start_session(settings={"spark.app.name": f"bounceback {name}"})
+        return (run_stream if name in STREAMS else run_job)(spark, name, **options)
     except PhaseFailed as failure:
         log.error("%s", failure)
         return FINDINGS

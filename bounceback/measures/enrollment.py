@@ -206,7 +206,7 @@ def dim_plan(
     """Replace the plan dimension: every health plan with the size, age and disease burden of its membership.
 
     A person counts for the one plan that is in force on ``as_of``, by the rule of ``plan_attribution``. The means are
-    over the members with a summary, and help to judge whether two plans' rates can be compared.
+    over the members with a summary, and show whether two plans' rates can be compared.
     """
     models = Models(spark, source)
     plans = describe_plans(models.tables["health_plans"], plan_spans(models.tables), models.members, as_of)

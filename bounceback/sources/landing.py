@@ -81,7 +81,8 @@ def _path_below(spark: SparkSession, folder: str) -> Column:
     return F.when(uri.contains("%"), decoded).otherwise(encoded).alias("file_path")
 
 
-def _literal(path: str) -> str:
+def _escaped(path: str) -> str:
+    """The glob pattern that matches just this path."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
@@ -91,7 +92,7 @@ def from_files(spark: SparkSession, landing_folder: str, paths: Sequence[str]) -
     Spark's CSV reader is told of a separator that no line can hold, so it merely drops each file's header. Many tasks
     share a plain file. A gzipped one is unpacked by one task, which hands its lines on to many for parsing.
     """
-    patterns, columns = list(map(_literal, paths)), [_path_below(spark, landing_folder), "line_text"]
+    patterns, columns = list(map(_escaped, paths)), [_path_below(spark, landing_folder), "line_text"]
     headers = (
         spark.read.text(patterns, recursiveFileLookup=True)
         .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(_NOT_BLANK))
@@ -115,7 +116,8 @@ def open_landing(spark: SparkSession, source: str, folders: Sequence[str] | None
     """A source's files in the given folders or all: from its archive table if it has one, else its CSV files."""
     if is_archived(spark, source):
         return from_archive(spark, source, folders)
-    if not filesystem.exists(spark, source):
-        raise FileNotFoundError(f"there is no landing folder {source}")
-    paths = [source] if folders is None else [f"{source}/{folder}" for folder in folders]
-    return from_files(spark, source, [path for path in paths if filesystem.exists(spark, path)])
+    expected = [source] if folders is None else [f"{source}/{folder}" for folder in folders]
+    found = [path for path in expected if filesystem.exists(spark, path)]
+    if not found:
+        raise FileNotFoundError(f"there is no folder of landed files at {' or '.join(expected)}")
+    return from_files(spark, source, found)

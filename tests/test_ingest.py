@@ -55,9 +55,10 @@ def test_files_load_by_name_and_bad_lines_go_to_quarantine(spark, landing, tmp_p
     assert_same_rows(quarantine, [(line, *reason) for line, reason in zip(_CLAIMS[4:], reasons, strict=True)])
 
 
-def test_a_mistyped_landing_folder_does_not_empty_the_tables(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="nowhere"):
-        loading.raw_load(spark, str(tmp_path / "nowhere"), str(tmp_path))
+@pytest.mark.parametrize("folder", ["nowhere", "."])
+def test_a_mistyped_landing_folder_does_not_empty_the_tables(spark, tmp_path, folder):
+    with pytest.raises(FileNotFoundError, match="no folder of landed files"):
+        loading.raw_load(spark, str(tmp_path / folder), str(tmp_path))
     assert Warehouse(spark, str(tmp_path)).is_new
 
 
