@@ -28,9 +28,13 @@ def ingest_files(warehouse: Warehouse, inbox: str) -> StreamJob:
 
     def append_files(batch: DataFrame, _: int) -> dict[str, TableFiles]:
         now = datetime.now(UTC).replace(tzinfo=None)
-        tables = [declared_table(feed.table, now, **claim_folders(feed)) for feed in FEEDS]
-        landing = from_files(warehouse.spark, inbox, [file.path for file in batch.collect()])
-        written = write_raw_tables(warehouse, landing, tables)
+        paths = [file.path for file in batch.collect()]
+        tables = [
+            declared_table(feed.table, now, **claim_folders(feed))
+            for feed in FEEDS
+            if f"raw.{feed.table}" not in warehouse or any(f"/{feed.table}/" in path for path in paths)
+        ]
+        written = write_raw_tables(warehouse, from_files(warehouse.spark, inbox, paths), tables)
         return {name: warehouse.appended(name, files) for name, files in written.items()}
 
     return StreamJob("ingest_files", warehouse, watch_files(warehouse.spark, inbox, FILES_PER_BATCH), append_files)

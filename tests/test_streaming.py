@@ -130,6 +130,15 @@ def test_landed_files_are_loaded_exactly_once(site):
     assert site.rows("rejected.carrier_claims", "file_path", "reason") == [("carrier_claims/a.csv", "malformed")]
 
 
+def test_a_batch_writes_nothing_for_feeds_without_new_files(site):
+    for name in ("carrier_claims/a.csv", "lab_results/a.csv", "carrier_claims/b.csv"):
+        land(site.inbox, name, ["clm_id", "1"])
+        site.run(files.ingest_files)
+    writes = [len(list(site.target.glob(f"raw/{table}/write=*"))) for table in ("carrier_claims", "inpatient_claims")]
+    assert writes == [2, 1]
+    assert site.rows("raw.carrier_claims", "clm_id") == [("1",)] * 2
+
+
 def test_a_landing_folder_is_followed_without_piling_up_folders(site, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 1)
     shared = Path(site.spark.conf.get(SHARED_FOLDER_SETTING))
