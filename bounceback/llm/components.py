@@ -19,7 +19,7 @@ def with_component(rows: DataFrame, column: str, components: DataFrame, name: st
 
 def merged(components: DataFrame, of_components: DataFrame) -> DataFrame:
     """The components that result when those of a first graph are the nodes of a second."""
-    return settled(with_component(components, "component", of_components, "component").unionByName(of_components))
+    return settled(of_components.unionByName(with_component(components, "component", of_components, "component")))
 
 
 def _flattened(parents: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@
    a document that can have none is done. Of equal texts, one stands for all.
 2. The others are indexed by segments, and probe the shortest lists that are sure to hold their smaller partners (see
    ``segments``).
-3. Each probe is verified against the smallest set of its list, which ties a family of near copies together with a few
-   links per member. It is then verified against all the rest of its list that isn't in its group by now. So no pair
-   that could join two groups is missed, and the pairs within a large group are never listed.
+3. A set is verified against pivots, the smallest sets of its lists, which ties a family of near copies together with a
+   few links per member. It is then verified against all the rest of its lists that isn't in its group by now. So no
+   pair that could join two groups is missed, and the pairs within a large group are never listed.
 """
 
 from fractions import Fraction
@@ -27,6 +27,9 @@ from bounceback.llm.texts import BYTES_PER_WORD, Texts, text_bytes, total_bytes
 
 _SIGNATURES_PER_SHINGLE = 3
 
+# A set is first verified against this many pivots. Its other candidates wait for the second step; none is dropped.
+_FIRST_PIVOTS = 6
+
 # What a probe and a posting, or two groups of them, must satisfy to be a candidate. The larger set does the probing.
 _MAY_LINK = "posting.rank <= probe.rank AND posting.size <= probe.reach AND probe.size <= posting.reach"
 
@@ -108,7 +111,9 @@ def _with_pivots(entries: DataFrame) -> DataFrame:
 def _pivot_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
     probes = entries.where("probing").select("doc_id", "size", "reach", "rank", "pivot").distinct().alias("probe")
     pairs = probes.join(sets.alias("posting"), F.expr(f"probe.pivot = posting.doc_id AND {_MAY_LINK}"))
-    return pairs.selectExpr("probe.doc_id AS one", "posting.doc_id AS other")
+    place = F.row_number().over(Window.partitionBy("probe.doc_id").orderBy("posting.rank"))
+    first = pairs.withColumn("place", place).where(F.col("place") <= _FIRST_PIVOTS)
+    return first.selectExpr("probe.doc_id AS one", "posting.doc_id AS other")
 
 
 def _remaining_pairs(entries: DataFrame, components: DataFrame) -> DataFrame:
