@@ -48,7 +48,8 @@ def _crowd_tables(
 def draw_tables(random: np.random.Generator, customers: np.ndarray, weights: np.ndarray, discount: float) -> np.ndarray:
     """Draw each dish's tables t with a chance proportional to ``S(customers, t) * weight ** t``.
 
-    The draw is exact up to ``EXACT_CUSTOMERS``. Beyond that it is asymptotic, and costs the same for any crowd.
+    The draw is exact up to ``EXACT_CUSTOMERS``. Beyond that it is asymptotic and costs the same for any crowd; its mean
+    may be off by a few percent or a fraction of a table, which is next to nothing beside so many customers.
     """
     tables = np.ones(len(customers), np.int64)
     stirling = _log_stirling(discount)
