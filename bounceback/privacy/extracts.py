@@ -1,5 +1,7 @@
 """Parts of the warehouse for other readers: each insurer's own rows, and a sample for development."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,11 @@ from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, READMISSION_KEY
 from bounceback.operators.joins import HotKeys, broadcast_if_small, salted_join
 from bounceback.operators.keyed import union_all
+from bounceback.sources import filesystem
 from bounceback.sources.schemas import FEEDS, RAW_TABLES, SUMMARY_TABLES
 from bounceback.sources.tables import InputTables
 from bounceback.sources.warehouse import Warehouse
 
-TENANT_EXTRACTS = "extracts.readmissions"
 _LOTTERY_TICKETS = 1_000_000
 
 
@@ -30,6 +32,26 @@ def tenant_rows(readmissions: DataFrame, members: DataFrame, plans: DataFrame, h
     return located.join(broadcast_if_small(grants), "state_cd").select("tenant", *READMISSION_KEY, *shown, "extract")
 
 
+def replace_extracts(rows: DataFrame, root: str) -> DataFrame:
+    """Make ``<root>/extracts/extract=<tenant>/readmissions`` hold just each tenant's rows, and return them as stored.
+
+    All earlier extracts are withdrawn before the first new one appears, so a stop can leave a tenant without rows but
+    not with revoked ones beside new. They are kept under ``restricted``, as a record of what was disclosed.
+    """
+    spark, run = rows.sparkSession, f"{root}/restricted/extracts/{uuid4().hex}"
+    rows.write.partitionBy("extract").parquet(run)
+    for current in filesystem.matching(spark, f"{root}/extracts/*/readmissions"):
+        filesystem.move(spark, current, f"{run}/withdrawn-{current.split('/')[-2].removeprefix('extract=')}")
+    for new in filesystem.matching(spark, f"{run}/extract=*"):
+        own = f"{root}/extracts/{new.rpartition('/')[2]}"
+        filesystem.make_folder(spark, own)
+        filesystem.move(spark, new, f"{own}/readmissions")
+    extracts = [f"{own}/readmissions" for own in filesystem.matching(spark, f"{root}/extracts/extract=*")]
+    for extract in extracts:
+        filesystem.make_folder(spark, extract)
+    return spark.read.schema(rows.drop("extract").schema).parquet(*extracts)
+
+
 def is_sampled(column: str, fraction: float, seed: int) -> Column:
     """Whether an id is in the sample. Only the id and the seed decide, so all tables agree without a join."""
     ticket = F.pmod(F.xxhash64(F.lit(seed), column), F.lit(_LOTTERY_TICKETS))
@@ -50,11 +72,12 @@ def tenant_extracts(spark: SparkSession, source: str, target: str | None = None)
     """Write a folder for each insurer with only the readmission rows of members in the states that it serves.
 
     An insurer serves the states of its plans in ``health_plans``. A stay goes to every insurer of the member's latest
-    state, or to none. Grant each insurer its own folder only. Returns the rows of all extracts.
+    state, or to none. Grant each insurer only its own folder under ``extracts``: the path never changes, and every run
+    replaces its content, with nothing if the insurer has lost its states. Returns the rows of all extracts.
     """
     models = Models(spark, source)
     rows = tenant_rows(models.readmissions, models.members, models.tables["health_plans"], models.hot_people)
-    return Warehouse(spark, target).save(TENANT_EXTRACTS, rows, partition_by=["extract"]).drop("extract")
+    return replace_extracts(rows, Warehouse(spark, target).root)
 
 
 def member_sample(

@@ -11,7 +11,7 @@ from bounceback.sources.schemas import FEEDS, RAW_TABLES, SUMMARY_TABLES
 from bounceback.sources.tables import InputTables
 from bounceback.sources.warehouse import Warehouse
 from tests.awkward import HOUSE_ACCOUNT
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, claim, rows_of, write_tables
 
 
 def _stored_values(folder):
@@ -42,6 +42,24 @@ def test_each_tenant_has_a_folder_with_its_own_states_only(spark, awkward, tmp_p
     assert len({folder.name.lower() for folder in folders}) == 4
 
 
+def test_a_tenants_folder_keeps_its_path_and_loses_the_rows_of_a_revoked_state(spark, tmp_path):
+    people = {"in first": "01", "in second": "02"}
+
+    def people_on_disk(*states):
+        source = write_tables(
+            tmp_path / f"{len(states)} states",
+            inpatient_claims=[claim(person, "1", 20080101, None) for person in people],
+            beneficiary_2008=[{"desynpuf_id": person, "sp_state_code": state} for person, state in people.items()],
+            health_plans=[{"plan_id": no, "tenant": "North", "state_cd": state} for no, state in enumerate(states)],
+        )
+        assert extracts.tenant_extracts(spark, source, str(tmp_path / "target")).count() == len(states)
+        (folder,) = (tmp_path / "target" / "extracts").iterdir()
+        return folder, _stored_values(folder) & set(people)
+
+    folders, held = zip(people_on_disk("01", "02"), people_on_disk("02"), people_on_disk(), strict=True)
+    assert len(set(folders)) == 1 and held == (set(people), {"in second"}, set())
+
+
 def test_a_sample_holds_the_whole_histories_of_its_people(spark, awkward, tmp_path):
     counts = rows_of(extracts.member_sample(spark, awkward, str(tmp_path), fraction=0.5))
     chosen, rows = {row[0] for row in counts}, Counter()
