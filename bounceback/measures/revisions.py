@@ -14,6 +14,10 @@ from bounceback.operators.keyed import union_all
 from bounceback.sources.schemas import INPATIENT
 from bounceback.sources.tables import InputTables
 
+# A month this many times smaller than a feed's largest holds only mistyped dates. It teaches nothing about growth:
+# as the oldest, it would alone decide that every month is still waiting for its rows.
+STRAY_MONTH_RATIO = 100
+
 
 def restated_months(raw_claims: DataFrame, published_at: datetime) -> DataFrame:
     """Each month's figures from the claims loaded before ``published_at``, beside those from all claims."""
@@ -63,32 +67,39 @@ def completion_by_month(arrivals: DataFrame, as_of: date, months: int) -> DataFr
     """Per claim type and recent month of service: the rows received, and the share of all its rows that they will be.
 
     ``arrivals`` has a ``claim_type``, the ``month`` of service and the ``load_month``. This is the chain-ladder method:
-    a month will grow from one age to the next as the older months did at that age, and an age that none of them has
-    passed adds nothing. After one count, all work is on a triangle of months by lags.
+    a month will grow from one age to the next as all its ``older_months`` did at that age. An age that none of them has
+    passed adds nothing. If they had no rows yet at its age, or the month has none, it is 0% complete and nothing can be
+    expected. After one count, all work is on a triangle of months by lags.
     """
     cutoff = F.lit(as_of.replace(day=1))
     age = (F.months_between(cutoff, "month").cast("int") - 1).alias("age")
     lag = F.expr("int(months_between(load_month, month)) AS lag")
-    triangle = arrivals.where(F.col("load_month") < cutoff).groupBy("claim_type", age, lag).count()
+    triangle = arrivals.where(F.col("load_month") < cutoff).groupBy("claim_type", age, lag).count().where("age >= 0")
+    older = "teaches AND age > at_age"
     ages = (
-        triangle.where(F.col("age").between(0, months - 1))
-        .withColumn("at_age", F.expr("explode(sequence(0, age))"))
+        triangle.withColumn("rows", F.sum("count").over(Window.partitionBy("claim_type", "age")))
+        .withColumn("teaches", F.expr(f"{STRAY_MONTH_RATIO} * rows >= max(rows) OVER (PARTITION BY claim_type)"))
+        .where(f"teaches OR age < {months}")
+        .withColumn("at_age", F.expr(f"explode(sequence(0, greatest(age, {months - 1})))"))
         .groupBy("claim_type", "at_age")
         .agg(
-            F.expr("sum(count) FILTER (WHERE age = at_age) AS received_rows"),
-            F.expr("sum(count) FILTER (WHERE age > at_age AND lag <= at_age) AS known_then"),
-            F.expr("sum(count) FILTER (WHERE age > at_age AND lag <= at_age + 1) AS known_a_month_later"),
+            F.expr("sum(if(age = at_age, count, 0)) AS received_rows"),
+            F.expr(f"sum(if({older} AND lag <= at_age, count, 0)) AS known_then"),
+            F.expr(f"sum(if({older} AND lag <= at_age + 1, count, 0)) AS known_a_month_later"),
+            F.expr(f"count(DISTINCT if({older}, age, NULL)) AS older_months"),
         )
     )
     from_this_age_on = Window.partitionBy("claim_type").orderBy(F.desc("at_age"))
-    share = F.product(F.expr("coalesce(known_then / known_a_month_later, 1)")).over(from_this_age_on)
-    return ages.select(
+    share = F.product(F.expr("coalesce(try_divide(known_then, known_a_month_later), 1)")).over(from_this_age_on)
+    shares = ages.withColumn("share", F.when(F.col("received_rows") > 0, share).otherwise(0.0))
+    return shares.where(F.col("at_age") < months).select(
         "claim_type",
         F.add_months(cutoff, -1 - F.col("at_age")).alias("month"),
         "received_rows",
-        (100 * share).alias("complete_pct"),
-        (F.col("received_rows") / share).alias("expected_rows"),
-    ).where("received_rows IS NOT NULL")
+        F.expr("100 * share AS complete_pct"),
+        F.try_divide("received_rows", "share").alias("expected_rows"),
+        "older_months",
+    )
 
 
 def monthly_restatement(spark: SparkSession, source: str, as_of: datetime = datetime(2010, 7, 1)) -> DataFrame:
