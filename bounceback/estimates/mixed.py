@@ -2,19 +2,21 @@
 
 It is fitted by penalized quasi-likelihood (Schall, "Estimation in Generalized Linear Models with Random Effects",
 1991). Each Newton step is one pass, in which Spark sums derivatives over the examples, and about six steps are needed
-for any amount of data. The size of these sums depends on the numbers of terms and groups only.
+for any amount of data. What belongs to a group stays in a DataFrame; only matrices of terms by terms are collected.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SUMS = 10_000_000
+from bounceback.functions.literals import nested_literal
+from bounceback.operators.joins import is_small
+from bounceback.sources.scratch import stored
 
 # Weak priors, as variances of log odds: for each weight, and for the groups with the say of one more group.
 WEIGHT_VARIANCE, USUAL_GROUP_VARIANCE = 25.0, 0.04
@@ -26,73 +28,118 @@ _MAX_STEPS, _VARIANCE_UPDATES = 50, 20
 
 @dataclass(frozen=True)
 class MixedFit:
-    """The terms' ``weights``, and the groups' ``effects`` with their posterior variances and that among all groups."""
+    """The terms' ``weights``, each ``group``'s ``effect`` and its posterior ``variance``, and that among all groups."""
 
     weights: np.ndarray
-    effects: np.ndarray
-    effect_variances: np.ndarray
+    effects: DataFrame
     group_variance: float
 
 
-def _derivatives(examples: DataFrame, groups: Sequence[str], weights: np.ndarray, effects: np.ndarray) -> np.ndarray:
-    """A row for each term and then each group: its information shared with every term, and last its gradient."""
+def _derivatives(examples: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, DataFrame]:
+    """For each term, and as ``sums`` for each group: the information shared with every term, and the gradient."""
     terms = len(weights)
-    shape = (terms + len(groups), terms + 1)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, names = np.zeros(shape), pa.array(groups, pa.string())
         for batch in batches:
             design = np.zeros((batch.num_rows, terms))
             design[pc.list_parent_indices(batch["terms"]).to_numpy(), batch["terms"].flatten().to_numpy()] = 1
-            group = pc.index_in(batch["group"], names).to_numpy()
-            chance = 1 / (1 + np.exp(-design @ weights - effects[group]))
+            chance = 1 / (1 + np.exp(-design @ weights - batch["effect"].to_numpy()))
             residual = batch["outcome"].to_numpy(zero_copy_only=False) - chance
             parts = np.column_stack([design * (chance * (1 - chance))[:, None], residual])
+            group = batch["group"].dictionary_encode().indices.to_numpy()
             order = np.argsort(group)
-            present, starts = np.unique(group[order], return_index=True)
-            sums[:terms] += design.T @ parts
-            sums[terms + present] += np.add.reduceat(parts[order], starts)
-        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+            starts = np.unique(group[order], return_index=True)[1]
+            of_groups = order[starts].repeat(terms + 1), np.add.reduceat(parts[order], starts)
+            of_terms = pa.nulls(terms * (terms + 1), pa.int64()), (design.T @ parts).reshape(1, -1)
+            for rows, sums in (of_groups, of_terms):
+                cells = batch.select(["group", "effect"]).take(rows).append_column("value", pa.array(sums.ravel()))
+                yield cells.append_column("place", pa.array(np.indices(sums.shape)[1].ravel()))
 
-    partial = examples.select("group", "terms", "outcome").mapInArrow(add_up, "place long, value double")
-    totals = partial.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    cells = examples.mapInArrow(add_up, "group string, effect double, value double, place long")
+    totals = cells.groupBy("group", "effect", "place").agg(F.sum("value").alias("value"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("sums")
+    rows = stored(totals.groupBy("group", "effect").agg(in_order))
+    shared = rows.where("group IS NULL").first()
+    return np.reshape(shared.sums if shared else [0.0] * terms * (terms + 1), (terms, -1)), rows.dropna(subset="group")
+
+
+def _moments(groups: DataFrame, terms: int, group_variance: float) -> np.ndarray:
+    """The sums over all groups of ``outer(z, z)`` divided by the group's precision to the powers 0, 1 and 2.
+
+    A group's ``z`` is its shared information, its gradient as if its effect were zero, its effect, and 1.
+    """
+    shape = (3, terms + 3, terms + 3)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            effects = batch["effect"].to_numpy()
+            sums = batch["sums"].flatten().to_numpy().reshape(len(batch), -1)
+            z = np.column_stack([sums[:, :-1], sums[:, -1] + sums[:, -2] * effects, effects, np.ones(len(batch))])
+            moments = np.ravel([z.T / (sums[:, -2] + 1 / group_variance) ** power @ z for power in range(3)])
+            yield pa.record_batch({"place": np.arange(moments.size), "value": moments})
+
+    totals = groups.mapInArrow(add_up, "place long, value double").groupBy("place").sum("value").toArrow()
     result = np.zeros(shape)
-    result.flat[totals["place"].to_numpy()] = totals["value"].to_numpy()
+    result.flat[totals[0].to_numpy()] = totals[1].to_numpy()
     return result
 
 
-def _newton_step(sums: np.ndarray, weights: np.ndarray, effects: np.ndarray, group_variance: float) -> MixedFit:
-    """Solve for weights and effects together. No two groups share an example, so the effects can be eliminated."""
-    of_terms, of_groups = np.split(sums, [len(weights)])
-    shared = of_groups[:, :-1]
-    precision = shared[:, -1] + 1 / group_variance
-    pull, own_step = shared / precision[:, None], (of_groups[:, -1] - effects / group_variance) / precision
-    covariance = np.linalg.inv(of_terms[:, :-1] + np.eye(len(weights)) / WEIGHT_VARIANCE - shared.T @ pull)
-    step = covariance @ (of_terms[:, -1] - weights / WEIGHT_VARIANCE - shared.T @ own_step)
+def _newton_step(
+    of_terms: np.ndarray, groups: DataFrame, weights: np.ndarray, group_variance: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The weights' step and covariance, and the variance among the groups' effects after that step.
+
+    No two groups share an example, so the effects can be eliminated from the equations.
+    """
+    plain, once, twice = _moments(groups, len(weights), group_variance)
+    shared, gradient, effect, one = slice(len(weights)), -3, -2, -1
+    covariance = np.linalg.inv(of_terms[:, :-1] + np.eye(len(weights)) / WEIGHT_VARIANCE - once[shared, shared])
+    step = covariance @ (of_terms[:, -1] - weights / WEIGHT_VARIANCE - once[shared, gradient] + plain[shared, effect])
+    to_effect = np.append(-step, [1, 0, 0])
+    variances = once[one, one] + (covariance * twice[shared, shared]).sum()
+    informative_groups = plain[one, one] - variances / group_variance
+    return step, covariance, (to_effect @ twice @ to_effect + USUAL_GROUP_VARIANCE) / (informative_groups + 1)
+
+
+def _shared_times(factors: Column) -> Column:
+    """The inner product of a group's shared information with an array."""
+    products = F.transform(factors, lambda factor, term: factor * F.col("sums")[term])
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
 
-    effects = effects + own_step - pull @ step
-    variances = 1 / precision + (pull @ covariance * pull).sum(axis=1)
-    informative_groups = (1 - variances / group_variance).sum()
-    among_groups = (effects @ effects + USUAL_GROUP_VARIANCE) / (informative_groups + 1)
-    return MixedFit(weights + step, effects, variances, among_groups)
+def _with_new_effects(groups: DataFrame, step: np.ndarray, covariance: np.ndarray, group_variance: float) -> DataFrame:
+    """Add the ``change`` of each group's effect that goes with the weights' step, and its ``variance``."""
+    own, gradient = F.element_at("sums", -2), F.element_at("sums", -1)
+    precision = own + 1 / group_variance
+    pulled = _shared_times(nested_literal(step.tolist(), "array<double>"))
+    doubt = _shared_times(F.transform(nested_literal(covariance.tolist(), "array<array<double>>"), _shared_times))
+    change = (gradient - F.col("effect") / group_variance - pulled) / precision
+    return groups.withColumns({"change": change, "variance": (1 + doubt / precision) / precision})
 
 
-def fit_random_intercepts(examples: DataFrame, term_count: int, groups: Sequence[str]) -> MixedFit:
-    """Fit stored examples of a boolean ``outcome``, one of the ``groups`` and the numbers of the ``terms`` that hold.
+def fit_random_intercepts(examples: DataFrame, term_count: int) -> MixedFit:
+    """Fit stored examples of a boolean ``outcome``, a non-null ``group`` and the numbers of the ``terms`` that hold.
 
     The last term is the intercept, and must hold for every example.
     """
-    if (term_count + len(groups)) * term_count > MAX_SUMS:
-        raise ValueError(f"{term_count} terms and {len(groups)} groups are too many to fit together")
-    weights, effects, group_variance = np.zeros(term_count), np.zeros(len(groups)), USUAL_GROUP_VARIANCE
+    examples = examples.select("group", "terms", "outcome")
+    few_groups = is_small(examples.select("group").distinct())
+    weights, among_groups = np.zeros(term_count), USUAL_GROUP_VARIANCE
+    current = examples.withColumn("effect", F.lit(0.0))
     for _ in range(_MAX_STEPS):
-        sums = _derivatives(examples, groups, weights, effects)
+        of_terms, groups = _derivatives(current, weights)
         for _ in range(_VARIANCE_UPDATES):
-            fit = _newton_step(sums, weights, effects, group_variance)
-            group_variance = fit.group_variance
-        length = np.abs(np.concatenate([fit.weights - weights, fit.effects - effects])).max()
+            group_variance = float(among_groups)
+            step, covariance, among_groups = _newton_step(of_terms, groups, weights, group_variance)
+            if abs(among_groups / group_variance - 1) < _LAST_STEP:
+                break
+        groups = _with_new_effects(groups, step, covariance, group_variance)
+        length = float(max(np.abs(step).max(), groups.agg(F.max(F.abs("change"))).first()[0] or 0))
+        share = _LONGEST_STEP / max(length, _LONGEST_STEP)
+        weights = weights + share * step
+        effects = groups.withColumn("effect", F.col("effect") + share * F.col("change"))
         if length < _LAST_STEP:
-            return fit
-        share = min(1, _LONGEST_STEP / length)
-        weights, effects = weights + share * (fit.weights - weights), effects + share * (fit.effects - effects)
+            return MixedFit(weights, effects.select("group", "effect", "variance"), group_variance)
+        effects = effects.select("group", "effect")
+        current = examples.join(F.broadcast(effects) if few_groups else effects, "group")
     raise ArithmeticError(f"the fit didn't settle in {_MAX_STEPS} steps")

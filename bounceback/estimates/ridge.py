@@ -11,11 +11,9 @@ from bounceback.functions.rates import stay_counts, summed
 from bounceback.measures.risk import RiskHierarchy, risk_hierarchy, yearly_categories
 from bounceback.models.lookup import Models
 from bounceback.models.marts import eligible, link_stays
-from bounceback.operators.joins import collect_bounded
+from bounceback.operators.joins import broadcast_if_small, collect_bounded
 from bounceback.sources.scratch import stored
 
-MAX_CASE_GROUPS = 100_000
-
 # Effects are fractions of a stay, and are found to within this.
 _TOLERANCE = 1e-11
 _MAX_STEPS = 500
@@ -40,22 +38,24 @@ def _conjugate_gradient(
 def two_way_effects(stays: DataFrame, penalty: float) -> DataFrame:
     """Additive, shrunken effects of hospital and case group on readmission, as rates around the overall mean.
 
-    Given the case groups' effects, each hospital's follows from its own cells. Substituting that leaves a system with
-    one unknown per case group, which conjugate gradients solve in about ten passes over the hospitals' rows. Updating
-    the two kinds of effect in turn would need more passes the more stays there are.
+    Given the effects of one factor, each of the other's follows from its own cells. Substituting that leaves a system
+    with one unknown per group of the factor that has fewer, which conjugate gradients solve in about ten passes over
+    the other's rows. Updating the two kinds of effect in turn would need more passes the more stays there are.
     """
     spark, counts = stays.sparkSession, ("admissions", "readmissions")
-    known = eligible(link_stays(stays, keep=["provider_id"])).dropna(subset=["provider_id", "index_drg_cd"])
-    cells = stored(known.groupBy("provider_id", "index_drg_cd").agg(*stay_counts()))
-    of_groups = cells.groupBy("index_drg_cd").agg(*summed(*counts))
-    groups = sorted(collect_bounded(of_groups, MAX_CASE_GROUPS, "case groups"))
+    linked = eligible(link_stays(stays, keep=["provider_id"]))
+    known = linked.selectExpr("provider_id AS provider", "index_drg_cd AS drg", "is_30d_readmit").dropna()
+    cells = stored(known.groupBy("provider", "drg").agg(*stay_counts()))
+    levels = cells.agg(*(F.approx_count_distinct(factor).alias(factor) for factor in ("drg", "provider"))).first()
+    few, many = sorted(levels.asDict(), key=lambda factor: levels[factor])
+    groups = sorted(cells.groupBy(few).agg(*summed(*counts)).collect())
     sizes, returns = (np.array([group[count] for group in groups], float) for count in counts)
     mean = float(returns.sum() / max(sizes.sum(), 1))
 
-    numbering = ({"index_drg_cd": group.index_drg_cd, "number": number} for number, group in enumerate(groups))
-    hospitals = stored(
-        cells.join(F.broadcast(literal_table(spark, numbering, "index_drg_cd string, number int")), "index_drg_cd")
-        .groupBy("provider_id")
+    numbering = ({few: group[few], "number": number} for number, group in enumerate(groups))
+    others = stored(
+        cells.join(broadcast_if_small(literal_table(spark, numbering, f"{few} string, number int")), few)
+        .groupBy(many)
         .agg(*summed(*counts), F.collect_list(F.struct("number", "admissions")).alias("mix"))
     )
     excess = F.col("readmissions") - mean * F.col("admissions")
@@ -67,8 +67,8 @@ def two_way_effects(stays: DataFrame, penalty: float) -> DataFrame:
         effect = nested_literal(effects.tolist(), "array<double>")
         return F.aggregate("mix", F.lit(0.0), lambda total, cell: total + cell["admissions"] * effect[cell["number"]])
 
-    def per_group(hospital_effect: Column) -> np.ndarray:
-        spread = hospitals.withColumn("effect", hospital_effect).select("effect", F.inline("mix"))
+    def per_group(other_effect: Column) -> np.ndarray:
+        spread = others.withColumn("effect", other_effect).select("effect", F.inline("mix"))
         totals = spread.groupBy("number").agg(F.expr("sum(admissions * effect) AS total")).collect()
         return np.array([row.total for row in sorted(totals)])
 
@@ -80,14 +80,12 @@ def two_way_effects(stays: DataFrame, penalty: float) -> DataFrame:
     )
 
     group_rows = (
-        {**group.asDict(), "factor": "drg", "factor_value": group.index_drg_cd, "adjusted_rate_pct": rate}
+        {**group.asDict(), "factor": few, "factor_value": group[few], "adjusted_rate_pct": rate}
         for group, rate in zip(groups, (100 * (mean + group_effects)).tolist(), strict=True)
     )
     columns = "factor string, factor_value string, admissions bigint, readmissions bigint, adjusted_rate_pct double"
-    hospital_rate = 100 * (mean + shrunk(excess - over_mix(group_effects)))
-    return literal_table(spark, group_rows, columns).union(
-        hospitals.select(F.lit("provider"), "provider_id", *counts, hospital_rate)
-    )
+    other_rate = 100 * (mean + shrunk(excess - over_mix(group_effects)))
+    return literal_table(spark, group_rows, columns).union(others.select(F.lit(many), many, *counts, other_rate))
 
 
 def calibrated_weights(claims: DataFrame, hierarchy: RiskHierarchy, penalty: float) -> DataFrame:

@@ -14,17 +14,14 @@ from bounceback.estimates.case_mix import PatientTerms, log_odds, probability
 from bounceback.estimates.mixed import fit_random_intercepts
 from bounceback.functions.bands import age_band
 from bounceback.functions.dates import completed_years
-from bounceback.functions.literals import literal_table
 from bounceback.functions.rates import percent, stay_counts
 from bounceback.measures.risk import risk_hierarchy, stay_categories
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, STAY_KEY, eligible, link_stays
 from bounceback.models.staging import CONDITION_FLAGS
-from bounceback.operators.joins import collect_bounded, salted_join
+from bounceback.operators.joins import broadcast_if_small, salted_join
 from bounceback.sources.scratch import stored
 
-MAX_HOSPITALS = 100_000
-
 
 def described_stays(models: Models, terms: PatientTerms) -> DataFrame:
     """The eligible stays of known hospitals, with their ``terms``.
@@ -43,18 +40,11 @@ def described_stays(models: Models, terms: PatientTerms) -> DataFrame:
 
 def standardize(stays: DataFrame, term_count: int, confidence: float) -> DataFrame:
     """Each hospital's observed and standardized rate, the latter's interval, and how it compares with all hospitals."""
-    hospitals = sorted(collect_bounded(stays.groupBy("provider_id").agg(*stay_counts()), MAX_HOSPITALS, "hospitals"))
-    overall = 100 * sum(row.readmissions for row in hospitals) / max(sum(row.admissions for row in hospitals), 1)
-    names = [row.provider_id for row in hospitals]
+    overall = stays.selectExpr("100 * avg(int(is_30d_readmit))").first()[0] or 0.0
     examples = stays.withColumnsRenamed({"provider_id": "group", "is_30d_readmit": "outcome"})
-    fit = fit_random_intercepts(examples, term_count, names)
-
-    margins = NormalDist().inv_cdf((1 + confidence) / 2) * fit.effect_variances**0.5
-    rows = (
-        {"provider_id": name, "effect": effect, "margin": margin}
-        for name, effect, margin in zip(names, fit.effects.tolist(), margins.tolist(), strict=True)
-    )
-    effects = literal_table(stays.sparkSession, rows, "provider_id string, effect double, margin double")
+    margin = F.sqrt("variance") * NormalDist().inv_cdf((1 + confidence) / 2)
+    fit = fit_random_intercepts(examples, term_count)
+    effects = fit.effects.select(F.col("group").alias("provider_id"), "effect", margin.alias("margin"))
 
     def predicted(effect: str) -> Column:
         return F.sum(probability(F.expr(f"log_odds + {effect}")))
@@ -63,7 +53,7 @@ def standardize(stays: DataFrame, term_count: int, confidence: float) -> DataFra
     comparison = F.when(F.col("upper_pct") < overall, "better").when(F.col("lower_pct") > overall, "worse")
     return (
         stays.withColumn("log_odds", log_odds(fit.weights.tolist()))
-        .join(F.broadcast(effects), "provider_id")
+        .join(broadcast_if_small(effects), "provider_id")
         .groupBy("provider_id")
         .agg(
             *stay_counts(),

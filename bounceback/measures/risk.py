@@ -12,9 +12,8 @@ from bounceback.measures.codes import diagnosis_list
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, STAY_KEY
 from bounceback.models.staging import DIAGNOSES
-from bounceback.operators.joins import broadcast_if_small, collect_bounded
+from bounceback.operators.joins import broadcast_if_small
 
-MAX_RISK_CATEGORIES = 2_000
 _SCORE = "decimal(12,3)"
 
 
@@ -39,9 +38,8 @@ class RiskHierarchy:
 
     @classmethod
     def load(cls, risk_categories: DataFrame, code_lists: DataFrame) -> "RiskHierarchy":
-        """Read the categories. Code list entries for any other category are ignored."""
-        rows = collect_bounded(risk_categories, MAX_RISK_CATEGORIES, "risk categories")
-        rows.sort(key=lambda row: row.category)
+        """Read the categories, a fixed list that doesn't grow with the claims. Codes of any other are ignored."""
+        rows = sorted(risk_categories.collect(), key=lambda row: row.category)
         names = [row.category for row in rows]
         links = {row.category: row.outranked_by for row in rows}
         above = [_above(name, links) for name in names]
