@@ -20,6 +20,8 @@ from bounceback.llm.texts import Texts, Words
 INDEXED_WHOLE, INDEXED_DELETED, ASKED_WHOLE, ASKED_DELETED = range(4)
 COUNTERS = np.dtype((np.uint32, 4))
 
+PARITY_WORDS = 32
+
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of each text's distinct shingles, laid end to end, and how many each text has."""
@@ -37,6 +39,16 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.concatenate(sizes)
 
 
+def parities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, one bit per part of a fine, fixed partition: whether it has an odd number of shingles there.
+
+    Two sets differ in at least as many shingles as bits, and in hardly more while these are a few hundred at most.
+    """
+    words = np.zeros(len(sizes) * PARITY_WORDS, np.uint64)
+    np.bitwise_xor.at(words, owners_of(sizes) * PARITY_WORDS + bucket_of(hashes, PARITY_WORDS), 1 << (hashes & 63))
+    return words.view(np.int64).reshape(-1, PARITY_WORDS)
+
+
 def _band_tops(largest: int, threshold: Fraction) -> np.ndarray:
     """The largest size of each band. A set's smaller partners lie in its own band or in the one before."""
     tops = [0]

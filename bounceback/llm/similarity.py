@@ -4,9 +4,11 @@
    a document that can have none is done. Of equal texts, one stands for all.
 2. The others are indexed by segments, and probe the shortest lists that are sure to hold their smaller partners (see
    ``segments``).
-3. A set is verified against pivots, the smallest sets of its lists, which ties a family of near copies together with a
-   few links per member. It is then verified against all the rest of its lists that isn't in its group by now. So no
-   pair that could join two groups is missed, and the pairs within a large group are never listed.
+3. A set is verified against pivots, the most central sets of its lists, which ties a family of near copies to its
+   original with a few links per member.
+4. Only the sets that are still outside their pivot's group meet the rest of its list, where a comparison of bitmaps
+   rules out most candidates before any is written or verified. So no pair that could join two groups is missed, and
+   the pairs within a large group are never listed.
 """
 
 from fractions import Fraction
@@ -15,27 +17,30 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bounceback.llm.arrays import list_sums, offsets_of
 from bounceback.llm.components import components_of, merged, with_component
 from bounceback.llm.frames import boxed, settled, settled_result, unboxed
 from bounceback.llm.parcels import BLOCK_BYTES, Tally, in_blocks, tallied
-from bounceback.llm.segments import COUNTERS, Signatures, shingle_sets
-from bounceback.llm.texts import BYTES_PER_WORD, Texts, text_bytes, total_bytes
+from bounceback.llm.segments import COUNTERS, PARITY_WORDS, Signatures, parities, shingle_sets
+from bounceback.llm.texts import BYTES_PER_WORD, Texts, per_text, text_bytes, total_bytes
 
 _SIGNATURES_PER_SHINGLE = 3
 
 # A set is first verified against this many pivots. Its other candidates wait for the second step; none is dropped.
-_FIRST_PIVOTS = 6
+_FIRST_PIVOTS = 3
 
-# What a probe and a posting, or two groups of them, must satisfy to be a candidate. The larger set does the probing.
-_MAY_LINK = "posting.rank <= probe.rank AND posting.size <= probe.reach AND probe.size <= posting.reach"
+# A longer list is cut into pieces of this many entries, which meet its outsiders in different tasks.
+LIST_PIECE_ENTRIES = 5_000
 
 
 def _screened(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each document's ``size``, its ``reach``, the largest size that a partner can have, and its text if one can."""
+    """Each document's ``size``, its ``reach``, the largest size that a partner can have, and its text if one can.
+
+    Its ``centrality`` is the mean logarithm of its shingles' counts, which any edit of a much-copied text lowers.
+    """
     shared, whole = threshold.as_integer_ratio()
 
     def tally(block: pa.Table) -> Tally:
@@ -45,14 +50,16 @@ def _screened(documents: DataFrame, width: int, threshold: Fraction) -> DataFram
             elsewhere = list_sums(holders[:, 0] > 1, offsets_of(sizes))
             reach = elsewhere * (whole + shared) // shared - sizes
             text = pc.if_else((sizes > 0) & (elsewhere * whole >= sizes * shared), block["text"], None)
-            return pa.table({"doc_id": block["doc_id"], "size": sizes, "reach": reach, "text": text})
+            centrality = list_sums(np.log(holders[:, 0]), offsets_of(sizes), np.float64) / np.maximum(sizes, 1)
+            figures = {"size": sizes, "reach": reach, "centrality": centrality}
+            return pa.table({"doc_id": block["doc_id"], **figures, "text": text})
 
         return Tally(hashes, np.ones((len(hashes), 1), bool), conclude)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     size = total_bytes(texts)
-    schema = "doc_id long, size long, reach long, text binary"
-    return tallied(in_blocks(texts, size), tally, np.dtype((np.uint8, (1,))), size / BYTES_PER_WORD, schema)
+    schema = "doc_id long, size long, reach long, centrality double, text binary"
+    return tallied(in_blocks(texts, size), tally, np.dtype((np.uint32, (1,))), size / BYTES_PER_WORD, schema)
 
 
 def _index_entries(sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -64,20 +71,34 @@ def _index_entries(sets: DataFrame, width: int, threshold: Fraction) -> DataFram
 
         def conclude(totals: np.ndarray) -> pa.Table:
             owners, lists, probing = signatures.entries(totals)
-            own = {name: block[name].take(owners) for name in ("doc_id", "size", "reach")}
+            own = {name: block[name].take(owners) for name in ("doc_id", "centrality")}
             return pa.table({"list": lists.view(np.int64), "probing": probing, **own})
 
         return Tally(signatures.keys, signatures.weights(), conclude)
 
     size = total_bytes(sets)
-    blocks = in_blocks(sets.select("doc_id", "size", "reach", "text"), size, BLOCK_BYTES // _SIGNATURES_PER_SHINGLE)
-    schema = "list long, probing boolean, doc_id long, size long, reach long"
+    texts = sets.select("doc_id", "reach", "centrality", "text")
+    blocks = in_blocks(texts, size, BLOCK_BYTES // _SIGNATURES_PER_SHINGLE)
+    schema = "list long, probing boolean, doc_id long, centrality double"
     return settled(tallied(blocks, tally, COUNTERS, size / BYTES_PER_WORD * _SIGNATURES_PER_SHINGLE, schema))
 
 
-def _ranked(rows: DataFrame) -> DataFrame:
-    """Add one number that orders sets by size and nearly always tells those of equal size apart."""
-    return rows.withColumn("rank", F.expr("shiftleft(size, 32) + hash(doc_id)"))
+def _distinct_sets(hopeful: DataFrame, width: int) -> DataFrame:
+    """One row for each text, under its smallest id and with its ``parities``."""
+
+    def bitmaps(texts: Texts) -> pa.Array:
+        return pa.array(list(parities(*shingle_sets(texts, width))), pa.list_(pa.int64()))
+
+    sets = hopeful.groupBy("digest", "size", "reach", "centrality", "text").agg(F.min("doc_id").alias("doc_id"))
+    return sets.withColumn("parities", per_text(bitmaps, "array<long>"))
+
+
+def _may_link(threshold: Fraction) -> Column:
+    """What the sizes and the bitmaps of the sets ``one`` and ``other`` must satisfy if these are similar."""
+    shared, whole = threshold.as_integer_ratio()
+    differences = " + ".join(f"bit_count(one.parities[{at}] ^ other.parities[{at}])" for at in range(PARITY_WORDS))
+    few_differences = f"{whole + shared}L * ({differences}) <= {whole - shared} * (one.size + other.size)"
+    return F.expr(f"one.size <= other.reach AND other.size <= one.reach AND {few_differences}")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -95,54 +116,54 @@ def _verified(pairs: DataFrame, sets: DataFrame, width: int, threshold: Fraction
             verdicts.append(common >= threshold * (len(one) + len(other) - common))
         return pa.array(verdicts, pa.bool_())
 
-    pairs = pairs.where("one != other").distinct()
+    pairs = pairs.selectExpr("greatest(one, other) AS one", "least(one, other) AS other").distinct()
     for side in ("one", "other"):
         pairs = pairs.join(sets.selectExpr(f"doc_id AS {side}", f"text AS {side}_text").hint("merge"), side)
     return pairs.where(F.arrow_udf(similar, "boolean")("one_text", "other_text")).select("one", "other")
 
 
 def _with_pivots(entries: DataFrame) -> DataFrame:
-    """The entries of the lists that have both probes and postings, each with its list's smallest set as ``pivot``."""
-    smallest = F.min_by("doc_id", F.when(~F.col("probing"), F.col("rank"))).alias("pivot")
-    lists = entries.groupBy("list").agg(smallest, F.max("probing").alias("probed"))
-    return entries.join(lists.where("probed AND pivot IS NOT NULL").drop("probed"), "list")
-
-
-def _pivot_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
-    probes = entries.where("probing").select("doc_id", "size", "reach", "rank", "pivot").distinct().alias("probe")
-    pairs = probes.join(sets.alias("posting"), F.expr(f"probe.pivot = posting.doc_id AND {_MAY_LINK}"))
-    place = F.row_number().over(Window.partitionBy("probe.doc_id").orderBy("posting.rank"))
-    first = pairs.withColumn("place", place).where(F.col("place") <= _FIRST_PIVOTS)
-    return first.selectExpr("probe.doc_id AS one", "posting.doc_id AS other")
-
-
-def _remaining_pairs(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """The candidates from different components. Components are paired first, so those within one are never formed."""
-    labelled = with_component(entries.drop("pivot"), "doc_id", components, "component")
-    mixed = labelled.groupBy("list").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
-    labelled = settled(labelled.join(mixed, "list", "left_semi"))
-    groups = labelled.groupBy("list", "component", "probing").agg(
-        F.expr("if(probing, max(rank), min(rank)) AS rank"), F.min("size").alias("size"), F.max("reach").alias("reach")
-    )
-    meetings = groups.where("probing").alias("probe").join(groups.where("NOT probing").alias("posting"), "list")
-    meetings = meetings.where(f"probe.component != posting.component AND {_MAY_LINK}")
-    meetings = settled(meetings.selectExpr("list", "probe.component", "posting.component AS met"))
-    probes = labelled.where("probing").join(meetings, ["list", "component"]).alias("probe")
-    postings = labelled.where("NOT probing").withColumnRenamed("component", "met").alias("posting")
-    pairs = probes.join(postings, ["list", "met"]).where(_MAY_LINK)
-    return pairs.selectExpr("probe.doc_id AS one", "posting.doc_id AS other")
+    """The entries of the lists that have probes and postings, each with its list's most central set as ``pivot``."""
+    posted = F.when(~F.col("probing"), F.col("centrality"))
+    lists = entries.groupBy("list").agg(F.max_by("doc_id", posted).alias("pivot"), F.max("probing").alias("probed"))
+    return entries.drop("centrality").join(settled(lists.where("probed AND pivot IS NOT NULL").drop("probed")), "list")
+
+
+def _pivot_pairs(entries: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set with the pivots that it meets most often. A stranger is met only in the lists of empty segments."""
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "pivot"))
+    pivots = entries.where("doc_id != pivot").groupBy("doc_id", "pivot").count()
+    ones = pivots.withColumn("place", place).where(F.col("place") <= _FIRST_PIVOTS).join(sketches, "doc_id")
+    pairs = ones.alias("one").join(sketches.alias("other"), F.expr("one.pivot = other.doc_id") & _may_link(threshold))
+    return pairs.selectExpr("one.doc_id AS one", "other.doc_id AS other")
+
+
+def _remaining_pairs(entries: DataFrame, sketches: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates from different components, of which at least one must be outside that of the list's pivot."""
+    labelled = with_component(with_component(entries, "doc_id", components, "component"), "pivot", components, "main")
+    labelled = settled(labelled.selectExpr("list", "probing", "doc_id", "component", "component != main AS outside"))
+    pieces = F.ceil(F.count("*") / LIST_PIECE_ENTRIES).alias("pieces")
+    lists = settled(labelled.groupBy("list").agg(pieces, F.max("outside").alias("mixed")).where("mixed"))
+    members = settled(labelled.join(lists, "list").join(sketches, "doc_id"))
+    outsiders = members.where("outside").withColumn("piece", F.expr("explode(sequence(0, pieces - 1))")).alias("one")
+    everyone = members.withColumn("piece", F.expr("pmod(xxhash64(doc_id), pieces)")).alias("other")
+    # Two outsiders meet twice, and the meeting in which the first one probes is enough.
+    is_new = "one.probing != other.probing AND one.component != other.component AND (one.probing OR NOT other.outside)"
+    pairs = outsiders.join(everyone, ["list", "piece"]).where(F.expr(is_new) & _may_link(threshold))
+    return pairs.selectExpr("one.doc_id AS one", "other.doc_id AS other")
 
 
 def _groups(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     screened = settled(_screened(documents, width, threshold).withColumn("digest", F.unhex(F.sha2("text", 256))))
     hopeful = screened.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    sets = settled(hopeful.groupBy("digest", "size", "reach", "text").agg(F.min("doc_id").alias("doc_id")))
+    sets = settled(_distinct_sets(hopeful, width))
+    sketches = sets.select("doc_id", "size", "reach", "parities")
     copies = hopeful.selectExpr("digest", "doc_id AS one").join(sets.selectExpr("digest", "doc_id AS other"), "digest")
 
-    entries = settled(_with_pivots(_ranked(_index_entries(sets, width, threshold))))
-    to_pivots = _verified(_pivot_pairs(entries, _ranked(sets)), sets, width, threshold)
+    entries = settled(_with_pivots(_index_entries(sets, width, threshold)))
+    to_pivots = _verified(_pivot_pairs(entries, sketches, threshold), sets, width, threshold)
     components = components_of(to_pivots.unionByName(copies.drop("digest")))
-    between = _verified(_remaining_pairs(entries, components), sets, width, threshold)
+    between = _verified(_remaining_pairs(entries, sketches, components, threshold), sets, width, threshold)
     for side in ("one", "other"):
         between = with_component(between, side, components, side)
     components = merged(components, components_of(between))
