@@ -46,7 +46,8 @@ def examples(stays: DataFrame, summaries: DataFrame, hot: HotKeys | None = None)
 
     These come from the stay itself, the person's earlier stays, and their summary of the year before the admission.
     """
-    linked = with_prior_use(eligible(link_stays(stays, keep=["provider_id"])), stays, on="index_admission_date")
+    linked = eligible(link_stays(stays, keep=["provider_id"]))
+    linked = with_prior_use(linked, stays, on="index_admission_date", claim="index_claim_id")
     facts = ("birth_date", "esrd_ind", *CONDITION_FLAGS)
     years = summaries.groupBy(PERSON, "calendar_year").agg(*(F.max(name).alias(name) for name in facts))
     described = salted_join(

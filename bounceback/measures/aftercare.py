@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from bounceback.functions.dates import ymd_date
 from bounceback.functions.rates import MONEY_TOTAL, money_or_zero
 from bounceback.models.lookup import Models
-from bounceback.models.marts import PERSON, READMISSION_KEY, READMISSION_WINDOW_DAYS, STAY_KEY, eligible, is_readmission
+from bounceback.models.marts import (
+    PERSON,
+    READMISSION_KEY,
+    READMISSION_WINDOW_DAYS,
+    STAY_KEY,
+    eligible,
+    is_readmission,
+    link_stays,
+)
 from bounceback.operators.keyed import union_all
 from bounceback.operators.timeline import days_away, with_nearby_events
 from bounceback.sources.schemas import CARRIER, DRUG, FEEDS, OUTPATIENT, Feed
@@ -59,6 +67,7 @@ def admissions_in_window(stays: DataFrame, readmissions: DataFrame) -> DataFrame
             F.first("claim_id", ignorenulls=True).over(window).alias("earliest_claim_id"),
             F.min(F.expr("if(admitted > 0, day, NULL)")).over(window).alias("earliest_day"),
         ],
+        spread_by="index_claim_id",
     )
     own = is_readmission("index_discharge_date", "index_admission_date").cast("int")
     others = F.when(F.isnotnull("index_discharge_date"), F.col("admitted") - own)
@@ -94,6 +103,7 @@ def follow_up_care(readmissions: DataFrame, other_services: DataFrame) -> DataFr
             F.datediff(F.min("visit_day").over(for_visits), "day").alias("days_to_visit"),
             F.datediff(F.min("fill_day").over(for_fills), "day").alias("days_to_fill"),
         ],
+        spread_by="index_claim_id",
     )
     in_time = "visit_days > 0 AND (NOT is_30d_readmit OR days_to_visit < days_to_readmit) AS seen_before_return"
     return seen.selectExpr(*READMISSION_KEY, "is_30d_readmit", "visit_days", "days_to_visit", "days_to_fill", in_time)
@@ -109,6 +119,7 @@ def spend_in_window(stays: DataFrame, other_services: DataFrame) -> DataFrame:
         _payments(stays, other_services),
         daily=[F.sum(spend).alias(spend) for spend in _SPEND],
         figures=[money_or_zero(F.sum(spend).over(window)).alias(spend) for spend in _SPEND],
+        spread_by="claim_id",
     )
     own = money_or_zero(F.when(is_readmission("discharge_date", "admission_date"), F.col("total_claim_payment")))
     others = seen.withColumn("inpatient_spend", (F.col("inpatient_spend") - own).cast(MONEY_TOTAL))
@@ -141,8 +152,8 @@ def first_admission_after_discharge(spark: SparkSession, source: str) -> DataFra
     One row per stay, with the number of the person's other stays that begin 1 to 30 days after its discharge. Where
     there are some but ``is_30d_readmit`` is false, an overlapping stay has hidden a return from the measure.
     """
-    models = Models(spark, source)
-    return admissions_in_window(models.stays, models.readmissions)
+    stays = Models(spark, source).reusable_stays()
+    return admissions_in_window(stays, link_stays(stays))
 
 
 def post_discharge_followup(spark: SparkSession, source: str) -> DataFrame:
@@ -162,7 +173,7 @@ def post_discharge_spend(spark: SparkSession, source: str) -> DataFrame:
     that lies in two windows counts in both, and the rows can't be added up to a total.
     """
     models = Models(spark, source)
-    return spend_in_window(models.stays, services(models.tables.feeds(*OTHER_FEEDS)))
+    return spend_in_window(models.reusable_stays("total_claim_payment"), services(models.tables.feeds(*OTHER_FEEDS)))
 
 
 def member_year_spend(spark: SparkSession, source: str) -> DataFrame:

@@ -9,7 +9,7 @@ from bounceback.functions.dates import ymd_date
 from bounceback.functions.literals import as_rows, nested_literal
 from bounceback.functions.rates import percent
 from bounceback.models.lookup import Models
-from bounceback.models.marts import PERSON, READMISSION_KEY, STAY_KEY, eligible, link_stays
+from bounceback.models.marts import PERSON, READMISSION_KEY, collapse_segments, eligible, link_stays
 from bounceback.models.staging import HAS_BOTH_IDS, PROCEDURES
 from bounceback.operators.joins import broadcast_if_small
 from bounceback.operators.keyed import union_all
@@ -31,23 +31,22 @@ def diagnosis_list(code_lists: DataFrame, kind: str) -> DataFrame:
     return entries.select("code", "category").distinct()
 
 
-def with_planned_flag(stays: DataFrame, claims: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Add ``is_planned``: whether a segment of the stay has a planned procedure or a planned primary diagnosis."""
-    listed = code_lists.where("list_kind = 'planned'").select("code_type", "code")
-    codes = as_rows(["code_type", "code"], [("dx", F.col("dx_1")), *(("proc", F.col(name)) for name in PROCEDURES)])
-    planned = (
-        claims.where("admission_date IS NOT NULL")
-        .select(*STAY_KEY, codes)
-        .join(broadcast_if_small(listed), ["code_type", "code"], "left_semi")
-        .groupBy(*STAY_KEY)
-        .agg(F.lit(True).alias("is_planned"))
-    )
-    return stays.join(planned, list(STAY_KEY), "left").fillna({"is_planned": False})
+def stays_with_planned_flag(claims: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """The stays, and ``is_planned``: whether a segment has a planned procedure or a planned primary diagnosis.
+
+    The codes are looked up on the way into the stays' own aggregate, so the claims are read and shuffled once. The
+    lists are the user's, and don't grow with the claims.
+    """
+    listed = code_lists.where("list_kind = 'planned'").groupBy("code_type").agg(F.collect_set("code"))
+    codes = dict(listed.collect())
+    columns = {"dx_1": "dx", **dict.fromkeys(PROCEDURES, "proc")}
+    found = (F.col(column).isin(codes.get(code_type, [])) for column, code_type in columns.items())
+    return collapse_segments(claims, F.bool_or(F.greatest(*found, F.lit(False))).alias("is_planned"))
 
 
-def flag_unplanned(stays: DataFrame, claims: DataFrame, code_lists: DataFrame) -> DataFrame:
+def flag_unplanned(claims: DataFrame, code_lists: DataFrame) -> DataFrame:
     """The eligible linked stays with ``readmit_is_planned`` and ``is_unplanned_readmit``."""
-    linked = link_stays(with_planned_flag(stays, claims, code_lists), next_is_planned=Ahead("is_planned"))
+    linked = link_stays(stays_with_planned_flag(claims, code_lists), next_is_planned=Ahead("is_planned"))
     return eligible(linked).selectExpr(
         "* EXCEPT (next_is_planned)",
         "is_30d_readmit AND next_is_planned AS readmit_is_planned",
@@ -132,7 +131,7 @@ def unplanned_readmissions(spark: SparkSession, source: str) -> DataFrame:
     stay is planned if any of its procedures, or a primary diagnosis, is in ``code_lists`` as ``planned``.
     """
     models = Models(spark, source)
-    flagged = flag_unplanned(models.stays, models.claims, models.tables["code_lists"])
+    flagged = flag_unplanned(models.claims, models.tables["code_lists"])
     return flagged.select(*READMISSION_KEY, "is_30d_readmit", "readmit_is_planned", "is_unplanned_readmit")
 
 

@@ -14,7 +14,7 @@ from bounceback.measures.strata import with_age_band
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, STAY_KEY, eligible
 from bounceback.operators.intervals import closed_end, distinct_in_sets, merge_spans, reopened_end, with_covering_spans
-from bounceback.operators.joins import broadcast_if_small
+from bounceback.operators.joins import broadcast_if_small, join_by_day
 from bounceback.sources.tables import InputTables
 from bounceback.sources.warehouse import Warehouse
 
@@ -24,8 +24,8 @@ FORGIVEN_GAP_DAYS = 45
 # Continuous enrollment reaches this many days before and after a discharge.
 ENROLLED_DAYS_BEFORE, ENROLLED_DAYS_AFTER = 365, 30
 
-# The months of a report are the bits of one 64-bit integer.
-MAX_REPORT_MONTHS = 62
+# The months of a report are cut into blocks that fit the bits of one 64-bit integer.
+_BLOCK_MONTHS = 62
 
 
 def usable_spans(enrollment: DataFrame) -> DataFrame:
@@ -100,9 +100,9 @@ def describe_plans(plans: DataFrame, spans: DataFrame, members: DataFrame, as_of
 
 def attribute_stays(stays: DataFrame, spans: DataFrame) -> DataFrame:
     """Each stay with the plan in force on its day of admission, which is looked up once per person and day."""
-    day = [PERSON, "admission_date"]
-    plans = with_plan(stays.select(day).distinct(), spans, "admission_date")
-    return stays.join(plans, day).select(*STAY_KEY, "admission_date", "enrollment_id", "plan_id", "covering_spans")
+    plans = with_plan(stays.select(PERSON, "admission_date").distinct(), spans, "admission_date")
+    attributed = join_by_day(stays, plans, PERSON, "admission_date", "inner", spread_by="claim_id")
+    return attributed.select(*STAY_KEY, "admission_date", "enrollment_id", "plan_id", "covering_spans")
 
 
 def rates_by_plan(readmissions: DataFrame, spans: DataFrame, plans: DataFrame) -> DataFrame:
@@ -120,41 +120,45 @@ def rates_by_plan(readmissions: DataFrame, spans: DataFrame, plans: DataFrame) -
 def monthly_utilisation(stays: DataFrame, spans: DataFrame, first_month: date, months: int) -> DataFrame:
     """Per plan and month: its members on the first day, their admissions, and these per thousand members a year.
 
-    A span's months are the bits of one integer, and it keeps the bits that no span with a better claim has. So spans
-    are never expanded to a row per person and month, and a person has at most one row per distinct run of months.
+    Within a block of some five years, a span's months are the bits of one integer, and it keeps the bits that no span
+    with a better claim has. So spans are never expanded to a row per person and month, and a person has at most one
+    row per distinct run of months.
     """
-    if not 0 < months <= MAX_REPORT_MONTHS:
-        raise ValueError(f"a report covers 1 to {MAX_REPORT_MONTHS} months")
+    if months < 1:
+        raise ValueError("a report covers at least one month")
+    block_months = F.least(months - F.col("block"), F.lit(_BLOCK_MONTHS))
 
     def month_no(day: Column) -> Column:
         return (F.year(day) - first_month.year) * 12 + F.month(day) - first_month.month
 
     def months_begun_by(day: Column) -> Column:
-        count = F.greatest(F.least(month_no(day) + 1, F.lit(months)), F.lit(0))
+        count = F.greatest(F.least(month_no(day) + 1 - F.col("block"), block_months), F.lit(0))
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), count) - 1
 
     covered = months_begun_by(F.col("end")) - months_begun_by(F.date_sub("start", 1))
-    better = Window.partitionBy(PERSON).orderBy(F.desc("best")).rowsBetween(Window.unboundedPreceding, -1)
+    better = Window.partitionBy(PERSON, "block").orderBy(F.desc("best")).rowsBetween(Window.unboundedPreceding, -1)
     held = (
-        spans.groupBy(PERSON, covered.alias("covered"))
+        spans.withColumn("block", F.expr(f"explode(sequence(0, {months - 1}, {_BLOCK_MONTHS}))"))
+        .groupBy(PERSON, "block", covered.alias("covered"))
         .agg(F.max(_precedence()).alias("best"))
         .withColumn("taken", F.bit_or("covered").over(better))
-        .selectExpr(PERSON, "best.plan_id", "covered & ~coalesce(taken, 0) AS held")
+        .selectExpr(PERSON, "block", "best.plan_id", "covered & ~coalesce(taken, 0) AS held")
         .where("held != 0")
     )
+    bit = F.col("month_no") % _BLOCK_MONTHS
     admissions = (
         stays.withColumn("month_no", month_no(F.col("admission_date")))
         .where(F.col("month_no").between(0, months - 1))
-        .groupBy(PERSON, "month_no")
+        .groupBy(PERSON, (F.col("month_no") - bit).alias("block"), bit.alias("bit"))
         .agg(F.count("*").alias("admissions"))
-        .join(held, PERSON)
+        .join(held, [PERSON, "block"])
     )
-    members = held.groupBy("plan_id", "held").agg(F.count("*").alias("members"))
-    members = members.withColumn("month_no", F.expr(f"explode(sequence(0, {months - 1}))"))
+    members = held.groupBy("plan_id", "block", "held").agg(F.count("*").alias("members"))
+    members = members.withColumn("bit", F.explode(F.sequence(F.lit(0), block_months - 1)))
     return (
         members.unionByName(admissions, allowMissingColumns=True)
-        .where("(shiftright(held, month_no) & 1) = 1")
-        .groupBy("plan_id", F.add_months(F.lit(first_month.replace(day=1)), "month_no").alias("month"))
+        .where("(shiftright(held, bit) & 1) = 1")
+        .groupBy("plan_id", F.add_months(F.lit(first_month.replace(day=1)), F.expr("block + bit")).alias("month"))
         .agg(*summed("members", "admissions"))
         .withColumn("admissions_per_1000", 12000.0 * F.col("admissions") / F.col("members"))
     )
@@ -252,7 +256,7 @@ def plan_stratified_measure(spark: SparkSession, source: str) -> DataFrame:
     """
     models = Models(spark, source)
     return stratified_rates(
-        flag_unplanned(models.stays, models.claims, models.tables["code_lists"]),
+        flag_unplanned(models.claims, models.tables["code_lists"]),
         models.members,
         plan_spans(models.tables),
         continuous_periods(models.tables["plan_enrollment"]),

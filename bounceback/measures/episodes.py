@@ -7,7 +7,7 @@ from bounceback.functions.rates import MONEY_TOTAL, money_or_zero, percent, stay
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, eligible, is_readmission, link_stays
 from bounceback.operators.intervals import distinct_in_sets, merge_spans
-from bounceback.operators.ordered import Ahead
+from bounceback.operators.ordered import Ahead, with_stretches
 
 
 def stay_spans(stays: DataFrame) -> DataFrame:
@@ -84,8 +84,8 @@ def _join_runs(runs: DataFrame, scope: Column) -> DataFrame:
 def follow_chains(stays: DataFrame) -> DataFrame:
     """One row per longest run of stays in which each is a readmission after the one before.
 
-    Every readmission starts as a run of one link. Runs are joined within a person's day first. Only a day's first run
-    and a run that leaves the day can join another day's, so at most two rows per day meet for a person after that.
+    Every readmission starts as a run of one link. Runs are joined within a short stretch of a person's stays first.
+    Only its first and last run can join another stretch's, so two runs per stretch meet for a person after that.
     """
     links = link_stays(stays, readmit_payment=Ahead("total_claim_payment")).where("is_30d_readmit")
     runs = links.selectExpr(
@@ -97,8 +97,10 @@ def follow_chains(stays: DataFrame) -> DataFrame:
         "1L AS links",
         "readmit_payment",
     )
-    within_days = _join_runs(runs, F.col("first_admission_date"))
-    chains = _join_runs(within_days, F.expr("if(run_no > 0 AND last_admission_date = scope, scope, NULL)"))
+    runs, stretch = with_stretches(runs, PERSON, "first_admission_date", "first_claim_id")
+    within_stretches = _join_runs(runs, F.struct(*stretch))
+    last = within_stretches.withColumn("last_no", F.max("run_no").over(Window.partitionBy(PERSON, "scope")))
+    chains = _join_runs(last, F.expr("if(run_no > 0 AND run_no < last_no, scope, NULL)"))
     ends = ("first_claim_id", "last_claim_id", "first_admission_date", "last_admission_date")
     return chains.selectExpr(PERSON, *ends, "links + 1 AS stays", "readmit_payment")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bounceback.models import marts, staging
 from bounceback.operators.joins import HotKeys, hot_keys
 from bounceback.sources.schemas import INPATIENT
+from bounceback.sources.scratch import stored
 from bounceback.sources.tables import InputTables
 
 
@@ -21,8 +22,6 @@ class Models:
         warehouse = self.tables.warehouse
         if name in warehouse:
             return warehouse.table(name)
-        if name == marts.MEMBERS and marts.CURRENT_MEMBERS in warehouse:
-            return warehouse.table(marts.CURRENT_MEMBERS).drop("source_year", "first_year")
         derivations = {
             marts.MEMBERS: lambda: marts.latest_members(self.summaries),
             marts.STAYS: lambda: marts.collapse_segments(self.claims),
@@ -50,6 +49,11 @@ class Models:
         """``fct_admission``: one row per hospital stay."""
         return self.mart(marts.STAYS)
 
+    def reusable_stays(self, *more: str) -> DataFrame:
+        """The stays' ids, dates and ``more`` columns for a job that reads them often: derived once at most."""
+        stays = self.stays.select(*marts.STAY_KEY, "admission_date", "discharge_date", *more)
+        return stays if marts.STAYS in self.tables.warehouse else stored(stays)
+
     @cached_property
     def readmissions(self) -> DataFrame:
         """``fct_readmission_30d``: each stay with the person's next one."""

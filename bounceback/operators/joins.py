@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bounceback.functions.literals import nested_literal
@@ -12,6 +12,12 @@ from bounceback.session import shuffle_partitions
 # The sides that get broadcast hold a few ids or codes per row, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
 
+# A scan is told of up to this many wanted keys, by which it skips the parts of an arranged table that have none.
+MAX_LISTED_KEYS = 200
+
+# With no more partitions than this, a task's share is so large that looking for crowded days isn't worth a pass.
+FEW_PARTITIONS = 32
+
 # Fewer rows of one key than this are never worth spreading. More are cut into pieces, of which a task gets this many.
 MIN_HOT_ROWS = 5_000
 PIECES_PER_PARTITION = 16
@@ -49,6 +55,20 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return {value: ceil(PIECES_PER_PARTITION * count / average) for value, count in frequent}
 
 
+def crowded_days(rows: DataFrame, key: str, day: str) -> list[Row]:
+    """Each key and day with more ``rows`` than an average partition, and the ``pieces`` to cut them into.
+
+    Most jobs spread a frequent key by its days. These are the few days, fewer than partitions, that defeat this.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    if partitions <= FEW_PARTITIONS:
+        return []
+    counts = rows.groupBy(key, day).agg(F.count("*").alias("rows"))
+    average = counts.select(F.sum("rows") / partitions).scalar()
+    crowded = counts.where(F.col("rows") > F.greatest(average, F.lit(MIN_HOT_ROWS)))
+    return crowded.withColumn("pieces", F.ceil(PIECES_PER_PARTITION * F.col("rows") / average)).collect()
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, hot: HotKeys | None, spread_by: str
 ) -> DataFrame:
@@ -66,12 +86,35 @@ def salted_join(
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def rows_sharing(rows: DataFrame, batch: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """The rows of a large table whose ``key`` occurs in a batch.
+def join_by_day(rows: DataFrame, daily: DataFrame, key: str, day: str, how: str, *, spread_by: str) -> DataFrame:
+    """Join rows to a table with one row per key and day, salting the keys that have ``crowded_days``."""
+    crowded = sorted(crowded_days(rows, key, day), key=lambda found: found.pieces)
+    hot = {found[key]: found.pieces for found in crowded}
+    return salted_join(rows, daily, [key, day], how, hot=hot, spread_by=spread_by)
 
-    A batch of checked, small size is broadcast, which spares the table its shuffle. A larger one meets it salted.
+
+def _listed(batch: DataFrame, columns: Sequence[str]) -> Column:
+    """A filter for the scan that passes at least the rows with a batch's values. It passes all if these are many."""
+    keys = batch.select(*columns).distinct().take(MAX_LISTED_KEYS + 1)
+    wanted = F.lit(True)
+    for column in columns if len(keys) <= MAX_LISTED_KEYS else ():
+        wanted &= F.col(column).isin({key[column] for key in keys})
+    return wanted
+
+
+def join_batch(rows: DataFrame, batch: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner or semi join of a large table with a batch.
+
+    A batch of checked, small size is broadcast, which spares the table its shuffle. A tiny one also prunes its scan.
     """
+    if is_small(batch):
+        return rows.where(_listed(batch, on)).join(F.broadcast(batch), list(on), how)
+    return rows.join(batch.distinct() if how == "left_semi" else batch, list(on), how)
+
+
+def rows_sharing(rows: DataFrame, batch: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows of a large table whose ``key`` occurs in a batch: as in ``join_batch``, but a large batch is salted."""
     wanted = batch.select(key)
     if is_small(wanted):
-        return rows.join(F.broadcast(wanted), key, "left_semi")
+        return rows.where(_listed(wanted, [key])).join(F.broadcast(wanted), key, "left_semi")
     return salted_join(rows, wanted.distinct(), [key], "left_semi", hot=hot_keys(rows, key), spread_by=spread_by)

@@ -1,16 +1,14 @@
 """``lead`` over a key's ordered rows, without bringing those rows together."""
 
 from collections.abc import Mapping
-from math import ceil, log10
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bounceback.session import shuffle_partitions
-
-# About as many days as the data spans.
-_DAYS = 1_000
+from bounceback.functions.literals import literal_table
+from bounceback.functions.search import count_at_most
+from bounceback.operators.joins import crowded_days
 
 
 class Ahead(NamedTuple):
@@ -20,15 +18,22 @@ class Ahead(NamedTuple):
     steps: int = 1
 
 
-def _with_stretches(rows: DataFrame, day: str, tie_break: str) -> tuple[DataFrame, list[str]]:
-    """The rows, and the columns that cut a key's rows into days, or parts of days if there are more tasks than days.
+def with_stretches(rows: DataFrame, key: str, day: str, tie_break: str) -> tuple[DataFrame, list[str]]:
+    """The rows, and the columns that cut a key's ordered rows into stretches: its days, or parts of crowded days.
 
-    Rows that share the leading digits of ``tie_break`` are adjacent in its order. Where they are cut changes no result.
+    A crowded day is cut at values of ``tie_break`` drawn from its own rows, so the parts are about equal whatever these
+    values look like. There are some sixteen cuts per partition at most, and where they lie changes no result.
     """
-    digits = ceil(log10(shuffle_partitions(rows.sparkSession) / _DAYS))
-    if digits <= 0:
+    crowded = crowded_days(rows, key, day)
+    if not crowded:
         return rows, [day]
-    return rows.withColumn("_part_of_day", F.substring(tie_break, 1, digits)), [day, "_part_of_day"]
+    columns = f"{key} string, {day} date, rows long, pieces long"
+    days = F.broadcast(literal_table(rows.sparkSession, (found.asDict() for found in crowded), columns))
+    drawn = rows.select(key, day, tie_break).join(days, [key, day]).where(f"pmod(xxhash64({tie_break}), rows) < pieces")
+    cuts = drawn.groupBy(key, day).agg(F.sort_array(F.collect_set(tie_break)).alias("_cuts"))
+    part = F.when(F.isnotnull("_cuts"), count_at_most(F.col("_cuts"), F.col(tie_break)))
+    cut = rows.join(F.broadcast(cuts), [key, day], "left").select(*rows.columns, part.alias("_part_of_day"))
+    return cut, [day, "_part_of_day"]
 
 
 def look_ahead(rows: DataFrame, key: str, day: str, tie_break: str, wanted: Mapping[str, Ahead]) -> DataFrame:
@@ -38,10 +43,10 @@ def look_ahead(rows: DataFrame, key: str, day: str, tie_break: str, wanted: Mapp
     need the first few rows of later stretches, so a second window gathers just those edges by key and leaves the inner
     rows apart. However many rows a key has, a task sees one stretch of them, or a few from each.
 
-    ``day`` must not be null, and ``tie_break`` is a string.
+    ``key`` is a string, and ``day`` must not be null.
     """
     depth = max(ahead.steps for ahead in wanted.values())
-    cut, stretch = _with_stretches(rows, day, tie_break)
+    cut, stretch = with_stretches(rows, key, day, tie_break)
     within_stretch = Window.partitionBy(key, *stretch).orderBy(tie_break)
     marked = cut.withColumns(
         {

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from bounceback.operators.joins import join_by_day
 from bounceback.operators.keyed import union_all
 
 
@@ -14,7 +15,13 @@ def days_away(key: str, first: int, last: int) -> WindowSpec:
 
 
 def with_nearby_events(
-    rows: DataFrame, key: str, on: str, events: DataFrame, daily: Sequence[Column], figures: Sequence[Column]
+    rows: DataFrame,
+    key: str,
+    on: str,
+    events: DataFrame,
+    daily: Sequence[Column],
+    figures: Sequence[Column],
+    spread_by: str,
 ) -> DataFrame:
     """Give each row figures about its key's events near the date in its column ``on``, which must not be null.
 
@@ -23,10 +30,11 @@ def with_nearby_events(
 
     A range join would pair every row of a key with every event near it. Here the work is linear: a key's timeline has
     at most one row per calendar day, and the answers return to the rows by key and day, which spreads a frequent key.
+    The rows of a crowded day are spread further by their column ``spread_by``.
     """
     asked = rows.select(key, F.col(on).alias("day"), F.lit(True).alias("_asked"))
     timeline = union_all([events, asked]).groupBy(key, "day").agg(F.max("_asked").alias("_asked"), *daily)
     answers = timeline.withColumn("_day_number", F.unix_date("day")).select(
         key, F.col("day").alias(on), "_asked", *figures
     )
-    return rows.join(answers.where("_asked").drop("_asked"), [key, on], "left")
+    return join_by_day(rows, answers.where("_asked").drop("_asked"), key, on, "left", spread_by=spread_by)

@@ -10,6 +10,7 @@ from bounceback.functions.dates import ymd_date
 from bounceback.functions.rates import MONEY_TOTAL, money_or_zero
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, STAY_KEY, STAYS
+from bounceback.operators.joins import join_by_day
 from bounceback.operators.keyed import union_all
 from bounceback.session import side_by_side
 from bounceback.sources.schemas import FEEDS, Feed
@@ -51,7 +52,7 @@ def reload_claim_year(warehouse: Warehouse, feed: Feed, year: int | None, rows:
     warehouse.publish({ALL_CLAIMS: replace(current, folders=[*others, *_write_folders(warehouse, of_year).folders])})
 
 
-def with_prior_use(rows: DataFrame, stays: DataFrame, on: str = "admission_date") -> DataFrame:
+def with_prior_use(rows: DataFrame, stays: DataFrame, on: str = "admission_date", claim: str = "claim_id") -> DataFrame:
     """Add the person's hospital use in the 365 days before a stay's admission date, which is in column ``on``.
 
     The window slides over a person's days of admission, which the calendar bounds, and not over their stays.
@@ -71,7 +72,7 @@ def with_prior_use(rows: DataFrame, stays: DataFrame, on: str = "admission_date"
         money_or_zero(F.sum("paid").over(year_before)).alias("prior_payment"),
         F.datediff(on, F.lag(on).over(in_order)).alias("days_since_last_admission"),
     )
-    return rows.join(prior, [PERSON, on])
+    return join_by_day(rows, prior, PERSON, on, "inner", spread_by=claim)
 
 
 def partition_raw_claims(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.literals import as_rows
 from bounceback.models.lookup import Models
-from bounceback.models.marts import PERSON
+from bounceback.models.marts import PERSON, READMISSIONS, link_stays
 from bounceback.operators.keyed import union_all
 from bounceback.sources.schemas import SUMMARY_TABLES
 from bounceback.sources.warehouse import TableFiles, Warehouse
@@ -160,7 +160,11 @@ def quality_report(spark: SparkSession, source: str, target: str | None = None)
     They test that keys are unique and filled, that codes are accepted ones and that no return precedes its discharge.
     With a target, the report is stored there along with a table ``failures.<check>`` of what fails each check.
     """
-    models = Models(spark, source).by_name()
+    lookup = Models(spark, source)
+    models = lookup.by_name()
+    if not target and READMISSIONS not in lookup.tables.warehouse:
+        stays = lookup.reusable_stays()
+        models |= {"fct_admission": stays, "fct_readmission_30d": link_stays(stays)}
     report = union_all(run_checks(model, rows, MODEL_CHECKS[model]) for model, rows in models.items()).drop("row_count")
     return store_findings(Warehouse(spark, target), models, report) if target else report
 

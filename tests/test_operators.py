@@ -28,9 +28,11 @@ def _spans(seed, count, days, longest):
     return [(key, day, day + timedelta(random.randrange(longest)), no) for key, day, no in _events(seed, count, days)]
 
 
-@pytest.mark.parametrize(("days", "tasks"), [(1, 4), (8, 4), (300, 4), (1, 100_000), (8, 10_000)])
+@pytest.mark.parametrize(("days", "tasks"), [(1, 4), (8, 4), (300, 4), (1, 40), (8, 100), (8, 10_000)])
 def test_look_ahead_equals_lead(spark, monkeypatch, days, tasks):
-    monkeypatch.setattr(ordered, "shuffle_partitions", lambda _: tasks)
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: tasks)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 0)
+    monkeypatch.setattr(joins, "PIECES_PER_PARTITION", 1)
     rows = [(key, day, str(no), None if no % 4 == 0 else -no) for key, day, no in _events(1, 400, days)]
     wanted = {"next_no": Ahead("no"), "next_value": Ahead("value"), "third_no": Ahead("no", 3)}
     actual = look_ahead(frame(spark, "key string, day date, no string, value int", rows), "key", "day", "no", wanted)
@@ -42,6 +44,17 @@ def test_look_ahead_equals_lead(spark, monkeypatch, days, tasks):
     assert_same_rows(actual, expected)
 
 
+def test_a_crowded_day_is_cut_evenly_although_its_ids_share_their_leading_digits(spark, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 40)
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, string(id), 'house') AS key", "DATE '2009-05-05' AS day", "string(101000000000000 + id) AS no"
+    )
+    cut, stretch = ordered.with_stretches(rows, "key", "day", "no")
+    assert cut.groupBy("key", *stretch).count().agg(F.max("count")).first()[0] < 30_000 / 40
+    plain = rows.selectExpr("*", "lead(no) OVER (PARTITION BY key ORDER BY day, no)")
+    assert_same_rows(look_ahead(rows, "key", "day", "no", {"next_no": Ahead("no")}), plain)
+
+
 @pytest.mark.parametrize("gap_days", [0, 5])
 def test_merged_spans_equal_a_sweep(spark, gap_days):
     spans = _spans(2, 300, 900, 12)
@@ -79,6 +92,7 @@ def test_nearby_events_equal_a_range_join(spark):
         frame(spark, "key string, day date, amount int", events),
         daily=[F.sum("amount").alias("amount")],
         figures=[F.coalesce(F.sum("amount").over(days_away("key", -2, 9)), F.lit(0)).alias("total")],
+        spread_by="no",
     )
     expected = [
         (key, asked, no, sum(amount for of, day, amount in events if of == key and -2 <= (day - asked).days <= 9))
