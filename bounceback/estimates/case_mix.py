@@ -4,7 +4,7 @@ A stay is described by ``terms``, the numbers of the few things that are true of
 of their weights.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -35,6 +35,11 @@ class PatientTerms:
     def __len__(self) -> int:
         return len(self.hierarchy.names) + len(self._conditions)
 
+    def weights_of(self, given: Mapping[str, float]) -> list[float]:
+        """The terms' weights by name: a risk category, an age band, ``male``, a flag or ``intercept``. Absent is 0."""
+        names = [*self.hierarchy.names, *ADULT_AGE_BANDS, "male", *self.flags, "intercept"]
+        return [float(given.get(name, 0)) for name in names]
+
     def column(self) -> Column:
         """``terms`` from the columns ``kept`` (risk category numbers), ``age_band``, ``sex`` and the flags."""
         numbered = enumerate(self._conditions, len(self.hierarchy.names))

@@ -1,8 +1,7 @@
 """A plan-level all-cause readmission submission: exclusions, outliers, and observed against expected readmissions.
 
 The steps follow the publicly described structure of the plan measure. Its licensed value sets and risk weights are not
-shipped: planned care and risk categories come from the user's code lists, and the weights are fitted to the index stays
-of all plans together. So the result has the form of a submission, but it is not a certified one.
+shipped, so the result is as official as the code lists and weights that the user supplies.
 """
 
 from collections.abc import Mapping
@@ -12,15 +11,25 @@ from pyspark.sql import functions as F
 
 from bounceback.estimates.case_mix import PatientTerms, fit_weights, log_odds, probability
 from bounceback.functions.bands import ADULT_AGE_BANDS, age_band
-from bounceback.functions.dates import completed_years
+from bounceback.functions.dates import completed_years, ymd_date
+from bounceback.functions.literals import as_rows
 from bounceback.functions.rates import percent
-from bounceback.measures.codes import DIAGNOSIS_FEEDS, dated_diagnoses, with_planned_flag
-from bounceback.measures.enrollment import continuous_periods, continuously_enrolled, plan_spans, with_plan
+from bounceback.measures.codes import DIAGNOSIS_FEEDS, dated_diagnoses, stays_with_planned_flag
+from bounceback.measures.enrollment import (
+    ENROLLED_DAYS_AFTER,
+    ENROLLED_DAYS_BEFORE,
+    FORGIVEN_GAP_DAYS,
+    continuous_periods,
+    plan_spans,
+    with_plan,
+)
 from bounceback.measures.episodes import stay_spans
 from bounceback.measures.risk import RiskHierarchy, risk_hierarchy
 from bounceback.models.lookup import Models
-from bounceback.models.marts import PERSON, is_readmission
-from bounceback.operators.intervals import merge_spans
+from bounceback.models.marts import PERSON, STAY_KEY, is_readmission
+from bounceback.operators.intervals import closed_end, merge_spans
+from bounceback.operators.joins import broadcast_if_small
+from bounceback.operators.keyed import union_all
 from bounceback.operators.timeline import days_away, with_nearby_events
 from bounceback.sources.schemas import Feed
 from bounceback.sources.scratch import stored
@@ -29,38 +38,85 @@ from bounceback.sources.scratch import stored
 OUTLIER_STAYS, MIN_REPORTABLE_STAYS = 4, 150
 COMORBIDITY_DAYS = 365
 
+_STAY_OF_DISPOSITION = (f"desynpuf_id AS {PERSON}", "clm_id AS claim_id")
+
+
+def acute_stays(stays: DataFrame, exclusions: DataFrame, dispositions: DataFrame) -> DataFrame:
+    """The stays that no exclusion list but hospice's names by case group or primary diagnosis, and whether ``died``."""
+    for code_type, column in (("drg", "drg_cd"), ("dx", "primary_dx")):
+        codes = exclusions.where(f"reason != 'hospice' AND code_type = '{code_type}'").selectExpr(f"code AS {column}")
+        stays = stays.join(broadcast_if_small(codes), column, "left_anti")
+    deaths = dispositions.where("disposition = 'died'").selectExpr(*_STAY_OF_DISPOSITION, "true AS died").distinct()
+    return stays.join(deaths, list(STAY_KEY), "left").fillna({"died": False})
+
+
+def hospice_years(
+    feeds: Mapping[Feed, DataFrame], stays: DataFrame, exclusions: DataFrame, dispositions: DataFrame
+) -> DataFrame:
+    """Each person and ``measurement_year`` with a hospice code on any claim, or with a discharge to a hospice."""
+
+    def codes(feed: Feed, rows: DataFrame) -> DataFrame:
+        kinds = {**dict.fromkeys(feed.diagnoses, "dx"), "clm_drg_cd": "drg", "hcpcs_cd": "hcpcs"}
+        cells = as_rows(["code_type", "code"], [(kinds[name], F.col(name)) for name in kinds if name in rows.columns])
+        return rows.select(F.col("desynpuf_id").alias(PERSON), ymd_date(feed.service_date).alias("day"), cells)
+
+    listed = broadcast_if_small(exclusions.where("reason = 'hospice'"))
+    coded = union_all(map(codes, feeds, feeds.values())).join(listed, ["code_type", "code"], "left_semi")
+    sent = dispositions.where("disposition = 'hospice'").selectExpr(*_STAY_OF_DISPOSITION)
+    discharged = stay_spans(stays).join(sent, list(STAY_KEY), "left_semi").selectExpr(PERSON, "end AS day")
+    return union_all([coded, discharged]).select(PERSON, F.year("day").alias("measurement_year")).distinct()
+
+
+def enrolled_throughout(episodes: DataFrame, enrollment: DataFrame, max_gaps: int, gap_days: int) -> DataFrame:
+    """The episodes with unbroken enrollment from discharge to 30 days after, and few short gaps in the year before."""
+    earlier_end = F.lag("period_end").over(Window.partitionBy(PERSON).orderBy("period_start"))
+    periods = continuous_periods(enrollment, 0).withColumn("gap", F.datediff("period_start", earlier_end) - 1)
+    since, until = F.datediff("period_start", "end"), F.datediff(closed_end("period_end"), "end")
+    begins_late = since > -ENROLLED_DAYS_BEFORE
+    is_enrolled = (
+        F.bool_or(until >= ENROLLED_DAYS_AFTER)
+        & F.bool_and(~begins_late | F.expr(f"(gap <= {gap_days}) IS TRUE"))
+        & (F.count_if(begins_late) <= max_gaps)
+    )
+    in_year_before = episodes.join(periods, PERSON).where((since <= 0) & (until >= -ENROLLED_DAYS_BEFORE))
+    judged = in_year_before.groupBy(episodes.columns).agg(is_enrolled.alias("enrolled"))
+    return judged.where("enrolled").drop("enrolled")
+
 
 def episodes_with_outcome(stays: DataFrame) -> DataFrame:
-    """Stays with ``is_planned`` merged across transfers, each ``readmitted`` if an unplanned one follows in 30 days."""
+    """Acute stays merged across transfers, each ``readmitted`` if an unplanned one follows within 30 days."""
     episodes = merge_spans(
         stay_spans(stays),
         PERSON,
         gap_days=0,
-        daily=[F.bool_and("is_planned").alias("is_planned")],
-        merged=[F.min_by("is_planned", "start").alias("is_planned")],
+        daily=[F.bool_and("is_planned").alias("is_planned"), F.bool_or("died").alias("died")],
+        merged=[F.min_by("is_planned", "start").alias("is_planned"), F.bool_or("died").alias("died")],
     )
     later = Window.partitionBy(PERSON).orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, -1)
     followed = episodes.withColumn("next_unplanned", F.min(F.expr("if(is_planned, NULL, start)")).over(later))
-    return followed.select(PERSON, "start", "end", is_readmission("end", "next_unplanned").alias("readmitted"))
+    return followed.select(PERSON, "start", "end", "died", is_readmission("end", "next_unplanned").alias("readmitted"))
 
 
-def index_stays(episodes: DataFrame, members: DataFrame, spans: DataFrame, periods: DataFrame) -> DataFrame:
+def index_stays(
+    episodes: DataFrame, members: DataFrame, spans: DataFrame, hospice: DataFrame, outlier_stays: int
+) -> DataFrame:
     """The episodes that count, with plan and age band on the day of discharge, and whether the member is an outlier.
 
     Excluded are same-day stays, stays in which the member died, discharges after 1 December (their window would leave
-    the year), people who aren't known adults, and those without a plan or without continuous enrollment. A person's
-    episodes don't overlap, so the calendar bounds their number.
+    the year), years with hospice care, people who aren't known adults, and those without a plan. A person's episodes
+    don't overlap, so the calendar bounds their number.
     """
-    in_scope = episodes.where("end > start AND end <= make_date(year(end), 12, 1)")
+    in_scope = episodes.where("end > start AND NOT died AND end <= make_date(year(end), 12, 1)")
     counted = (
-        with_plan(continuously_enrolled(in_scope, periods, "end"), spans, "end")
+        with_plan(in_scope, spans, "end")
         .join(members, PERSON)
         .withColumn("age", completed_years("birth_date", "end"))
         .withColumns({"age_band": age_band("age"), "measurement_year": F.year("end")})
         .where("plan_id IS NOT NULL AND (death_date <= end) IS NOT TRUE")
         .where(F.col("age_band").isin(*ADULT_AGE_BANDS))
+        .join(hospice, [PERSON, "measurement_year"], "left_anti")
     )
-    is_outlier = F.count("*").over(Window.partitionBy(PERSON, "measurement_year")) >= OUTLIER_STAYS
+    is_outlier = F.count("*").over(Window.partitionBy(PERSON, "measurement_year")) >= outlier_stays
     return counted.select(
         PERSON, "end", "measurement_year", "plan_id", "age_band", "sex", "readmitted", is_outlier.alias("is_outlier")
     )
@@ -76,13 +132,18 @@ def with_comorbidities(stays: DataFrame, feeds: Mapping[Feed, DataFrame], hierar
         dated_diagnoses(feeds).join(hierarchy.codes, "code"),
         daily=[F.array_distinct(F.flatten(F.collect_set("numbers"))).alias("numbers")],
         figures=[hierarchy.kept(F.array_distinct(F.flatten(found))).alias("kept")],
+        spread_by="end",
     )
 
 
-def submission(stays: DataFrame, terms: PatientTerms) -> DataFrame:
-    """Per measurement year, plan and age band or ``total``: outliers, and observed against expected readmissions."""
+def submission(stays: DataFrame, terms: PatientTerms, given: Mapping[str, float]) -> DataFrame:
+    """Per measurement year, plan and age band or ``total``: outliers, and observed against expected readmissions.
+
+    Without ``given`` weights, they are fitted to these stays, so that all plans together do just as expected.
+    """
     stays = stored(stays.select("*", terms.column()))
-    chance = probability(log_odds(fit_weights(stays.where("NOT is_outlier"), "readmitted", len(terms))))
+    weights = terms.weights_of(given) if given else fit_weights(stays.where("NOT is_outlier"), "readmitted", len(terms))
+    chance = probability(log_odds(weights))
     return (
         stays.withColumn("chance", F.when(F.col("is_outlier"), 0.0).otherwise(chance))
         .withColumn("age_band", F.explode(F.array("age_band", F.lit("total"))))
@@ -106,15 +167,31 @@ def submission(stays: DataFrame, terms: PatientTerms) -> DataFrame:
     )
 
 
-def certified_plan_measure(spark: SparkSession, source: str) -> DataFrame:
+def certified_plan_measure(
+    spark: SparkSession,
+    source: str,
+    outlier_stays: int = OUTLIER_STAYS,
+    max_gaps: int = 1,
+    gap_days: int = FORGIVEN_GAP_DAYS,
+    refit: bool = False,
+) -> DataFrame:
     """Produce the plan all-cause readmission submission, with its exclusions, outlier rule and expected rates.
 
-    One row per measurement year, plan and age band, and a ``total`` over the bands. It has the form of the official
-    measure, but uses your code lists and weights fitted to your data, so its figures are not certified ones.
+    One row per measurement year, plan and age band, and a ``total`` over the bands. Members with ``outlier_stays`` or
+    more index stays in a year are set apart. Enrollment may have ``max_gaps`` gaps of up to ``gap_days`` in the year
+    before a discharge, and none in the 30 days after.
+
+    Three tables are used if the source has them. ``exclusion_codes`` takes out hospice users for the year, and for any
+    other reason the stay itself. ``discharge_dispositions`` adds deaths and discharges to a hospice.
+    ``measure_weights`` gives the expected log odds; without it, or with ``refit``, weights are fitted to your stays.
     """
     models = Models(spark, source)
-    tables, hierarchy = models.tables, risk_hierarchy(models)
-    episodes = episodes_with_outcome(with_planned_flag(models.stays, models.claims, tables["code_lists"]))
-    periods = continuous_periods(tables["plan_enrollment"])
-    stays = stored(index_stays(episodes, models.members, plan_spans(tables), periods))
-    return submission(with_comorbidities(stays, tables.feeds(*DIAGNOSIS_FEEDS), hierarchy), PatientTerms(hierarchy))
+    tables, hierarchy, feeds = models.tables, risk_hierarchy(models), models.tables.feeds(*DIAGNOSIS_FEEDS)
+    lists = tables.optional("exclusion_codes"), tables.optional("discharge_dispositions")
+    stays = stored(stays_with_planned_flag(models.claims, tables["code_lists"]))
+    episodes = episodes_with_outcome(acute_stays(stays, *lists))
+    enrolled = enrolled_throughout(episodes, tables["plan_enrollment"], max_gaps, gap_days)
+    hospice = hospice_years(feeds, stays, *lists)
+    counted = index_stays(enrolled, models.members, plan_spans(tables), hospice, outlier_stays)
+    given = {} if refit else dict(tables.optional("measure_weights").collect())
+    return submission(with_comorbidities(stored(counted), feeds, hierarchy), PatientTerms(hierarchy), given)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bounceback.functions.dates import ymd_date
 from bounceback.functions.rates import percent
 from bounceback.models.marts import PERSON
+from bounceback.operators.joins import broadcast_if_small
 from bounceback.sources.schemas import DRUG
 from bounceback.sources.tables import InputTables
 
@@ -26,6 +27,13 @@ def daily_fills(drug_events: DataFrame) -> DataFrame:
     return events.dropna().where("supply > 0").groupBy(PERSON, "drug_id", "day").agg(F.max("supply").alias("supply"))
 
 
+def as_classes(fills: DataFrame, drug_classes: DataFrame) -> DataFrame:
+    """Daily fills with each therapeutic class of a drug as its ``drug_id``. Drugs without a class are left out."""
+    classes = broadcast_if_small(drug_classes.withColumnRenamed("prod_srvc_id", "drug_id"))
+    by_class = fills.join(classes, "drug_id").groupBy(PERSON, F.col("therapeutic_class").alias("drug_id"), "day")
+    return by_class.agg(F.max("supply").alias("supply"))
+
+
 def days_covered(fills: DataFrame) -> DataFrame:
     """Per person, drug and year: the days from the first fill to the year's end, and how many of them had a supply.
 
@@ -55,11 +63,14 @@ def days_covered(fills: DataFrame) -> DataFrame:
     )
 
 
-def drug_adherence(spark: SparkSession, source: str) -> DataFrame:
+def drug_adherence(spark: SparkSession, source: str, by_class: bool = False) -> DataFrame:
     """Measure the proportion of days that each person's fills of a drug cover, year by year.
 
     One row per person, drug and year with at least two days of fills. The treatment runs from the first fill to the end
     of the year, early refills are carried forward, and 80% counts as adherent. People who stop their medicines come
-    back to hospital, so care managers call the others.
+    back to hospital, so care managers call the others. With ``by_class``, the therapeutic classes in ``drug_classes``
+    stand for the drugs, so that a switch of product continues a therapy.
     """
-    return days_covered(daily_fills(InputTables(spark, source)[DRUG.table]))
+    tables = InputTables(spark, source)
+    fills = daily_fills(tables[DRUG.table])
+    return days_covered(as_classes(fills, tables["drug_classes"]) if by_class else fills)

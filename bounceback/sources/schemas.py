@@ -169,4 +169,8 @@ TABLE_SCHEMAS = {
     ),
     "code_lists": _schema({"list_kind": TEXT, "category": TEXT, "code_type": TEXT, "code": TEXT}),
     "risk_categories": _schema({"category": TEXT, "weight": DecimalType(6, 3), "outranked_by": TEXT}),
+    "discharge_dispositions": _schema({"desynpuf_id": TEXT, "clm_id": TEXT, "disposition": TEXT}),
+    "exclusion_codes": _schema({"reason": TEXT, "code_type": TEXT, "code": TEXT}),
+    "measure_weights": _schema({"term": TEXT, "weight": DecimalType(6, 3)}),
+    "drug_classes": _schema({"prod_srvc_id": TEXT, "therapeutic_class": TEXT}),
 }

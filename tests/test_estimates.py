@@ -195,14 +195,15 @@ def hospitals():
 
 def test_random_intercepts_maximize_the_penalized_likelihood(spark, hospitals):
     examples = frame(spark, "group string, outcome boolean, terms array<int>", hospitals["rows"])
-    fit = fit_random_intercepts(examples, 4, [f"{number:02d}" for number in range(60)])
+    fit = fit_random_intercepts(examples, 4)
+    effects, variances = np.array(fit.effects.orderBy("group").drop("group").collect()).T
     design, hospital = hospitals["design"], hospitals["hospital"]
-    residual = hospitals["y"] - 1 / (1 + np.exp(-(design @ fit.weights) - fit.effects[hospital]))
+    residual = hospitals["y"] - 1 / (1 + np.exp(-(design @ fit.weights) - effects[hospital]))
     assert design.T @ residual == pytest.approx(fit.weights / WEIGHT_VARIANCE, abs=0.05)
-    assert np.bincount(hospital, residual) == pytest.approx(fit.effects / fit.group_variance, abs=0.05)
+    assert np.bincount(hospital, residual) == pytest.approx(effects / fit.group_variance, abs=0.05)
     assert fit.weights[:3] == pytest.approx(hospitals["weights"][:3], abs=0.08)
     assert fit.group_variance == pytest.approx(hospitals["effects"].var(), rel=0.3)
-    errors = np.abs(fit.effects - hospitals["effects"]) / fit.effect_variances**0.5
+    errors = np.abs(effects - hospitals["effects"]) / variances**0.5
     assert (errors < 1.96).mean() >= 0.88
 
 
@@ -259,8 +260,8 @@ def test_the_submission_applies_each_exclusion(spark, tmp_path):
     assert result["expected_readmissions"].to_pylist() == pytest.approx([1, 1], abs=1e-3)
 
 
-def test_the_submission_expects_as_many_readmissions_as_it_observes(spark, source):
-    rows = submission.certified_plan_measure(spark, source).toArrow().to_pandas()
+def test_a_refitted_submission_expects_as_many_readmissions_as_it_observes(spark, source):
+    rows = submission.certified_plan_measure(spark, source, refit=True).toArrow().to_pandas()
     figures = ["index_stays", "observed_readmissions", "expected_readmissions"]
     sums = rows.groupby(rows.age_band == "total")[figures].sum()
     assert list(sums.loc[True]) == pytest.approx(list(sums.loc[False]))
