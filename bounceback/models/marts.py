@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.rates import MONEY_TOTAL
 from bounceback.models.staging import CONDITION_FLAGS, SUMMARY_VALUES
+from bounceback.operators.keyed import union_all
 from bounceback.operators.ordered import Ahead, look_ahead
 
 MEMBERS, STAYS, READMISSIONS = "marts.dim_beneficiary", "marts.fct_admission", "marts.fct_readmission_30d"
 
-# The member dimension where it is kept by upserts, with the years that these need beside its columns.
-CURRENT_MEMBERS = "marts.dim_beneficiary_incremental"
+# Hidden columns of the stored member dimension: the year of the summary that a row shows, and the person's first year.
+MEMBER_YEARS = ("source_year", "first_year")
 
 PERSON = "beneficiary_id"
 STAY_KEY = (PERSON, "claim_id")
@@ -70,18 +71,28 @@ def member_columns() -> list[Column | str]:
     return [PERSON, *dates, age, *(name for name in SUMMARY_VALUES if name not in dates), condition_count()]
 
 
-def latest_members(summaries: DataFrame, settle_ties: bool = False) -> DataFrame:
+def latest_members(summaries: DataFrame) -> DataFrame:
     """One row per person, taken whole from the latest staged summary, with age and number of chronic conditions.
 
-    Each task keeps only a person's best row before the shuffle, so any number of copies is harmless. A person's rows
-    within a year should be copies. ``settle_ties`` makes the choice repeatable even if they are not, at the price of
-    reading every column, so it is meant for tables that store them all anyway.
+    Each task keeps only a person's best row before the shuffle, so any number of copies is harmless, and only the
+    columns in use are read. A person's rows within a year should be copies.
     """
-    latest_first = Window.partitionBy(PERSON).orderBy(F.desc("calendar_year"), *(SUMMARY_VALUES if settle_ties else ()))
+    latest_first = Window.partitionBy(PERSON).orderBy(F.desc("calendar_year"))
     ranked = summaries.withColumn("_place", F.row_number().over(latest_first))
     return ranked.where("_place = 1").select(*member_columns())
 
 
+def settled_members(summaries: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """``latest_members`` as it is stored: with the ``MEMBER_YEARS``, so that ``earlier`` results can take in more.
+
+    If a person's rows within a year differ, the greatest wins, so the result doesn't depend on the order of arrival.
+    """
+    dated = summaries.withColumns(dict.fromkeys(MEMBER_YEARS, F.col("calendar_year")))
+    latest = F.expr(f"max(struct(source_year, {', '.join(SUMMARY_VALUES)})) AS latest")
+    people = union_all([dated, *earlier]).groupBy(PERSON).agg(latest, F.min("first_year").alias("first_year"))
+    return people.selectExpr(PERSON, "latest.*", "first_year").select(*member_columns(), *MEMBER_YEARS)
+
+
 def stay_parts(claims: DataFrame) -> DataFrame:
     """Each staged segment with an admission date, with the columns of a stay that has just this segment."""
     return claims.where("admission_date IS NOT NULL").selectExpr(

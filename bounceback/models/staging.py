@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.dates import ymd_date_sql
 from bounceback.operators.keyed import union_all
-from bounceback.sources import catalog
 from bounceback.sources.schemas import CONDITION_COLUMNS, INPATIENT, SUMMARY_TABLES, TABLE_SCHEMAS, numbered
 from bounceback.sources.tables import InputTables
 from bounceback.sources.warehouse import Warehouse
@@ -82,10 +81,10 @@ def _claim_select_list(raw_columns: Collection[str]) -> list[str]:
     return _select_list({name: ymd_date_sql(raw) if name.endswith("_date") else raw for name, raw in found.items()})
 
 
-def stage_summaries(raw_by_year: Mapping[int, DataFrame]) -> DataFrame:
-    """All rows of the yearly member summaries, repeats included, with their ``calendar_year``."""
+def stage_summaries(raw_by_year: Mapping[int, DataFrame], *keep: str) -> DataFrame:
+    """All rows of the yearly member summaries, repeats included, with their ``calendar_year`` and ``keep``."""
     years = union_all(raw.selectExpr("*", f"{year} AS summary_year") for year, raw in raw_by_year.items())
-    return years.selectExpr(*_summary_select_list())
+    return years.selectExpr(*_summary_select_list(), *keep)
 
 
 def stage_claims(raw: DataFrame, *keep: str) -> DataFrame:
@@ -126,6 +125,13 @@ def claims_view(tables: InputTables) -> str:
     return f"SELECT {columns} FROM {tables.relation(INPATIENT.table)} WHERE {HAS_BOTH_IDS}"
 
 
+def publish_views(warehouse: Warehouse, views: Mapping[str, str], schema: str | None = None) -> None:
+    """Keep staging views, given by name and text, in a warehouse's staging schema of the catalog."""
+    schema = warehouse.name_layer("staging", schema)
+    for name, query in views.items():
+        warehouse.catalog.set_view(f"{schema}.{name.partition('.')[2]}", query)
+
+
 def stg_beneficiaries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the yearly member summaries as one typed view of the session.
 
@@ -136,7 +142,7 @@ def stg_beneficiaries(spark: SparkSession, source: str, target: str | None = Non
     view = stage_summaries(tables.summaries())
     view.createOrReplaceTempView("stg_beneficiaries")
     if target:
-        catalog.register_view(Warehouse(spark, target), SUMMARIES, summaries_view(tables))
+        publish_views(Warehouse(spark, target), {SUMMARIES: summaries_view(tables)})
     return view
 
 
@@ -150,5 +156,5 @@ def stg_inpatient_claims(spark: SparkSession, source: str, target: str | None =
     view = stage_claims(tables[INPATIENT.table])
     view.createOrReplaceTempView("stg_inpatient_claims")
     if target:
-        catalog.register_view(Warehouse(spark, target), CLAIMS, claims_view(tables))
+        publish_views(Warehouse(spark, target), {CLAIMS: claims_view(tables)})
     return view

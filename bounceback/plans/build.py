@@ -2,24 +2,23 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from bounceback.functions.literals import literal_table
 from bounceback.models import marts, staging
 from bounceback.models.lookup import Models
-from bounceback.quality.checks import MODEL_CHECKS, REPORT_COLUMNS, run_checks
+from bounceback.quality.checks import MODEL_CHECKS, REPORT_COLUMNS, Check, run_checks
 from bounceback.session import side_by_side
-from bounceback.sources import catalog
+from bounceback.sources.tables import InputTables
 from bounceback.sources.warehouse import TableFiles, Warehouse
 
 log = logging.getLogger(__name__)
 
 # Each staging view heads a line of marts, of which each is derived from the model before it.
 _LINES: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] = {
-    staging.SUMMARIES: {marts.MEMBERS: partial(marts.latest_members, settle_ties=True)},
+    staging.SUMMARIES: {marts.MEMBERS: marts.settled_members},
     staging.CLAIMS: {marts.STAYS: marts.collapse_segments, marts.READMISSIONS: marts.link_stays},
 }
 
@@ -38,15 +37,19 @@ class BuiltModel:
         return sum(not result.passed for result in self.results)
 
 
-def _check(name: str, rows: DataFrame) -> list[Row]:
+def _check(name: str, rows: DataFrame, checks: Sequence[Check] = ()) -> list[Row]:
     model = name.partition(".")[2]
-    results = run_checks(model, rows, MODEL_CHECKS[model]).collect()
+    results = run_checks(model, rows, checks or MODEL_CHECKS[model]).collect()
     for result in results:
         if not result.passed:
             log.warning("%s: %s(%s) has %d failures", model, result.check_kind, result.column_names, result.failures)
     return results
 
 
+def _write(warehouse: Warehouse, name: str, rows: DataFrame) -> TableFiles:
+    return replace(warehouse.write(name, rows), hidden=marts.MEMBER_YEARS if name == marts.MEMBERS else ())
+
+
 def write_marts(models: Models, warehouse: Warehouse) -> dict[str, TableFiles]:
     """Write the three marts in dependency order, each from the stored rows of the one before. Nothing is published."""
     views = {staging.SUMMARIES: models.summaries, staging.CLAIMS: models.claims}
@@ -54,7 +57,7 @@ def write_marts(models: Models, warehouse: Warehouse) -> dict[str, TableFiles]:
     def write_line(view: str) -> dict[str, TableFiles]:
         rows, written = views[view], {}
         for name, derive in _LINES[view].items():
-            written[name] = warehouse.write(name, derive(rows))
+            written[name] = _write(warehouse, name, derive(rows))
             rows = warehouse.read(written[name])
         return written
 
@@ -76,13 +79,17 @@ def check_models(models: Models, warehouse: Warehouse, written: dict[str, TableF
     return built
 
 
-def register_models(models: Models, warehouse: Warehouse) -> None:
-    """Name the staging views and the published marts in the session's catalog, each layer in a schema of its own."""
-    catalog.register_view(warehouse, staging.SUMMARIES, staging.summaries_view(models.tables))
-    catalog.register_view(warehouse, staging.CLAIMS, staging.claims_view(models.tables))
-    for name in (marts.MEMBERS, marts.STAYS, marts.READMISSIONS):
-        if name in warehouse:
-            catalog.register_table(warehouse, name)
+def register_models(
+    tables: InputTables, warehouse: Warehouse, staging_schema: str | None = None, marts_schema: str | None = None
+) -> None:
+    """Name the staging views and the marts in the session's catalog, where later loads and builds keep them current.
+
+    A schema's name is used as given, and refused if another warehouse holds it. Without one, a layer keeps the name
+    that it has, or gets one after the warehouse's folder.
+    """
+    views = {staging.SUMMARIES: staging.summaries_view(tables), staging.CLAIMS: staging.claims_view(tables)}
+    staging.publish_views(warehouse, views, staging_schema)
+    warehouse.name_layer("marts", marts_schema)
 
 
 def check_report(spark: SparkSession, built: Sequence[BuiltModel]) -> DataFrame:
@@ -90,16 +97,23 @@ def check_report(spark: SparkSession, built: Sequence[BuiltModel]) -> DataFrame:
     return literal_table(spark, (result.asDict() for model in built for result in model.results), REPORT_COLUMNS)
 
 
-def build_models(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def build_models(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    staging_schema: str | None = None,
+    marts_schema: str | None = None,
+) -> DataFrame:
     """Build and check the two staging views and three marts, holding back whatever lies downstream of a failure.
 
     A blocked mart is still computed, counted and checked, but its published version stays. The others are replaced in
-    one step at the end, so a build that stops changes nothing and can simply be run again.
+    one step at the end, so a build that stops changes nothing and can simply be run again. The models are named in
+    the catalog under the two schemas, by default ``<target's folder>_staging`` and ``<target's folder>_marts``.
     """
     models, warehouse = Models(spark, source), Warehouse(spark, target)
     built = check_models(models, warehouse, write_marts(models, warehouse))
     warehouse.publish({model.name: model.files for model in built if model.files and not model.blocked})
-    register_models(models, warehouse)
+    register_models(models.tables, warehouse, staging_schema, marts_schema)
     report = (
         {
             "model": model.name.partition(".")[2],
@@ -116,10 +130,10 @@ def build_models(spark: SparkSession, source: str, target: str | None = None) ->
     return literal_table(spark, report, f"{columns}, blocked boolean")
 
 
-def _replace_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+def replace_mart(warehouse: Warehouse, name: str, rows: DataFrame, checks: Sequence[Check] = ()) -> DataFrame:
     """Replace one mart. The results of its checks are logged, and published with it as the note ``checks/<name>``."""
-    files = warehouse.write(name, rows)
-    results = _check(name, warehouse.read(files))
+    files = _write(warehouse, name, rows)
+    results = _check(name, warehouse.read(files), checks)
     warehouse.publish({name: files}, {f"checks/{name}": [result.asDict() for result in results]})
     return warehouse.table(name)
 
@@ -129,8 +143,8 @@ def dim_beneficiary(spark: SparkSession, source: str, target: str | None = None)
 
     The latest year is taken whole, so earlier years never fill its nulls. The age is 2010 minus the year of birth.
     """
-    members = marts.latest_members(Models(spark, source).summaries, settle_ties=True)
-    return _replace_mart(Warehouse(spark, target), marts.MEMBERS, members)
+    members = marts.settled_members(Models(spark, source).summaries)
+    return replace_mart(Warehouse(spark, target), marts.MEMBERS, members)
 
 
 def fct_admission(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -140,7 +154,7 @@ def fct_admission(spark: SparkSession, source: str, target: str | None = None) -
     admission to the latest discharge of its rows, sums their payments, and takes the greatest of their lengths and of
     each code. Rows without a valid admission date are left out.
     """
-    return _replace_mart(Warehouse(spark, target), marts.STAYS, marts.collapse_segments(Models(spark, source).claims))
+    return replace_mart(Warehouse(spark, target), marts.STAYS, marts.collapse_segments(Models(spark, source).claims))
 
 
 def fct_readmission_30d(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -149,4 +163,4 @@ def fct_readmission_30d(spark: SparkSession, source: str, target: str | None = N
     One row per stay. It is a transfer if the person's next stay begins on or before its discharge, and readmitted if
     that begins 1 to 30 days after. ``days_to_readmit`` is also filled for a later return.
     """
-    return _replace_mart(Warehouse(spark, target), marts.READMISSIONS, marts.link_stays(Models(spark, source).stays))
+    return replace_mart(Warehouse(spark, target), marts.READMISSIONS, marts.link_stays(Models(spark, source).stays))

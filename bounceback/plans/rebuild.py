@@ -106,6 +106,8 @@ def rebuild_from_files(
     warehouse = Warehouse(spark, target)
     rebuild = Rebuild(warehouse, source, expected, loaded_at)
     rebuild.run(strict, resume)
+    if target:
+        build.register_models(InputTables(spark, warehouse.root), warehouse)
     return dashboard.headline_tiles(spark, rebuild.snapshot_folder).select(
         warehouse.table(MEMBERS).select(F.count(PERSON)).scalar().alias("members"),
         warehouse.table(STAYS).select(F.count("*")).scalar().alias("stays"),

@@ -1,37 +1,107 @@
-"""Names in the session's catalog for a warehouse's models, so that SQL and reporting tools can use them."""
+"""Names in the session's catalog for a warehouse's tables, so that SQL and reporting tools can use them.
 
+Each layer can have a schema. The warehouse remembers its name in ``_schemas/<layer>``, so that every later job keeps it
+current, and the schema's comment names the layer that holds it, so that no other warehouse can take it.
+"""
+
+import hashlib
+import logging
 import re
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from bounceback.sources import filesystem
+
+log = logging.getLogger(__name__)
+
+_HELD_BY = "Published by bounceback from "
+
+
+class Catalog:
+    """The schemas of the warehouse at ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._created: set[str] = set()
+
+    def _comment(self, layer: str) -> str:
+        return f"{_HELD_BY}{self.root}/{layer}"
+
+    def _is_free_for(self, layer: str, schema: str) -> bool:
+        if not self.spark.catalog.databaseExists(schema):
+            return True
+        comment = self.spark.catalog.getDatabase(schema).description or ""
+        return comment == self._comment(layer) if comment.startswith(_HELD_BY) else not self._names_in(schema)
+
+    def _names_in(self, schema: str) -> list[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {schema}").collect()
+        return [f"{schema}.{table.tableName}" for table in listed if not table.isTemporary]
 
-from bounceback.sources.warehouse import Warehouse
+    def _default_schema(self, layer: str) -> str:
+        """``claims_marts`` for the marts in ``/data/claims``, with a hash of the whole path if that name is taken."""
+        folder = re.sub(r"[^0-9a-z]", "_", self.root.rpartition("/")[2].lower())
+        if self._is_free_for(layer, f"{folder}_{layer}"):
+            return f"{folder}_{layer}"
+        return f"{folder}_{hashlib.sha256(self.root.encode()).hexdigest()[:8]}_{layer}"
 
+    def schema_of(self, layer: str) -> str | None:
+        """The schema that a layer was given, if any."""
+        path = f"{self.root}/_schemas/{layer}"
+        return filesystem.exists(self.spark, path) and filesystem.read_text(self.spark, path) or None
 
-def catalog_name(warehouse: Warehouse, name: str) -> str:
-    """Each layer is a schema named after the warehouse's folder: ``marts.x`` in ``/claims`` is ``claims_marts.x``."""
-    folder = warehouse.root.rpartition("/")[2]
-    return f"{re.sub(r'[^0-9a-z]', '_', folder.lower())}_{name}"
+    def claim(self, layer: str, schema: str | None = None) -> str:
+        """Give a layer the named schema, or else the one that it has or a default. Refuses one that others hold."""
+        before = self.schema_of(layer)
+        schema = (before or self._default_schema(layer)) if schema is None else schema.strip()
+        if not re.fullmatch(r"\w+", schema, re.ASCII):
+            raise ValueError(f"the schema name {schema!r} must consist of letters, digits and underscores")
+        if not self._is_free_for(layer, schema):
+            raise ValueError(f"the schema {schema} is in use, and not by {self.root}/{layer}")
+        if before and before != schema:
+            self.release(layer)
+        if not self.spark.catalog.databaseExists(schema):
+            # Spark removes a schema's folder with the schema, so it gets an empty one of its own.
+            self.spark.sql(f"CREATE SCHEMA {schema} LOCATION {{folder}}", folder=f"{self.root}/_schemas/{uuid4().hex}")
+            self._created.add(schema)
+        self.spark.sql(f"COMMENT ON SCHEMA {schema} IS {{comment}}", comment=self._comment(layer))
+        if before != schema:
+            filesystem.write_text(self.spark, f"{self.root}/_schemas/{layer}", schema)
+            log.info("%s/%s is the schema %s", self.root, layer, schema)
+        return schema
 
+    def release(self, layer: str) -> None:
+        """Take a layer's names out of the catalog and free its schema. No table's files are touched.
 
-def _in_schema(warehouse: Warehouse, name: str) -> str:
-    layer = name.partition(".")[0]
-    warehouse.spark.sql(
-        f"CREATE SCHEMA IF NOT EXISTS {catalog_name(warehouse, layer)} LOCATION {{folder}}",
-        folder=f"{warehouse.root}/{layer}",
-    )
-    return catalog_name(warehouse, name)
+        The schema itself goes only if this run created it. Otherwise it stays behind empty, for anyone to claim.
+        """
+        schema = self.schema_of(layer)
+        if schema and self.spark.catalog.databaseExists(schema) and self._is_free_for(layer, schema):
+            for name in self._names_in(schema):
+                self._drop(name)
+            made_here = schema in self._created
+            self.spark.sql(f"DROP SCHEMA {schema}" if made_here else f"COMMENT ON SCHEMA {schema} IS NULL")
+        filesystem.write_text(self.spark, f"{self.root}/_schemas/{layer}", "")
 
+    def _kind(self, name: str) -> str | None:
+        return self.spark.catalog.getTable(name).tableType if self.spark.catalog.tableExists(name) else None
 
-def register_view(warehouse: Warehouse, name: str, query: str) -> None:
-    """Create or replace a lasting view."""
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_in_schema(warehouse, name)} AS {query}")
+    def _drop(self, name: str) -> None:
+        """Drop a view or an external table. A managed table is someone else's and would lose its rows, so it stays."""
+        if statement := {"VIEW": "DROP VIEW", "EXTERNAL": "DROP TABLE"}.get(self._kind(name)):
+            self.spark.sql(f"{statement} {name}")
 
+    def set_view(self, name: str, query: str) -> None:
+        """Make ``schema.table`` a lasting view."""
+        if self._kind(name) == "EXTERNAL":
+            self._drop(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
-def register_table(warehouse: Warehouse, name: str) -> None:
-    """Point an external table at a published table's rows, gathering them in one folder if batches have added more."""
-    if len(warehouse.files(name).folders) > 1:
-        warehouse.publish({name: warehouse.compacted(warehouse.files(name))})
-    spark, files, table = warehouse.spark, warehouse.files(name), _in_schema(warehouse, name)
-    (folder,) = warehouse.paths(files)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
-    else:
-        spark.catalog.createTable(table, folder, "parquet", files.schema)
+    def set_table(self, name: str, folder: str, columns: StructType) -> None:
+        """Make ``schema.table`` an external table over one folder."""
+        if self._kind(name) == "EXTERNAL" and self.spark.table(name).schema.simpleString() == columns.simpleString():
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=folder)
+        else:
+            self._drop(name)
+            self.spark.catalog.createTable(name, folder, "parquet", columns)

@@ -1,9 +1,16 @@
 """The input tables, found by their logical names."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bounceback.sources import filesystem
 from bounceback.sources.schemas import FEEDS, SUMMARY_TABLES, TABLE_SCHEMAS, Feed
-from bounceback.sources.warehouse import Warehouse
+from bounceback.sources.warehouse import TableFiles, Warehouse
+
+# The hidden column of a raw table that tells its loads apart.
+LOAD_ID = "load_id"
 
 
 class InputTables:
@@ -13,12 +20,29 @@ class InputTables:
         self.spark = spark
         self.warehouse = Warehouse(spark, source)
 
+    def __contains__(self, name: str) -> bool:
+        return f"raw.{name}" in self.warehouse or filesystem.exists(self.spark, f"{self.warehouse.root}/{name}.parquet")
+
     def __getitem__(self, name: str) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
         if f"raw.{name}" in self.warehouse:
             return self.warehouse.table(f"raw.{name}").selectExpr(*schema.names)
         return self.spark.read.schema(schema).parquet(f"{self.warehouse.root}/{name}.parquet")
 
+    def optional(self, name: str) -> DataFrame:
+        """A table that a source needn't have, without rows if it doesn't."""
+        return self[name] if name in self else self.warehouse.read(TableFiles(TABLE_SCHEMAS[name]))
+
+    def with_delivery(self, name: str) -> DataFrame:
+        """A table with each row's ``delivery``: a name for its load into the warehouse, or else for its file."""
+        if f"raw.{name}" in self.warehouse:
+            files = self.warehouse.files(f"raw.{name}")
+            rows = self.warehouse.read(files)
+            origin = [LOAD_ID if LOAD_ID in files.hidden else F.lit(",".join(files.folders))]
+        else:
+            rows, origin = self[name], [f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time")]
+        return rows.select(*TABLE_SCHEMAS[name].names, F.hex(F.xxhash64(*origin)).alias("delivery"))
+
     def summaries(self) -> dict[int, DataFrame]:
         """The raw member summaries by calendar year."""
         return {year: self[table] for year, table in SUMMARY_TABLES.items()}
@@ -27,11 +51,12 @@ class InputTables:
         """The raw rows of the given claim feeds, or of all four."""
         return {feed: self[feed.table] for feed in feeds or FEEDS}
 
+    @cached_property
+    def _raw_schema(self) -> str:
+        return self.warehouse.name_layer("raw")
+
     def relation(self, name: str) -> str:
-        """SQL that stands for a table in a ``FROM`` clause, for views that outlive the session."""
+        """SQL that stands for a table in a ``FROM`` clause, for views that outlive the session and later loads."""
         if f"raw.{name}" not in self.warehouse:
             return f"parquet.`{self.warehouse.root}/{name}.parquet`"
-        if folders := self.warehouse.files(f"raw.{name}").folders:
-            return f"parquet.`{self.warehouse.root}/{{{','.join(folders)}}}`"
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in TABLE_SCHEMAS[name])
-        return f"(SELECT {', '.join(nulls)} WHERE false)"
+        return f"{self._raw_schema}.{name}"

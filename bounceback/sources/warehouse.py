@@ -11,7 +11,8 @@ A warehouse has one writing job at a time, and any number of readers.
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
@@ -22,15 +23,22 @@ from pyspark.sql.types import StructType
 from bounceback.operators.keyed import without_replaced
 from bounceback.session import side_by_side
 from bounceback.sources import filesystem
+from bounceback.sources.catalog import Catalog
 from bounceback.sources.scratch import scratch_folder
 
 # The newest folders of a table, or of one of its partitions, are merged when it has more than this many.
 MAX_FOLDERS = 16
 
+# Every read of a keyed table joins it with its later folders. So it is also merged once these are more than a trifle
+# and more than this share of the first.
+TRIFLING_BYTES, MAX_REPLACING_SHARE = 64 << 20, 0.25
+
 # The partition column that names each write's folder. Its values sort in the order of publication.
 WRITE = "write"
 _WRITE_IN_PATH = re.compile(f"(?<=/){WRITE}=[^/]+")
 
+_VERSIONS_PER_HINT = 16
+
 type KeyFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -43,13 +51,19 @@ class TableFiles:
     """The folders that hold one state of a table, relative to the warehouse.
 
     With a ``key``, a row in a later folder replaces the row with that key in the earlier ones. ``batches`` names
-    what has been merged into the table.
+    what has been merged into the table. ``hidden`` columns serve its upkeep and aren't shown to readers.
     """
 
     schema: StructType
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
     batches: Sequence[str] = ()
+    hidden: Sequence[str] = ()
+
+    @property
+    def shown(self) -> StructType:
+        """The columns that readers see."""
+        return StructType([field for field in self.schema if field.name not in self.hidden])
 
     def to_json(self) -> dict[str, Any]:
         return {**vars(self), "schema": self.schema.jsonValue()}
@@ -65,9 +79,24 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.root = filesystem.qualified(spark, folder or scratch_folder(spark))
-        latest = filesystem.last_matching(spark, f"{self.root}/_versions/*.json")
+        self.catalog = Catalog(spark, self.root)
+        version = self._latest_version()
         empty = {"version": 0, "tables": {}, "notes": {}}
-        self._state = json.loads(filesystem.read_text(spark, latest)) if latest else empty
+        self._state = json.loads(filesystem.read_text(spark, self._version_file(version))) if version else empty
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Go on from the number that the last publication left as a hint. Only without one are all versions listed."""
+        hint = f"{self.root}/_versions/latest"
+        if not (filesystem.exists(self.spark, hint) and (number := filesystem.read_text(self.spark, hint))):
+            last = filesystem.last_matching(self.spark, f"{self.root}/_versions/*.json")
+            number = last.rpartition("/")[2].removesuffix(".json") if last else 0
+        version = int(number)
+        while filesystem.exists(self.spark, self._version_file(version + 1)):
+            version += 1
+        return version
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -77,6 +106,13 @@ class Warehouse:
         """Whether nothing has been published yet."""
         return self._state["version"] == 0
 
+    def without(self, *names: str) -> "Warehouse":
+        """This warehouse as if some tables didn't exist. Publishing through it withdraws them."""
+        other = copy(self)
+        tables = {name: files for name, files in self._state["tables"].items() if name not in names}
+        other._state = {**self._state, "tables": tables}
+        return other
+
     def note(self, topic: str, default: Any = None) -> Any:
         """The value last published under a topic."""
         return self._state["notes"].get(topic, default)
@@ -89,14 +125,15 @@ class Warehouse:
 
     def table(self, name: str, only: KeyFilter | None = None) -> DataFrame:
         """The published rows of a table, filtered as in ``read``. Later publications don't change the DataFrame."""
-        return self.read(self.files(name), only)
+        files = self.files(name)
+        return self.read(files, only).drop(*files.hidden)
 
     def paths(self, files: TableFiles) -> list[str]:
         """The full paths of a table's folders."""
         return [f"{self.root}/{folder}" for folder in files.folders]
 
     def read(self, files: TableFiles, only: KeyFilter | None = None) -> DataFrame:
-        """The rows in the given files, published or not.
+        """The rows in the given files, published or not, with all their columns.
 
         ``only`` picks rows by the table's key columns. It runs before replaced rows are dropped, so a batch that looks
         up its own keys doesn't shuffle the rest of the table.
@@ -152,9 +189,13 @@ class Warehouse:
 
     def _few_folders(self, files: TableFiles, arrange_by: Sequence[str]) -> Sequence[str]:
         """Merge all but the old folders that outweigh everything after them: these wait until the table has doubled."""
-        if len(files.folders) <= MAX_FOLDERS:
+        if len(files.folders) <= (1 if files.key else MAX_FOLDERS):
             return files.folders
         sizes, old = [filesystem.size(self.spark, path) for path in self.paths(files)], 0
+        if files.key and sum(sizes[1:]) > max(TRIFLING_BYTES, MAX_REPLACING_SHARE * sizes[0]):
+            return self.compacted(files, arrange_by).folders
+        if len(files.folders) <= MAX_FOLDERS:
+            return files.folders
         while old < MAX_FOLDERS // 2 and sizes[old] > sum(sizes[old + 1 :]):
             old += 1
         return [*files.folders[:old], *self.compacted(replace(files, folders=files.folders[old:]), arrange_by).folders]
@@ -167,14 +208,56 @@ class Warehouse:
         return replace(files, folders=[folder])
 
     def publish(self, tables: Mapping[str, TableFiles], notes: Mapping[str, Any] | None = None) -> None:
-        """Make new states of tables visible together with notes. Fails if another job has published meanwhile."""
+        """Make new states of tables visible together with notes. Fails if another job has published meanwhile.
+
+        Tables of a layer that has a schema in the catalog are named there, or pointed at their new state.
+        """
+        layers = {name.partition(".")[0] for name in tables}
+        schemas = {layer: self.catalog.claim(layer) for layer in layers if self.catalog.schema_of(layer)}
         state = {
             "version": self._state["version"] + 1,
             "tables": {**self._state["tables"], **{name: files.to_json() for name, files in tables.items()}},
             "notes": {**self._state["notes"], **(notes or {})},
         }
-        filesystem.create_text(self.spark, f"{self.root}/_versions/{state['version']:012d}.json", json.dumps(state))
+        filesystem.create_text(self.spark, self._version_file(state["version"]), json.dumps(state))
         self._state = state
+        if state["version"] % _VERSIONS_PER_HINT == 0:
+            filesystem.write_text(self.spark, f"{self.root}/_versions/latest", str(state["version"]))
+        self._point(schemas, tables)
+
+    def name_layer(self, layer: str, schema: str | None = None) -> str:
+        """Name a layer's tables in the catalog, now and at every later publication, and return their schema."""
+        schema = self.catalog.claim(layer, schema)
+        self._point({layer: schema}, self._state["tables"])
+        return schema
+
+    def _point(self, schemas: Mapping[str, str], names: Iterable[str]) -> None:
+        """A table in one plain folder is an external table. Any other is a view, so that naming it rewrites nothing."""
+        for name in names:
+            layer, _, table = name.partition(".")
+            if layer in schemas:
+                files = self.files(name)
+                if len(files.folders) == 1 and not any(f"/{each}=" in files.folders[0] for each in files.schema.names):
+                    self.catalog.set_table(f"{schemas[layer]}.{table}", *self.paths(files), files.shown)
+                else:
+                    self.catalog.set_view(f"{schemas[layer]}.{table}", self._as_query(files))
+
+    def _as_query(self, files: TableFiles) -> str:
+        """What ``table`` returns, as SQL."""
+        types = {f"`{field.name}`": field.dataType.simpleString() for field in files.shown}
+        columns = ", ".join(f"CAST({name if files.folders else 'NULL'} AS {types[name]}) AS {name}" for name in types)
+        if not files.folders:
+            return f"SELECT {columns} WHERE false"
+        base = json.dumps(self.paths(files)[0].rpartition(f"/{WRITE}=")[0], ensure_ascii=False)
+
+        def scan(folders: Sequence[str]) -> str:
+            return f"parquet.`{self.root}/{{{','.join(folders)}}}` WITH ('basePath' = {base})"
+
+        query = f"SELECT {columns} FROM {scan(files.folders)} AS earlier"
+        if not (files.key and files.folders[1:]):
+            return query
+        replaced = [*(f"earlier.{each} <=> later.{each}" for each in files.key), f"later.{WRITE} > earlier.{WRITE}"]
+        return f"{query} ANTI JOIN {scan(files.folders[1:])} AS later ON {' AND '.join(replaced)}"
 
     def save(self, name: str, rows: DataFrame, **layout: Sequence[str]) -> DataFrame:
         """Replace a table by the given rows, laid out as in ``write``, and return it as stored."""

@@ -7,7 +7,7 @@ import pytest
 
 from bounceback.measures.headline import cohort_rates, monthly_rates, overall_figures
 from bounceback.models.lookup import Models
-from bounceback.models.marts import collapse_segments, latest_members, link_stays
+from bounceback.models.marts import collapse_segments, latest_members, link_stays, settled_members
 from bounceback.models.staging import stage_claims, stage_summaries
 from tests.support import claim, raw_frame, rows_of
 
@@ -36,9 +36,9 @@ def _stays(spark, claims):
     return collapse_segments(stage_claims(raw_frame(spark, "inpatient_claims", claims)))
 
 
-def _members(spark, rows_by_year, **options):
+def _members(spark, rows_by_year, choose=latest_members):
     raw = {year: raw_frame(spark, f"beneficiary_{year}", rows) for year, rows in rows_by_year.items()}
-    return latest_members(stage_summaries(raw), **options)
+    return choose(stage_summaries(raw))
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +94,7 @@ def test_a_member_is_the_latest_summary_taken_whole(spark):
 
 def test_conflicting_summaries_are_settled_whatever_their_order(spark):
     rows = [{"desynpuf_id": "a", "sp_state_code": state} for state in ("02", None, "01")]
-    forwards, backwards = (_members(spark, {2009: order}, settle_ties=True) for order in (rows, rows[::-1]))
+    forwards, backwards = (_members(spark, {2009: order}, settled_members) for order in (rows, rows[::-1]))
     assert rows_of(forwards) == rows_of(backwards)
 
 

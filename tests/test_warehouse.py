@@ -30,6 +30,24 @@ def test_a_second_writer_cannot_overwrite_what_it_has_not_seen(spark, tmp_path):
     assert Warehouse(spark, str(tmp_path)).note("writer") == 1
 
 
+def test_the_latest_version_is_found_without_listing_them_all(spark, tmp_path, monkeypatch):
+    writer = Warehouse(spark, str(tmp_path))
+    for number in range(40):
+        writer.publish({}, {"number": number})
+    monkeypatch.delattr(warehouse_module.filesystem, "last_matching")
+    assert Warehouse(spark, str(tmp_path)).note("number") == 39
+
+
+def test_a_keyed_table_is_merged_once_its_later_folders_weigh_enough(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "TRIFLING_BYTES", 0)
+    warehouse, folders = Warehouse(spark, str(tmp_path)), []
+    for rows in (50_000, 10, 30_000):
+        written = warehouse.write("marts.latest", spark.range(rows))
+        warehouse.publish({"marts.latest": warehouse.upserted("marts.latest", written, ["id"])})
+        folders.append(len(warehouse.files("marts.latest").folders))
+    assert (folders, warehouse.table("marts.latest").count()) == ([1, 2, 1], 50_000)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(LookupError, match="marts.nothing"):
         Warehouse(spark, str(tmp_path)).table("marts.nothing")
