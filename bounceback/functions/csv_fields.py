@@ -47,5 +47,5 @@ def field_values(line: str) -> Column:
 
 
 def header_names(line: str) -> Column:
-    """The column names of a header line, in lower case."""
-    return F.transform(split_fields(line), lambda field: F.lower(_unquoted(F.trim(field))))
+    """The column names of a header line: unquoted, trimmed and in lower case."""
+    return F.transform(split_fields(line), lambda field: F.lower(F.trim(_unquoted(F.trim(field)))))

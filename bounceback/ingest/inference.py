@@ -2,22 +2,27 @@
 
 import re
 from collections import defaultdict
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
 from bounceback.functions.csv_fields import field_values, header_names
 from bounceback.ingest.loading import RESERVED_COLUMNS, RawTable, load_report, write_raw_tables
-from bounceback.operators.joins import collect_bounded
 from bounceback.sources.landing import Landing, folder_name, open_landing
 from bounceback.sources.warehouse import TableFiles, Warehouse
 
 INFERRED_COLUMNS = "audit.inferred_columns"
 
-# The inferred types from narrowest to widest, each with the type that a template table gives it.
-TEMPLATE_TYPES = {"integer": DecimalType(38, 0), "decimal": DecimalType(38, 9), "string": StringType()}
-MAX_TEMPLATE_COLUMNS = 100_000
+# The inferred types from narrowest to widest.
+INFERRED_TYPES = ("integer", "decimal", "string")
+
+# In a table, a number has all the digits that Spark allows, and a decimal this scale unless its values need another.
+_DIGITS, _USUAL_SCALE = 38, 9
+
+# Hidden columns of the inference: the place of the type in the list from 1, and the most digits around the point.
+_WIDTHS = ("breadth", "whole_digits", "scale")
 
 # No leading zeros: a value like 0389 is a code, and would lose its meaning as a number.
 _NUMBER = r"\A[+-]?(?:0|[1-9]\d*+)(?:\.\d++)?\z"
@@ -41,6 +46,8 @@ def infer_columns(landing: Landing) -> DataFrame:
         .groupBy(*place)
         .agg(
             F.max(breadth).alias("breadth"),
+            F.expr("max(length(btrim(substring_index(value, '.', 1), '+-'))) AS whole_digits"),
+            F.expr("max(length(split_part(value, '.', 2))) AS scale"),
             F.count_if(value.isNull()).alias("null_values"),
             F.count(value).alias("filled_values"),
         )
@@ -49,12 +56,26 @@ def infer_columns(landing: Landing) -> DataFrame:
     return names.join(profile, place, "left").select(
         "file_path",
         (F.col("at") + 1).alias("column_position"),
-        F.trim(value).alias("column_name"),
-        F.elt(F.coalesce("breadth", F.lit(3)), *map(F.lit, TEMPLATE_TYPES)).alias("inferred_type"),
+        value.alias("column_name"),
+        F.elt(F.coalesce("breadth", F.lit(3)), *map(F.lit, INFERRED_TYPES)).alias("inferred_type"),
         *(F.coalesce(count, F.lit(0)).alias(count) for count in ("null_values", "filled_values")),
+        *_WIDTHS,
     )
 
 
+def _publish_columns(warehouse: Warehouse, landing: Landing) -> DataFrame:
+    files = replace(warehouse.write(INFERRED_COLUMNS, infer_columns(landing)), hidden=_WIDTHS)
+    warehouse.publish({INFERRED_COLUMNS: files})
+    return warehouse.read(files)
+
+
+def _exact_type(breadth: int | None, whole_digits: int | None, scale: int | None) -> DataType:
+    """A type that holds every value of a column unchanged, which is text if no decimal does."""
+    if breadth in (None, len(INFERRED_TYPES)) or whole_digits + scale > _DIGITS:
+        return StringType()
+    return DecimalType(_DIGITS, scale and min(max(scale, _USUAL_SCALE), _DIGITS - whole_digits))
+
+
 def _free_identifier(name: str, taken: set[str]) -> str:
     """A plain name like the given one that isn't taken yet, and is from now on."""
     identifier = re.sub(r"[^0-9a-z]", "_", name.lower()) or "unnamed"
@@ -65,12 +86,18 @@ def _free_identifier(name: str, taken: set[str]) -> str:
 
 
 def template_tables(columns: DataFrame) -> list[RawTable]:
-    """A table for each folder, with the inferred columns of its first file. Of a repeated name the first counts."""
-    first_files = columns.groupBy(folder_name().alias("folder")).agg(F.min("file_path").alias("file_path"))
-    found = collect_bounded(columns.join(first_files, "file_path"), MAX_TEMPLATE_COLUMNS, "template columns")
+    """A table for each folder, with every column that any of its files has, in the widest type that any gives it.
+
+    Columns stand in the order in which they first appear. Of a name that a file repeats, the first counts.
+    """
+    leftmost = F.min(F.struct("column_position", *_WIDTHS)).alias("first")
+    firsts = columns.groupBy("file_path", "column_name").agg(leftmost)
+    found = firsts.groupBy(folder_name().alias("folder"), "column_name").agg(
+        F.min(F.struct("file_path", "first.column_position")), *(F.max(f"first.{width}") for width in _WIDTHS)
+    )
     headers = defaultdict(dict)
-    for column in sorted(found, key=lambda column: (column.folder, column.column_position)):
-        headers[column.folder].setdefault(column.column_name, TEMPLATE_TYPES[column.inferred_type])
+    for folder, name, _, *widths in sorted(found.collect(), key=lambda column: column[2]):
+        headers[folder][name] = _exact_type(*widths)
 
     tables, table_names = [], set()
     for folder, types in headers.items():
@@ -88,19 +115,21 @@ def infer_raw_schemas(spark: SparkSession, source: str, target: str | None = Non
     its column a string, because it is a code. Malformed lines have no say.
     """
     warehouse = Warehouse(spark, target)
-    columns = warehouse.save(INFERRED_COLUMNS, infer_columns(open_landing(spark, source)))
-    empty = {f"templates.{table.name}": warehouse.read(TableFiles(table.schema)) for table in template_tables(columns)}
+    columns = _publish_columns(warehouse, open_landing(spark, source))
+    first_files = columns.groupBy(folder_name()).agg(F.min("file_path").alias("file_path"))
+    templates = template_tables(columns.join(first_files, "file_path", "left_semi"))
+    empty = {f"templates.{table.name}": warehouse.read(TableFiles(table.schema)) for table in templates}
     warehouse.publish(warehouse.write_all(empty))
-    return columns
+    return warehouse.table(INFERRED_COLUMNS)
 
 
 def load_inferred_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load every folder into a table shaped after its first file, and report what each file gave.
+    """Load every folder into a table shaped after all its files, and report what each file gave.
 
-    This keeps all the columns of a feed that has no declared schema, in ``raw.inferred_<folder>``. A later file's
-    value that doesn't fit the first file's type sends its line to quarantine.
+    This keeps a feed that has no declared schema, in ``raw.inferred_<folder>``: every column that any file has, in a
+    type that holds all its values exactly. So only malformed lines go to quarantine.
     """
     warehouse, landing = Warehouse(spark, target), open_landing(spark, source)
-    tables = template_tables(warehouse.save(INFERRED_COLUMNS, infer_columns(landing)))
+    tables = template_tables(_publish_columns(warehouse, landing))
     warehouse.publish(write_raw_tables(warehouse, landing, tables))
     return load_report(warehouse, [table.name for table in tables])

@@ -5,23 +5,25 @@ pass over the lines fills the first two, and all three are published together.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bounceback.functions.dates import wall_clock
-from bounceback.ingest.parsing import VERDICT_COLUMNS, parse_lines, rejected_lines, typed_rows
+from bounceback.ingest.parsing import VERDICT_COLUMNS, line_parser, rejected_lines, typed_rows
 from bounceback.operators.keyed import union_all
 from bounceback.session import side_by_side
 from bounceback.sources.landing import Landing, folder_name, in_folders, open_landing
 from bounceback.sources.schemas import CARRIER, DRUG, FILE_SCHEMAS, INPATIENT, RAW_TABLES, SUMMARY_TABLES, TABLE_SCHEMAS
+from bounceback.sources.tables import LOAD_ID
 from bounceback.sources.warehouse import WRITE, TableFiles, Warehouse
 
 # The names that a load uses beside a table's own columns.
-RESERVED_COLUMNS = (*VERDICT_COLUMNS, "well_formed", "layer", WRITE)
+RESERVED_COLUMNS = (*VERDICT_COLUMNS, "well_formed", "layer", WRITE, LOAD_ID)
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,17 +45,18 @@ def declared_table(name: str, loaded_at: datetime | None = None, **partitions: C
 
 def _write_table(warehouse: Warehouse, table: RawTable, parsed: DataFrame, files: DataFrame) -> dict[str, TableFiles]:
     """Write a table's rows, rejected lines and file names in one job, each layer into a folder of its own."""
-    lines = typed_rows(parsed.where(in_folders([table.folder])), table.schema).selectExpr(
+    lines = typed_rows(parsed, table.schema).selectExpr(
         "* EXCEPT (line_text)",
         "if(reason IS NULL, NULL, line_text) AS line_text",
         "if(reason IS NULL, 'raw', 'rejected') AS layer",
+        f"'{uuid4().hex}' AS {LOAD_ID}",
     )
-    ledger = files.where(in_folders([table.folder])).selectExpr("file_path", "'loaded_files' AS layer")
+    ledger = files.selectExpr("file_path", "'loaded_files' AS layer")
     rows = union_all([lines.withColumns(dict(table.added)), ledger])
     written = warehouse.write(f"raw.{table.name}", rows, partition_by=["layer", *table.partition_by])
 
     layers = {
-        "raw": (*table.schema.names, *table.added, "file_path"),
+        "raw": (*table.schema.names, *table.added, "file_path", LOAD_ID),
         "rejected": VERDICT_COLUMNS,
         "loaded_files": ("file_path",),
     }
@@ -61,6 +64,7 @@ def _write_table(warehouse: Warehouse, table: RawTable, parsed: DataFrame, files
         f"{layer}.{table.name}": TableFiles(
             StructType([written.schema[column] for column in columns]),
             [folder for folder in written.folders if f"layer={layer}" in folder.split("/")],
+            hidden=[LOAD_ID] if layer == "raw" else [],
         )
         for layer, columns in layers.items()
     }
@@ -69,20 +73,27 @@ def _write_table(warehouse: Warehouse, table: RawTable, parsed: DataFrame, files
 def write_raw_tables(warehouse: Warehouse, landing: Landing, tables: Sequence[RawTable]) -> dict[str, TableFiles]:
     """Load the tables' files by header name, and return what is ready to be published."""
     landing = landing.with_stored_headers()
-    parsed = parse_lines(landing, {table.folder: table.schema for table in tables})
-    written = side_by_side(
-        warehouse.spark, lambda table: _write_table(warehouse, table, parsed, landing.headers), tables
-    )
+    parse = line_parser(landing.headers, {table.folder: table.schema for table in tables})
+
+    def write(table: RawTable) -> dict[str, TableFiles]:
+        own = landing.only(in_folders([table.folder]))
+        return _write_table(warehouse, table, parse(own.body), own.headers)
+
+    written = side_by_side(warehouse.spark, write, tables)
     return {name: files for layers in written.values() for name, files in layers.items()}
 
 
-def append_new_files(warehouse: Warehouse, landing: Landing, table: RawTable) -> None:
-    """Create a raw table if need be, and append the files that its ledger doesn't list yet."""
-    ledger = f"loaded_files.{table.name}"
-    if ledger in warehouse:
-        landing = replace(landing, headers=landing.headers.join(warehouse.table(ledger), "file_path", "left_anti"))
-    written = write_raw_tables(warehouse, landing, [table])
+def loaded_files(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame | None:
+    """The ``file_path`` of every file in the tables' ledgers, or None if there is no ledger yet."""
+    ledgers = [warehouse.table(name) for table in tables if (name := f"loaded_files.{table}") in warehouse]
+    return union_all(ledgers) if ledgers else None
+
+
+def append_files(warehouse: Warehouse, landing: Landing, tables: Sequence[RawTable]) -> dict[str, TableFiles]:
+    """Append files to raw tables, creating these if need be, and return what was added. Stored rows don't change."""
+    written = write_raw_tables(warehouse, landing, tables)
     warehouse.publish({name: warehouse.appended(name, files) for name, files in written.items()})
+    return written
 
 
 def load_report(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
@@ -121,7 +132,8 @@ def load_rejected_lines(spark: SparkSession, source: str, target: str | None = N
 
     This is a dry run: no raw table changes.
     """
-    lines = rejected_lines(parse_lines(open_landing(spark, source, RAW_TABLES).with_stored_headers(), FILE_SCHEMAS))
+    landing = open_landing(spark, source, RAW_TABLES).with_stored_headers()
+    lines = rejected_lines(line_parser(landing.headers, FILE_SCHEMAS)(landing.body))
     return Warehouse(spark, target).save("audit.rejected_lines", lines.select(folder_name().alias("raw_table"), "*"))
 
 
@@ -157,7 +169,7 @@ def load_carrier_claims(
     that two files hold is kept twice. Returns the whole table, with each row's file.
     """
     warehouse, table = Warehouse(spark, target), declared_table(CARRIER.table, loaded_at)
-    append_new_files(warehouse, open_landing(spark, source, [table.folder]), table)
+    append_files(warehouse, open_landing(spark, source, [table.folder], loaded_files(warehouse, [table.name])), [table])
     return warehouse.table(f"raw.{table.name}").select("file_path", *table.schema.names)
 
 

@@ -4,7 +4,7 @@ All files of a table are parsed in one scan, whatever their layouts: each header
 positions, which is joined to the file's lines. No file is read whole by one task.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 from bounceback.functions.csv_fields import field_values, header_names
 from bounceback.functions.literals import nested_literal
 from bounceback.operators.joins import broadcast_if_small
-from bounceback.sources.landing import Landing, folder_name
+from bounceback.sources.landing import folder_name
 from bounceback.sources.schemas import INT, TEXT
 
 # ``reason`` is null for a good line, "malformed" if a quote stays open or the number of fields is wrong, and
@@ -74,20 +74,22 @@ def _reason(well_formed: str) -> str:
     return f"if({well_formed}, if(bad_column IS NULL, NULL, 'bad_value'), 'malformed')"
 
 
-def parse_lines(landing: Landing, schemas: Mapping[str, StructType]) -> DataFrame:
-    """Split the landed lines, matching each file's header names to the columns of its folder's schema.
+def line_parser(headers: DataFrame, schemas: Mapping[str, StructType]) -> Callable[[DataFrame], DataFrame]:
+    """A function that splits landed lines, matching each file's header names to the columns of its folder's schema.
 
     Case and order of the names don't matter, unknown names are ignored and of a repeated name the first counts. Files
     without a header are left out. ``typed_rows`` and ``rejected_lines`` make rows of the result.
     """
     described = {folder: list(map(_described, schema)) for folder, schema in schemas.items()}
     columns = nested_literal(described, _COLUMNS_BY_FOLDER)[folder_name()]
+    layouts = broadcast_if_small(_layouts(headers, columns))
     suspect = F.expr(f"{_WELL_FORMED} AND NOT ({_HAS_PLAIN_NUMBERS})")
-    return (
-        landing.body.join(broadcast_if_small(_layouts(landing.headers, columns)), "file_path")
-        .withColumn("fields", field_values("line_text"))
-        .withColumn("bad_column", F.when(suspect, _leftmost_misfit(columns)))
-    )
+    fields, bad_column = field_values("line_text"), F.when(suspect, _leftmost_misfit(columns))
+
+    def parse(body: DataFrame) -> DataFrame:
+        return body.join(layouts, "file_path").withColumn("fields", fields).withColumn("bad_column", bad_column)
+
+    return parse
 
 
 def typed_rows(parsed: DataFrame, schema: StructType) -> DataFrame:

@@ -1,7 +1,7 @@
 -- The values of the well-formed lines under their header names, and whether each fits its raw column's type.
 -- uses: landed_fields
 WITH header AS (
-    SELECT file_path, width, lower(text) AS column_name, min(place) AS place
+    SELECT file_path, width, lower(trim(text, ' ')) AS column_name, min(place) AS place
     FROM landed_fields WHERE line_no = 1 GROUP BY ALL
 ), declared AS (
     SELECT unnest(['beneficiary_2008', 'beneficiary_2009', 'beneficiary_2010']) AS raw_table,

@@ -1,23 +1,13 @@
--- The loaded and rejected lines of each file, under the types inferred from the first file of its folder.
--- uses: infer_raw_schemas
-WITH named AS (
-    SELECT *, split_part(file_path, '/', 1) AS raw_table FROM infer_raw_schemas
-    QUALIFY column_position = min(column_position) OVER (PARTITION BY file_path, column_name)
-), template AS (
-    SELECT raw_table, column_name,
-           MAP {'integer': '[+-]?[0-9]{1,38}', 'decimal': '[+-]?[0-9]{1,29}(\.[0-9]{1,9})?'}[inferred_type] AS pattern
-    FROM named QUALIFY file_path = min(file_path) OVER (PARTITION BY raw_table)
-), header AS (
-    SELECT file_path, split_part(file_path, '/', 1) AS raw_table, width, lower(text) AS column_name, min(place) AS place
-    FROM landed_fields WHERE line_no = 1 GROUP BY ALL
+-- The loaded and rejected lines of each file. Inferred types hold every value, so only malformed lines are rejected.
+-- uses: landed_fields
+WITH header AS (
+    SELECT DISTINCT file_path, split_part(file_path, '/', 1) AS raw_table, width FROM landed_fields WHERE line_no = 1
 ), loaded AS (
-    SELECT file_path, line_no, true AS is_loaded
-    FROM landed_fields JOIN header USING (file_path, width, place) LEFT JOIN template USING (raw_table, column_name)
-    WHERE line_no <> 1
-    GROUP BY ALL HAVING bool_and(regexp_full_match(value, pattern) IS NOT FALSE)
+    SELECT DISTINCT file_path, line_no, true AS is_loaded
+    FROM landed_fields JOIN header USING (file_path, width) WHERE line_no <> 1
 )
 SELECT file_path, split_part(file_path, '/', 1) AS raw_table, count(is_loaded) AS loaded_rows,
        count(*) FILTER (line_no <> 1 AND line_text <> '') - loaded_rows AS rejected_rows
 FROM landed_lines LEFT JOIN loaded USING (file_path, line_no)
-WHERE contains(file_path, '/') AND raw_table IN (SELECT raw_table FROM template)
+WHERE contains(file_path, '/') AND raw_table IN (SELECT raw_table FROM header)
 GROUP BY file_path HAVING bool_or(line_no = 1)

@@ -22,6 +22,14 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, which no other thread gets to see."""
+    other = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - other.conf.getAll.items():
+        other.conf.set(name, value)
+    return other
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions over which the session spreads a shuffle, before it merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -1,16 +1,18 @@
 """Landed CSV files as lines of text.
 
 Files lie in a landing folder as ``<raw table>/<file name>``, plain or gzipped, or they are kept line by line in an
-archive table. Both forms give the loader the same thing: each file's header, and its other lines.
+archive table. Both forms give the loader the same thing: each file's first line, and its other lines.
 """
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bounceback.functions.literals import literal_table
+from bounceback.session import session_with, side_by_side
 from bounceback.sources import filesystem
 from bounceback.sources.scratch import stored
 from bounceback.sources.tables import InputTables
@@ -18,9 +20,17 @@ from bounceback.sources.tables import InputTables
 ARCHIVE = "landed_lines"
 
 _MIN_SPLIT_BYTES = 16 << 20
-_NOT_BLANK = r"[^\x00- ]"
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
+_SPLIT_BYTES, _OPEN_COST = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+_WHOLE_FILES = "1t"
+
+# Scanning a file of up to this size for its header is cheaper than a job of its own.
+SMALL_FILE_BYTES = 8 << 20
+
+# The low 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
+_IS_FIRST_IN_PARTITION = f"monotonically_increasing_id() % {1 << 33} = 0"
+
 
 def folder_name() -> Column:
     """The first part of ``file_path``, which names the file's raw table."""
@@ -37,19 +47,39 @@ def in_folders(folders: Sequence[str] | None) -> Column:
 
 @dataclass(frozen=True)
 class Landing:
-    """The first line of each file, and the other lines that aren't empty, as ``file_path`` and ``line_text``."""
+    """Some ``files`` by ``file_path``, their first lines as ``headers``, and all their ``lines``, as ``line_text``.
 
+    ``body_of`` drops the first lines from the latter. It is applied last, so that choosing files reaches the scan.
+    """
+
+    files: DataFrame
     headers: DataFrame
-    body: DataFrame
+    lines: DataFrame
+    body_of: Callable[[DataFrame], DataFrame]
+
+    @property
+    def body(self) -> DataFrame:
+        """The lines that are neither first nor empty. One that holds only spaces isn't empty."""
+        return self.body_of(self.lines).select("file_path", "line_text")
+
+    def _with_each(self, change: Callable[[DataFrame], DataFrame]) -> "Landing":
+        return Landing(change(self.files), change(self.headers), change(self.lines), self.body_of)
+
+    def only(self, wanted: Column) -> "Landing":
+        """The files whose ``file_path`` meets a condition."""
+        return self._with_each(lambda rows: rows.where(wanted))
+
+    def renamed(self, file_path: Column) -> "Landing":
+        """The same files under other paths, given as an expression of ``file_path``."""
+        return self._with_each(lambda rows: rows.withColumn("file_path", file_path))
 
     def with_stored_headers(self) -> "Landing":
-        """The same files with their headers found once, since that takes a pass over the lines."""
-        return Landing(stored(self.headers), self.body)
+        """The same files with their headers read once."""
+        return replace(self, headers=stored(self.headers))
 
     def under_header(self, names: Sequence[str]) -> "Landing":
         """The same files with the given names in place of their first lines, whether they have one or not."""
-        files = self.headers.select("file_path").union(self.body.select("file_path")).distinct()
-        return Landing(files.withColumn("line_text", F.lit(",".join(names))), self.body)
+        return replace(self, headers=self.files.withColumn("line_text", F.lit(",".join(names))))
 
 
 def is_archived(spark: SparkSession, source: str) -> bool:
@@ -65,20 +95,25 @@ def archived_lines(spark: SparkSession, source: str, folders: Sequence[str] | No
 def from_archive(spark: SparkSession, source: str, folders: Sequence[str] | None) -> Landing:
     """The files in a source's archive table."""
     lines = archived_lines(spark, source, folders)
-    body = lines.where("line_no != 1 AND line_text != ''")
-    if filesystem.size(spark, f"{source}/{ARCHIVE}.parquet") < _MIN_SPLIT_BYTES * spark.sparkContext.defaultParallelism:
-        # Too few splits to keep all cores busy, and parsing a line costs far more than shuffling it.
-        body = body.repartition("file_path", "line_no")
-    return Landing(lines.where("line_no = 1").drop("line_no"), body.drop("line_no"))
+    splits = filesystem.size(spark, f"{source}/{ARCHIVE}.parquet") / _MIN_SPLIT_BYTES
+
+    def body_of(some: DataFrame) -> DataFrame:
+        body = some.where("line_no != 1 AND line_text != ''")
+        # With too few splits to keep all cores busy, it pays to shuffle: parsing a line costs far more.
+        return body.repartition("file_path", "line_no") if splits < spark.sparkContext.defaultParallelism else body
+
+    return Landing(lines.select("file_path").distinct(), lines.where("line_no = 1").drop("line_no"), lines, body_of)
+
+
+def _decoded(uri: Column) -> Column:
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
 def _path_below(spark: SparkSession, folder: str) -> Column:
-    """``file_path``: where the file at ``uri`` lies within a folder. A filter on it lets a scan skip whole files."""
+    """``file_path``: where a scanned file lies within a folder. A filter on it lets the scan skip whole files."""
     depth = filesystem.qualified(spark, folder).rstrip("/").count("/") + 1
-    uri = F.col("uri")
-    encoded = F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(uri.contains("%"), decoded).otherwise(encoded).alias("file_path")
+    uri = F.col("_metadata.file_path")
+    return _decoded(F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)).alias("file_path")
 
 
 def _escaped(path: str) -> str:
@@ -86,24 +121,55 @@ def _escaped(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def from_files(spark: SparkSession, landing_folder: str, paths: Sequence[str]) -> Landing:
-    """The CSV files at or under the given full paths, which lie in a landing folder. Blank lines count as empty.
+def _listing(spark: SparkSession, landing_folder: str, paths: Sequence[str]) -> DataFrame:
+    """The ``file_path``, full ``path`` and ``length`` of each file. No file's content is read."""
+    reader = spark.read.format("binaryFile").schema(_FILE_LISTING)
+    files = reader.load(list(map(_escaped, paths)), recursiveFileLookup=True)
+    return files.select(_path_below(spark, landing_folder), "path", "length")
 
-    Spark's CSV reader is told of a separator that no line can hold, so it merely drops each file's header. Many tasks
-    share a plain file. A gzipped one is unpacked by one task, which hands its lines on to many for parsing.
-    """
-    patterns, columns = list(map(_escaped, paths)), [_path_below(spark, landing_folder), "line_text"]
-    headers = (
-        spark.read.text(patterns, recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(_NOT_BLANK))
-        .selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS place")
-        .groupBy("uri")
-        .agg(F.min_by("value", "place").alias("line_text"))
+
+def _split_by_split(spark: SparkSession, split_bytes: str) -> SparkSession:
+    """A session in whose scans no two splits share a partition, because opening one counts as much as a full one."""
+    unlimited = {"spark.sql.files.maxPartitionNum": str(2**31 - 1)}
+    return session_with(spark, {_SPLIT_BYTES: split_bytes, _OPEN_COST: split_bytes} | unlimited)
+
+
+def _as_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text(list(map(_escaped, paths)), recursiveFileLookup=True)
+
+
+def _without_first_lines(lines: DataFrame) -> DataFrame:
+    """Many tasks share a plain file. A gzipped one is unpacked by one task, which hands its lines on to many."""
+    is_first = F.expr(f"{_IS_FIRST_IN_PARTITION} AND in_first_split")
+    plain, packed = (
+        lines.where(kind).withColumn("is_first", is_first).where("NOT is_first AND line_text != ''")
+        for kind in ("NOT is_packed", "is_packed")
+    )
+    return plain.union(packed.hint("rebalance"))
+
+
+def _headers(spark: SparkSession, listing: DataFrame, paths: Sequence[str], file_path: Column) -> DataFrame:
+    """Each file's first line. The small files share one scan; a large one gets a task that stops after that line."""
+    whole = _split_by_split(spark, _WHOLE_FILES)
+    small = _as_text(whole, paths).where(f"_metadata.file_size <= {SMALL_FILE_BYTES}")
+    lines = small.select(file_path, F.col("value").alias("line_text"), F.expr(_IS_FIRST_IN_PARTITION).alias("is_first"))
+    large = listing.where(F.col("length") > SMALL_FILE_BYTES).collect()
+    firsts = side_by_side(spark, lambda file: _as_text(whole, [file.path]).first().value, large)
+    of_large = ({"file_path": file.file_path, "line_text": line} for file, line in firsts.items())
+    headers = literal_table(spark, of_large, "file_path string, line_text string")
+    return headers.union(lines.where("is_first").drop("is_first")).hint("rebalance")
+
+
+def from_files(spark: SparkSession, landing_folder: str, paths: Sequence[str]) -> Landing:
+    """The CSV files at or under the given full paths, which lie in a landing folder."""
+    listing, file_path = _listing(spark, landing_folder, paths), _path_below(spark, landing_folder)
+    lines = _as_text(_split_by_split(spark, spark.conf.get(_SPLIT_BYTES)), paths).select(
+        file_path,
+        F.col("value").alias("line_text"),
+        F.expr("_metadata.file_block_start = 0 AS in_first_split"),
+        F.expr("endswith(_metadata.file_name, '.gz') AS is_packed"),
     )
-    scan = spark.read.csv(patterns, "line_text string", sep="\n", quote="", header=True, recursiveFileLookup=True)
-    lines, is_packed = scan.selectExpr("_metadata.file_path AS uri", "line_text"), F.col("uri").endswith(".gz")
-    body = lines.where(~is_packed).union(lines.where(is_packed).hint("rebalance"))
-    return Landing(headers.select(columns), body.select(columns))
+    return Landing(listing.select("file_path"), _headers(spark, listing, paths, file_path), lines, _without_first_lines)
 
 
 def watch_files(spark: SparkSession, landing_folder: str, files_per_batch: int) -> DataFrame:
@@ -112,12 +178,22 @@ def watch_files(spark: SparkSession, landing_folder: str, files_per_batch: int)
     return reader.load(landing_folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).select("path")
 
 
-def open_landing(spark: SparkSession, source: str, folders: Sequence[str] | None = None) -> Landing:
-    """A source's files in the given folders or all: from its archive table if it has one, else its CSV files."""
+def open_landing(
+    spark: SparkSession, source: str, folders: Sequence[str] | None = None, skipped: DataFrame | None = None
+) -> Landing:
+    """A source's files in the given folders or all: from its archive table if it has one, else its CSV files.
+
+    A file whose ``file_path`` is among the ``skipped`` has no header and so doesn't load. As CSV, it isn't even opened.
+    """
     if is_archived(spark, source):
-        return from_archive(spark, source, folders)
+        landing = from_archive(spark, source, folders)
+        if skipped is None:
+            return landing
+        return replace(landing, headers=landing.headers.join(skipped, "file_path", "left_anti"))
     expected = [source] if folders is None else [f"{source}/{folder}" for folder in folders]
     found = [path for path in expected if filesystem.exists(spark, path)]
     if not found:
         raise FileNotFoundError(f"there is no folder of landed files at {' or '.join(expected)}")
+    if skipped is not None:
+        found = [file.path for file in _listing(spark, source, found).join(skipped, "file_path", "left_anti").collect()]
     return from_files(spark, source, found)

@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from bounceback.ingest import inference, loading
+from bounceback.ingest import flat, inference, loading
+from bounceback.sources.landing import open_landing
 from bounceback.sources.tables import InputTables
 from bounceback.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, by_definition, land, land_archive, rows_of, write_tables
@@ -105,11 +106,58 @@ def test_each_folder_gets_an_empty_template_from_its_first_file(spark, landing,
     assert template.isEmpty()
 
 
-def test_an_undeclared_feed_loads_under_its_inferred_schema(spark, landing, tmp_path):
-    target = str(tmp_path / "warehouse")
-    inference.load_inferred_tables(spark, landing, target)
+def test_an_undeclared_feed_keeps_every_column_and_value_of_all_its_files(spark, tmp_path):
+    folder, target, huge = tmp_path / "landing", str(tmp_path / "warehouse"), "1" * 39
+    land(folder, "labs/a.csv", ['code," note",dose,count,serial', "12,x,0.1234567891,1,1", "broken"])
+    land(folder, "labs/b.csv", ["Code,note,count,serial,later", f"0389,y,2.5,{huge},z"])
+    inference.load_inferred_tables(spark, str(folder), target)
     warehouse = Warehouse(spark, target)
-    loaded = warehouse.table("raw.inferred_lab_results").drop("file_path")
-    assert rows_of(loaded) == [("iron", 1.5, "x", "007"), ("salt", 2, None, "7"), ("zinc", 3, None, None)]
-    rejected = warehouse.table("rejected.inferred_lab_results")
-    assert rows_of(rejected) == [("lab_results/b.csv", "high,tin", "bad_value", "value")]
+    loaded = warehouse.table("raw.inferred_labs").drop("file_path")
+    assert loaded.columns == ["code", "note", "dose", "count", "serial", "later"]
+    assert rows_of(loaded) == [("0389", "y", None, 2.5, huge, "z"), ("12", "x", Decimal("0.1234567891"), 1, "1", None)]
+    assert rows_of(warehouse.table("rejected.inferred_labs")) == [("labs/a.csv", "broken", "malformed", None)]
+
+
+@pytest.mark.parametrize("form", ["plain", "gzipped", "archived"])
+def test_an_empty_first_line_is_the_first_and_a_line_of_spaces_is_rejected(spark, tmp_path, form):
+    folder, name = tmp_path / "landing", "prescription_drug_events/a.csv"
+    lines = ["", "p,1,20080101,007,30,30,0,1.5", "   ", "", "p,2,20080101,007,30,30,0,1.5"]
+    if form == "archived":
+        archive = [{"file_path": name, "line_no": no, "line_text": text} for no, text in enumerate(lines, 1)]
+        write_tables(folder, landed_lines=archive)
+    elif form == "gzipped":
+        (folder / name).parent.mkdir(parents=True)
+        (folder / f"{name}.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    else:
+        land(folder, name, lines)
+    loaded = loading.load_drug_events_by_position(spark, str(folder), str(tmp_path / "warehouse"))
+    rejected = Warehouse(spark, str(tmp_path / "warehouse")).table("rejected.prescription_drug_events")
+    assert (rows_of(loaded.select("pde_id")), rows_of(rejected.select("line_text"))) == ([("1",), ("2",)], [("   ",)])
+
+
+def test_a_header_is_read_without_the_rest_of_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bounceback.sources.landing.SMALL_FILE_BYTES", 1000)
+    (tmp_path / "labs").mkdir()
+    packed = gzip.compress("\n".join(map(str, range(1_000_000))).encode(), compresslevel=1)
+    (tmp_path / "labs" / "cut off.csv.gz").write_bytes(packed[:-1000])
+    assert rows_of(open_landing(spark, str(tmp_path)).headers) == [("labs/cut off.csv.gz", "0")]
+
+
+def test_a_loaded_file_is_not_opened_again(spark, tmp_path):
+    file = tmp_path / "landing" / "carrier_claims" / "a.csv.gz"
+    file.parent.mkdir(parents=True)
+    for content in (gzip.compress(b"clm_id\n1\n"), b"no longer readable"):
+        file.write_bytes(content)
+        assert loading.load_carrier_claims(spark, str(tmp_path / "landing"), str(tmp_path / "warehouse")).count() == 1
+
+
+def test_a_flat_folder_is_sorted_by_the_first_matching_pattern(spark, tmp_path):
+    for name in ("Bills_1A.csv", "BILLS_1B.csv", "bills-1C.csv", "notes.txt"):
+        land(tmp_path, name, ["clm_id", "1", "1", "too,many"])
+    patterns = {"bills_*a.csv": "inpatient_claims", "bills_*": "carrier_claims", "*C.csv": "carrier_claims"}
+    assert rows_of(flat.load_flat_folder(spark, str(tmp_path), patterns=patterns)) == [
+        ("BILLS_1B.csv", "bills_*", "carrier_claims", 2, 1, 4),
+        ("Bills_1A.csv", "bills_*a.csv", "inpatient_claims", 2, 1, 2),
+        ("bills-1C.csv", "*C.csv", "carrier_claims", 2, 1, 4),
+        ("notes.txt", None, None, 0, 0, None),
+    ]
