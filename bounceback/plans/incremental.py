@@ -1,10 +1,10 @@
 """Keeping stored models current batch by batch.
 
-A batch is combined with only those stored rows that it touches, and only the outcome is written. The batch's name is
-published in the same step as its rows, so a batch that comes again, or is retried after a stop, counts once.
+A batch is combined with only those stored rows that it touches, and only the outcome is written. ``Backlog`` says what
+the batches are.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -14,116 +14,105 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.dates import wall_clock
 from bounceback.models import marts
-from bounceback.models.marts import CURRENT_MEMBERS, PERSON, READMISSION_KEY, READMISSIONS, STAY_KEY, STAYS
-from bounceback.models.staging import SEGMENT_KEY, SUMMARY_VALUES, latest_deliveries, stage_claims, stage_summaries
-from bounceback.operators.joins import collect_bounded, rows_sharing
+from bounceback.models.marts import MEMBER_YEARS, MEMBERS, PERSON, READMISSION_KEY, READMISSIONS, STAY_KEY, STAYS
+from bounceback.models.relinking import READMISSION_DAY, STAY_DAY, stays_near
+from bounceback.models.staging import SEGMENT_KEY, latest_deliveries, stage_claims, stage_summaries
+from bounceback.operators.joins import join_batch, rows_sharing
 from bounceback.operators.keyed import union_all, with_keys_of
-from bounceback.sources.schemas import INPATIENT, SUMMARY_TABLES
+from bounceback.plans.backlog import Backlog, Changes
+from bounceback.sources.schemas import INPATIENT
+from bounceback.sources.scratch import stored
 from bounceback.sources.tables import InputTables
-from bounceback.sources.warehouse import TableFiles, Warehouse
+from bounceback.sources.warehouse import Warehouse
 
 CURRENT_SEGMENTS, MART_CHANGES = "staging.current_claim_segments", "audit.readmission_changes"
 
-_LOADS_THROUGH = "loads through "
 
-type Changes = Mapping[str, TableFiles]
-type Merge = Callable[[Warehouse, DataFrame], Changes]
-
-
-def applied_batches(warehouse: Warehouse, table: str) -> Sequence[str]:
-    """The names of the batches that a table is made of. Replacing the table in any other way clears them."""
-    return warehouse.files(table).batches if table in warehouse else ()
-
-
-def apply_once(warehouse: Warehouse, table: str, merge: Merge, name: str, batch: DataFrame) -> None:
-    """Merge a batch into a table and publish the changes, unless a batch of that name is applied already."""
-    applied = applied_batches(warehouse, table)
-    if name not in applied:
-        changes = merge(warehouse, batch)
-        warehouse.publish({**changes, table: replace(changes[table], batches=[*applied, name])})
-
-
-def apply_loads(warehouse: Warehouse, table: str, merge: Merge, claims: DataFrame, through: datetime) -> None:
-    """Apply, as one batch, the claims that were loaded up to a moment and after all loads that the table has.
-
-    Rows without a load time belong to the first batch.
-    """
-    names = [name for name in applied_batches(warehouse, table) if name.startswith(_LOADS_THROUGH)]
-    since = datetime.fromisoformat(names[-1].removeprefix(_LOADS_THROUGH)) if names else None
-    if since is None or since < through:
-        loaded_at = F.col("loaded_at")
-        is_due = loaded_at <= wall_clock(through)
-        batch = claims.where(is_due & (loaded_at > wall_clock(since)) if since else is_due | loaded_at.isNull())
-        apply_once(warehouse, table, merge, f"{_LOADS_THROUGH}{through}", batch)
-
-
-def _with_stored_rows(warehouse: Warehouse, table: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A batch together with the stored rows that have its keys."""
+def stored_rows(warehouse: Warehouse, table: str, batch: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+    """The rows of a table that have one of a batch's non-null keys, or nothing if there is no such table yet."""
     if table not in warehouse:
-        return batch
-    return union_all([batch, warehouse.table(table, only=lambda rows: with_keys_of(rows, batch, key))])
+        return []
+    of_batch = partial(join_batch, batch=batch.select(*key), on=key, how="left_semi")
+    return [warehouse.read(warehouse.files(table), only=of_batch)]
 
 
 def merge_segments(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
     """Upsert a batch into the table of each claim segment's latest delivery, arranged by member."""
-    batch = stage_claims(raw_claims, "loaded_at", "1L AS deliveries")
-    winners = latest_deliveries(_with_stored_rows(warehouse, CURRENT_SEGMENTS, batch, SEGMENT_KEY))
-    written = warehouse.write(CURRENT_SEGMENTS, winners, arrange_by=STAY_KEY)
+    rows = batch = stage_claims(raw_claims, "loaded_at", "1L AS deliveries")
+    if CURRENT_SEGMENTS in warehouse:
+        of_batch = partial(with_keys_of, other=batch, key=SEGMENT_KEY)
+        rows = union_all([batch, warehouse.table(CURRENT_SEGMENTS, only=of_batch)])
+    written = warehouse.write(CURRENT_SEGMENTS, latest_deliveries(rows), arrange_by=STAY_KEY)
     return {CURRENT_SEGMENTS: warehouse.upserted(CURRENT_SEGMENTS, written, SEGMENT_KEY, arrange_by=STAY_KEY)}
 
 
 def merge_summaries(warehouse: Warehouse, summaries: DataFrame) -> Changes:
-    """Upsert staged summaries into the member dimension, in which only a later year replaces a person's values."""
-    batch = summaries.selectExpr("*", "calendar_year AS source_year", "calendar_year AS first_year")
-    latest = F.expr(f"max(struct(source_year, {', '.join(SUMMARY_VALUES)})) AS latest")
-    members = (
-        _with_stored_rows(warehouse, CURRENT_MEMBERS, batch, [PERSON])
-        .groupBy(PERSON)
-        .agg(latest, F.min("first_year").alias("first_year"))
-        .selectExpr(PERSON, "latest.*", "first_year")
-        .select(*marts.member_columns(), "source_year", "first_year")
-    )
-    return {CURRENT_MEMBERS: warehouse.upserted(CURRENT_MEMBERS, warehouse.write(CURRENT_MEMBERS, members), [PERSON])}
+    """Upsert staged summaries into the member dimension. Only the rows that this changes are written."""
+    earlier = stored_rows(warehouse, MEMBERS, summaries, [PERSON])
+    if not earlier:
+        written = warehouse.write(MEMBERS, marts.settled_members(summaries), arrange_by=[PERSON])
+    else:
+        nameless = warehouse.read(warehouse.files(MEMBERS)).where(F.isnull(PERSON))
+        known = stored(union_all([*earlier, nameless]))
+        written = warehouse.write(MEMBERS, marts.settled_members(summaries, known).subtract(known))
+    return {MEMBERS: warehouse.upserted(MEMBERS, replace(written, hidden=MEMBER_YEARS), [PERSON], arrange_by=[PERSON])}
+
+
+def _changed(linked: DataFrame, before: DataFrame) -> DataFrame:
+    """The readmission rows that are new or differ from those before, with their old values in ``was``."""
+    values = F.expr(f"struct({', '.join(name for name in linked.columns if name not in READMISSION_KEY)})")
+    compared = linked.join(before.select(*READMISSION_KEY, values.alias("was")), list(READMISSION_KEY), "left")
+    return compared.where(~values.eqNullSafe(F.col("was")))
 
 
-def start_marts(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
-    """Replace the stay and readmission marts by those of the given raw claims."""
-    stays = warehouse.write(STAYS, marts.collapse_segments(stage_claims(raw_claims)))
-    return {STAYS: stays, READMISSIONS: warehouse.write(READMISSIONS, marts.link_stays(warehouse.read(stays)))}
+def _start_marts(warehouse: Warehouse, parts: DataFrame) -> Changes:
+    stays = warehouse.write(STAYS, marts.combine_stay_parts(parts), arrange_by=STAY_DAY)
+    linked = warehouse.write(READMISSIONS, marts.link_stays(warehouse.read(stays)), arrange_by=READMISSION_DAY)
+    changes = {STAYS: stays, READMISSIONS: linked}
+    if READMISSIONS in warehouse:
+        changed = _changed(warehouse.read(linked), warehouse.table(READMISSIONS))
+        changes[MART_CHANGES] = warehouse.write(MART_CHANGES, changed)
+    return changes
 
 
 def refresh_marts(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
     """Add a batch of raw claims to both marts, and audit the changed readmission rows with their old values in ``was``.
 
-    The stored stays absorb their late segments. A new stay also changes what follows an old one, so all stays of the
-    people in the batch are linked again, but only the rows that come out different are written.
+    The stored stays absorb their late segments. A new stay also changes what follows an old one, so its neighbours are
+    linked again, and the rows that come out different are written. Without a stay mart, the batch replaces both.
     """
-    parts = _with_stored_rows(warehouse, STAYS, marts.stay_parts(stage_claims(raw_claims)), STAY_KEY)
-    touched = warehouse.write(STAYS, marts.combine_stay_parts(parts))
-    stays = warehouse.upserted(STAYS, touched, STAY_KEY)
-
-    of_touched_people = partial(rows_sharing, batch=warehouse.read(touched), key=PERSON)
-    linked = marts.link_stays(warehouse.read(stays, only=partial(of_touched_people, spread_by="claim_id")))
-    before = warehouse.table(READMISSIONS, only=partial(of_touched_people, spread_by="index_claim_id"))
-    values = F.expr(f"struct({', '.join(name for name in linked.columns if name not in READMISSION_KEY)})")
-    compared = linked.join(before.select(*READMISSION_KEY, values.alias("was")), list(READMISSION_KEY), "left")
-    changed = warehouse.write(READMISSIONS, compared.where(~values.eqNullSafe(F.col("was"))))
-
-    readmissions = warehouse.upserted(READMISSIONS, replace(changed, schema=linked.schema), READMISSION_KEY)
-    return {STAYS: stays, READMISSIONS: readmissions, MART_CHANGES: changed}
+    parts = marts.stay_parts(stage_claims(raw_claims))
+    if STAYS not in warehouse:
+        return _start_marts(warehouse, parts)
+    known = warehouse.table(STAYS, only=partial(rows_sharing, batch=parts, key=PERSON, spread_by="claim_id"))
+    together = union_all([parts.selectExpr("*", "true AS touched", "true AS relink"), stays_near(known, parts)])
+    near = stored(marts.combine_stay_parts(together, *(F.max(flag).alias(flag) for flag in ("touched", "relink"))))
+    touched = warehouse.write(STAYS, near.where("touched").drop("touched", "relink"))
+
+    linked = marts.link_stays(near, keep=["relink"]).where("relink").drop("relink")
+    keys = near.where("relink").select(*STAY_KEY).toDF(*READMISSION_KEY)
+    changed = warehouse.write(READMISSIONS, _changed(linked, *stored_rows(warehouse, READMISSIONS, keys, keys.columns)))
+    relinked = replace(changed, schema=linked.schema)
+    return {
+        STAYS: warehouse.upserted(STAYS, touched, STAY_KEY, arrange_by=STAY_DAY),
+        READMISSIONS: warehouse.upserted(READMISSIONS, relinked, READMISSION_KEY, arrange_by=READMISSION_DAY),
+        MART_CHANGES: changed,
+    }
 
 
 def incremental_staging_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the hospital claims into a staged table, so that corrections replace earlier versions of a segment.
 
-    The table has one row per claim and segment, the delivery loaded last, and counts all ``deliveries``. Each calendar
-    year of loads is a batch. A later run with the same target adds only what was loaded since.
+    The table has one row per claim and segment, the delivery loaded last, and counts all ``deliveries``. At first, each
+    calendar year of loads is a batch. A later run with the same target adds the loads or files that the table lacks,
+    whatever their load times. If the source was replaced instead, so is the table.
     """
-    warehouse, claims = Warehouse(spark, target), InputTables(spark, source)[INPATIENT.table]
-    years = claims.groupBy(F.year("loaded_at")).agg(F.max("loaded_at").alias("last_load")).dropna()
-    last_loads = sorted(year.last_load for year in collect_bounded(years, datetime.max.year, "years of loads"))
-    for through in last_loads or [datetime.min]:
-        apply_loads(warehouse, CURRENT_SEGMENTS, merge_segments, claims, through)
+    warehouse, claims = Warehouse(spark, target), InputTables(spark, source).with_delivery(INPATIENT.table)
+    backlog = Backlog(warehouse, CURRENT_SEGMENTS, claims, part=F.year("loaded_at"))
+    for year in backlog.parts if backlog.is_new else ():
+        warehouse.publish(backlog.take(merge_segments, [year]))
+    if backlog.is_open:
+        warehouse.publish(backlog.take(merge_segments))
     shown = (PERSON, "admission_date", "discharge_date", "drg_cd", "claim_payment_amount", "loaded_at", "deliveries")
     return warehouse.table(CURRENT_SEGMENTS).select(*SEGMENT_KEY, *shown)
 
@@ -134,13 +123,16 @@ def incremental_mart_refresh(
     """Add the newly loaded hospital claims to the stay and readmission marts, and report the rows that changed.
 
     The first run builds the marts from the claims loaded before ``since``, and takes the others as its batch. A later
-    run with the same target adds only what was loaded after that.
+    run with the same target adds the loads or files that the marts lack, whatever their load times. If the source was
+    replaced instead, the marts are rebuilt. Either way they end up equal to a full build.
     """
-    warehouse, claims = Warehouse(spark, target), InputTables(spark, source)[INPATIENT.table]
-    if not applied_batches(warehouse, STAYS):
-        apply_loads(warehouse, STAYS, start_marts, claims, since - datetime.resolution)
-    last_load = claims.select(F.greatest(F.max("loaded_at"), wall_clock(since))).first()[0]
-    apply_loads(warehouse, STAYS, refresh_marts, claims, last_load)
+    warehouse, claims = Warehouse(spark, target), InputTables(spark, source).with_delivery(INPATIENT.table)
+    backlog = Backlog(warehouse, STAYS, claims, part=F.col("loaded_at") >= wall_clock(since))
+    first_run = backlog.is_new
+    if first_run:
+        warehouse.publish(backlog.take(refresh_marts, [0]))
+    if first_run or backlog.is_open or MART_CHANGES not in warehouse:
+        warehouse.publish(backlog.take(refresh_marts))
     return warehouse.table(MART_CHANGES).selectExpr(
         *READMISSION_KEY,
         "if(was IS NULL, 'insert', 'update') AS change_kind",
@@ -158,11 +150,11 @@ def dim_beneficiary_upsert(
     """Maintain the member dimension as the summaries of ``years`` arrive, without a late file undoing newer data.
 
     Only a later year replaces a person's row, and nobody is deleted. So the table ends up with the values of a full
-    build in whatever order the years come, along with each person's ``source_year`` and ``first_year``.
+    build in whatever order and however often the years come, also if a full build started it. Returns each person with
+    their ``source_year`` and ``first_year``.
     """
     warehouse, raw = Warehouse(spark, target), InputTables(spark, source).summaries()
     for year in years:
-        summaries = stage_summaries({year: raw[year]})
-        apply_once(warehouse, CURRENT_MEMBERS, merge_summaries, SUMMARY_TABLES[year], summaries)
+        warehouse.publish(merge_summaries(warehouse, stage_summaries({year: raw[year]})))
     shown = ("birth_date", "death_date", "age_at_2010", "sex", "state_cd", "part_a_months", "chronic_condition_count")
-    return warehouse.table(CURRENT_MEMBERS).select(PERSON, "source_year", "first_year", *shown)
+    return warehouse.read(warehouse.files(MEMBERS)).select(PERSON, *MEMBER_YEARS, *shown)

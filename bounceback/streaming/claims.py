@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.dates import ymd_date
 from bounceback.functions.rates import money_or_zero
-from bounceback.models.marts import STAY_KEY, STAY_SOURCE_COLUMNS, STAYS, collapse_segments
+from bounceback.models.marts import STAY_KEY, STAY_SOURCE_COLUMNS, STAYS, combine_stay_parts, stay_parts
 from bounceback.models.staging import HAS_BOTH_IDS, stage_claims
 from bounceback.operators.joins import is_small
+from bounceback.operators.keyed import union_all
+from bounceback.plans.incremental import stored_rows
 from bounceback.sources.schemas import FILE_SCHEMAS, INPATIENT
 from bounceback.sources.warehouse import TableFiles, Warehouse
 from bounceback.streaming.replay import DELIVERIES, replay_feeds
-from bounceback.streaming.runtime import FeedColumns, StreamJob, upserting
+from bounceback.streaming.runtime import FeedColumns, StreamJob, upsert, upserting
 
 FIRST_DELIVERIES, ARRIVAL_WINDOWS = "staging.first_deliveries", "audit.arrival_windows"
 LATE_AFTER_DAYS = 90
@@ -58,10 +60,15 @@ def drop_repeats(warehouse: Warehouse, inbox: str) -> StreamJob:
 
 
 def keep_stays(warehouse: Warehouse, inbox: str) -> StreamJob:
-    """Collapse segments into stays as a streaming aggregate, and upsert the stays that a batch changes."""
-    claims = stage_claims(_STAY_PARTS.watch(warehouse.spark, inbox), "loaded_at")
-    stays = collapse_segments(claims, F.max("loaded_at").alias("last_loaded_at"))
-    return StreamJob("keep_stays", warehouse, stays, upserting(warehouse, STAYS, STAY_KEY), large_state=True)
+    """Combine each batch's segments with the stored stays that they belong to. The table is the stream's only state."""
+
+    def absorb(batch: DataFrame, _: int) -> dict[str, TableFiles]:
+        parts = stay_parts(stage_claims(batch, "loaded_at AS last_loaded_at"))
+        together = union_all([parts, *stored_rows(warehouse, STAYS, parts, STAY_KEY)])
+        stays = combine_stay_parts(together, F.max("last_loaded_at").alias("last_loaded_at"))
+        return {STAYS: upsert(warehouse, STAYS, stays, STAY_KEY)[0]}
+
+    return StreamJob("keep_stays", warehouse, _STAY_PARTS.watch(warehouse.spark, inbox), absorb)
 
 
 def monitor_arrivals(warehouse: Warehouse, inbox: str) -> StreamJob:

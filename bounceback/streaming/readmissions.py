@@ -1,7 +1,7 @@
 """Streams that need a person's history: readmission alerts, the monthly trend, and follow-up visits.
 
-A history held as the state of one key would be unbounded for the house account. So alerts and trend keep it in a stored
-table that each batch refreshes, and follow-up keeps a state of fixed size per person and block of days.
+A history held as the state of one key would be unbounded for the house account. So these streams have no state of
+their own. They keep the history in a stored table, of which a batch takes and rewrites only the rows that it affects.
 """
 
 from functools import partial
@@ -13,19 +13,21 @@ from bounceback.functions.dates import month_of, ymd_date
 from bounceback.functions.rates import readmit_rate, summed
 from bounceback.measures.headline import as_monthly_snapshot
 from bounceback.models.marts import PERSON, READMISSION_KEY, STAY_KEY, eligible, link_stays
+from bounceback.models.relinking import stays_near
 from bounceback.models.staging import stage_claims
 from bounceback.operators.joins import rows_sharing
 from bounceback.operators.keyed import union_all
 from bounceback.operators.ordered import Ahead
+from bounceback.plans.incremental import stored_rows
 from bounceback.sources.schemas import CARRIER, INPATIENT
 from bounceback.sources.snapshots import write_snapshot
 from bounceback.sources.warehouse import TableFiles, Warehouse
 from bounceback.streaming.replay import DELIVERIES, replay_feeds
-from bounceback.streaming.runtime import FeedColumns, StreamJob, upserting
+from bounceback.streaming.runtime import FeedColumns, StreamJob, upsert
 
 ALERT_STAYS, ALERT_LOG = "alerts.linked_stays", "alerts.events"
 TREND_STAYS, MONTHLY_COUNTS = "trend.linked_stays", "trend.monthly_counts"
-FOLLOW_UPS = "marts.discharge_follow_ups"
+FOLLOW_UPS, FOLLOW_UP_MARKS = "marts.discharge_follow_ups", "intermediate.follow_up_marks"
 
 # A visit counts if it takes place within a week of the discharge, and its claim is loaded within 120 days.
 VISIT_WITHIN_DAYS, LOADED_WITHIN_DAYS = 7, 120
@@ -36,17 +38,20 @@ _VISITS = FeedColumns(CARRIER, ("desynpuf_id", "clm_from_dt"))
 
 _ALERT = ("readmit_claim_id", "index_discharge_date", "days_to_readmit", "both_seen_at")
 
+_MARKS = [f"marks_{gap}" for gap in range(VISIT_WITHIN_DAYS + 1)]
+_BLOCK_KEY = (PERSON, "block")
+
 
 def changed_links(parts: DataFrame, known: DataFrame | None) -> DataFrame:
     """The linked stays that new segments add or alter, each with its values before that in ``was``, null if it is new.
 
-    ``known`` holds the latest such row of every earlier stay of the same people. These are linked again together with
-    the new segments, and carry their old values along, so that finding the changes needs no join.
+    ``known`` holds the latest such row of every earlier stay of the same people. Those near the new segments are
+    linked again with them, and carry their old values along, so that finding the changes needs no join.
     """
     rules = {"admission_date": F.min, "discharge_date": F.max, "first_seen_at": F.min}
     merged = [rule(name).alias(name) for name, rule in rules.items()]
     if known is None:
-        stays = parts.groupBy(*STAY_KEY).agg(*merged, F.lit(None).alias("was"))
+        stays = parts.groupBy(*STAY_KEY).agg(*merged, F.lit(None).alias("was"), F.lit(True).alias("relink"))
     else:
         history = known.selectExpr(
             PERSON,
@@ -54,9 +59,11 @@ def changed_links(parts: DataFrame, known: DataFrame | None) -> DataFrame:
             "first_seen_at",
             f"struct(* EXCEPT ({PERSON}, index_claim_id, was)) AS was",
         )
-        stays = union_all([parts, history]).groupBy(*STAY_KEY).agg(*merged, F.max("was").alias("was"))
+        together = union_all([parts.withColumn("relink", F.lit(True)), stays_near(history, parts)])
+        stays = together.groupBy(*STAY_KEY).agg(*merged, *(F.max(name).alias(name) for name in ("was", "relink")))
 
-    linked = link_stays(stays, keep=["first_seen_at", "was"], both_seen_at=Ahead("first_seen_at"))
+    linked = link_stays(stays, keep=["first_seen_at", "was", "relink"], both_seen_at=Ahead("first_seen_at"))
+    linked = linked.where("relink").drop("relink")
     linked = linked.withColumn("both_seen_at", F.greatest("first_seen_at", "both_seen_at"))
     values = F.struct(*linked.drop(*READMISSION_KEY, "was").columns)
     # In the first batch ``was`` is a bare null, and takes its type from a branch that is never chosen.
@@ -69,8 +76,7 @@ def _relink(warehouse: Warehouse, table: str, batch: DataFrame) -> tuple[TableFi
     parts = stage_claims(batch, "loaded_at AS first_seen_at").where("admission_date IS NOT NULL")
     of_same_people = partial(rows_sharing, batch=parts, key=PERSON, spread_by="index_claim_id")
     known = warehouse.table(table, only=of_same_people) if table in warehouse else None
-    changed = warehouse.write(table, changed_links(parts, known))
-    return warehouse.upserted(table, changed, READMISSION_KEY), warehouse.read(changed)
+    return upsert(warehouse, table, changed_links(parts, known), READMISSION_KEY)
 
 
 def alert_events(changed: DataFrame) -> DataFrame:
@@ -120,12 +126,11 @@ def keep_monthly_trend(warehouse: Warehouse, inbox: str) -> StreamJob:
     return StreamJob("keep_monthly_trend", warehouse, claims, write_changes, afterwards=export)
 
 
-def match_visits(hospital_claims: DataFrame, physician_claims: DataFrame) -> DataFrame:
-    """Each person's discharge days with the first timely visit after them. Works on streams and on tables alike.
+def follow_up_signs(hospital_claims: DataFrame, physician_claims: DataFrame) -> DataFrame:
+    """Rows that speak of a person's ``day``: a discharge with ``gap`` 0, or a timely visit so many days later.
 
-    A visit speaks for each of the seven days on which a discharge could have preceded it. Both inputs then meet in one
-    aggregate, which needs no join and doesn't care which of them arrives first. Its state holds 64 days of a person as
-    the bits of eight integers: one marks the discharges, and the others a visit that came one to seven days later.
+    A visit speaks for each of the seven days on which a discharge could have preceded it. Both inputs can then meet in
+    one aggregate, which needs no join and doesn't care which of them arrives first.
     """
     person = F.col("desynpuf_id").alias(PERSON)
     discharges = hospital_claims.select(person, ymd_date("nch_bene_dschrg_dt").alias("day"), F.lit(0).alias("gap"))
@@ -135,15 +140,20 @@ def match_visits(hospital_claims: DataFrame, physician_claims: DataFrame) -> Dat
         .withColumn("day", F.date_sub("visit_date", "gap"))
         .where(f"datediff(date(loaded_at), day) <= {LOADED_WITHIN_DAYS}")
     )
-    gaps = range(VISIT_WITHIN_DAYS + 1)
-    marks = (F.expr(f"bit_or(if(gap = {gap}, shiftleft(1L, unix_date(day) & 63), 0)) AS marks_{gap}") for gap in gaps)
-    first_gap = " ".join(f"WHEN getbit(marks_{gap}, bit) = 1 THEN {gap}" for gap in gaps[1:])
+    return union_all([discharges, visits]).where(f"{PERSON} IS NOT NULL AND day IS NOT NULL")
+
+
+def as_marks(signs: DataFrame) -> DataFrame:
+    """Each sign as a bit in its ``block`` of 64 days, in one of eight integers: that of its gap."""
+    marks = (f"if(gap = {gap}, shiftleft(1L, unix_date(day) & 63), 0) AS {name}" for gap, name in enumerate(_MARKS))
+    return signs.selectExpr(PERSON, "unix_date(day) & -64 AS block", *marks)
+
+
+def first_visits(marks: DataFrame) -> DataFrame:
+    """Each discharge day in some people's blocks, with the first timely visit after it."""
+    first_gap = " ".join(f"WHEN getbit({name}, bit) = 1 THEN {gap}" for gap, name in enumerate(_MARKS) if gap)
     return (
-        union_all([discharges, visits])
-        .where(f"{PERSON} IS NOT NULL AND day IS NOT NULL")
-        .groupBy(PERSON, F.expr("unix_date(day) & -64").alias("block"))
-        .agg(*marks)
-        .where("marks_0 != 0")
+        marks.where("marks_0 != 0")
         .withColumn("bit", F.expr("explode(sequence(0, 63))"))
         .where("getbit(marks_0, bit) = 1")
         .withColumn("discharge_date", F.expr("date_from_unix_date(block + bit)"))
@@ -154,9 +164,17 @@ def match_visits(hospital_claims: DataFrame, physician_claims: DataFrame) -> Dat
 
 def keep_follow_ups(warehouse: Warehouse, inbox: str) -> StreamJob:
     """Keep a stored list of all discharges and their first visits, from the hospital and the physician feed."""
-    matches = match_visits(_DISCHARGES.watch(warehouse.spark, inbox), _VISITS.watch(warehouse.spark, inbox))
-    write_changes = upserting(warehouse, FOLLOW_UPS, (PERSON, "discharge_date"))
-    return StreamJob("keep_follow_ups", warehouse, matches, write_changes, large_state=True)
+
+    def write_changes(batch: DataFrame, _: int) -> dict[str, TableFiles]:
+        new = as_marks(batch)
+        together = union_all([new, *stored_rows(warehouse, FOLLOW_UP_MARKS, new, _BLOCK_KEY)])
+        blocks = together.groupBy(*_BLOCK_KEY).agg(*(F.bit_or(name).alias(name) for name in _MARKS))
+        marks, changed = upsert(warehouse, FOLLOW_UP_MARKS, blocks, _BLOCK_KEY)
+        follow_ups, _ = upsert(warehouse, FOLLOW_UPS, first_visits(changed), (PERSON, "discharge_date"))
+        return {FOLLOW_UP_MARKS: marks, FOLLOW_UPS: follow_ups}
+
+    signs = follow_up_signs(_DISCHARGES.watch(warehouse.spark, inbox), _VISITS.watch(warehouse.spark, inbox))
+    return StreamJob("keep_follow_ups", warehouse, signs, write_changes)
 
 
 def stream_readmission_alerts(

@@ -4,25 +4,21 @@ An inbox holds one folder per delivery, ``<inbox>/<delivery>/<raw table>/<files>
 elsewhere and moves it in, so that its files appear together.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from bounceback.session import shuffle_partitions
 from bounceback.sources import filesystem
 from bounceback.sources.schemas import TABLE_SCHEMAS, Feed
 from bounceback.sources.scratch import short_lived_scratch
 from bounceback.sources.warehouse import TableFiles, Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# A batch takes about this much Parquet for each shuffle partition at most, so a backlog is worked off in steps.
+BATCH_BYTES_PER_PARTITION = 64 << 20
 
 type WriteChanges = Callable[[DataFrame, int], Mapping[str, TableFiles]]
 
@@ -40,24 +36,8 @@ class FeedColumns:
 
     def watch(self, spark: SparkSession, inbox: str) -> DataFrame:
         """The feed's Parquet deliveries as a stream with the declared types."""
-        return spark.readStream.schema(self.schema).parquet(f"{inbox}/*/{self.feed.table}")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the queries started meanwhile keep their state in RocksDB, unless the session names a store of its own."""
-    on_heap = spark.conf.get(_STATE_STORE).endswith("HDFSBackedStateStoreProvider")
-    previous = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK if on_heap}
-    try:
-        for name in previous:
-            spark.conf.set(name, _STATE_ON_DISK[name])
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark))
+        return reader.schema(self.schema).parquet(f"{inbox}/*/{self.feed.table}")
 
 
 @dataclass(frozen=True)
@@ -66,8 +46,7 @@ class StreamJob:
 
     ``write_changes`` gets a batch and its number. For an aggregating stream the batch holds the groups that changed.
     The number is published together with the changes, so a batch that Spark repeats after a stop counts once.
-    ``afterwards`` runs once the batch is published and may be repeated. ``large_state`` says that the stream's state
-    grows with the data and must be kept on disk.
+    ``afterwards`` runs once the batch is published and may be repeated.
     """
 
     name: str
@@ -75,7 +54,6 @@ class StreamJob:
     stream: DataFrame
     write_changes: WriteChanges
     afterwards: Callable[[], None] = lambda: None
-    large_state: bool = False
 
     @property
     def last_batch(self) -> int:
@@ -104,8 +82,7 @@ class StreamJob:
         if self.last_batch >= 0 and not filesystem.exists(spark, checkpoint):
             raise FileNotFoundError(f"without {checkpoint}, new deliveries would pass for batches that are done")
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply)
-        with _state_on_disk(spark) if self.large_state else nullcontext():
-            return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)
 
     def catch_up(self) -> None:
         """Work off all that is waiting in the inbox, and stop."""
@@ -113,6 +90,15 @@ class StreamJob:
         self.ensure_tables()
 
 
+def upsert(warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str]) -> tuple[TableFiles, DataFrame]:
+    """The files of a table in which rows replace those with their keys, and these rows as stored.
+
+    The table is arranged by its key when it is first written and whenever its folders are merged.
+    """
+    written = warehouse.write(table, rows, arrange_by=() if table in warehouse else key)
+    return warehouse.upserted(table, written, key, arrange_by=key), warehouse.read(written)
+
+
 def upserting(warehouse: Warehouse, table: str, key: Sequence[str]) -> WriteChanges:
     """The ``write_changes`` of an aggregating stream whose changed groups replace their rows in a table."""
     return lambda batch, _: {table: warehouse.upserted(table, warehouse.write(table, batch), key)}

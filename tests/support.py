@@ -36,6 +36,13 @@ def write_tables(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+def deliver(source: Path, rows: Rows, table: str = "inpatient_claims") -> str:
+    """Add rows to a table of a source folder, as one more file."""
+    folder = source / f"{table}.parquet"
+    write_table(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+    return str(source)
+
+
 def land(folder: Path, name: str, lines: Iterable[str]) -> None:
     """Write a CSV file into a landing folder."""
     (folder / name).parent.mkdir(parents=True, exist_ok=True)

@@ -15,9 +15,10 @@ from bounceback.models.lookup import Models
 from bounceback.models.marts import MEMBERS, READMISSIONS, STAYS
 from bounceback.models.staging import stg_beneficiaries, stg_inpatient_claims
 from bounceback.plans import build, dashboard, incremental, layout, rebuild
+from bounceback.plans.backlog import applied_batches
 from bounceback.quality.rules import orphan_admissions
 from bounceback.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, by_definition, claim, land, rows_of, write_tables
+from tests.support import assert_same_rows, by_definition, claim, deliver, land, rows_of, write_tables
 
 _CLEAN = [claim("a", "1", 20080101, 20080105), claim("a", "2", 20080201, 20080203)]
 _SUMMARIES = [{"desynpuf_id": "a", "sp_chf": 1}]
@@ -51,7 +52,8 @@ def test_a_staging_view_with_a_target_outlives_its_session(spark, clean, tmp_pat
 
 
 def test_a_failed_check_holds_back_the_marts_downstream_of_it(spark, clean, target, tmp_path):
-    assert build.build_models(spark, clean, target).where("blocked OR failed_checks > 0").isEmpty()
+    first = build.build_models(spark, clean, target, "held_staging", "held_marts")
+    assert first.where("blocked OR failed_checks > 0").isEmpty()
     dirty = write_tables(
         tmp_path / "dirty",
         inpatient_claims=[*_CLEAN, claim("b", "3", 20080301, None), claim("b", "4", 20080230, None)],
@@ -64,7 +66,7 @@ def test_a_failed_check_holds_back_the_marts_downstream_of_it(spark, clean, targ
     published = {MEMBERS: 2, STAYS: 2, READMISSIONS: 2}
     assert {name: Warehouse(spark, target).table(name).count() for name in published} == published
     in_catalog = published | {"staging.stg_beneficiaries": 2, "staging.stg_inpatient_claims": 4}
-    assert {name: spark.table(f"claims_{name}").count() for name in in_catalog} == in_catalog
+    assert {name: spark.table(f"held_{name}").count() for name in in_catalog} == in_catalog
     assert headline_kpis(spark, target).first().readmit_rate_pct == 50
     assert orphan_admissions(spark, target).isEmpty()
 
@@ -138,9 +140,10 @@ def test_a_stopped_merge_neither_loses_nor_doubles_a_batch(spark, target, tmp_pa
     def delivery(year, month, amount):
         return claim("a", "1", 20080101, None, clm_pmt_amt=Decimal(amount), loaded_at=datetime(year, month, 1))
 
-    def merged(rows):
-        source = write_tables(tmp_path / f"{len(rows)} rows", inpatient_claims=rows)
-        table = incremental.incremental_staging_merge(spark, source, target)
+    def merged(*new_rows):
+        if new_rows:
+            deliver(tmp_path / "source", new_rows)
+        table = incremental.incremental_staging_merge(spark, str(tmp_path / "source"), target)
         return rows_of(table.select("claim_payment_amount", "deliveries"))
 
     publish = Warehouse.publish
@@ -153,10 +156,10 @@ def test_a_stopped_merge_neither_loses_nor_doubles_a_batch(spark, target, tmp_pa
     deliveries = [delivery(2008, 1, 9), delivery(2009, 1, 5)]
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(Warehouse, "publish", publish_only_once)
-        merged(deliveries)
-    assert merged(deliveries) == merged(deliveries) == [(5, 2)]
-    assert merged([*deliveries, delivery(2009, 6, 3)]) == [(3, 3)]
-    assert len(incremental.applied_batches(Warehouse(spark, target), incremental.CURRENT_SEGMENTS)) == 3
+        merged(*deliveries)
+    assert merged() == merged() == [(5, 2)]
+    assert merged(delivery(2009, 6, 3)) == [(3, 3)]
+    assert len(applied_batches(Warehouse(spark, target), incremental.CURRENT_SEGMENTS)) == 3
 
 
 def test_refreshed_marts_equal_a_full_build(spark, awkward, target):
