@@ -34,6 +34,7 @@ _READERS: dict[Any, Callable[[str], Any]] = {
     datetime | None: datetime.fromisoformat,
     tuple[int, ...]: lambda text: tuple(map(int, text.split(","))),
     Mapping[str, int]: json.loads,
+    Mapping[str, str]: json.loads,
 }
 
 

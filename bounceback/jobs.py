@@ -1,7 +1,7 @@
 """The jobs that can be run by name. Each takes a session and a source folder, and returns a DataFrame."""
 
 from bounceback.estimates import bootstrap, prediction, ridge, segments, standardized, submission, summaries
-from bounceback.ingest import inference, loading
+from bounceback.ingest import flat, inference, loading
 from bounceback.measures import (
     adherence,
     aftercare,
@@ -15,7 +15,7 @@ from bounceback.measures import (
     strata,
 )
 from bounceback.models import history, staging
-from bounceback.plans import build, dashboard, incremental, layout, rebuild
+from bounceback.plans import build, candidate, dashboard, encounters, incremental, layout, rebuild, refresh
 from bounceback.privacy import extracts, masking
 from bounceback.quality import checks, distributions, feeds, rules
 from bounceback.streaming import claims, files, readmissions
@@ -29,6 +29,7 @@ _BATCH = (
     loading.load_carrier_claims,
     loading.load_rejected_lines,
     loading.load_drug_events_by_position,
+    flat.load_flat_folder,
     history.beneficiary_history,
     staging.stg_beneficiaries,
     staging.stg_inpatient_claims,
@@ -36,6 +37,9 @@ _BATCH = (
     build.fct_admission,
     build.fct_readmission_30d,
     build.build_models,
+    encounters.fct_encounter,
+    candidate.isolated_build_diff,
+    refresh.refresh_from_files,
     dashboard.export_snapshots,
     dashboard.dashboard_monthly_vs_overall,
     incremental.incremental_staging_merge,

@@ -69,6 +69,22 @@ def test_salting_and_shuffling_give_what_broadcasting_gives(cluster, awkward, jo
     assert_same_rows(JOBS[job](cluster, awkward), by_definition(awkward, job))
 
 
+@pytest.mark.parametrize("job", ["admission_lookback", "plan_attribution", "post_discharge_spend"])
+def test_one_crowded_day_of_one_person_is_spread_too(cluster, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(joins, "FEW_PARTITIONS", 0)
+    stays = [claim(HOUSE_ACCOUNT, str(101000000000000 + number), 20090101, 20090101) for number in range(6_000)]
+    result = JOBS[job](cluster, write_tables(tmp_path, inpatient_claims=stays))
+    partitions = result.withColumn("partition", F.spark_partition_id()).toArrow()["partition"]
+    assert len(partitions) == len(stays) and partitions.to_pandas().value_counts(normalize=True).max() < 2 / _PARTITIONS
+
+
+@pytest.mark.parametrize("job", ["readmission_chains", "first_admission_after_discharge", "fct_encounter"])
+def test_cutting_days_changes_no_result(cluster, awkward, monkeypatch, job):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 1_000)
+    monkeypatch.setattr(joins, "PIECES_PER_PARTITION", 0.5)
+    assert_same_rows(JOBS[job](cluster, awkward), by_definition(awkward, job))
+
+
 def _plan(result, capsys):
     result.explain("formatted")
     return capsys.readouterr().out
@@ -84,6 +100,20 @@ def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, empty, capsys, job):
     assert not re.findall(r"Cartesian|NestedLoop|EvalPython", _plan(JOBS[job](spark, empty), capsys))
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        ("first_admission_after_discharge", 0),
+        ("post_discharge_spend", 0),
+        ("quality_report", 1),
+        ("unplanned_readmissions", 1),
+        ("plan_stratified_measure", 2),
+    ],
+)
+def test_stays_are_derived_only_once(spark, empty, capsys, job, scans):
+    assert _plan(JOBS[job](spark, empty), capsys).count("inpatient_claims.parquet") == scans
+
+
 def test_the_headline_scans_four_columns_once(spark, sample, capsys):
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", _plan(JOBS["headline_kpis"](spark, sample), capsys))
     assert read == "desynpuf_id:string,clm_id:string,clm_admsn_dt:int,nch_bene_dschrg_dt:int"
