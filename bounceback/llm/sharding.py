@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from bounceback.functions.literals import nested_literal
+from bounceback.functions.search import count_at_most
 from bounceback.llm.frames import boxed, settled, unboxed
 from bounceback.session import shuffle_partitions
 from bounceback.sources.scratch import short_lived_scratch
@@ -38,14 +39,9 @@ class _Edge(NamedTuple):
 
 
 def _probes_reached(probes: list[tuple[int, int]]) -> Column:
-    """How many of the sorted probes lie at or below a row, by binary search."""
+    """How many of the sorted probes lie at or below a row."""
     places = nested_literal([{"key": key, "tie": tie} for key, tie in probes], "array<struct<key long, tie long>>")
-    steps = nested_literal([1 << bit for bit in reversed(range(len(probes).bit_length()))], "array<int>")
-
-    def advance(reached: Column, step: Column) -> Column:
-        return F.when(F.get(places, reached + step - 1) <= F.struct("key", "tie"), reached + step).otherwise(reached)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    return count_at_most(places, F.struct("key", "tie"), len(probes))
 
 
 def _histogram(points: DataFrame, probes: list[tuple[int, int]]) -> tuple[list[Row], list[_Edge]]:
