@@ -125,9 +125,9 @@ def claims_view(tables: InputTables) -> str:
     return f"SELECT {columns} FROM {tables.relation(INPATIENT.table)} WHERE {HAS_BOTH_IDS}"
 
 
-def publish_views(warehouse: Warehouse, views: Mapping[str, str], schema: str | None = None) -> None:
+def publish_views(warehouse: Warehouse, views: Mapping[str, str]) -> None:
     """Keep staging views, given by name and text, in a warehouse's staging schema of the catalog."""
-    schema = warehouse.name_layer("staging", schema)
+    schema = warehouse.name_layer("staging")
     for name, query in views.items():
         warehouse.catalog.set_view(f"{schema}.{name.partition('.')[2]}", query)
 

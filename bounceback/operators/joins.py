@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bounceback.functions.literals import nested_literal
@@ -93,28 +93,30 @@ def join_by_day(rows: DataFrame, daily: DataFrame, key: str, day: str, how: str,
     return salted_join(rows, daily, [key, day], how, hot=hot, spread_by=spread_by)
 
 
-def _listed(batch: DataFrame, columns: Sequence[str]) -> Column:
-    """A filter for the scan that passes at least the rows with a batch's values. It passes all if these are many."""
-    keys = batch.select(*columns).distinct().take(MAX_LISTED_KEYS + 1)
-    wanted = F.lit(True)
-    for column in columns if len(keys) <= MAX_LISTED_KEYS else ():
-        wanted &= F.col(column).isin({key[column] for key in keys})
-    return wanted
+def _join_small(rows: DataFrame, batch: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Broadcast a batch of checked size, which spares the table its shuffle. A few keys also prune its scan."""
+    keys = batch.select(*on).distinct().take(MAX_LISTED_KEYS + 1)
+    for column in on if len(keys) <= MAX_LISTED_KEYS else ():
+        rows = rows.where(F.col(column).isin({key[column] for key in keys}))
+    return rows.join(F.broadcast(batch), list(on), how)
 
 
 def join_batch(rows: DataFrame, batch: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner or semi join of a large table with a batch.
-
-    A batch of checked, small size is broadcast, which spares the table its shuffle. A tiny one also prunes its scan.
-    """
+    """An inner or semi join of a large table with a batch, without shuffling the table if the batch is small."""
     if is_small(batch):
-        return rows.where(_listed(batch, on)).join(F.broadcast(batch), list(on), how)
+        return _join_small(rows, batch, on, how)
     return rows.join(batch.distinct() if how == "left_semi" else batch, list(on), how)
 
 
+def narrowed(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join on more columns: the rows whose ``key`` occurs in a small batch, or all for a large one."""
+    wanted = batch.select(key)
+    return _join_small(rows, wanted, [key], "left_semi") if is_small(wanted) else rows
+
+
 def rows_sharing(rows: DataFrame, batch: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The rows of a large table whose ``key`` occurs in a batch: as in ``join_batch``, but a large batch is salted."""
     wanted = batch.select(key)
     if is_small(wanted):
-        return rows.where(_listed(wanted, [key])).join(F.broadcast(wanted), key, "left_semi")
+        return _join_small(rows, wanted, [key], "left_semi")
     return salted_join(rows, wanted.distinct(), [key], "left_semi", hot=hot_keys(rows, key), spread_by=spread_by)

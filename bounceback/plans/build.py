@@ -79,19 +79,23 @@ def check_models(models: Models, warehouse: Warehouse, written: dict[str, TableF
     return built
 
 
-def register_models(
-    tables: InputTables, warehouse: Warehouse, staging_schema: str | None = None, marts_schema: str | None = None
-) -> None:
-    """Name the staging views and the marts in the session's catalog, where later loads and builds keep them current.
+def claim_schemas(warehouse: Warehouse, staging_schema: str | None, marts_schema: str | None) -> None:
+    """Settle the models' schemas before any work is done.
 
-    A schema's name is used as given, and refused if another warehouse holds it. Without one, a layer keeps the name
-    that it has, or gets one after the warehouse's folder.
+    A name is used as given, and refused if another warehouse holds it. Without one, a layer keeps the name that it has,
+    or gets one after the warehouse's folder.
     """
-    views = {staging.SUMMARIES: staging.summaries_view(tables), staging.CLAIMS: staging.claims_view(tables)}
-    staging.publish_views(warehouse, views, staging_schema)
+    warehouse.name_layer("staging", staging_schema)
     warehouse.name_layer("marts", marts_schema)
 
 
+def register_models(tables: InputTables, warehouse: Warehouse) -> None:
+    """Name the staging views and the marts in the session's catalog, where later loads and builds keep them current."""
+    views = {staging.SUMMARIES: staging.summaries_view(tables), staging.CLAIMS: staging.claims_view(tables)}
+    staging.publish_views(warehouse, views)
+    warehouse.name_layer("marts")
+
+
 def check_report(spark: SparkSession, built: Sequence[BuiltModel]) -> DataFrame:
     """The results of a build's checks, with the columns of ``quality_report``."""
     return literal_table(spark, (result.asDict() for model in built for result in model.results), REPORT_COLUMNS)
@@ -111,9 +115,10 @@ def build_models(
     the catalog under the two schemas, by default ``<target's folder>_staging`` and ``<target's folder>_marts``.
     """
     models, warehouse = Models(spark, source), Warehouse(spark, target)
+    claim_schemas(warehouse, staging_schema, marts_schema)
     built = check_models(models, warehouse, write_marts(models, warehouse))
     warehouse.publish({model.name: model.files for model in built if model.files and not model.blocked})
-    register_models(models.tables, warehouse, staging_schema, marts_schema)
+    register_models(models.tables, warehouse)
     report = (
         {
             "model": model.name.partition(".")[2],

@@ -17,12 +17,8 @@ _MODELS = (staging.SUMMARIES, staging.CLAIMS, *_MARTS)
 
 
 def build_under(models: Models, warehouse: Warehouse, staging_schema: str, marts_schema: str) -> None:
-    """Publish all five models under two schemas, and record their checks. A failed check holds nothing back.
-
-    The names are claimed first, so one that another warehouse holds is refused before any work is done.
-    """
-    warehouse.name_layer("staging", staging_schema)
-    warehouse.name_layer("marts", marts_schema)
+    """Publish all five models under two schemas, and record their checks. A failed check holds nothing back."""
+    build.claim_schemas(warehouse, staging_schema, marts_schema)
     written = build.write_marts(models, warehouse)
     report = build.check_report(warehouse.spark, build.check_models(models, warehouse, written))
     warehouse.publish({**written, CHECK_REPORT: warehouse.write(CHECK_REPORT, report)})

@@ -17,7 +17,7 @@ from bounceback.models import marts
 from bounceback.models.marts import MEMBER_YEARS, MEMBERS, PERSON, READMISSION_KEY, READMISSIONS, STAY_KEY, STAYS
 from bounceback.models.relinking import READMISSION_DAY, STAY_DAY, stays_near
 from bounceback.models.staging import SEGMENT_KEY, latest_deliveries, stage_claims, stage_summaries
-from bounceback.operators.joins import join_batch, rows_sharing
+from bounceback.operators.joins import join_batch, narrowed, rows_sharing
 from bounceback.operators.keyed import union_all, with_keys_of
 from bounceback.plans.backlog import Backlog, Changes
 from bounceback.sources.schemas import INPATIENT
@@ -38,10 +38,12 @@ def stored_rows(warehouse: Warehouse, table: str, batch: DataFrame, key: Sequenc
 
 def merge_segments(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
     """Upsert a batch into the table of each claim segment's latest delivery, arranged by member."""
-    rows = batch = stage_claims(raw_claims, "loaded_at", "1L AS deliveries")
-    if CURRENT_SEGMENTS in warehouse:
-        of_batch = partial(with_keys_of, other=batch, key=SEGMENT_KEY)
-        rows = union_all([batch, warehouse.table(CURRENT_SEGMENTS, only=of_batch)])
+    batch = stage_claims(raw_claims, "loaded_at", "1L AS deliveries")
+
+    def of_batch(table: DataFrame) -> DataFrame:
+        return with_keys_of(narrowed(table, batch, "claim_id"), batch, SEGMENT_KEY)
+
+    rows = union_all([batch, warehouse.table(CURRENT_SEGMENTS, of_batch)]) if CURRENT_SEGMENTS in warehouse else batch
     written = warehouse.write(CURRENT_SEGMENTS, latest_deliveries(rows), arrange_by=STAY_KEY)
     return {CURRENT_SEGMENTS: warehouse.upserted(CURRENT_SEGMENTS, written, SEGMENT_KEY, arrange_by=STAY_KEY)}
 

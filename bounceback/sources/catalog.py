@@ -24,6 +24,7 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self._claimed: dict[str, str] = {}
         self._created: set[str] = set()
 
     def _comment(self, layer: str) -> str:
@@ -53,6 +54,8 @@ class Catalog:
 
     def claim(self, layer: str, schema: str | None = None) -> str:
         """Give a layer the named schema, or else the one that it has or a default. Refuses one that others hold."""
+        if schema is None and layer in self._claimed:
+            return self._claimed[layer]
         before = self.schema_of(layer)
         schema = (before or self._default_schema(layer)) if schema is None else schema.strip()
         if not re.fullmatch(r"\w+", schema, re.ASCII):
@@ -69,6 +72,7 @@ class Catalog:
         if before != schema:
             filesystem.write_text(self.spark, f"{self.root}/_schemas/{layer}", schema)
             log.info("%s/%s is the schema %s", self.root, layer, schema)
+        self._claimed[layer] = schema
         return schema
 
     def release(self, layer: str) -> None:
@@ -76,6 +80,7 @@ class Catalog:
 
         The schema itself goes only if this run created it. Otherwise it stays behind empty, for anyone to claim.
         """
+        self._claimed.pop(layer, None)
         schema = self.schema_of(layer)
         if schema and self.spark.catalog.databaseExists(schema) and self._is_free_for(layer, schema):
             for name in self._names_in(schema):

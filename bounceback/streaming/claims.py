@@ -10,7 +10,7 @@ from bounceback.functions.dates import ymd_date
 from bounceback.functions.rates import money_or_zero
 from bounceback.models.marts import STAY_KEY, STAY_SOURCE_COLUMNS, STAYS, combine_stay_parts, stay_parts
 from bounceback.models.staging import HAS_BOTH_IDS, stage_claims
-from bounceback.operators.joins import is_small
+from bounceback.operators.joins import narrowed
 from bounceback.operators.keyed import union_all
 from bounceback.plans.incremental import stored_rows
 from bounceback.sources.schemas import FILE_SCHEMAS, INPATIENT
@@ -37,8 +37,7 @@ def first_deliveries(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
     firsts = batch.withColumn("fingerprint", fingerprint).withColumn("place", place).where("place = 1").drop("place")
     if seen is None:
         return firsts
-    if is_small(claim_ids := batch.select("clm_id")):
-        seen = seen.join(F.broadcast(claim_ids), "clm_id", "left_semi")
+    seen = narrowed(seen, batch, "clm_id")
     # Spark would move an anti join below the window, where all copies of a row would meet in one task.
     marked = firsts.join(seen.selectExpr("fingerprint", "true AS was_seen"), "fingerprint", "left")
     return marked.where("was_seen IS NULL").selectExpr(*firsts.columns)
@@ -53,7 +52,8 @@ def drop_repeats(warehouse: Warehouse, inbox: str) -> StreamJob:
 
     def append_unseen(batch: DataFrame, _: int) -> dict[str, TableFiles]:
         firsts = first_deliveries(batch, warehouse.table(FIRST_DELIVERIES) if FIRST_DELIVERIES in warehouse else None)
-        return {FIRST_DELIVERIES: warehouse.appended(FIRST_DELIVERIES, warehouse.write(FIRST_DELIVERIES, firsts))}
+        written = warehouse.write(FIRST_DELIVERIES, firsts)
+        return {FIRST_DELIVERIES: warehouse.appended(FIRST_DELIVERIES, written, arrange_by=["clm_id"])}
 
     claims = _WHOLE_ROWS.watch(warehouse.spark, inbox).where(HAS_BOTH_IDS)
     return StreamJob("drop_repeats", warehouse, claims, append_unseen)
