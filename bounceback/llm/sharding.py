@@ -51,7 +51,7 @@ def _histogram(points: DataFrame, probes: list[tuple[int, int]]) -> tuple[list[R
     bins = sorted(points.groupBy(_probes_reached(probes).alias("bin")).agg(*figures).collect())
     starts = [(_LOWEST, _LOWEST), *probes]
     places = [*(starts[each.bin] for each in bins), None]
-    below = (accumulate((each[figure] for each in bins), initial=0) for figure in ("bytes", "rows"))
+    below = (accumulate([each[figure] for each in bins], initial=0) for figure in ("bytes", "rows"))
     return bins, list(map(_Edge, places, *below))
 
 

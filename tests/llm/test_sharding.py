@@ -23,7 +23,7 @@ def assert_gapless(rows):
 def test_shards_are_sorted_and_balanced_with_a_third_of_the_rows_on_one_key(spark, partitions):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", partitions)
-    rows = session.range(9000).selectExpr("id", "10 + id % 13 AS bytes", "if(id % 3 = 0, 777, id * id) AS group")
+    rows = session.range(9000).selectExpr("id", "1 + id DIV 9 AS bytes", "if(id % 3 = 0, 777, id * id) AS group")
     placed = assign_shards(rows, 7, **{name: F.col(column) for name, column in ORDER.items()})
     found = sorted(placed.collect(), key=lambda row: (row.shard, row.slot))
     assert_gapless(found)
@@ -48,6 +48,13 @@ def test_awkward_rows_all_get_a_place(spark, corpus, corpus_rows):
     assert {row.shard for row in found} <= set(range(40))
 
 
+def test_every_boundary_is_as_near_its_place_as_whole_documents_allow(spark, larger_sample):
+    found = jobs.balanced_shards(spark, larger_sample).toArrow().to_pandas()
+    share = found["size"].sum() / 40
+    below = found.groupby("shard")["size"].sum().cumsum()
+    assert abs(below - share * (below.index + 1)).max() <= found["size"].max() / 2
+
+
 def test_null_keys_sort_first_and_shards_are_written_to_folders(spark, tmp_path):
     rows = documents(spark, [{"n_chars": 5}, {"n_chars": None}, {"n_chars": -5}], clashing=True)
     placed = assign_shards(rows, 3, size=F.lit(1), key=F.col("n_chars"), tie_break=F.lit(None))
