@@ -1,6 +1,7 @@
 """Loading a delivery whose files all lie in one folder, so that only their names tell their tables."""
 
 import re
+from collections import ChainMap
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.literals import nested_literal
 from bounceback.ingest.loading import declared_table, load_report, write_raw_tables
+from bounceback.session import side_by_side
 from bounceback.sources.landing import open_landing
 from bounceback.sources.schemas import CARRIER, DRUG, INPATIENT, OUTPATIENT, RAW_TABLES, SUMMARY_TABLES
-from bounceback.sources.warehouse import Warehouse
+from bounceback.sources.warehouse import TableFiles, Warehouse
 
 # How the usual sender names the files of each raw table. The first pattern that matches counts.
 FILE_PATTERNS = {
@@ -49,9 +51,15 @@ def load_flat_folder(
     sorted_path = F.concat(table, F.lit("/"), name)
 
     warehouse, flat = Warehouse(spark, target), open_landing(spark, source)
-    tables = [declared_table(each, loaded_at) for each in RAW_TABLES]
-    warehouse.publish(write_raw_tables(warehouse, flat.only(table.isNotNull()).renamed(sorted_path), tables))
+    # Patterns are matched once per file. Lines are chosen by a list of names, which is cheap and reaches the scan.
+    files_of = dict(flat.files.groupBy(table).agg(F.collect_list("file_path")).collect())
 
+    def write(raw_table: str) -> dict[str, TableFiles]:
+        own = flat.only(F.col("file_path").isin(files_of.get(raw_table, [])))
+        in_its_folder = own.renamed(F.concat(F.lit(f"{raw_table}/"), name))
+        return write_raw_tables(warehouse, in_its_folder, [declared_table(raw_table, loaded_at)])
+
+    warehouse.publish(ChainMap(*side_by_side(spark, write, RAW_TABLES).values()))
     loaded = load_report(warehouse, RAW_TABLES)
     totals = loaded.groupBy("raw_table").agg(F.sum("loaded_rows").alias("table_rows"))
     columns = {"file_name": name, "file_pattern": pattern, "raw_table": table, "file_path": sorted_path}
