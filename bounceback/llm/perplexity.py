@@ -63,7 +63,8 @@ def _scored(blocks: DataFrame, model: Model) -> DataFrame:
         values = unpack(held, "values", np.float32 if bucket < buckets // 2 else record)
         answers = np.zeros(len(asked), values.dtype)
         if len(known):
-            at = np.searchsorted(known[:-1], asked)
+            order = np.argsort(known, kind="stable")
+            at = order[np.searchsorted(known[order[:-1]], asked)]
             found = known[at] == asked
             answers[found] = values[at[found]]
         return reply(questions, bucket, answers)

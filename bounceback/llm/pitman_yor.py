@@ -79,8 +79,8 @@ class Parent(NamedTuple):
 class Model(NamedTuple):
     """Several sampled seatings, with the ``parents`` of each, learnt from so many ``tokens``.
 
-    The ``table`` has a parcel with sorted keys for each of the ``buckets``. The value of a pair is its customers less
-    their mean discount, and that of a word is a ``word_record``.
+    The ``table`` has parcels with sorted keys for the ``buckets``. The value of a pair is its customers less their
+    mean discount, and that of a word is a ``word_record``.
     """
 
     table: DataFrame
@@ -128,8 +128,11 @@ def _with_totals(parcels: list[pa.Table], customers: int = 0, tables: int = 0) -
     return joined.append_column("customers", [first * customers]).append_column("tables", [first * tables])
 
 
-def _counts(texts: DataFrame, buckets: int, share: int) -> DataFrame:
-    """The counts of one share of the words and pairs. The totals are those of the tokens and of the distinct words."""
+def _counts(texts: DataFrame, buckets: int, share: int, discount: float) -> DataFrame:
+    """The counts of one share of the words and pairs. The totals are those of the tokens and of the distinct words.
+
+    The pairs seen once, which are most, get their final values right away and never move again.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +155,8 @@ def _counts(texts: DataFrame, buckets: int, share: int) -> DataFrame:
         at, counts = _summed(keys, unpack(parcels, "values", np.uint32))
         once = counts == 1
         repeated = _kept(bucket, _RESEATED, pairs[at[~once]], counts[~once])
-        return _with_totals([repeated, _kept(bucket, _SEEN_ONCE, None, keys[at[once]])])
+        alone = np.full(once.sum(), 1 - discount, np.float32)
+        return _with_totals([repeated, _kept(bucket, _SEEN_ONCE, keys[at[once]], alone)])
 
     return settled(per_bucket(texts.mapInArrow(count, PARCELS), add_up, _WITH_TOTALS))
 
@@ -212,19 +216,15 @@ def _reseat_parent(words: DataFrame, joiners: DataFrame, sweep: _Sweep) -> DataF
 
 def _model_table(counts: DataFrame, sampled: DataFrame, buckets: int, samples: int, discount: float) -> DataFrame:
     def combine(bucket: int, held: pa.Table, seatings: pa.Table) -> pa.Table:
-        reseated, once = (held.filter(held["sender"].to_numpy() == kind) for kind in (_RESEATED, _SEEN_ONCE))
-        customers = unpack(reseated, "values", np.int64)
+        customers = unpack(held, "values", np.int64)
         if bucket >= buckets // 2:
             records = np.empty(len(customers), word_record(samples))
             records["count"] = customers
             records["tables"], records["seated"] = unpack(seatings, "values", np.float32).reshape(samples, -1, 2).T
-            return _kept(bucket, 0, unpack(reseated, "keys", np.uint64), records)
+            return _kept(bucket, 0, unpack(held, "keys", np.uint64), records)
         tables = unpack(seatings, "values", np.int64).reshape(samples, len(customers)).mean(axis=0)
-        keys = np.append(pair_keys(*unpack(reseated, "keys", _PAIR).T), unpack(once, "values", np.uint64))
-        seated = np.full(len(keys), 1 - discount, np.float32)
-        seated[: len(customers)] = customers - discount * tables
-        order = np.argsort(keys, kind="stable")
-        return _kept(bucket, 0, keys[order], seated[order])
+        seated = (customers - discount * tables).astype(np.float32)
+        return _kept(bucket, 0, pair_keys(*unpack(held, "keys", _PAIR).T), seated)
 
     return per_bucket_of_both(counts, sampled, combine)
 
@@ -254,19 +254,24 @@ def train_model(
     def totals(rows: DataFrame) -> tuple[int, int]:
         return rows.selectExpr("coalesce(sum(customers), 0)", "coalesce(sum(tables), 0)").first()
 
-    def sample() -> DataFrame:
-        counts = reduce(DataFrame.union, (_counts(texts, buckets, share) for share in range(_COUNTING_PASSES)))
+    def sample(counts: DataFrame) -> DataFrame:
         tokens, vocabulary = totals(counts)
         parents.append(Parent(shared, tokens, vocabulary, vocabulary))
         weights, seatings = spark.createDataFrame([], PARCELS).limit(0), []
         for number in range(burn_in + samples):
             sweep = _Sweep(number, seed, buckets, contexts, parents[-1])
-            children = _reseat_contexts(counts.where(f"{of_pairs} AND sender = {_RESEATED}"), weights, sweep)
+            children = _reseat_contexts(counts.where(of_pairs), weights, sweep)
             parent = _reseat_parent(counts.where(of_words), children.where(of_words), sweep)
             parents.append(Parent(shared, *totals(parent), vocabulary))
             weights = parent.where(of_pairs)
             seatings.append(children.where(of_pairs).union(parent.where(of_words).select(children.columns)))
         return _model_table(counts, reduce(DataFrame.union, seatings[burn_in:]), buckets, samples, contexts.discount)
 
-    table = settled_result(spark, sample)
+    def count_and_sample() -> DataFrame:
+        shares = (_counts(texts, buckets, share, contexts.discount) for share in range(_COUNTING_PASSES))
+        counts = reduce(DataFrame.union, shares)
+        sampled = settled_result(spark, lambda: sample(counts.where(f"sender = {_RESEATED}")))
+        return sampled.union(counts.where(f"sender = {_SEEN_ONCE}").select(sampled.columns))
+
+    table = settled_result(spark, count_and_sample)
     return Model(table, buckets, contexts, parents[-samples:], parents[0].customers)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from bounceback.llm import jobs, perplexity, seating
-from bounceback.llm.pitman_yor import Prior, train_model
+from bounceback.llm.pitman_yor import CONTEXT_PRIOR, Prior, train_model
 from tests.llm.corpora import documents, utf8
 from tests.support import assert_same_rows
 
@@ -52,6 +52,14 @@ def test_counts_and_baseline_of_awkward_rows(spark, corpus, corpus_rows):
     assert_same_rows([row[:6] for row in found], expected)
     assert all(-np.inf < row.score < 0 for row in found)
 
+    # However its customers sit, a training pair keeps at least the undiscounted part of its count.
+    training = [(row["doc_id"], own) for row, own, held in zip(corpus_rows, tokens, held_out, strict=True) if not held]
+    pairs = Counter(pair for _, own in training for pair in pairwise([END, *own]))
+    scores, (discount, strength) = {row.doc_id: row.score for row in found}, CONTEXT_PRIOR
+    for doc_id, own in training:
+        least = [(1 - discount) * pairs[pair] / (strength + counts[pair[0]]) for pair in pairwise([END, *own])]
+        assert scores[doc_id] > sum(map(log10, least))
+
 
 class Restaurant:
     """The textbook process, with every table's size."""
