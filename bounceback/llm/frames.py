@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 
 from bounceback.sources.scratch import scratch_folder, short_lived_scratch
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is written, Python gets its rows in small batches. Afterwards, Spark removes the step's shuffle files.
+_STEP_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for setting in _STEP_SETTINGS.items():
+            spark.conf.set(*setting)
         rows.write.parquet(f"{folder}/rows", compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for setting in before.items():
+            spark.conf.set(*setting)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

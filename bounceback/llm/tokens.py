@@ -17,7 +17,7 @@ from bounceback.llm.texts import Texts, Words
 TOKEN_ID = np.dtype("<u4")
 
 # The text that an encoder should be given at a time. With less, looking up its remembered words would dominate.
-ENCODE_BYTES = 6 << 20
+ENCODE_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 12 << 20
 _WORDS_PER_CALL = 1_000
@@ -54,6 +54,7 @@ class Encoder:
         words = Words(texts)
         coded = words.column().dictionary_encode()
         entries = self._entries(coded.dictionary)
+        pa.default_memory_pool().release_unused()
         which = coded.indices.to_numpy()
         starts, lengths = offsets_of(self._lengths)[entries][which], self._lengths[entries][which]
         return self._ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
