@@ -96,7 +96,7 @@ def _distinct_sets(hopeful: DataFrame, width: int) -> DataFrame:
 def _may_link(threshold: Fraction) -> Column:
     """What the sizes and the bitmaps of the sets ``one`` and ``other`` must satisfy if these are similar."""
     shared, whole = threshold.as_integer_ratio()
-    differences = " + ".join(f"bit_count(one.parities[{at}] ^ other.parities[{at}])" for at in range(PARITY_WORDS))
+    differences = " + ".join(f"bit_count(one.parity_{at} ^ other.parity_{at})" for at in range(PARITY_WORDS))
     few_differences = f"{whole + shared}L * ({differences}) <= {whole - shared} * (one.size + other.size)"
     return F.expr(f"one.size <= other.reach AND other.size <= one.reach AND {few_differences}")
 
@@ -145,11 +145,12 @@ def _remaining_pairs(entries: DataFrame, sketches: DataFrame, components: DataFr
     pieces = F.ceil(F.count("*") / LIST_PIECE_ENTRIES).alias("pieces")
     lists = settled(labelled.groupBy("list").agg(pieces, F.max("outside").alias("mixed")).where("mixed"))
     members = settled(labelled.join(lists, "list").join(sketches, "doc_id"))
-    outsiders = members.where("outside").withColumn("piece", F.expr("explode(sequence(0, pieces - 1))")).alias("one")
-    everyone = members.withColumn("piece", F.expr("pmod(xxhash64(doc_id), pieces)")).alias("other")
+    outsiders = members.where("outside").selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece", "probing AS side")
+    everyone = members.selectExpr("*", "pmod(xxhash64(doc_id), pieces) AS piece", "NOT probing AS side")
+    meetings = outsiders.alias("one").join(everyone.alias("other"), ["list", "piece", "side"])
     # Two outsiders meet twice, and the meeting in which the first one probes is enough.
-    is_new = "one.probing != other.probing AND one.component != other.component AND (one.probing OR NOT other.outside)"
-    pairs = outsiders.join(everyone, ["list", "piece"]).where(F.expr(is_new) & _may_link(threshold))
+    is_new = F.expr("one.component != other.component AND (one.probing OR NOT other.outside)")
+    pairs = meetings.where(is_new & _may_link(threshold))
     return pairs.selectExpr("one.doc_id AS one", "other.doc_id AS other")
 
 
@@ -157,7 +158,8 @@ def _groups(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     screened = settled(_screened(documents, width, threshold).withColumn("digest", F.unhex(F.sha2("text", 256))))
     hopeful = screened.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     sets = settled(_distinct_sets(hopeful, width))
-    sketches = sets.select("doc_id", "size", "reach", "parities")
+    bitmap = (f"parities[{at}] AS parity_{at}" for at in range(PARITY_WORDS))
+    sketches = sets.selectExpr("doc_id", "size", "reach", *bitmap)
     copies = hopeful.selectExpr("digest", "doc_id AS one").join(sets.selectExpr("digest", "doc_id AS other"), "digest")
 
     entries = settled(_with_pivots(_index_entries(sets, width, threshold)))
