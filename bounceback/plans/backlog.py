@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.functions.literals import literal_table
+from bounceback.operators.keyed import with_keys_of
+from bounceback.sources.scratch import stored
 from bounceback.sources.warehouse import TableFiles, Warehouse
 
 log = logging.getLogger(__name__)
 
+_LEDGER_COLUMNS = "part int, delivery string, row_count long"
+
 type Changes = Mapping[str, TableFiles]
 type Merge = Callable[[Warehouse, DataFrame], Changes]
 
@@ -26,22 +30,40 @@ def applied_batches(warehouse: Warehouse, table: str) -> Sequence[str]:
     return warehouse.files(table).batches if table in warehouse else ()
 
 
+def _unfinished(merged: DataFrame, offered: DataFrame) -> list[DataFrame]:
+    """Both lists of parts without the deliveries that are merged in full, however they were cut at the time."""
+    totals = [parts.groupBy("delivery").agg(F.sum("row_count")) for parts in (merged, offered)]
+    finished = totals[0].intersect(totals[1])
+    return [parts.join(finished, "delivery", "left_anti").select(*parts.columns) for parts in (merged, offered)]
+
+
 class Backlog:
-    """What ``table`` lacks of some rows with a ``delivery``. ``part`` numbers the pieces that these may be cut into."""
+    """What ``table`` lacks of some rows with a ``delivery``. ``part`` numbers the pieces that these may be cut into.
+
+    With ``keep_history``, deliveries that have left the source stay in the table. Such a source can't replace the
+    table, so whatever would call for that is an error.
+    """
 
-    def __init__(self, warehouse: Warehouse, table: str, rows: DataFrame, part: Column | int = 0):
+    def __init__(
+        self, warehouse: Warehouse, table: str, rows: DataFrame, part: Column | int = 0, keep_history: bool = False
+    ):
         self._warehouse, self._table, self._ledger = warehouse, table, f"ledgers.{table.partition('.')[2]}"
         self._rows = rows.withColumn("part", F.coalesce(F.lit(part).cast("int"), F.lit(0)))
         self.is_new = self._afresh = not (applied_batches(warehouse, table) and self._ledger in warehouse)
-        pending = self._rows.select("part", "delivery").distinct()
+        pending = self._rows.groupBy("part", "delivery").agg(F.count("*").alias("row_count"))
         if not self.is_new:
-            merged = warehouse.table(self._ledger)
-            self._afresh = not merged.subtract(pending).isEmpty()
-            if self._afresh:
-                log.warning("the source of %s was replaced, so the table is built anew", table)
-            else:
-                pending = pending.subtract(merged)
-        self._pending = dict(pending.groupBy("part").agg(F.collect_list("delivery")).collect())
+            pending = stored(pending)
+            merged, offered = _unfinished(warehouse.table(self._ledger), pending)
+            expected = with_keys_of(merged, offered, ["delivery"]) if keep_history else merged
+            self._afresh = not expected.subtract(offered).isEmpty()
+            if not self._afresh:
+                pending = offered.subtract(merged)
+        if self._afresh and table in warehouse:
+            if keep_history:
+                raise ValueError(f"no ledger tells which of these rows {table} holds; run once on the whole history")
+            log.warning("no ledger of %s matches its source, so the table is built anew", table)
+        row_counts = F.map_from_entries(F.collect_list(F.struct("delivery", "row_count")))
+        self._pending = dict(pending.groupBy("part").agg(row_counts).collect())
 
     @property
     def is_open(self) -> bool:
@@ -63,8 +85,12 @@ class Backlog:
         self.is_new = self._afresh = False
         changes = merge(warehouse, self._rows.where(is_due).drop("part", "delivery"))
 
-        entries = [{"part": part, "delivery": delivery} for part in taken for delivery in taken[part]]
-        listed = warehouse.write(self._ledger, literal_table(warehouse.spark, entries, "part int, delivery string"))
+        entries = [
+            {"part": part, "delivery": delivery, "row_count": row_count}
+            for part, deliveries in taken.items()
+            for delivery, row_count in deliveries.items()
+        ]
+        listed = warehouse.write(self._ledger, literal_table(warehouse.spark, entries, _LEDGER_COLUMNS))
         batches = [*applied_batches(warehouse, self._table), f"{len(entries)} deliveries in parts {list(taken)}"]
         ledger = warehouse.appended(self._ledger, listed)
         return {**changes, self._table: replace(changes[self._table], batches=batches), self._ledger: ledger}

@@ -102,15 +102,18 @@ def refresh_marts(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
     }
 
 
-def incremental_staging_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def incremental_staging_merge(
+    spark: SparkSession, source: str, target: str | None = None, keep_history: bool = False
+) -> DataFrame:
     """Upsert the hospital claims into a staged table, so that corrections replace earlier versions of a segment.
 
     The table has one row per claim and segment, the delivery loaded last, and counts all ``deliveries``. At first, each
     calendar year of loads is a batch. A later run with the same target adds the loads or files that the table lacks,
-    whatever their load times. If the source was replaced instead, so is the table.
+    whatever their load times. If the source was replaced instead, so is the table, unless ``keep_history`` says that the
+    source holds only the recent deliveries.
     """
     warehouse, claims = Warehouse(spark, target), InputTables(spark, source).with_delivery(INPATIENT.table)
-    backlog = Backlog(warehouse, CURRENT_SEGMENTS, claims, part=F.year("loaded_at"))
+    backlog = Backlog(warehouse, CURRENT_SEGMENTS, claims, F.year("loaded_at"), keep_history)
     for year in backlog.parts if backlog.is_new else ():
         warehouse.publish(backlog.take(merge_segments, [year]))
     if backlog.is_open:
@@ -120,16 +123,21 @@ def incremental_staging_merge(spark: SparkSession, source: str, target: str | No
 
 
 def incremental_mart_refresh(
-    spark: SparkSession, source: str, target: str | None = None, since: datetime = datetime(2010, 12, 1)
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    since: datetime = datetime(2010, 12, 1),
+    keep_history: bool = False,
 ) -> DataFrame:
     """Add the newly loaded hospital claims to the stay and readmission marts, and report the rows that changed.
 
     The first run builds the marts from the claims loaded before ``since``, and takes the others as its batch. A later
-    run with the same target adds the loads or files that the marts lack, whatever their load times. If the source was
-    replaced instead, the marts are rebuilt. Either way they end up equal to a full build.
+    run with the same target adds the loads or files that the marts lack, whatever their load times and its ``since``.
+    If the source was replaced instead, the marts are rebuilt, unless ``keep_history`` says that the source holds only
+    the recent deliveries. Either way they end up equal to a full build.
     """
     warehouse, claims = Warehouse(spark, target), InputTables(spark, source).with_delivery(INPATIENT.table)
-    backlog = Backlog(warehouse, STAYS, claims, part=F.col("loaded_at") >= wall_clock(since))
+    backlog = Backlog(warehouse, STAYS, claims, F.col("loaded_at") >= wall_clock(since), keep_history)
     first_run = backlog.is_new
     if first_run:
         warehouse.publish(backlog.take(refresh_marts, [0]))

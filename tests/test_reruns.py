@@ -26,6 +26,10 @@ def target(tmp_path):
     return str(tmp_path / "claims")
 
 
+def _paid(claim_id, admitted, loaded_at):
+    return claim("a", claim_id, admitted, admitted, clm_pmt_amt=Decimal(100), loaded_at=loaded_at)
+
+
 def _payments(spark, target):
     return rows_of(Warehouse(spark, target).table(STAYS).select("claim_id", "total_claim_payment", "segment_count"))
 
@@ -39,11 +43,8 @@ def _assert_catalog_is_current(spark, target):
 
 
 def test_older_equal_and_missing_load_times_all_count_once(spark, tmp_path, target):
-    def paid(claim_id, admitted, loaded_at):
-        return claim("a", claim_id, admitted, admitted, clm_pmt_amt=Decimal(100), loaded_at=loaded_at)
-
-    source = deliver(tmp_path / "source", [paid("2", 20080110, _MAY)])
-    late = [paid("1", 20080101, datetime(2008, 1, 1)), paid("3", 20080301, _MAY), paid("2", 20080110, None)]
+    source = deliver(tmp_path / "source", [_paid("2", 20080110, _MAY)])
+    late = [_paid("1", 20080101, datetime(2008, 1, 1)), _paid("3", 20080301, _MAY), _paid("2", 20080110, None)]
     for new_rows in ([], late, []):
         deliver(tmp_path / "source", new_rows)
         segments = incremental.incremental_staging_merge(spark, source, target)
@@ -53,6 +54,41 @@ def test_older_equal_and_missing_load_times_all_count_once(spark, tmp_path, targ
     assert_same_rows(Models(spark, target).readmissions, Models(spark, source).readmissions)
 
 
+def test_moving_the_cut_into_a_merged_file_doubles_no_payment(spark, tmp_path, target):
+    source = deliver(tmp_path / "source", [_paid("1", 20080101, _APRIL), _paid("2", 20080110, _MAY)])
+    incremental.incremental_mart_refresh(spark, source, target)
+    incremental.incremental_mart_refresh(spark, source, target, since=_MAY)
+    assert _payments(spark, target) == [("1", 100, 1), ("2", 100, 1)]
+
+
+def test_moving_the_cut_after_a_stop_loses_no_claim(spark, tmp_path, target, monkeypatch):
+    rows = [_paid("1", 20080101, datetime(2008, 1, 1)), _paid("2", 20080110, _APRIL), _paid("3", 20080301, _MAY)]
+    source = deliver(tmp_path / "source", rows)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(incremental, "stays_near", Mock(side_effect=InterruptedError))
+        incremental.incremental_mart_refresh(spark, source, target)
+    incremental.incremental_mart_refresh(spark, source, target, since=_MAY)
+    assert _payments(spark, target) == [("1", 100, 1), ("2", 100, 1), ("3", 100, 1)]
+
+
+def test_sources_that_hold_one_batch_each_add_to_the_history(spark, tmp_path, target):
+    may = deliver(tmp_path / "may", [_paid("2", 20080110, _MAY)])
+    april = deliver(tmp_path / "april", [_paid("1", 20080101, _APRIL), _paid("2", 20080110, _APRIL)])
+    for source in (may, april, may):
+        segments = incremental.incremental_staging_merge(spark, source, target, keep_history=True)
+        incremental.incremental_mart_refresh(spark, source, target, keep_history=True)
+    assert rows_of(segments.select("claim_id", "loaded_at", "deliveries")) == [("1", _APRIL, 1), ("2", _MAY, 2)]
+    assert _payments(spark, target) == [("1", 100, 1), ("2", 200, 2)]
+
+
+def test_one_batch_never_replaces_a_history_that_has_no_ledger(spark, tmp_path, target):
+    build.fct_admission(spark, deliver(tmp_path / "april", [_paid("1", 20080101, _APRIL)]), target)
+    may = deliver(tmp_path / "may", [_paid("2", 20080110, _MAY)])
+    with pytest.raises(ValueError, match="whole history"):
+        incremental.incremental_mart_refresh(spark, may, target, keep_history=True)
+    assert _payments(spark, target) == [("1", 100, 1)]
+
+
 @pytest.mark.parametrize("load_times", [(None, None), (_APRIL, _MAY)])
 def test_reloading_and_refreshing_doubles_no_payment(spark, tmp_path, target, load_times):
     for number, loaded_at in enumerate(load_times, 1):
