@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.llm.arrays import LOW_BYTES, eight_bytes, list_sums, ranges
+from bounceback.llm.arrays import LOW_BYTES, eight_bytes, list_sums, offsets_of, owners_of, ranges
 from bounceback.llm.frames import boxed, unboxed
 from bounceback.llm.texts import Texts, text_bytes
 from bounceback.operators.joins import broadcast_if_small
@@ -29,20 +29,24 @@ _ORDER_SHIFT = 56
 _RAW_BITS = 8
 _BYTES_AT_ONCE = 1 << 15
 
+# Bits by key and language: the distinct keys, the offsets of their entries, and each entry's language and bits.
+_SparseBits = tuple[pd.Index, np.ndarray, np.ndarray, np.ndarray]
+
 
 class LanguageModels(NamedTuple):
     """The context trees of all languages, merged so that one lookup serves them all.
 
-    ``code_bits`` has the whole code length of each gram's last byte, escapes included, and ``escape_bits`` the cost of
-    leaving each context. Both have a column per language, and a last row of zeros for what no language has seen.
+    ``codes`` has the code length of each gram's last byte, and ``escapes`` the cost of leaving each context, only for
+    the languages that have seen it. ``code_bits`` is a shortcut for the most frequent ``grams``: their whole code
+    lengths, escapes included, with a column per language and a last row of zeros for all other grams.
     """
 
     languages: list[str]
     order: int
+    codes: _SparseBits
+    escapes: _SparseBits
     grams: pd.Index
     code_bits: np.ndarray
-    contexts: pd.Index
-    escape_bits: np.ndarray
 
 
 def _context(grams: np.ndarray) -> np.ndarray:
@@ -78,33 +82,50 @@ def _count_grams(texts: Texts, order: int) -> pd.Series:
     return pd.concat(levels).groupby(level=0).sum()
 
 
-def _freeze(counted: pd.DataFrame, order: int) -> LanguageModels:
-    """Turn counts by ``lang`` and ``gram`` into code lengths."""
-    languages, column = np.unique(counted["lang"].to_numpy(), return_inverse=True)
-    grams, row = np.unique(counted["gram"].to_numpy(np.uint64), return_inverse=True)
-    counts = np.zeros((len(grams), len(languages)))
-    counts[row, column] = counted["count"]
-    seen = counts > 0
+def _tree(counted: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
+    """From one language's counts by ``gram``, the code length of each gram and the cost of leaving each context."""
+    counted = counted.sort_values("gram")
+    grams, counts = counted["gram"].to_numpy(np.uint64), counted["count"].to_numpy()
     contexts, firsts, context = np.unique(_context(grams), return_index=True, return_inverse=True)
     offsets = np.append(firsts, len(grams))
-    orders = grams >> _ORDER_SHIFT
-    parent = np.where(orders > 0, np.searchsorted(grams, _parent(grams)), -1)
+    parent = np.where(grams >> _ORDER_SHIFT > 0, np.searchsorted(grams, _parent(grams)), -1)
 
-    escapes = list_sums(seen, offsets)
-    totals = np.maximum(list_sums(counts, offsets, np.float64) + escapes, 1)
-    chances = np.vstack([counts / totals[context], np.full(len(languages), 0.5**_RAW_BITS)])
+    escapes = np.diff(offsets)
+    totals = list_sums(counts, offsets) + escapes
+    chances = np.append(counts / totals[context], 0.5**_RAW_BITS)
     # After an escape, the bytes of the context left behind are ruled out, and the others share their chance.
-    not_excluded = 1 - list_sums(seen * chances[parent], offsets, np.float64)
-    can_escape = (escapes > 0) & (not_excluded > 0)
-    escape_bits = np.zeros((len(contexts) + 1, len(languages)))
-    escape_bits[:-1][can_escape] = np.log2((totals * not_excluded)[can_escape] / escapes[can_escape])
+    not_excluded = 1 - list_sums(chances[parent], offsets, np.float64)
+    escape_bits = np.log2(np.where(not_excluded > 0, totals * not_excluded / escapes, 1))
+    return pd.Series(-np.log2(chances[:-1]), grams), pd.Series(escape_bits, contexts)
+
+
+def _merged(by_language: list[pd.Series]) -> _SparseBits:
+    keys = np.concatenate([np.empty(0, np.uint64), *(each.index for each in by_language)])
+    bits = np.concatenate([np.empty(0), *by_language])
+    columns = owners_of(np.array([len(each) for each in by_language], np.int64)).astype(np.int32)
+    distinct, entries = np.unique(keys, return_counts=True)
+    by_key = np.argsort(keys, kind="stable")
+    return pd.Index(distinct), offsets_of(entries), columns[by_key], bits[by_key]
 
-    code_bits = -np.log2(np.where(chances > 0, chances, 1))
-    for level in range(order + 1):
-        at = np.flatnonzero(orders == level)
-        code_bits[at] = np.where(seen[at], code_bits[at], escape_bits[context[at]] + code_bits[parent[at]])
-    code_bits[-1] = 0
-    return LanguageModels(list(languages), order, pd.Index(grams), code_bits, pd.Index(contexts), escape_bits)
+
+def _overwrite(bits: np.ndarray, keys: np.ndarray, sparse: _SparseBits) -> None:
+    """Set each key's row of ``bits`` for the languages that have an entry for it."""
+    known, offsets, columns, values = sparse
+    at = known.get_indexer(keys)
+    lengths = np.where(at < 0, 0, offsets[at + 1] - offsets[at])
+    entries = ranges(offsets[at], lengths)
+    bits[owners_of(lengths), columns[entries]] = values[entries]
+
+
+def _freeze(counted: pd.DataFrame, order: int, max_cells: int) -> LanguageModels:
+    """Turn counts by ``lang`` and ``gram`` into code lengths."""
+    trees = {language: _tree(own) for language, own in counted.groupby("lang")}
+    codes, escapes = (_merged([tree[part] for tree in trees.values()]) for part in range(2))
+    zeros = np.zeros((1, len(trees)))
+    models = LanguageModels(list(trees), order, codes, escapes, pd.Index([], np.uint64), zeros)
+    totals = counted.groupby("gram")["count"].sum()
+    frequent = totals.nlargest(max_cells // max(len(trees), 1)).index.to_numpy(np.uint64)
+    return models._replace(grams=pd.Index(frequent), code_bits=np.vstack([_gram_bits(models, frequent), zeros]))
 
 
 def train_languages(
@@ -113,16 +134,18 @@ def train_languages(
     """Learn a model with contexts of up to ``order`` bytes from the ``text`` of each ``lang``.
 
     Rows without a language or without text are ignored. A language with more than ``sample_rows`` rows is learnt from
-    about that many whole texts, chosen by a hash of ``doc_id`` and text. The models hold at most ``max_cells`` code
-    lengths, which bounds what is collected and broadcast: beyond that, the rarest grams are left to their parents.
+    about that many whole texts and at least one, chosen by a hash of ``doc_id`` and text. Every gram of these texts is
+    kept, so the sample alone bounds what is collected and broadcast. Up to ``max_cells`` code lengths are worked out
+    in advance, which saves time and changes no result.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     usable = labelled.select("doc_id", F.col("lang").cast("string"), text_bytes().alias("text"))
     usable = usable.where("lang IS NOT NULL AND length(text) > 0")
-    sizes = usable.groupBy("lang").count().persist()
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.col("count"))
-    sample = usable.join(broadcast_if_small(sizes), "lang").where(draw < sample_rows).select("lang", "text")
+    digest = F.xxhash64("doc_id", "text")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("count"), F.min(digest).alias("lowest")).persist()
+    drawn = (F.pmod(digest, F.col("count")) < sample_rows) | (digest == F.col("lowest"))
+    sample = usable.join(broadcast_if_small(sizes), "lang").where(drawn).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,23 +157,28 @@ def train_languages(
 
     counts = sample.mapInArrow(count, "lang string, gram long, count long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    # A parent is at least as frequent as its child and has a smaller number, so no kept gram lacks its parent.
-    kept = counts.orderBy(F.desc("count"), "gram", "lang").limit(max_cells // max(sizes.count(), 1))
     try:
-        return _freeze(kept.toArrow().to_pandas(), order)
+        labels = {row.lang for row in sizes.collect()}
+        models = _freeze(counts.toArrow().to_pandas(), order, max_cells)
     finally:
         sizes.unpersist()
+    if missing := labels.difference(models.languages):
+        raise RuntimeError(f"nothing was learnt for the labelled languages {sorted(missing)}")
+    return models
 
 
 def _gram_bits(models: LanguageModels, grams: np.ndarray) -> np.ndarray:
     rows = models.grams.get_indexer(grams)
     bits = models.code_bits.take(rows, axis=0)
-    if len(unseen := np.flatnonzero(rows < 0)):
-        novel = grams[unseen]
-        inner = novel >> _ORDER_SHIFT > 0
-        bits[unseen] = models.escape_bits[models.contexts.get_indexer(_context(novel))]
-        bits[unseen[inner]] += _gram_bits(models, _parent(novel[inner]))
-        bits[unseen[~inner]] += _RAW_BITS
+    if len(others := np.flatnonzero(rows < 0)):
+        rare, which = np.unique(grams[others], return_inverse=True)
+        inner = rare >> _ORDER_SHIFT > 0
+        rare_bits = np.zeros((len(rare), len(models.languages)))
+        _overwrite(rare_bits, _context(rare), models.escapes)
+        rare_bits[inner] += _gram_bits(models, _parent(rare[inner]))
+        rare_bits[~inner] += _RAW_BITS
+        _overwrite(rare_bits, rare, models.codes)
+        bits[others] = rare_bits[which]
     return bits
 
 

@@ -1,5 +1,6 @@
 """Language identification against a byte-by-byte coder, and on held-out texts."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 from math import log2
@@ -8,7 +9,7 @@ import pytest
 
 from bounceback.llm import jobs
 from bounceback.llm.language import code_lengths, identify_languages, keep_identified, train_languages
-from tests.llm.corpora import documents, texts_of
+from tests.llm.corpora import documents, prose, texts_of
 
 TRAINING = {"en": ["abracadabra", "a cab", "the cat sat on the mat"], "fr": ["été à la mer", "la la"]}
 
@@ -53,6 +54,25 @@ def test_a_bounded_model_is_still_a_distribution(spark):
     assert list((2 ** (code_lengths(models, texts_of([b"abr"])) - after)).sum(axis=0)) == pytest.approx([1, 1])
 
 
+@pytest.mark.parametrize("max_cells", [0, 600])
+def test_a_small_language_beside_large_ones_is_learnt_whole_when_the_table_is_full(spark, max_cells):
+    rng = random.Random(2)
+    training = {lang: [prose(rng, 200, lang) for _ in range(20)] for lang in ("de", "en")}
+    training["ru"] = [prose(rng, 20, "ru")]
+    models = train_languages(labelled(spark, training), max_cells=max_cells)
+    assert models.languages == list(training) and models.code_bits[:-1].size == max_cells
+    texts = [prose(rng, 30, lang) for lang in training]
+    for text, bits in zip(texts, code_lengths(models, texts_of(texts)), strict=True):
+        assert list(bits) == pytest.approx([plain_code_length(each, text.encode(), 3) for each in training.values()])
+    kept = identify_languages(keep_identified(documents(spark, texts), models), models)
+    assert {row.text: row.lang_pred for row in kept.collect()} == dict(zip(texts, training, strict=True))
+
+
+def test_the_sample_misses_no_language_even_if_it_is_one_repeated_row(spark):
+    rows = [{"doc_id": 7, "lang": lang, "text": texts[0]} for lang, texts in TRAINING.items()] * 200
+    assert train_languages(documents(spark, rows), sample_rows=2).languages == list(TRAINING)
+
+
 def test_held_out_texts_get_their_language_and_letterless_ones_none(spark, corpus, corpus_rows):
     found = jobs.predicted_languages(spark, corpus).collect()
     by_id = {row.doc_id: row for row in found}
