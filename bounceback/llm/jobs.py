@@ -21,6 +21,7 @@ from bounceback.llm import (
 )
 from bounceback.llm.texts import text_bytes
 from bounceback.llm.tokens import tokenizer_file
+from bounceback.sources.scratch import scratch_folder
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
@@ -55,16 +56,18 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's place in 40 shards of nearly equal bytes, ordered by a hash under which equal texts adjoin."""
-    content = text_bytes()
-    documents = read_documents(spark, source).select(
-        "doc_id",
-        (F.length(content).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32(content).alias("text_crc32"),
-        F.xxhash64(content).alias("key"),
-    )
-    placed = sharding.assign_shards(documents, SHARDS, size=F.col("size"), key=F.col("key"), tie_break=F.col("doc_id"))
-    return placed.selectExpr(
+    """Every document's place in 40 shards of nearly equal bytes, ordered by a hash under which equal texts adjoin.
+
+    The whole documents are written as shards to scratch space, and the report is made from what is read back.
+    """
+    content, folder = text_bytes(), f"{scratch_folder(spark)}/shards"
+    size = F.length(content).cast("long") + ROW_OVERHEAD_BYTES
+    documents = read_documents(spark, source)
+    placed = sharding.assign_shards(documents, SHARDS, size=size, key=F.xxhash64(content), tie_break=F.col("doc_id"))
+    sharding.write_shards(placed, folder)
+    written = spark.read.schema(placed.schema).parquet(folder)
+    digests = written.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32"), "shard", "slot")
+    return digests.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
 
@@ -126,4 +129,5 @@ def document_scores(spark: SparkSession, source: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = packing.cut_pieces(read_documents(spark, source), tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    packed = packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

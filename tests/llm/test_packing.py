@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bounceback.llm import jobs, packing
@@ -71,6 +72,18 @@ def test_awkward_rows_fill_gapless_sequences(spark, corpus, corpus_rows):
     assert max(ends.values()) == 4096 and len(ends) == -(-sum(ends.values()) // 4096)
 
 
+def test_the_checksums_are_of_the_ids_that_come_out_of_the_packing(spark, corpus, monkeypatch):
+    pack = packing.pack_pieces
+
+    def pack_and_overwrite(pieces, capacity):
+        assert "ids" in pieces.columns
+        # Made-up damage to the packed ids, which the report must show.
+        return pack(pieces, capacity).withColumn("ids", F.lit(b"lost"))
+
+    monkeypatch.setattr(packing, "pack_pieces", pack_and_overwrite)
+    assert {row.ids_crc32 for row in jobs.packed_pieces(spark, corpus).collect()} == {zlib.crc32(b"lost")}
+
+
 def test_sequences_hold_their_pieces_ids(spark):
     path = tokenizer_file(jobs.TOKENIZER)
     a, b, c, d = Tokenizer.from_file(path).encode("a b c d").ids

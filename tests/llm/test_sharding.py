@@ -2,13 +2,15 @@
 
 import zlib
 from collections import Counter
+from operator import itemgetter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from bounceback.llm import jobs
 from bounceback.llm.sharding import assign_shards, write_shards
-from tests.llm.corpora import documents, utf8
+from tests.llm.corpora import COLUMNS, documents, utf8
 from tests.support import assert_same_rows
 
 ORDER = {"size": "bytes", "key": "group", "tie_break": "id"}
@@ -48,6 +50,16 @@ def test_awkward_rows_all_get_a_place(spark, corpus, corpus_rows):
     assert {row.shard for row in found} <= set(range(40))
 
 
+def test_the_report_describes_written_shards_that_hold_the_texts(spark, corpus, corpus_rows):
+    with patch("bounceback.llm.sharding.write_shards", wraps=write_shards) as writer:
+        report = jobs.balanced_shards(spark, corpus).select("doc_id", "text_crc32", "shard", "slot")
+    writer.assert_called_once()
+    written = [row.asDict() for row in spark.read.parquet(writer.call_args.args[1]).collect()]
+    document = itemgetter(*COLUMNS.names)
+    assert_same_rows(list(map(document, written)), list(map(document, corpus_rows)))
+    assert_same_rows(report, [(row["doc_id"], zlib.crc32(utf8(row)), row["shard"], row["slot"]) for row in written])
+
+
 def test_every_boundary_is_as_near_its_place_as_whole_documents_allow(spark, larger_sample):
     found = jobs.balanced_shards(spark, larger_sample).toArrow().to_pandas()
     share = found["size"].sum() / 40
