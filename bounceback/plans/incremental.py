@@ -4,7 +4,7 @@ A batch is combined with only those stored rows that it touches, and only the ou
 the batches are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -17,13 +17,14 @@ from bounceback.models import marts
 from bounceback.models.marts import MEMBER_YEARS, MEMBERS, PERSON, READMISSION_KEY, READMISSIONS, STAY_KEY, STAYS
 from bounceback.models.relinking import READMISSION_DAY, STAY_DAY, stays_near
 from bounceback.models.staging import SEGMENT_KEY, latest_deliveries, stage_claims, stage_summaries
-from bounceback.operators.joins import join_batch, narrowed, rows_sharing
+from bounceback.operators.joins import is_small, join_batch, narrowed, rows_sharing
 from bounceback.operators.keyed import union_all, with_keys_of
+from bounceback.operators.recurring import recurring_keys
 from bounceback.plans.backlog import Backlog, Changes
 from bounceback.sources.schemas import INPATIENT
 from bounceback.sources.scratch import stored
 from bounceback.sources.tables import InputTables
-from bounceback.sources.warehouse import Warehouse
+from bounceback.sources.warehouse import TableFiles, Warehouse
 
 CURRENT_SEGMENTS, MART_CHANGES = "staging.current_claim_segments", "audit.readmission_changes"
 
@@ -36,9 +37,37 @@ def stored_rows(warehouse: Warehouse, table: str, batch: DataFrame, key: Sequenc
     return [warehouse.read(warehouse.files(table), only=of_batch)]
 
 
+def upsert_large_batch(
+    warehouse: Warehouse,
+    table: str,
+    batch: DataFrame,
+    key: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    arrange_by: Sequence[str],
+) -> TableFiles:
+    """The files of a table after a batch that is too large to broadcast.
+
+    ``combine`` makes one row of the new and stored rows of each key, and must leave a lone row's values as they are. So
+    only recurring keys go through it, and the other rows are shuffled once, to arrange them. New keys get a folder of
+    their own, which replaces nothing and therefore never causes the table to be rewritten for its size.
+    """
+    earlier = [warehouse.files(table)] if table in warehouse else []
+    recurring, known = recurring_keys(batch, key, *(warehouse.read(replace(files, key=())) for files in earlier))
+    together = union_all([recurring.only(batch), *(warehouse.read(files, known.only) for files in earlier)])
+    combined = stored(combine(together))
+    lone = recurring.without(batch).select(*combined.columns)
+    added = warehouse.write(table, union_all([lone, known.without(combined)]), arrange_by=arrange_by)
+    replacing = warehouse.write(table, known.only(combined), arrange_by=arrange_by).folders if known.count else ()
+    written = replace(added, folders=[*added.folders, *replacing], additions=added.folders)
+    return warehouse.upserted(table, written, key, arrange_by)
+
+
 def merge_segments(warehouse: Warehouse, raw_claims: DataFrame) -> Changes:
     """Upsert a batch into the table of each claim segment's latest delivery, arranged by member."""
     batch = stage_claims(raw_claims, "loaded_at", "1L AS deliveries")
+    if not is_small(batch):
+        files = upsert_large_batch(warehouse, CURRENT_SEGMENTS, batch, SEGMENT_KEY, latest_deliveries, STAY_KEY)
+        return {CURRENT_SEGMENTS: files}
 
     def of_batch(table: DataFrame) -> DataFrame:
         return with_keys_of(narrowed(table, batch, "claim_id"), batch, SEGMENT_KEY)

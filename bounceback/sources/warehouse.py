@@ -29,8 +29,8 @@ from bounceback.sources.scratch import scratch_folder
 # The newest folders of a table, or of one of its partitions, are merged when it has more than this many.
 MAX_FOLDERS = 16
 
-# Every read of a keyed table joins it with its later folders. So it is also merged once these are more than a trifle
-# and more than this share of the first.
+# Every read of a keyed table joins it with the folders that replace rows. So it is also merged once these are more than
+# a trifle and more than this share of the others.
 TRIFLING_BYTES, MAX_REPLACING_SHARE = 64 << 20, 0.25
 
 # The partition column that names each write's folder. Its values sort in the order of publication.
@@ -52,6 +52,7 @@ class TableFiles:
 
     With a ``key``, a row in a later folder replaces the row with that key in the earlier ones. ``batches`` names
     what has been merged into the table. ``hidden`` columns serve its upkeep and aren't shown to readers.
+    ``additions`` are those of the folders whose keys were all new, so that they replace nothing.
     """
 
     schema: StructType
@@ -59,6 +60,12 @@ class TableFiles:
     key: Sequence[str] = ()
     batches: Sequence[str] = ()
     hidden: Sequence[str] = ()
+    additions: Sequence[str] = ()
+
+    @property
+    def replacing(self) -> list[str]:
+        """The folders whose rows may replace earlier ones."""
+        return [folder for folder in self.folders[1:] if self.key and folder not in self.additions]
 
     @property
     def shown(self) -> StructType:
@@ -145,8 +152,9 @@ class Warehouse:
         rows = reader.parquet(*paths)
         if only:
             rows = only(rows)
-        if files.key and paths[1:]:
-            rows = without_replaced(rows, reader.parquet(*paths[1:]), files.key, WRITE)
+        if files.replacing:
+            later = reader.parquet(*self.paths(replace(files, folders=files.replacing)))
+            rows = without_replaced(rows, later, files.key, WRITE)
         return rows.selectExpr(*(f"`{name}`" for name in files.schema.names))
 
     def _new_write(self) -> str:
@@ -173,12 +181,14 @@ class Warehouse:
 
     def appended(self, name: str, new: TableFiles, arrange_by: Sequence[str] = ()) -> TableFiles:
         """The files of a table, which may not exist yet, followed by new ones. Folders are merged as they pile up."""
-        earlier = self.files(name).folders if name in self else ()
+        earlier = self.files(name) if name in self else TableFiles(new.schema)
+        new = replace(new, additions=[*earlier.additions, *new.additions])
         partitions = defaultdict(list)
-        for folder in (*earlier, *new.folders):
+        for folder in (*earlier.folders, *new.folders):
             partitions[_WRITE_IN_PATH.sub("", folder)].append(folder)
         kept = (self._few_folders(replace(new, folders=folders), arrange_by) for folders in partitions.values())
-        return replace(new, folders=[folder for folders in kept for folder in folders])
+        current = [folder for folders in kept for folder in folders]
+        return replace(new, folders=current, additions=[folder for folder in new.additions if folder in current])
 
     def upserted(self, name: str, new: TableFiles, key: Sequence[str], arrange_by: Sequence[str] = ()) -> TableFiles:
         """The files of a table in which new rows, one per key, replace the stored rows with their keys.
@@ -192,7 +202,8 @@ class Warehouse:
         if len(files.folders) <= (1 if files.key else MAX_FOLDERS):
             return files.folders
         sizes, old = [filesystem.size(self.spark, path) for path in self.paths(files)], 0
-        if files.key and sum(sizes[1:]) > max(TRIFLING_BYTES, MAX_REPLACING_SHARE * sizes[0]):
+        replacing = sum(size for folder, size in zip(files.folders, sizes, strict=True) if folder in files.replacing)
+        if replacing > max(TRIFLING_BYTES, MAX_REPLACING_SHARE * (sum(sizes) - replacing)):
             return self.compacted(files, arrange_by).folders
         if len(files.folders) <= MAX_FOLDERS:
             return files.folders
@@ -254,10 +265,10 @@ class Warehouse:
             return f"parquet.`{self.root}/{{{','.join(folders)}}}` WITH ('basePath' = {base})"
 
         query = f"SELECT {columns} FROM {scan(files.folders)} AS earlier"
-        if not (files.key and files.folders[1:]):
+        if not files.replacing:
             return query
         replaced = [*(f"earlier.{each} <=> later.{each}" for each in files.key), f"later.{WRITE} > earlier.{WRITE}"]
-        return f"{query} ANTI JOIN {scan(files.folders[1:])} AS later ON {' AND '.join(replaced)}"
+        return f"{query} ANTI JOIN {scan(files.replacing)} AS later ON {' AND '.join(replaced)}"
 
     def save(self, name: str, rows: DataFrame, **layout: Sequence[str]) -> DataFrame:
         """Replace a table by the given rows, laid out as in ``write``, and return it as stored."""
