@@ -1,5 +1,7 @@
 """Trying a build beside production, to see what it would change before it is released."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from bounceback.models.lookup import Models
 from bounceback.operators.keyed import union_all
 from bounceback.plans import build
 from bounceback.quality.checks import CHECK_REPORT
-from bounceback.session import side_by_side
+from bounceback.session import session_for_grouping, side_by_side
 from bounceback.sources.warehouse import Warehouse
 
 _MARTS = (marts.MEMBERS, marts.STAYS, marts.READMISSIONS)
@@ -35,9 +37,11 @@ def tear_down(warehouse: Warehouse) -> None:
 def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each row that one side has more often, with the ``change``, removed or added, and its number of ``copies``."""
     signed = union_all([before.withColumn("surplus", F.lit(-1)), after.withColumn("surplus", F.lit(1))])
-    balances = signed.groupBy(signed.drop("surplus").columns).agg(F.sum("surplus").alias("surplus"))
+    # Grouping by one struct is quicker than by dozens of columns, each of which gets code of its own at every step.
+    whole = signed.selectExpr("struct(* EXCEPT (surplus)) AS whole", "surplus")
+    balances = whole.groupBy("whole").agg(F.sum("surplus").alias("surplus"))
     changes = "if(surplus < 0, 'removed', 'added') AS change", "abs(surplus) AS copies"
-    return balances.where("surplus != 0").selectExpr("* EXCEPT (surplus)", *changes)
+    return balances.where("surplus != 0").selectExpr("whole.*", *changes)
 
 
 def _published_name(warehouse: Warehouse, name: str) -> str:
@@ -51,11 +55,16 @@ def compare_models(production: Warehouse, candidate: Warehouse) -> DataFrame:
     """Compare the models as the catalog shows them, and keep their ``differing_rows`` in the candidate's ``diffs``."""
     spark, sides = candidate.spark, (production, candidate)
     names = {name.partition(".")[2]: [_published_name(side, name) for side in sides] for name in _MODELS}
-    diffs = {f"diffs.{model}": differing_rows(*map(spark.table, both)) for model, both in names.items()}
-    candidate.publish(candidate.write_all(diffs))
+    counts = side_by_side(spark, lambda name: spark.table(name).count(), chain(*names.values()))
+
+    def differences(both: list[str]) -> DataFrame:
+        session = session_for_grouping(spark, sum(counts[name] for name in both))
+        return differing_rows(*map(session.table, both))
+
+    candidate.publish(candidate.write_all({f"diffs.{model}": differences(both) for model, both in names.items()}))
 
     def figures(model: str) -> dict[str, str | int]:
-        before = spark.table(names[model][0]).count()
+        before = counts[names[model][0]]
         copies = dict(candidate.table(f"diffs.{model}").groupBy("change").sum("copies").collect())
         removed, added = copies.get("removed", 0), copies.get("added", 0)
         return {

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,6 +16,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What one task gets in a ``session_for_grouping``. Its hash tables take many times the compressed bytes.
+GROUPED_ROWS_PER_TASK = 250_000
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}
+
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session for this library. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -36,6 +41,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def session_for_grouping(spark: SparkSession, rows: int) -> SparkSession:
+    """A session for grouping so many rows by nearly unique keys: more rows make more tasks, not larger ones."""
+    partitions = max(shuffle_partitions(spark), ceil(rows / GROUPED_ROWS_PER_TASK))
+    counts = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return session_with(spark, _SMALL_TASKS | dict.fromkeys(counts, str(partitions)))
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
