@@ -10,7 +10,9 @@ from bounceback.functions.literals import as_rows
 from bounceback.models.lookup import Models
 from bounceback.models.marts import PERSON, READMISSIONS, link_stays
 from bounceback.operators.keyed import union_all
-from bounceback.sources.schemas import SUMMARY_TABLES
+from bounceback.session import session_for_grouping
+from bounceback.sources.schemas import INPATIENT, SUMMARY_TABLES
+from bounceback.sources.scratch import stored
 from bounceback.sources.warehouse import TableFiles, Warehouse
 
 CHECK_REPORT = "audit.quality_report"
@@ -175,4 +177,6 @@ def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     One row per model and repeated key. More than one of its ``beneficiaries`` means that a claim id was used for
     different people, and not just sent twice.
     """
-    return repeated_keys(Models(spark, source).by_name())
+    models = Models(spark, source)
+    session = session_for_grouping(spark, max(models.summaries.count(), models.tables[INPATIENT.table].count()))
+    return stored(repeated_keys(Models(session, source).by_name()), reader=spark)

@@ -38,9 +38,12 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch space and read them back: computed once, with their lineage cut."""
-    spark = rows.sparkSession
+def stored(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write rows to scratch space and read them back: computed once, with their lineage cut.
+
+    The result belongs to the session ``reader``, by default that of the rows.
+    """
+    spark = reader or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,11 @@
 """Each kind of check on rows that break it."""
 
+from unittest.mock import Mock
+
 import pytest
+from pyspark.sql import functions as F
 
+from bounceback import session
 from bounceback.models.lookup import Models
 from bounceback.models.marts import READMISSIONS, link_stays
 from bounceback.quality import checks, rules
@@ -50,3 +54,19 @@ def test_the_stay_rules_catch_a_mart_published_with_the_wrong_window(spark, tmp_
     Warehouse(spark, source).save(READMISSIONS, link_stays(Models(spark, source).stays, window_days=90))
     broken = rules.admission_rule_violations(spark, source)
     assert rows_of(broken.select("claim_id", "rule_name")) == [("1", "readmit_outside_window")]
+
+
+def test_more_keys_are_grouped_by_more_tasks(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(session, "GROUPED_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(checks, "stored", Mock(wraps=checks.stored))
+    unmerged = session.session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    claims = [claim("a", str(number), 20080101, None) for number in range(800)] * 2
+    repeated = checks.duplicate_keys(unmerged, write_tables(tmp_path, inpatient_claims=claims))
+    assert rows_of(repeated.drop("key_1")) == [("stg_inpatient_claims", "1", 2, 1)] * 800
+    assert repeated.sparkSession is unmerged and session.shuffle_partitions(unmerged) == 4
+
+    (grouped,) = checks.stored.call_args.args
+    assert grouped.select(F.spark_partition_id()).toArrow()[0].to_pandas().value_counts().max() <= 100
+    grouped.explain("formatted")
+    plan = capsys.readouterr().out
+    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "EvalPython"))
