@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bounceback.functions.rates import MONEY_TOTAL
 from bounceback.models.staging import CONDITION_FLAGS, SUMMARY_VALUES
 from bounceback.operators.keyed import union_all
-from bounceback.operators.ordered import Ahead, look_ahead
+from bounceback.operators.ordered import Ahead, look_ahead, look_ahead_in_place
 
 MEMBERS, STAYS, READMISSIONS = "marts.dim_beneficiary", "marts.fct_admission", "marts.fct_readmission_30d"
 
@@ -122,16 +122,21 @@ def is_readmission(discharge: str, admission: str) -> Column:
 
 
 def link_stays(
-    stays: DataFrame, keep: Sequence[str] = (), window_days: int = READMISSION_WINDOW_DAYS, **following: Ahead
+    stays: DataFrame,
+    keep: Sequence[str] = (),
+    window_days: int = READMISSION_WINDOW_DAYS,
+    spread: bool = True,
+    **following: Ahead,
 ) -> DataFrame:
     """Set each stay against the person's next one, by admission date and then claim id.
 
     The stay is a transfer if the next begins on or before its discharge, and readmitted if the next begins 1 to
     ``window_days`` days after it. Stays need only their ids and dates. ``keep`` passes on more columns of the stay,
-    and ``following`` fetches columns of later stays.
+    and ``following`` fetches columns of later stays. Without ``spread``, all stays of a person meet in one task.
     """
     wanted = {"readmit_admission_date": Ahead("admission_date"), "readmit_claim_id": Ahead("claim_id")}
-    linked = look_ahead(stays, PERSON, "admission_date", "claim_id", wanted | following)
+    look = look_ahead if spread else look_ahead_in_place
+    linked = look(stays, PERSON, "admission_date", "claim_id", wanted | following)
     gap = "datediff(readmit_admission_date, discharge_date)"
     return linked.selectExpr(
         PERSON,

@@ -36,6 +36,12 @@ def with_stretches(rows: DataFrame, key: str, day: str, tie_break: str) -> tuple
     return cut, [day, "_part_of_day"]
 
 
+def look_ahead_in_place(rows: DataFrame, key: str, day: str, tie_break: str, wanted: Mapping[str, Ahead]) -> DataFrame:
+    """``look_ahead`` in one window, for keys that are known to have few enough rows for a task."""
+    in_order = Window.partitionBy(key).orderBy(day, tie_break)
+    return rows.withColumns({name: F.lead(*ahead).over(in_order) for name, ahead in wanted.items()})
+
+
 def look_ahead(rows: DataFrame, key: str, day: str, tie_break: str, wanted: Mapping[str, Ahead]) -> DataFrame:
     """Add columns equal to ``lead(column, steps) OVER (PARTITION BY key ORDER BY day, tie_break)``.
 

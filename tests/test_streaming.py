@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bounceback.models.marts import STAYS
+from bounceback.operators import joins
 from bounceback.sources import warehouse as warehouse_module
 from bounceback.sources.landing import archived_lines, open_landing
 from bounceback.sources.scratch import SHARED_FOLDER_SETTING
@@ -174,3 +175,29 @@ def test_a_replay_gives_the_same_however_it_is_cut_or_repeated(spark, awkward, t
     alerts = readmissions.stream_readmission_alerts(spark, awkward, str(tmp_path), deliveries)
     assert_same_rows(alerts, by_definition(awkward, "stream_readmission_alerts"))
     assert Warehouse(spark, str(tmp_path)).note("stream/raise_alerts") == deliveries - 1
+
+
+def _deliver_large_small_and_large(site, stream, monkeypatch):
+    """After a first batch of made-up stays, run these three, and return how many had their neighbours looked for."""
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 0)
+    monkeypatch.setattr(readmissions, "stays_near", Mock(wraps=readmissions.stays_near))
+    frequent = [claim("frequent", str(day), 20070100 + day, None) for day in range(1, 21)]
+    for batch in (
+        [*frequent[::2], claim("a", "index", 20080101, 20080105)],
+        [*frequent[1::2], claim("a", "return", 20080125, None)],
+        [claim("a", "sooner", 20080110, None)],
+        [*frequent, claim("a", "index", 20080101, 20080110), claim("frequent", "1", 20070101, 20070101)],
+    ):
+        site.deliver(batch)
+        site.run(stream)
+    return readmissions.stays_near.call_count
+
+
+def test_large_batches_raise_alerts_without_a_search_for_neighbours(site, monkeypatch):
+    assert _deliver_large_small_and_large(site, readmissions.raise_alerts, monkeypatch) == 1
+    assert site.rows(readmissions.ALERT_LOG, "batch", "index_claim_id", "event", "days_to_readmit") == [
+        (1, "index", "raised", 20),
+        (2, "index", "changed", 5),
+        (3, "1", "raised", 1),
+        (3, "index", "withdrawn", None),
+    ]
