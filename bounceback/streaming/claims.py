@@ -10,9 +10,9 @@ from bounceback.functions.dates import ymd_date
 from bounceback.functions.rates import money_or_zero
 from bounceback.models.marts import STAY_KEY, STAY_SOURCE_COLUMNS, STAYS, combine_stay_parts, stay_parts
 from bounceback.models.staging import HAS_BOTH_IDS, stage_claims
-from bounceback.operators.joins import narrowed
+from bounceback.operators.joins import is_small, narrowed
 from bounceback.operators.keyed import union_all
-from bounceback.plans.incremental import stored_rows
+from bounceback.plans.incremental import stored_rows, upsert_large_batch
 from bounceback.sources.schemas import FILE_SCHEMAS, INPATIENT
 from bounceback.sources.warehouse import TableFiles, Warehouse
 from bounceback.streaming.replay import DELIVERIES, replay_feeds
@@ -62,10 +62,14 @@ def drop_repeats(warehouse: Warehouse, inbox: str) -> StreamJob:
 def keep_stays(warehouse: Warehouse, inbox: str) -> StreamJob:
     """Combine each batch's segments with the stored stays that they belong to. The table is the stream's only state."""
 
+    def combine(parts: DataFrame) -> DataFrame:
+        return combine_stay_parts(parts, F.max("last_loaded_at").alias("last_loaded_at"))
+
     def absorb(batch: DataFrame, _: int) -> dict[str, TableFiles]:
         parts = stay_parts(stage_claims(batch, "loaded_at AS last_loaded_at"))
-        together = union_all([parts, *stored_rows(warehouse, STAYS, parts, STAY_KEY)])
-        stays = combine_stay_parts(together, F.max("last_loaded_at").alias("last_loaded_at"))
+        if not is_small(batch):
+            return {STAYS: upsert_large_batch(warehouse, STAYS, parts, STAY_KEY, combine, arrange_by=STAY_KEY)}
+        stays = combine(union_all([parts, *stored_rows(warehouse, STAYS, parts, STAY_KEY)]))
         return {STAYS: upsert(warehouse, STAYS, stays, STAY_KEY)[0]}
 
     return StreamJob("keep_stays", warehouse, _STAY_PARTS.watch(warehouse.spark, inbox), absorb)

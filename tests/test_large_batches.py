@@ -9,6 +9,7 @@ from bounceback.operators import joins, recurring
 from bounceback.plans import incremental
 from bounceback.sources import warehouse as warehouse_module
 from bounceback.sources.warehouse import Warehouse
+from bounceback.streaming.claims import stream_fct_admission
 from tests.support import assert_same_rows, by_definition, claim, write_tables
 
 
@@ -36,3 +37,11 @@ def test_new_segments_do_not_rewrite_the_staged_table(spark, source, tmp_path, m
     assert warehouse.unused_folders() == []
     named = spark.table(f"{warehouse.name_layer('staging')}.current_claim_segments")
     assert_same_rows(named.select(*merged.columns), merged)
+
+
+def test_new_stays_do_not_rewrite_the_streamed_table(spark, source, tmp_path):
+    stays = stream_fct_admission(spark, source, str(tmp_path / "stays")).toArrow()
+    expected = by_definition(source, "stream_fct_admission")
+    assert (stays.schema.names, stays.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_same_rows(stays, expected)
+    assert Warehouse(spark, str(tmp_path / "stays")).unused_folders() == []
