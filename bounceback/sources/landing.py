@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.literals import literal_table
+from bounceback.operators.joins import narrowed
 from bounceback.session import session_with, side_by_side
 from bounceback.sources import filesystem
 from bounceback.sources.scratch import stored
@@ -92,17 +93,25 @@ def archived_lines(spark: SparkSession, source: str, folders: Sequence[str] | No
     return InputTables(spark, source)[ARCHIVE].where(in_folders(folders))
 
 
-def from_archive(spark: SparkSession, source: str, folders: Sequence[str] | None) -> Landing:
-    """The files in a source's archive table."""
+def from_archive(
+    spark: SparkSession, source: str, folders: Sequence[str] | None, skipped: DataFrame | None = None
+) -> Landing:
+    """The files in a source's archive table. The lines of ``skipped`` files are dropped as they are scanned."""
     lines = archived_lines(spark, source, folders)
+    files, headers = lines.select("file_path").distinct(), lines.where("line_no = 1").drop("line_no")
     splits = filesystem.size(spark, f"{source}/{ARCHIVE}.parquet") / _MIN_SPLIT_BYTES
+    # However large the archive has grown, its new files may lie in a few splits.
+    has_few_splits = skipped is not None or splits < spark.sparkContext.defaultParallelism
+    if skipped is not None:
+        headers = stored(headers.join(skipped, "file_path", "left_anti"))
+        lines = narrowed(lines, headers, "file_path")
 
     def body_of(some: DataFrame) -> DataFrame:
         body = some.where("line_no != 1 AND line_text != ''")
         # With too few splits to keep all cores busy, it pays to shuffle: parsing a line costs far more.
-        return body.repartition("file_path", "line_no") if splits < spark.sparkContext.defaultParallelism else body
+        return body.repartition("file_path", "line_no") if has_few_splits else body
 
-    return Landing(lines.select("file_path").distinct(), lines.where("line_no = 1").drop("line_no"), lines, body_of)
+    return Landing(files, headers, lines, body_of)
 
 
 def _decoded(uri: Column) -> Column:
@@ -186,10 +195,7 @@ def open_landing(
     A file whose ``file_path`` is among the ``skipped`` has no header and so doesn't load. As CSV, it isn't even opened.
     """
     if is_archived(spark, source):
-        landing = from_archive(spark, source, folders)
-        if skipped is None:
-            return landing
-        return replace(landing, headers=landing.headers.join(skipped, "file_path", "left_anti"))
+        return from_archive(spark, source, folders, skipped)
     expected = [source] if folders is None else [f"{source}/{folder}" for folder in folders]
     found = [path for path in expected if filesystem.exists(spark, path)]
     if not found:

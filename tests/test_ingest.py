@@ -10,7 +10,7 @@ from bounceback.ingest import flat, inference, loading
 from bounceback.sources.landing import open_landing
 from bounceback.sources.tables import InputTables
 from bounceback.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, by_definition, land, land_archive, rows_of, write_tables
+from tests.support import assert_same_rows, by_definition, frame, land, land_archive, rows_of, write_tables
 
 _CLAIMS = [
     'CLM_PMT_AMT,remarks,"Clm_Id", segment ,clm_drg_cd,clm_id',
@@ -161,3 +161,15 @@ def test_a_flat_folder_is_sorted_by_the_first_matching_pattern(spark, tmp_path):
         ("bills-1C.csv", "*C.csv", "carrier_claims", 2, 1, 4),
         ("notes.txt", None, None, 0, 0, None),
     ]
+
+
+@pytest.mark.parametrize(("loaded", "left"), [("a", "b"), ("ab", "")])
+def test_archived_lines_of_loaded_files_are_not_passed_on(spark, tmp_path, loaded, left):
+    lines = [
+        {"file_path": f"carrier_claims/{name}.csv", "line_no": number, "line_text": text}
+        for name in "ab"
+        for number, text in enumerate(["clm_id", name], 1)
+    ]
+    skipped = frame(spark, "file_path string", [(f"carrier_claims/{name}.csv",) for name in loaded])
+    landing = open_landing(spark, write_tables(tmp_path, landed_lines=lines), ["carrier_claims"], skipped)
+    assert rows_of(landing.body) == [(f"carrier_claims/{name}.csv", name) for name in left]
