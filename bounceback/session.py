@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from math import ceil
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # No web page, and less overhead per query: a build or a stream runs hundreds of short ones.
@@ -31,7 +32,12 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A session like the given one but for some settings, which no other thread gets to see."""
     other = spark.newSession()
     for name, value in (spark.conf.getAll | settings).items() - other.conf.getAll.items():
-        other.conf.set(name, value)
+        try:
+            other.conf.set(name, value)
+        except AnalysisException as refusal:
+            # A reused session lists the application-wide settings of later builders, though they have no effect.
+            if name in settings or not (refusal.getCondition() or "").startswith("CANNOT_MODIFY"):
+                raise
     return other
 
 
