@@ -201,3 +201,8 @@ def test_large_batches_raise_alerts_without_a_search_for_neighbours(site, monkey
         (3, "1", "raised", 1),
         (3, "index", "withdrawn", None),
     ]
+
+
+def test_large_batches_restate_months_without_a_search_for_neighbours(site, monkeypatch):
+    assert _deliver_large_small_and_large(site, readmissions.keep_monthly_trend, monkeypatch) == 1
+    assert site.rows(readmissions.MONTHLY_COUNTS, "*") == [(date(2007, 1, 1), 20, 1), (date(2008, 1, 1), 2, 0)]
