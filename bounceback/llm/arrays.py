@@ -64,6 +64,34 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit values in order, and the place that each came from. Equal ones keep their order.
+
+    Sorting numbers is several times quicker than sorting places by them, so each place travels in its value's lowest
+    bits. The few hashes that differ only there are put right by a second sort, which finds nearly all in order.
+    """
+    place_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~place_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= place_bits
+    places = tagged.view(np.int64)
+    ordered = hashes[places]
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, places
+    again = np.argsort(ordered, kind="stable")
+    return ordered[again], places[again]
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit values in order, and which of them each of the given ones is."""
+    ordered, places = sorted_hashes(hashes)
+    heads = run_heads(ordered)
+    which = np.empty(len(hashes), np.int64)
+    which[places] = offsets_of(heads[1:])
+    return ordered[np.flatnonzero(heads)], which
+
+
 def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The raw bytes of each list as an Arrow column."""
     values = np.ascontiguousarray(values)

@@ -14,26 +14,27 @@ _STEP_SETTINGS = {
 }
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
         for setting in _STEP_SETTINGS.items():
             spark.conf.set(*setting)
-        rows.write.parquet(f"{folder}/rows", compression="zstd")
+        rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows", compression="zstd")
     finally:
         for setting in before.items():
             spark.conf.set(*setting)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def settled(rows: DataFrame) -> DataFrame:
+def settled(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to the cluster's shared folder, let Spark free the shuffles that made them, and read them back.
 
     So a job needs the disk of its largest step and not of all steps, and a lost executor costs one step at most. A
     join of settled tables also has a plain shuffle on both sides, which lets Spark split its frequent keys.
+    The columns of ``partition_by`` come back last, and a filter on them opens only the files that it needs.
     """
-    return _written(rows, scratch_folder(rows.sparkSession))
+    return _written(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
 def settled_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:

@@ -25,12 +25,20 @@ PARCELS = "bucket int, sender int, keys binary, values binary"
 BLOCK_BYTES = 4 << 20
 BUCKET_RECORDS = 1 << 20
 
+# Starting a Python task costs about as much as the work on a light bucket, so a task takes this many, one by one.
+LIGHT_BUCKETS_PER_TASK = 8
+
 
 def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
     """Enough buckets of the given size for an amount, and at least one for each core."""
     return max(ceil(amount / per_bucket), spark.sparkContext.defaultParallelism)
 
 
+def task_count(spark: SparkSession, light_buckets: int) -> int:
+    """The tasks for buckets that are quickly done: at least one for each core, and more as the buckets grow."""
+    return bucket_count(spark, light_buckets, LIGHT_BUCKETS_PER_TASK)
+
+
 def bucket_of(hashes: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
     """Which of ``buckets`` equal ranges each 64-bit hash lies in."""
     return ((hashes >> 32) * np.asarray(buckets, np.uint64) >> 32).astype(np.int32)
@@ -58,20 +66,26 @@ def reply(parcels: pa.Table, bucket: int, answers: np.ndarray) -> pa.Table:
     return pack(np.repeat(senders[order], asked[order]), bucket, None, answers)
 
 
-def _by_bucket(rows: DataFrame) -> GroupedData:
-    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
+def _by_bucket(rows: DataFrame, tasks: int | None) -> GroupedData:
+    return rows.repartitionById(tasks or shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
 
 
-def per_bucket(rows: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str = PARCELS) -> DataFrame:
-    """Apply ``work`` to the number and the rows of each bucket."""
-    return _by_bucket(rows).applyInArrow(lambda key, table: work(key[0].as_py(), table), schema)
+def per_bucket(
+    rows: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str = PARCELS, tasks: int | None = None
+) -> DataFrame:
+    """Apply ``work`` to the number and the rows of each bucket, in so many ``tasks`` or one per shuffle partition."""
+    return _by_bucket(rows, tasks).applyInArrow(lambda key, table: work(key[0].as_py(), table), schema)
 
 
 def per_bucket_of_both(
-    rows: DataFrame, parcels: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str = PARCELS
+    rows: DataFrame,
+    parcels: DataFrame,
+    work: Callable[[int, pa.Table, pa.Table], pa.Table],
+    schema: str = PARCELS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Apply ``work`` to the number and the rows of each bucket, and to the parcels sent to it."""
-    both = _by_bucket(rows).cogroup(_by_bucket(parcels))
+    both = _by_bucket(rows, tasks).cogroup(_by_bucket(parcels, tasks))
     return both.applyInArrow(lambda key, held, received: work(key[0].as_py(), held, received), schema)
 
 

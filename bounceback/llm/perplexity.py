@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.llm.arrays import list_sums, run_heads
+from bounceback.llm.arrays import distinct_hashes, list_sums, run_heads
 from bounceback.llm.frames import settled
 from bounceback.llm.parcels import (
+    BLOCK_BYTES,
     BUCKET_RECORDS,
     PARCELS,
     bucket_count,
@@ -24,6 +25,7 @@ from bounceback.llm.parcels import (
     per_bucket,
     per_bucket_of_both,
     reply,
+    task_count,
     unpack,
 )
 from bounceback.llm.pitman_yor import Model, pair_keys, token_keys, word_record
@@ -32,6 +34,7 @@ from bounceback.llm.texts import BYTES_PER_WORD, Texts, text_bytes, total_bytes
 # What the baseline adds to the count of every word.
 BASE_SMOOTHING = 0.1
 
+_BLOCKS_PER_TASK = 2
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -48,50 +51,54 @@ def _in_more_buckets(model: Model, buckets: int) -> Model:
     return model._replace(table=model.table.mapInArrow(spread, PARCELS), buckets=buckets)
 
 
-def _scored(blocks: DataFrame, model: Model) -> DataFrame:
+def _scored(blocks: DataFrame, model: Model, tasks: int) -> DataFrame:
     table, buckets, prior, parents, tokens = model
     record = word_record(len(parents))
 
     def ask(block: int, rows: pa.Table) -> pa.Table:
         words, _ = token_keys(Texts.of(rows["text"]))
-        keys = np.sort(np.append(pair_keys(np.roll(words, 1), words), words))
-        keys = keys[run_heads(keys)]
+        keys = np.append(pair_keys(np.roll(words, 1), words), words)
+        keys.sort()
+        keys = keys.compress(run_heads(keys))
         return pack(bucket_of(keys, buckets), block, keys, None)
 
     def answer(bucket: int, held: pa.Table, questions: pa.Table) -> pa.Table:
-        known, asked = unpack(held, "keys", np.uint64), unpack(questions, "keys", np.uint64)
+        known = unpack(held, "keys", np.uint64)
+        asked, which = distinct_hashes(unpack(questions, "keys", np.uint64))
         values = unpack(held, "values", np.float32 if bucket < buckets // 2 else record)
         answers = np.zeros(len(asked), values.dtype)
         if len(known):
             order = np.argsort(known, kind="stable")
             at = order[np.searchsorted(known[order[:-1]], asked)]
-            found = known[at] == asked
-            answers[found] = values[at[found]]
-        return reply(questions, bucket, answers)
+            found = np.flatnonzero(known[at] == asked)
+            answers.put(found, values.take(at[found]))
+        return reply(questions, bucket, answers.take(which))
 
     def score(_: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         keys, offsets = token_keys(Texts.of(rows["text"]))
         about_pairs = answers["sender"].to_numpy() < buckets // 2
         pairs = unpack(answers.filter(about_pairs), "values", np.float32)
         words = unpack(answers.filter(~about_pairs), "values", record)
-        pair, word = (np.unique(each, return_inverse=True)[1] for each in (pair_keys(np.roll(keys, 1), keys), keys))
-        context, counts = np.roll(word, 1), words["count"][word]
+        pair, word = (distinct_hashes(each)[1] for each in (pair_keys(np.roll(keys, 1), keys), keys))
+        context, counts = np.roll(word, 1), words["count"]
         through_parent = sum(
             (prior.strength + prior.discount * tables.astype(float))[context] * parent.probability(seated)[word]
             for parent, tables, seated in zip(parents, words["tables"].T, words["seated"].T, strict=True)
         )
-        chances = (pairs[pair] + through_parent / len(parents)) / (prior.strength + np.roll(counts, 1))
+        chances = (pairs[pair] + through_parent / len(parents)) / (prior.strength + counts)[context]
         baseline = (counts + BASE_SMOOTHING) / (tokens + BASE_SMOOTHING * (parents[0].vocabulary + 1))
         columns = {
             "doc_id": rows["doc_id"],
             "n_tokens": np.diff(offsets),
-            "n_known": list_sums(counts > 0, offsets),
-            "base_score": list_sums(np.log10(baseline), offsets, np.float64),
+            "n_known": list_sums((counts > 0)[word], offsets),
+            "base_score": list_sums(np.log10(baseline)[word], offsets, np.float64),
             "score": list_sums(np.log10(chances), offsets, np.float64),
         }
         return pa.table(columns)
 
-    return per_bucket_of_both(blocks, per_bucket_of_both(table, per_bucket(blocks, ask), answer), score, _SCORES)
+    questions = per_bucket(blocks, ask, tasks=tasks)
+    answered = per_bucket_of_both(table, questions, answer, tasks=task_count(table.sparkSession, buckets))
+    return per_bucket_of_both(blocks, answered, score, _SCORES, tasks)
 
 
 def score_documents(documents: DataFrame, model: Model, waves: int = 4) -> DataFrame:
@@ -110,5 +117,6 @@ def score_documents(documents: DataFrame, model: Model, waves: int = 4) -> DataF
     if buckets > model.buckets:
         model = _in_more_buckets(model, buckets)
     shares = (texts.where(F.pmod(F.hash("doc_id"), F.lit(waves)) == wave) for wave in range(waves))
-    scores = reduce(DataFrame.union, (settled(_scored(in_blocks(share, size), model)) for share in shares))
+    tasks = bucket_count(documents.sparkSession, size, _BLOCKS_PER_TASK * BLOCK_BYTES)
+    scores = reduce(DataFrame.union, (settled(_scored(in_blocks(share, size), model, tasks)) for share in shares))
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bounceback.llm.arrays import ODD, list_sums, offsets_of, run_heads, scramble
+from bounceback.llm.arrays import ODD, distinct_hashes, offsets_of, run_heads, scramble, sorted_hashes
 from bounceback.llm.frames import settled, settled_result
 from bounceback.llm.parcels import (
     BLOCK_BYTES,
@@ -30,10 +30,11 @@ from bounceback.llm.parcels import (
     per_bucket,
     per_bucket_of_both,
     reply,
+    task_count,
     unpack,
 )
 from bounceback.llm.seating import draw_tables, table_weights
-from bounceback.llm.texts import BYTES_PER_WORD, Texts, Words, text_bytes, total_bytes
+from bounceback.llm.texts import BYTES_PER_WORD, WORDS_AT_ONCE, Texts, Words, text_bytes, total_bytes
 
 # Keys of words have the top bit and keys of pairs don't, so pairs fill the lower half of an even number of buckets.
 # That bit alone is the key of the boundary, which ends a text and is the context of its first word.
@@ -44,8 +45,8 @@ _JOINERS = np.dtype((np.int64, 2))
 _WEIGHTS = np.dtype((np.float32, 2))
 _WITH_TOTALS = f"{PARCELS}, customers long, tables long"
 
-# In the table of counts, the sender of a parcel tells the pairs seen once from everything that is reseated.
-_RESEATED, _SEEN_ONCE = range(2)
+# In the table of counts, the sender of a parcel tells what it holds. Each kind has its own files, to be read alone.
+_WORDS, _REPEATED, _SEEN_ONCE = range(3)
 
 # Counting shuffles more bytes than the text has, so it takes this many passes over a share of the keys each.
 _COUNTING_PASSES = 2
@@ -107,14 +108,23 @@ def token_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The key of each word together with the one before it."""
-    return scramble(contexts * ODD + words) >> 1
+    keys = np.empty(len(words), np.uint64)
+    for first in range(0, len(keys), WORDS_AT_ONCE):
+        some = slice(first, first + WORDS_AT_ONCE)
+        keys[some] = scramble(contexts[some] * ODD + words[some]) >> 1
+    return keys
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys in their order, and the offsets at which those of each distinct key begin."""
+    ordered, places = sorted_hashes(keys)
+    return places, np.flatnonzero(np.append(run_heads(ordered), True))
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key in order: one place where it stands, and the sum of its counts."""
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(run_heads(keys[order]))
-    return order[firsts], list_sums(counts[order], np.append(firsts, len(keys)))
+    places, offsets = _runs(keys)
+    return places[offsets[:-1]], np.diff(offsets_of(counts[places])[offsets])
 
 
 def _kept(bucket: int, label: int, keys: np.ndarray | None, values: np.ndarray) -> pa.Table:
@@ -133,32 +143,35 @@ def _counts(texts: DataFrame, buckets: int, share: int, discount: float) -> Data
 
     The pairs seen once, which are most, get their final values right away and never move again.
     """
+    in_share = np.arange(buckets) // (buckets // 2 // _COUNTING_PASSES) % _COUNTING_PASSES == share
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in Texts.of(batch["text"]).slices(2 * BLOCK_BYTES):
                 words, _ = token_keys(some)
-                pairs = np.column_stack([np.roll(words, 1), words])
-                for keys, records in ((pair_keys(*pairs.T), pairs), (words, words)):
+                pairs = np.roll(words, 1), words
+                for keys, fields in ((pair_keys(*pairs), pairs), (words, [words])):
                     homes = bucket_of(keys, buckets)
-                    now = np.flatnonzero(homes // (buckets // 2 // _COUNTING_PASSES) % _COUNTING_PASSES == share)
-                    at, counts = _summed(keys[now], np.ones(len(now), bool))
-                    yield from pack(homes[now[at]], 0, records[now[at]], counts.astype(np.uint32)).to_batches()
+                    now = np.flatnonzero(in_share[homes])
+                    places, offsets = _runs(keys[now])
+                    at = now[places[offsets[:-1]]]
+                    records = np.column_stack([field[at] for field in fields])
+                    yield from pack(homes[at], 0, records, np.diff(offsets).astype(np.uint32)).to_batches()
 
     def add_up(bucket: int, parcels: pa.Table) -> pa.Table:
         if bucket >= buckets // 2:
             words = unpack(parcels, "keys", np.uint64)
             at, counts = _summed(words, unpack(parcels, "values", np.uint32))
-            return _with_totals([_kept(bucket, _RESEATED, words[at], counts)], counts.sum(), len(counts))
+            return _with_totals([_kept(bucket, _WORDS, words[at], counts)], counts.sum(), len(counts))
         pairs = unpack(parcels, "keys", _PAIR)
         keys = pair_keys(*pairs.T)
         at, counts = _summed(keys, unpack(parcels, "values", np.uint32))
-        once = counts == 1
-        repeated = _kept(bucket, _RESEATED, pairs[at[~once]], counts[~once])
-        alone = np.full(once.sum(), 1 - discount, np.float32)
+        once, more = np.flatnonzero(counts == 1), np.flatnonzero(counts > 1)
+        repeated = _kept(bucket, _REPEATED, pairs.take(at[more], axis=0), counts[more])
+        alone = np.full(len(once), 1 - discount, np.float32)
         return _with_totals([repeated, _kept(bucket, _SEEN_ONCE, keys[at[once]], alone)])
 
-    return settled(per_bucket(texts.mapInArrow(count, PARCELS), add_up, _WITH_TOTALS))
+    return settled(per_bucket(texts.mapInArrow(count, PARCELS), add_up, _WITH_TOTALS), partition_by=["sender"])
 
 
 class _Sweep(NamedTuple):
@@ -179,7 +192,8 @@ def _reseat_contexts(pairs: DataFrame, weights: DataFrame, sweep: _Sweep) -> Dat
 
     def reseat(bucket: int, held: pa.Table, told: pa.Table) -> pa.Table:
         customers = unpack(held, "values", np.int64)
-        words, which = np.unique(unpack(held, "keys", _PAIR), return_inverse=True)
+        words, which = distinct_hashes(unpack(held, "keys", np.uint64))
+        which = which.reshape(-1, 2)
         if sweep.number:
             opening, seated = unpack(told, "values", _WEIGHTS).T
             weight = opening[which[:, 0]] * sweep.parent.probability(seated[which[:, 1]])
@@ -190,7 +204,8 @@ def _reseat_contexts(pairs: DataFrame, weights: DataFrame, sweep: _Sweep) -> Dat
         sent = pack(bucket_of(words, sweep.buckets), bucket, words, joiners.astype(np.int64))
         return pa.concat_tables([sent, _kept(bucket, sweep.number, None, tables)])
 
-    return settled(per_bucket_of_both(pairs, weights, reseat))
+    tasks = task_count(pairs.sparkSession, sweep.buckets // 2)
+    return settled(per_bucket_of_both(pairs, weights, reseat, PARCELS, tasks))
 
 
 def _reseat_parent(words: DataFrame, joiners: DataFrame, sweep: _Sweep) -> DataFrame:
@@ -211,7 +226,8 @@ def _reseat_parent(words: DataFrame, joiners: DataFrame, sweep: _Sweep) -> DataF
         sample = _kept(bucket, sweep.number, None, np.column_stack([own_tables, seated]).astype(np.float32))
         return _with_totals([sample, reply(told, bucket, answers)], customers.sum(), tables.sum())
 
-    return settled(per_bucket_of_both(words, joiners, reseat, _WITH_TOTALS))
+    tasks = task_count(words.sparkSession, sweep.buckets // 2)
+    return settled(per_bucket_of_both(words, joiners, reseat, _WITH_TOTALS, tasks))
 
 
 def _model_table(counts: DataFrame, sampled: DataFrame, buckets: int, samples: int, discount: float) -> DataFrame:
@@ -226,7 +242,7 @@ def _model_table(counts: DataFrame, sampled: DataFrame, buckets: int, samples: i
         seated = (customers - discount * tables).astype(np.float32)
         return _kept(bucket, 0, pair_keys(*unpack(held, "keys", _PAIR).T), seated)
 
-    return per_bucket_of_both(counts, sampled, combine)
+    return per_bucket_of_both(counts, sampled, combine, tasks=task_count(counts.sparkSession, buckets // 2))
 
 
 def train_model(
@@ -260,8 +276,8 @@ def train_model(
         weights, seatings = spark.createDataFrame([], PARCELS).limit(0), []
         for number in range(burn_in + samples):
             sweep = _Sweep(number, seed, buckets, contexts, parents[-1])
-            children = _reseat_contexts(counts.where(of_pairs), weights, sweep)
-            parent = _reseat_parent(counts.where(of_words), children.where(of_words), sweep)
+            children = _reseat_contexts(counts.where(f"sender = {_REPEATED}"), weights, sweep)
+            parent = _reseat_parent(counts.where(f"sender = {_WORDS}"), children.where(of_words), sweep)
             parents.append(Parent(shared, *totals(parent), vocabulary))
             weights = parent.where(of_pairs)
             seatings.append(children.where(of_pairs).union(parent.where(of_words).select(children.columns)))
@@ -270,7 +286,7 @@ def train_model(
     def count_and_sample() -> DataFrame:
         shares = (_counts(texts, buckets, share, contexts.discount) for share in range(_COUNTING_PASSES))
         counts = reduce(DataFrame.union, shares)
-        sampled = settled_result(spark, lambda: sample(counts.where(f"sender = {_RESEATED}")))
+        sampled = settled_result(spark, lambda: sample(counts.where(f"sender != {_SEEN_ONCE}")))
         return sampled.union(counts.where(f"sender = {_SEEN_ONCE}").select(sampled.columns))
 
     table = settled_result(spark, count_and_sample)

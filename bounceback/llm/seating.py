@@ -6,6 +6,8 @@ a generalised Stirling number. The dishes of a restaurant are coupled through it
 variable per restaurant they are independent, so they can be reseated in different tasks at once.
 """
 
+from functools import lru_cache
+
 import numpy as np
 
 EXACT_CUSTOMERS = 256
@@ -17,11 +19,12 @@ def table_weights(random: np.random.Generator, tables: np.ndarray, discount: flo
     return discount * random.gamma(strength / discount + tables)
 
 
-def _log_stirling(discount: float) -> np.ndarray:
-    """log S(c, t). The last customer either opened a table or joined one."""
-    table = np.full((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1), -np.inf)
+@lru_cache(maxsize=4)
+def _log_stirling(discount: float, customers: int) -> np.ndarray:
+    """log S(c, t) for up to so many customers. The last one either opened a table or joined one."""
+    table = np.full((customers + 1, customers + 1), -np.inf)
     table[1, 1] = 0
-    for seated in range(1, EXACT_CUSTOMERS):
+    for seated in range(1, customers):
         tables = np.arange(1, seated + 1)
         table[seated + 1, tables] = table[seated, tables] + np.log(seated - discount * tables)
         table[seated + 1, tables + 1] = np.logaddexp(table[seated + 1, tables + 1], table[seated, tables])
@@ -52,7 +55,7 @@ def draw_tables(random: np.random.Generator, customers: np.ndarray, weights: np.
     may be off by a few percent or a fraction of a table, which is next to nothing beside so many customers.
     """
     tables = np.ones(len(customers), np.int64)
-    stirling = _log_stirling(discount)
+    stirling = _log_stirling(discount, EXACT_CUSTOMERS)
     order = np.argsort(customers, kind="stable")
     firsts = np.searchsorted(customers[order], np.arange(2, EXACT_CUSTOMERS + 2))
     *exact, crowds = np.split(order, firsts)[1:]

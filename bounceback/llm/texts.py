@@ -15,7 +15,7 @@ from bounceback.llm.arrays import LOW_BYTES, ODD, as_binary, eight_bytes, list_s
 
 # Working on this much at a time keeps NumPy's temporary arrays in the processor's cache.
 SLICE_BYTES = 1 << 19
-_WORDS_AT_ONCE = 1 << 14
+WORDS_AT_ONCE = 1 << 14
 
 # A typical figure, which only decides how many buckets a job uses.
 BYTES_PER_WORD = 6
@@ -33,7 +33,7 @@ class Texts:
         """The values of a string or binary column. Null becomes the empty text."""
         column = column.cast(pa.large_binary()).fill_null(b"")
         if isinstance(column, pa.ChunkedArray):
-            column = column.combine_chunks()
+            column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
         _, offsets, data = column.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
@@ -81,14 +81,18 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A hash of each word: the sum of the hashes of its eight-byte parts, each mixed with its place."""
         loads = eight_bytes(self.data)
+
+        def of_parts(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            return scramble(scramble(loads[starts] & LOW_BYTES.take(left, mode="clip")) + left.view(np.uint64))
+
         hashes = np.empty(len(self.starts), np.uint64)
-        for first in range(0, len(hashes), _WORDS_AT_ONCE):
-            some = slice(first, first + _WORDS_AT_ONCE)
-            parts = (self.lengths[some] + 7) >> 3
-            skipped = ranges(0, parts) << 3
-            left = np.repeat(self.lengths[some], parts) - skipped
-            content = loads[np.repeat(self.starts[some], parts) + skipped] & LOW_BYTES[np.minimum(left, 8)]
-            hashes[some] = list_sums(scramble(scramble(content) + left.view(np.uint64)), offsets_of(parts), np.uint64)
+        for first in range(0, len(hashes), WORDS_AT_ONCE):
+            some = slice(first, first + WORDS_AT_ONCE)
+            hashes[some] = of_parts(self.starts[some], self.lengths[some])
+            longer = first + np.flatnonzero(self.lengths[some] > 8)
+            further = (self.lengths[longer] - 1) >> 3
+            word, skipped = np.repeat(longer, further), ranges(1, further) << 3
+            np.add.at(hashes, word, of_parts(self.starts[word] + skipped, self.lengths[word] - skipped))
         return hashes
 
     def window_hashes(self, width: int, windows: np.ndarray) -> np.ndarray:

@@ -117,3 +117,17 @@ def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
     model = train_model(documents(spark, []), burn_in=0, samples=1)
     found = perplexity.score_documents(documents(spark, ["a b"]), model, waves=1)
     assert_same_rows(found, [(0, 3, 0, 0.0, 0.0, 1.0)])
+
+
+def test_sweeps_and_scoring_start_tasks_for_their_data_and_not_for_every_shuffle_partition(spark):
+    session, context = spark.newSession(), spark.sparkContext
+    partitions = 10 * context.defaultParallelism + 1
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    texts, tracker = documents(session, ["a b a b", "b c"]), context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    scores = perplexity.score_documents(texts, train_model(texts, burn_in=1, samples=1), waves=2)
+    assert_same_rows(scores.select("doc_id", "n_known"), [(0, 5), (1, 3)])
+    started = set(tracker.getJobIdsForGroup()) - earlier
+    stages = [tracker.getStageInfo(stage) for job in started for stage in tracker.getJobInfo(job).stageIds]
+    wide = [stage for stage in stages if stage and stage.numCompletedTasks >= partitions]
+    assert len(wide) == 2, "only the two counting passes use every partition"

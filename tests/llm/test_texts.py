@@ -9,6 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from bounceback.llm.arrays import distinct_hashes, sorted_hashes
 from bounceback.llm.components import components_of
 from bounceback.llm.frames import with_sum_before
 from bounceback.llm.parcels import Tally, in_blocks, tallied
@@ -28,6 +29,16 @@ def test_words_are_those_of_splitting_each_text_and_equal_exactly_if_their_hashe
     assert len(set(hashes)) == len(set(found)) == len(set(zip(found, hashes, strict=True)))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_sorted_and_told_apart_by_their_lowest_bits_too(values):
+    hashes = np.array(values, np.uint64)
+    ordered, places = sorted_hashes(hashes)
+    assert (ordered.tolist(), places.tolist()) == (sorted(values), sorted(range(len(values)), key=values.__getitem__))
+    distinct, which = distinct_hashes(hashes)
+    assert (distinct.tolist(), distinct[which].tolist()) == (sorted(set(values)), values)
+
+
 def test_slices_hold_every_text_whole():
     values = [b"", b"abc", b"x" * 50, b"", b"", b"de", b""]
     assert [text for some in texts_of(values).slices(4) for text in some] == values
