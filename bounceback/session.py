@@ -6,7 +6,7 @@ from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No web page, and less overhead per query: a build or a stream runs hundreds of short ones.
 _DEFAULTS = {
@@ -54,6 +54,12 @@ def session_for_grouping(spark: SparkSession, rows: int) -> SparkSession:
     return session_with(spark, _SMALL_TASKS | dict.fromkeys(counts, str(partitions)))
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows of another session of the same application, to be worked on under this one's settings."""
+    # A union belongs to the session of its first table.
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

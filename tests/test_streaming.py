@@ -7,9 +7,11 @@ from itertools import count
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bounceback import session as session_module
 from bounceback.models.marts import STAYS
 from bounceback.operators import joins
 from bounceback.sources import warehouse as warehouse_module
@@ -206,3 +208,26 @@ def test_large_batches_raise_alerts_without_a_search_for_neighbours(site, monkey
 def test_large_batches_restate_months_without_a_search_for_neighbours(site, monkeypatch):
     assert _deliver_large_small_and_large(site, readmissions.keep_monthly_trend, monkeypatch) == 1
     assert site.rows(readmissions.MONTHLY_COUNTS, "*") == [(date(2007, 1, 1), 20, 1), (date(2008, 1, 1), 2, 0)]
+
+
+@pytest.mark.parametrize("stream", [readmissions.keep_monthly_trend, readmissions.raise_alerts])
+def test_more_stays_are_linked_in_more_tasks_and_not_in_larger_ones(spark, tmp_path, monkeypatch, stream):
+    monkeypatch.setattr(session_module, "GROUPED_ROWS_PER_TASK", 100)
+    unmerged = session_module.session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    site = Site(unmerged, tmp_path)
+    # Made-up stays, two for each person.
+    for day in (20080101, 20080110):
+        site.deliver([claim(f"P{number}", str(day), day, day) for number in range(600)])
+        site.run(stream)
+    rows_by_task = [pq.read_metadata(file).num_rows for file in site.target.glob("*/linked_stays/*/*.parquet")]
+    assert sum(rows_by_task) == 600 + 1_200 and max(rows_by_task) <= 140
+
+
+def test_a_large_batch_restates_months_from_ids_and_dates_alone(site):
+    # Made-up stays. A late segment moves the first to January, and a new stay makes it a readmitted one.
+    site.deliver([claim("a", "1", 20080201, 20080205), claim("b", "2", 20080301, None)])
+    site.run(readmissions.keep_monthly_trend)
+    site.deliver([claim("a", "1", 20080130, 20080201), claim("a", "3", 20080301, None)])
+    site.run(readmissions.keep_monthly_trend)
+    assert site.rows(readmissions.MONTHLY_COUNTS, "*") == [(date(2008, 1, 1), 1, 1), (date(2008, 3, 1), 2, 0)]
+    assert site.rows(readmissions.TREND_STAYS, "was") == [(None,)] * 3
